@@ -1,0 +1,95 @@
+"""The predictions of smaller forests, read off a larger one.
+
+Trees are grown independently and from the root down. So the first 100 of 150 trees are a forest
+of 100, and a tree cut at depth 10 is the tree that a depth limit of 10 would have grown.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from cartmood.learning.forest import ForestSetting, SentimentModel
+from cartmood.sources import storage
+from cartmood.sources.workspace import scratch_folder
+
+
+def subforest_probabilities(model: SentimentModel, settings: Sequence[ForestSetting]) -> Column:
+    """An array with a row's probability of label 1 under each setting.
+
+    The settings share the model's ``min_node_rows`` and exceed neither its trees nor its depth.
+    """
+    nodes = _node_table(model)
+    roots = np.flatnonzero(nodes["id"] == 0)
+    outcomes = {depth: _cut(nodes, roots, depth) for depth in {s.max_depth for s in settings}}
+    routes = {name: nodes[name] for name in ("feature", "threshold", "left", "right")}
+    # Bounded by the setting, whatever the data: a tree has fewer than 2 ** (depth + 1) nodes.
+    shared = model.space.spark.sparkContext.broadcast((roots, routes, outcomes))
+    sizes = [(setting.num_trees, setting.max_depth) for setting in settings]
+
+    @F.pandas_udf("array<double>")
+    def probabilities(features: pd.Series) -> pd.Series:
+        roots, routes, outcomes = shared.value
+        values = np.stack(features)
+        reached = np.tile(roots, (len(values), 1))
+        for _ in range(max(outcomes)):
+            tested = np.take_along_axis(values, routes["feature"][reached], axis=1)
+            goes_left = tested <= routes["threshold"][reached]
+            reached = np.where(goes_left, routes["left"][reached], routes["right"][reached])
+        means = [outcomes[depth][reached[:, :trees]].mean(axis=1) for trees, depth in sizes]
+        return pd.Series(list(np.column_stack(means)))
+
+    return probabilities(model.space.features())
+
+
+def _node_table(model: SentimentModel) -> dict[str, np.ndarray]:
+    """All nodes of the forest, as MLlib saves them. A leaf is its own left and right child."""
+    spark = model.space.spark
+    folder = storage.join(scratch_folder(spark), "forest")
+    model.forest.save(folder)
+    table = (
+        spark.read.parquet(storage.join(folder, "data"))
+        .select("treeID", "nodeData.*")
+        .selectExpr(
+            "treeID AS tree",
+            "id",
+            "prediction",
+            "coalesce(try_divide(impurityStats[1], impurityStats[0] + impurityStats[1]), 0.5d)"
+            " AS probability",
+            "greatest(split.featureIndex, 0) AS feature",
+            "coalesce(get(split.leftCategoriesOrThreshold, 0), 0d) AS threshold",
+            "greatest(leftChild, id) AS left",
+            "greatest(rightChild, id) AS right",
+        )
+        .toArrow()
+        .sort_by([("tree", "ascending"), ("id", "ascending")])
+    )
+    nodes = {name: table[name].to_numpy() for name in table.column_names}
+    tree_start = np.arange(table.num_rows, dtype=np.int32) - nodes["id"]
+    return {**nodes, "left": nodes["left"] + tree_start, "right": nodes["right"] + tree_start}
+
+
+def _cut(nodes: dict[str, np.ndarray], roots: np.ndarray, depth: int) -> np.ndarray:
+    """Per node, the probability for the rows that end there had the trees stopped at ``depth``."""
+    left, right, prediction = nodes["left"], nodes["right"], nodes["prediction"]
+    splits_by_depth = []
+    level = roots
+    while len(level := level[left[level] != level]):
+        splits_by_depth.append(level)
+        level = np.concatenate([left[level], right[level]])
+
+    # MLlib drops a split whose two sides end in the same class, and so must the cut.
+    is_kept = np.zeros(len(left), dtype=bool)
+    for splits in reversed(splits_by_depth[:depth]):
+        one, other = left[splits], right[splits]
+        is_kept[splits] = is_kept[one] | is_kept[other] | (prediction[one] != prediction[other])
+
+    outcome = nodes["probability"].copy()
+    for splits in splits_by_depth:
+        dropped = splits[~is_kept[splits]]
+        outcome[left[dropped]] = outcome[right[dropped]] = outcome[dropped]
+    return outcome
