@@ -2,16 +2,27 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Leaves the ten digits of head room that Spark adds to a sum.
-AMOUNT_TYPE = "decimal(28,2)"
+# From here on an amount is a typing error or its reversal.
+_OUTSIZED = 1e12
+
 
+def total_amount(amount: Column, times: Column | int = 1) -> Column:
+    """The sum of the finite amounts, each to the nearest cent and counted ``times`` times.
 
-def exact_amount(value: Column) -> Column:
-    """The value to the nearest cent; null if it is not finite or has more than 26 digits."""
-    return value.try_cast(AMOUNT_TYPE)
+    It adds whole cents, which a double holds exactly up to a total of 90 trillion, at two thirds
+    of the cost of wide decimals. Outsized amounts are added apart, so that they cannot swallow
+    the cents of the others before they cancel out.
+    """
+    size = F.abs(amount)
+    cents = F.signum(amount) * F.floor(size * 100 + 0.5)
+    usual = F.sum(F.when(size < _OUTSIZED, cents) * times) / 100
+    outsized = F.sum(F.when((size >= _OUTSIZED) & (size < math.inf), F.round(amount, 2)) * times)
+    return F.coalesce(usual + outsized, usual, outsized)
 
 
 def amount_ratio(numerator: Column, denominator: Column) -> Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartmood.functions.amounts import amount_ratio, exact_amount
+from cartmood.functions.amounts import amount_ratio, total_amount
 from cartmood.functions.names import name_list
 from cartmood.operators.products import clean_products, product_categories
 from cartmood.operators.skew import balanced_join
@@ -27,20 +27,20 @@ def item_features(
     is then a table of past items in which to look for best sellers.
     """
     category_names = F.array_distinct(F.flatten(F.collect_set("category_names")))
-    shipping = F.col("total_shipping_cost")
+    versions, shipping = F.col("versions"), F.col("total_shipping_cost")
     ratio = F.when(shipping != 0, amount_ratio(F.col("total_price"), shipping)).otherwise(0.0)
     return (
         balanced_join(items, totals, "product_id", census=census)
         .groupBy("order_id")
         .agg(
-            _over_versions(F.col("order_item_id").isNotNull().cast("int")).alias("item_count"),
-            _total_amount("price").alias("total_price"),
-            _total_amount("shipping_cost").alias("total_shipping_cost"),
+            F.sum(F.nvl2("order_item_id", versions, F.lit(0))).alias("item_count"),
+            total_amount(F.col("price"), versions).alias("total_price"),
+            total_amount(F.col("shipping_cost"), versions).alias("total_shipping_cost"),
             _mean("name_length", "names").alias("avg_name_length"),
             _mean("description_length", "descriptions").alias("avg_description_length"),
             F.sum("photos").alias("total_photos"),
             F.sum("weight_g").alias("total_weight_g"),
-            F.sum("volumetric_weight").cast("double").alias("total_volumetric_weight"),
+            (F.sum("volumetric_hundredths") / 100).alias("total_volumetric_weight"),
             name_list(category_names).alias("categories"),
             F.size(category_names).cast("bigint").alias("unique_category_count"),
         )
@@ -57,13 +57,5 @@ def order_categories(items: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
-def _over_versions(value: Column) -> Column:
-    return F.sum(value * F.col("versions"))
-
-
-def _total_amount(name: str) -> Column:
-    return _over_versions(exact_amount(F.col(name))).cast("double")
-
-
 def _mean(total: str, count: str) -> Column:
     return F.try_divide(F.sum(total), F.sum(count))

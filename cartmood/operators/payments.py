@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartmood.functions.amounts import exact_amount
+from cartmood.functions.amounts import total_amount
 from cartmood.functions.names import name_list
 
 
@@ -17,5 +17,5 @@ def payment_features(payments: DataFrame) -> DataFrame:
         name_list(types).alias("payment_type"),
         F.max("payment_installments").alias("max_installments"),
         F.size(types).cast("bigint").alias("unique_payment_type"),
-        F.sum(exact_amount(F.col("payment_value"))).cast("double").alias("order_payment"),
+        total_amount(F.col("payment_value")).alias("order_payment"),
     )

@@ -7,8 +7,6 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartmood.functions.amounts import AMOUNT_TYPE
-
 SIDES = ("product_length_cm", "product_height_cm", "product_width_cm")
 
 # Carriers bill this many cubic centimetres as one kilogram.
@@ -18,7 +16,7 @@ CUBIC_CM_PER_KG = 5000
 def volumetric_weight() -> Column:
     """The billed weight of the package in kilograms, as an exact decimal."""
     length, height, width = (F.col(side).cast("decimal(10,0)") for side in SIDES)
-    return (length * height * width * F.lit(1 / Decimal(CUBIC_CM_PER_KG))).cast(AMOUNT_TYPE)
+    return F.round(length * height * width * F.lit(1 / Decimal(CUBIC_CM_PER_KG)), 2)
 
 
 def clean_products(products: DataFrame) -> DataFrame:
@@ -52,7 +50,7 @@ def product_totals(products: DataFrame) -> DataFrame:
             F.count("product_description_lenght").alias("descriptions"),
             F.sum("product_photos_qty").alias("photos"),
             F.sum("product_weight_g").alias("weight_g"),
-            F.sum(volumetric_weight()).alias("volumetric_weight"),
+            F.sum((volumetric_weight() * 100).cast("double")).alias("volumetric_hundredths"),
             F.collect_set("product_category_name").alias("category_names"),
         )
     )
