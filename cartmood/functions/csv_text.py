@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 
 from cartmood.functions.times import parse_time
 
-_BYTE_ORDER_MARK = r"\A\uFEFF"
+_BYTE_ORDER_MARK = "\ufeff"
 _LINE_END = r"\r?\n"
 
 # Possessive quantifiers keep the matcher from recursing, however long a field is.
@@ -28,14 +28,15 @@ _NUMBER_FORMS = {
 }
 
 
-def split_lines(text: Column) -> Column:
-    """All lines without their endings. A line ends at LF or CRLF, also inside quotes."""
-    return F.split(text, _LINE_END)
+def split_lines(text: Column, limit: int = -1) -> Column:
+    """The lines without byte-order mark and endings. A line ends at LF or CRLF, also in quotes."""
+    unmarked = F.when(text.startswith(_BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
+    return F.split(unmarked, _LINE_END, limit)
 
 
 def header_line(text: Column) -> Column:
-    """The first line, without a byte-order mark."""
-    return F.regexp_replace(F.split(text, _LINE_END, 2)[0], _BYTE_ORDER_MARK, "")
+    """The first line, found without splitting the rest."""
+    return split_lines(text, limit=2)[0]
 
 
 def split_fields(line: Column) -> Column:

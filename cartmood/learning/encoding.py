@@ -9,14 +9,22 @@ from __future__ import annotations
 from dataclasses import dataclass
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from cartmood.learning.rows import FEATURES, NUMERIC_FEATURES, TEXT_FEATURES, has_all_features
+from cartmood.learning.rows import (
+    FEATURES,
+    NUMERIC_FEATURES,
+    TEXT_FEATURES,
+    has_all_features,
+    value_counts,
+)
 from cartmood.operators.frames import small_frame
 from cartmood.operators.ordering import running_totals
 from cartmood.operators.skew import balanced_join
 from cartmood.sources import storage
+from cartmood.sources.exports import overwrite
+from cartmood.sources.workspace import materialize
 
 OTHER_LEVEL = "other"
 
@@ -44,7 +52,7 @@ def rank_levels(counts: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Encoding:
-    """The levels seen in training. A feature's last level gets no slot: it is the all-zero case."""
+    """The levels seen in training. A feature's last level is the all-zero case, without a slot."""
 
     levels: DataFrame
     level_counts: dict[str, int]
@@ -52,18 +60,20 @@ class Encoding:
 
     @classmethod
     def fit(cls, counts: DataFrame) -> Encoding:
-        """Learn the levels from ``value_counts``."""
-        levels = rank_levels(counts)
-        sizes = (
-            levels.groupBy("feature")
-            .agg(F.count("*"), F.sum(F.octet_length("level") + _ENTRY_BYTES))
-            .collect()
-        )
-        return cls(
-            levels,
-            level_counts={feature: count for feature, count, _ in sizes},
-            level_bytes={feature: size for feature, _, size in sizes},
+        """Learn the levels from ``value_counts``, measuring them while they are written."""
+        entry_bytes = F.octet_length("level") + _ENTRY_BYTES
+        level_counts, level_bytes = Observation(), Observation()
+        levels = materialize(
+            rank_levels(counts)
+            .observe(level_counts, *_sum_per_text_feature(F.lit(1)))
+            .observe(level_bytes, *_sum_per_text_feature(entry_bytes))
         )
+        return cls(levels, level_counts.get, level_bytes.get)
+
+    @classmethod
+    def fit_rows(cls, rows: DataFrame) -> Encoding:
+        """Learn the levels from labelled rows."""
+        return cls.fit(value_counts(rows, TEXT_FEATURES))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Encoding:
@@ -73,7 +83,7 @@ class Encoding:
 
     def save(self, folder: str) -> None:
         """Write the levels as a table, and their sizes beside it."""
-        self.listing().write.mode("overwrite").parquet(storage.join(folder, "levels"))
+        overwrite(self.listing(), storage.join(folder, "levels"))
         storage.write_json(
             self.levels.sparkSession,
             storage.join(folder, "level_sizes.json"),
@@ -139,7 +149,7 @@ class Encoding:
         )
 
     def _width(self, feature: str) -> int:
-        return max(self.level_counts.get(feature, 0) - 1, 0) if feature in TEXT_FEATURES else 1
+        return max(self.level_counts[feature] - 1, 0) if feature in TEXT_FEATURES else 1
 
     def _entry(self, feature: str) -> Column:
         offset, value = F.lit(0), F.col(feature)
@@ -155,7 +165,7 @@ class Encoding:
             indexes = self.levels.where(F.col("feature") == name).select(
                 F.col("level").alias(name), F.col("level_index").alias(f"{name}_index")
             )
-            size = self.level_bytes.get(name, 0)
+            size = self.level_bytes[name]
             indexed = balanced_join(indexed, indexes, name, "left", census=rows, lookup_bytes=size)
         return indexed
 
@@ -176,5 +186,12 @@ def fold_rare_levels(rows: DataFrame, feature: str, keep: int) -> DataFrame:
     )
 
 
+def _sum_per_text_feature(amount: Column) -> list[Column]:
+    return [
+        F.zeroifnull(F.sum(F.when(F.col("feature") == name, amount))).alias(name)
+        for name in TEXT_FEATURES
+    ]
+
+
 def _level_index(feature: str) -> Column:
     return F.col(f"{feature}_index")

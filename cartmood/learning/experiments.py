@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from cartmood.concurrency import map_concurrently, run_together
@@ -24,7 +24,7 @@ from cartmood.learning.rows import (
     labelled_rows,
     with_split,
 )
-from cartmood.operators.curves import curve_areas, score_counts
+from cartmood.operators.curves import curve_areas, evaluate, score_counts
 from cartmood.operators.frames import small_frame, stack
 from cartmood.operators.metrics import classification_metrics
 from cartmood.sources.workspace import materialize
@@ -36,12 +36,17 @@ COMPARED_WEIGHTS = (1.0, NEGATIVE_WEIGHT, 5.0)
 
 def learning_rows(basetable: DataFrame) -> DataFrame:
     """The labelled rows with their split, computed once. Logs the skipped rows and split sizes."""
-    saved = materialize(basetable)
-    outcome = F.when(is_learnable(), F.col("split"))
-    sizes = dict(with_split(saved).groupBy(outcome).count().collect())
-    log.info("skipped %d base table rows that lack a feature or a label", sizes.get(None, 0))
-    log.info("split sizes: %s", {split: sizes.get(split, 0) for split in SPLIT_PERCENTS})
-    return with_split(labelled_rows(saved))
+    learnable = is_learnable()
+    sizes = Observation()
+    counted = with_split(basetable).observe(
+        sizes,
+        F.count_if(~learnable).alias("skipped"),
+        *(F.count_if(learnable & (F.col("split") == name)).alias(name) for name in SPLIT_PERCENTS),
+    )
+    rows = materialize(labelled_rows(counted, "split"))
+    log.info("skipped %(skipped)d base table rows that lack a feature or a label", sizes.get)
+    log.info("split sizes: %(train)d train, %(validation)d validation, %(test)d test", sizes.get)
+    return rows
 
 
 @dataclass(frozen=True)
@@ -76,6 +81,46 @@ class Experiment:
         return SentimentModel.fit(self.space, self.train, setting, negative_weight)
 
 
+def compare_with_delivery_rule(model: SentimentModel, rows: DataFrame) -> DataFrame:
+    """Per split, the metrics of the forest and of calling every order positive that was not late.
+
+    Both are measured on the same rows: those that the forest can score.
+    """
+    days_early = F.col("delivery_date_deviation")
+    contenders = {
+        "forest": (F.col("probability"), F.col("prediction")),
+        "delivery_rule": (days_early.cast("double"), (days_early >= 0).cast("double")),
+    }
+    verdicts = (
+        F.struct(F.lit(name).alias("model"), score.alias("score"), prediction.alias("prediction"))
+        for name, (score, prediction) in contenders.items()
+    )
+    scored = model.score(rows).where("scorable")
+    predictions = scored.select("split", "label", F.inline(F.array(*verdicts)))
+    return evaluate(predictions, ["model", "split"])
+
+
+def calibration(model: SentimentModel, rows: DataFrame, bands: int = 10) -> DataFrame:
+    """Per band of predicted risk, the mean risk beside the share of reviews that were negative.
+
+    Weighting multiplies the odds of a negative review by the weight, and ``corrected_risk``
+    divides that out again.
+    """
+    risk = 1 - F.col("probability")
+    corrected = risk / (risk + model.negative_weight * (1 - risk))
+    return (
+        model.score(rows)
+        .where("scorable")
+        .groupBy((F.least(F.floor(risk * bands), F.lit(bands - 1)) / bands).alias("risk_from"))
+        .agg(
+            F.count("*").alias("row_count"),
+            F.avg(risk).alias("mean_risk"),
+            F.avg(corrected).alias("corrected_risk"),
+            F.avg(1 - F.col("label")).alias("negative_share"),
+        )
+    )
+
+
 def compare_class_weights(
     experiment: Experiment, weights: Sequence[float] = COMPARED_WEIGHTS
 ) -> DataFrame:

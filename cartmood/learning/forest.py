@@ -53,7 +53,8 @@ def arrange_for_training(rows: DataFrame) -> DataFrame:
     row_count = rows.count()
     if row_count == 0:
         raise NoTrainingRowsError("no labelled row with all features is left for training")
-    columns = ["order_id", "label", *FEATURES]
+    # Sorted by features, neighbouring rows reach the same tree nodes, which suits the CPU cache.
+    columns = [*FEATURES, "label", "order_id"]
     copies, block = F.col("copies"), F.col("block")
     block_size = F.least(copies - block, F.lit(_BLOCK_ROWS))
     return pin_layout(
@@ -73,6 +74,7 @@ class SentimentModel:
 
     space: FeatureSpace
     forest: RandomForestClassificationModel
+    negative_weight: float
 
     @classmethod
     def fit(
@@ -101,26 +103,28 @@ class SentimentModel:
             checkpointInterval=-1,
         )
         # The copy sheds the training summary, which would drag the session into every task.
-        return cls(space, learner.fit(examples).copy())
+        return cls(space, learner.fit(examples).copy(), negative_weight)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> SentimentModel:
         """Read what :meth:`save` wrote. Nothing is refitted."""
-        return cls(
-            *run_together(
-                spark,
-                lambda: FeatureSpace.load(spark, storage.join(folder, "features")),
-                lambda: RandomForestClassificationModel.load(storage.join(folder, "forest")),
-            )
+        space, forest = run_together(
+            spark,
+            lambda: FeatureSpace.load(spark, storage.join(folder, "features")),
+            lambda: RandomForestClassificationModel.load(storage.join(folder, "forest")),
         )
+        return cls(space, forest, **storage.read_json(spark, storage.join(folder, "weights.json")))
 
     def save(self, folder: str) -> None:
-        """Write the feature space and the forest, replacing an earlier model."""
+        """Write the feature space, the forest and its class weight, replacing an earlier model."""
+        spark = self.space.spark
         run_together(
-            self.space.spark,
+            spark,
             lambda: self.space.save(storage.join(folder, "features")),
             lambda: self.forest.write().overwrite().save(storage.join(folder, "forest")),
         )
+        weights = {"negative_weight": self.negative_weight}
+        storage.write_json(spark, storage.join(folder, "weights.json"), weights)
 
     @property
     def setting(self) -> ForestSetting:

@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,13 +24,12 @@ SPLIT_PERCENTS = {TRAIN: 70, VALIDATION: 15, TEST: 15}
 
 def lacks(feature: str) -> Column:
     """Whether the feature is null or the empty string."""
-    missing = F.col(feature).isNull()
-    return missing | (F.col(feature) == "") if feature in TEXT_FEATURES else missing
+    return F.expr(_lacks_sql(feature))
 
 
 def has_all_features() -> Column:
     """Whether a model can use the row."""
-    return ~reduce(or_, map(lacks, FEATURES))
+    return ~F.expr(" OR ".join(map(_lacks_sql, FEATURES)))
 
 
 def is_learnable() -> Column:
@@ -40,10 +37,10 @@ def is_learnable() -> Column:
     return has_all_features() & label_of(F.col("review")).isNotNull()
 
 
-def labelled_rows(basetable: DataFrame) -> DataFrame:
-    """The rows with all features, and the review encoded as ``label``."""
+def labelled_rows(basetable: DataFrame, *keep: str) -> DataFrame:
+    """The rows with all features, the review encoded as ``label``, and any columns to ``keep``."""
     return basetable.where(is_learnable()).select(
-        "order_id", *FEATURES, label_of(F.col("review")).alias("label")
+        "order_id", *FEATURES, label_of(F.col("review")).alias("label"), *keep
     )
 
 
@@ -122,3 +119,8 @@ def value_counts(rows: DataFrame, features: Sequence[str] = FEATURES) -> DataFra
         )
         .withColumn("negatives", F.col("row_count") - F.col("positives"))
     )
+
+
+def _lacks_sql(feature: str) -> str:
+    missing = f"{feature} IS NULL"
+    return f"{missing} OR {feature} = ''" if feature in TEXT_FEATURES else missing

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import (
-    HashingTF,
+    CountVectorizer,
     IndexToString,
     NGram,
     RegexTokenizer,
@@ -16,14 +16,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartmood.functions.draws import SEED, draw_name
-from cartmood.functions.sentiment import NEUTRAL, UNSCORED
+from cartmood.functions.sentiment import NEGATIVE, NEUTRAL, POSITIVE, UNSCORED
+from cartmood.functions.statistics import chi_square_term
 from cartmood.learning.rows import TEST, TRAIN, in_split
 from cartmood.operators.reviews import class_reviews
 
 SPLIT_PERCENTS = {TRAIN: 70, TEST: 30}
 
-# Terms are hashed, so the model's size is fixed however large the vocabulary grows.
-TERM_SLOTS = 2**17
+# The model knows at most this many terms, the commonest ones, however many texts it learns from.
+# Hashing them instead would smooth over mostly unused slots, which drowns a small vocabulary.
+VOCABULARY_SIZE = 2**18
 
 # A word in any script, or a single symbol such as an emoji.
 _TOKEN = r"[\p{L}\p{M}\p{N}']+|\p{So}"
@@ -52,8 +54,11 @@ def fit_text_model(train: DataFrame) -> PipelineModel:
     stages = [
         RegexTokenizer(inputCol="review_text", outputCol="words", pattern=_TOKEN, gaps=False),
         NGram(n=2, inputCol="words", outputCol="pairs"),
-        SQLTransformer(statement="SELECT *, concat(words, pairs) AS terms FROM __THIS__"),
-        HashingTF(inputCol="terms", outputCol="features", numFeatures=TERM_SLOTS, binary=True),
+        # The empty term gives the model a feature even if no text has a word.
+        SQLTransformer(statement="SELECT *, concat(array(''), words, pairs) terms FROM __THIS__"),
+        CountVectorizer(
+            inputCol="terms", outputCol="features", vocabSize=VOCABULARY_SIZE, binary=True
+        ),
         NaiveBayes(),
         IndexToString(inputCol="prediction", outputCol="predicted", labels=labels.labels),
     ]
@@ -65,3 +70,34 @@ def classify_texts(reviews: DataFrame, seed: int = SEED) -> DataFrame:
     written = written_reviews(reviews, seed)
     model = fit_text_model(in_split(written, TRAIN))
     return model.transform(written).select(*written.columns, "predicted")
+
+
+def telling_words(reviews: DataFrame, count: int) -> DataFrame:
+    """The words commoner in negative than in positive comments, by falling chi-square.
+
+    A comment counts once for each word that it has, so a long rant weighs no more than a remark.
+    """
+    comments = written_reviews(reviews).where(F.col("sentiment").isin(POSITIVE, NEGATIVE))
+    tallies = [F.count_if(F.col("sentiment") == name).alias(name) for name in (POSITIVE, NEGATIVE)]
+    all_positive, all_negative = map(F.lit, comments.agg(*tallies).first())
+    words = F.array_distinct(F.regexp_extract_all(F.lower("review_text"), F.lit(_TOKEN), 0))
+
+    positive, negative = F.col(POSITIVE), F.col(NEGATIVE)
+    with_word = chi_square_term(positive, negative, all_positive, all_negative)
+    without_word = chi_square_term(
+        all_positive - positive, all_negative - negative, all_positive, all_negative
+    )
+    return (
+        comments.select("sentiment", F.explode(words).alias("word"))
+        .groupBy("word")
+        .agg(*tallies)
+        .where(F.try_divide(negative, all_negative) > F.try_divide(positive, all_positive))
+        .select(
+            "word",
+            negative.alias("negative_count"),
+            positive.alias("positive_count"),
+            F.round(with_word + without_word, 6).alias("statistic"),
+        )
+        .orderBy(F.desc("statistic"), "word")
+        .limit(count)
+    )

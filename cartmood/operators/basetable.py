@@ -17,8 +17,8 @@ def build_basetable(shop: Shop, history: DataFrame | None = None) -> DataFrame:
     """One row per complete order row that has a known item, a payment and, if asked, a review.
 
     Items, payments and reviews are each reduced to one row per order first. That leaves them
-    partitioned alike, so they join without another shuffle. ``history`` replaces the customer
-    history of the shop's own orders.
+    partitioned alike, so they join without another shuffle. ``history`` holds all order rows
+    of the shop's customers, where the shop has only some of them.
     """
     per_order = item_features(shop.items, product_totals(shop.products)).join(
         payment_features(shop.payments), "order_id"

@@ -7,11 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartmood.functions.sentiment import NEGATIVE, POSITIVE, sentiment_counts
+from cartmood.functions.sentiment import NEGATIVE, POSITIVE, binary_sentiment, sentiment_counts
 from cartmood.operators.items import order_categories
 from cartmood.operators.orders import complete_orders, delivery_features, order_months, with_times
 from cartmood.operators.products import product_categories
-from cartmood.operators.reviews import latest_reviews, order_sentiment
+from cartmood.operators.reviews import latest_reviews, order_sentiment, recency
 from cartmood.operators.skew import balanced_join
 
 DIMENSIONS = ("order_status", "payment_type", "is_repeat_customer")
@@ -123,6 +123,23 @@ def repurchase(orders: DataFrame, reviews: DataFrame) -> DataFrame:
     )
 
 
+def second_thoughts(reviews: DataFrame) -> DataFrame:
+    """Orders with several different reviews, by the sentiment of the first and of the latest."""
+    first, latest = F.col("first"), F.col("latest")
+    days_between = F.datediff(latest["review_answer_timestamp"], first["review_answer_timestamp"])
+    return (
+        reviews.dropna(subset="order_id")
+        .groupBy("order_id")
+        .agg(F.min(recency()).alias("first"), F.max(recency()).alias("latest"))
+        .where(first != latest)
+        .groupBy(
+            binary_sentiment(first["review_score"]).alias("first_review"),
+            binary_sentiment(latest["review_score"]).alias("latest_review"),
+        )
+        .agg(F.count("*").alias("order_count"), F.avg(days_between).alias("mean_days_between"))
+    )
+
+
 def _negatives() -> list[Column]:
     negative_count = F.count_if(F.col("review") == NEGATIVE)
     return [

@@ -87,10 +87,9 @@ def delivery_features() -> list[Column]:
 def order_features(orders: DataFrame, history: DataFrame | None = None) -> DataFrame:
     """Customer and delivery features of every complete order row.
 
-    ``history`` is a :func:`customer_history`, by default that of these orders alone.
+    ``history`` holds all order rows of these customers, where ``orders`` are only some of them.
     """
-    history = customer_history(orders) if history is None else history
-    return _with_history(orders, history).select(
+    return _with_history(orders, orders if history is None else history).select(
         "order_id",
         "order_status",
         "is_repeat_customer",
@@ -105,14 +104,18 @@ def customer_features_after(orders: DataFrame, earlier: DataFrame) -> DataFrame:
     everything = earlier.withColumn("is_earlier", F.lit(True)).unionByName(
         orders.withColumn("is_earlier", F.lit(False))
     )
-    history = customer_history(everything, F.bool_or("is_earlier").alias("known_before"))
-    return _with_history(orders, history).select(
+    features = _with_history(orders, everything, F.bool_or("is_earlier").alias("known_before"))
+    return features.fillna({"known_before": False}).select(
         "order_id", "customer_id", "is_repeat_customer", "days_since_first_order", "known_before"
     )
 
 
-def _with_history(orders: DataFrame, history: DataFrame) -> DataFrame:
+def _with_history(orders: DataFrame, history: DataFrame, *further: Column) -> DataFrame:
+    # Most customers have a single row. It is their first order, so they need no lookup.
+    returning = customer_history(history, F.count("*").alias("rows"), *further).where("rows > 1")
     complete = complete_orders(orders).select(*REQUIRED_COLUMNS, *delivery_features())
-    return balanced_join(complete, history, "customer_id", census=orders).withColumn(
-        "days_since_first_order", F.datediff("purchased_at", "first_order_date")
+    return (
+        balanced_join(complete, returning, "customer_id", "left", census=orders)
+        .withColumn("days_since_first_order", F.datediff("purchased_at", "first_order_date"))
+        .fillna(0, ["is_repeat_customer", "days_since_first_order"])
     )

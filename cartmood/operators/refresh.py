@@ -45,7 +45,7 @@ def changed_rows(saved: DataFrame, before: Shop, delivery: Delivery) -> DataFram
         payments=_matching(before.payments, affected),
         reviews=_matching(before.reviews.unionByName(delivery.reviews), affected),
     )
-    rebuilt = materialize(build_basetable(part, customer_history(_matching(all_orders, customers))))
+    rebuilt = materialize(build_basetable(part, history=_matching(all_orders, customers)))
     changes = _changes(_matching(saved, affected).select(rebuilt.columns), rebuilt)
     return balanced_join(rebuilt, changes, "order_id")
 

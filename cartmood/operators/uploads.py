@@ -26,13 +26,14 @@ def header_problems(uploads: DataFrame) -> DataFrame:
 
     A file for an unknown table gives a single row, with the name ``*``.
     """
-    return _with_header(uploads).select("upload_id", F.inline("problems"))
+    files = uploads.withColumn("first_line", header_line(F.col("csv_text")))
+    return _with_header(files).select("upload_id", F.inline("problems"))
 
 
 def text_fields(uploads: DataFrame) -> DataFrame:
     """The unconverted fields of every non-empty line after the header."""
     return (
-        _lines(_with_header(uploads), "width")
+        _lines(uploads)
         .where(F.col("line_no") > 1)
         .select("upload_id", "line_no", "fields", "fits_header")
     )
@@ -47,7 +48,7 @@ def infer_types(uploads: DataFrame) -> DataFrame:
     common = F.when((widest < len(NUMBER_TYPES)) | (narrowest == widest), widest)
     type_name = F.coalesce(F.get(F.lit(list(INFERRED_TYPE_NAMES)), common), F.lit("string"))
     return (
-        _lines(_with_header(uploads), "width", "header")
+        _lines(uploads)
         .select(
             "upload_id",
             "line_no",
@@ -74,7 +75,7 @@ def check_lines(uploads: DataFrame) -> DataFrame:
     take :func:`good_rows`, :func:`bad_lines`, :func:`refused_files` and :func:`file_report` from
     it: each reads only its own columns.
     """
-    lines = _lines(_with_header(uploads), *_FILE_COLUMNS[1:], "width", "positions", "problems")
+    lines = _lines(uploads)
     is_checked = F.col("accepted") & (F.col("line_no") > 1)
 
     typed, faults = {}, []
@@ -151,9 +152,8 @@ def daily_tally(report: DataFrame) -> DataFrame:
     )
 
 
-def _with_header(uploads: DataFrame) -> DataFrame:
-    """Add the header's fields, its problems, and where it has each column of the target table."""
-    first_line = header_line(F.col("csv_text"))
+def _with_header(files: DataFrame) -> DataFrame:
+    """Add the fields of ``first_line``, their problems, and the required columns' positions."""
     required = F.coalesce(
         *(
             F.when(F.col("target_table") == table, F.lit(schema.names))
@@ -163,9 +163,12 @@ def _with_header(uploads: DataFrame) -> DataFrame:
     lower_case = split_fields(F.translate("first_line", ascii_uppercase, ascii_lowercase))
     position = F.transform("required", lambda name: F.array_position("names", name) - 1)
     return (
-        uploads.withColumns({"first_line": first_line, "required": required})
-        .withColumns(
-            {"header": split_fields(F.col("first_line")), "names": F.coalesce(lower_case, F.array())}
+        files.withColumns(
+            {
+                "required": required,
+                "header": split_fields(F.col("first_line")),
+                "names": F.coalesce(lower_case, F.array()),
+            }
         )
         .withColumns(
             {
@@ -180,9 +183,8 @@ def _with_header(uploads: DataFrame) -> DataFrame:
 
 def _problems(names: Column, required: Column) -> Column:
     def described(faulty: Column, problem: str) -> Column:
-        return F.transform(
-            faulty, lambda name: F.struct(name.alias("column_name"), F.lit(problem).alias("problem"))
-        )
+        label = F.lit(problem).alias("problem")
+        return F.transform(faulty, lambda name: F.struct(name.alias("column_name"), label))
 
     repeats = F.filter(names, lambda name, index: F.array_position(names, name) <= index)
     return F.when(required.isNull(), described(F.lit(["*"]), "unknown_table")).otherwise(
@@ -194,21 +196,30 @@ def _problems(names: Column, required: Column) -> Column:
     )
 
 
-def _lines(files: DataFrame, *keep: str) -> DataFrame:
-    """Line 1 and every non-empty later line, spread evenly over tasks and split into fields."""
-    index = F.col("index")
-    text = F.when(index == 0, F.col("first_line")).otherwise(F.col("line"))
+def _blocks(uploads: DataFrame) -> DataFrame:
+    """The files cut into numbered blocks of ``lines`` and dealt out evenly.
+
+    Each block carries its file's first line, so no join is needed to read it against the header.
+    """
+    origin = [name for name in uploads.columns if name != "csv_text"]
+    starts = F.sequence(F.lit(1), F.array_size("all_lines"), F.lit(LINES_PER_BLOCK))
+    blocks = F.transform(starts, lambda start: F.slice("all_lines", start, LINES_PER_BLOCK))
+    return (
+        uploads.select(*origin, split_lines(F.col("csv_text")).alias("all_lines"))
+        .select(*origin, F.col("all_lines")[0].alias("first_line"), blocks.alias("blocks"))
+        .select(*origin, "first_line", F.posexplode_outer("blocks").alias("block", "lines"))
+        .repartition("upload_id", "block")
+    )
+
+
+def _lines(uploads: DataFrame) -> DataFrame:
+    """Line 1 and every non-empty later line, split into fields, beside the facts of its header."""
     fits_header = F.coalesce(F.array_size("fields") == F.col("width"), F.lit(False))
     return (
-        files.select(
-            "upload_id",
-            "first_line",
-            *keep,
-            F.posexplode(split_lines(F.col("csv_text"))).alias("index", "line"),
-        )
-        .where((index == 0) | (F.col("line") != ""))
-        .select("upload_id", *keep, (index + 1).alias("line_no"), text.alias("line_text"))
-        .repartition("upload_id", F.floor(F.col("line_no") / LINES_PER_BLOCK))
+        _with_header(_blocks(uploads))
+        .select("*", F.posexplode("lines").alias("offset", "line_text"))
+        .withColumn("line_no", F.col("block") * LINES_PER_BLOCK + F.col("offset") + 1)
+        .where((F.col("line_no") == 1) | (F.col("line_text") != ""))
         .withColumn("fields", split_fields(F.col("line_text")))
         .withColumn("fits_header", fits_header)
     )

@@ -1,7 +1,16 @@
 """Ready-made batch jobs.
 
-Each job takes a session and the folder that holds the input tables, and returns a DataFrame.
-A job that saves something takes ``output_dir``; without one it writes to a new folder under
-``spark.checkpoint.dir`` and logs where. The ``*_sql`` module beside a job states its result a
-second time in plain SQL, which the tests hold the job to.
+Each job takes a session and ``data_dir``, the folder that holds the input tables, and returns a
+DataFrame. Further arguments mean the same in every job:
+
+``output_dir``
+    Where the job saves its results, each in a subfolder of its own. Without it they go to a new
+    folder under ``spark.checkpoint.dir``, which is logged.
+``basetable_dir``, ``holdout_dir``
+    A saved training or holdout base table, which is then not built again from the inputs.
+``model_dir``, ``features_dir``
+    A saved model or feature space, which is then not fitted again.
+
+The ``*_sql`` module beside a job states its result a second time in plain SQL, which the tests
+hold the job to.
 """

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from cartmood.learning.rows import skipped_rows
 from cartmood.operators import audits
 from cartmood.operators.frames import small_frame, stack
-from cartmood.plans.basetables import training_basetable
+from cartmood.plans.basetables import open_basetable
+from cartmood.sources.exports import overwrite
 from cartmood.sources.schemas import HOLDOUT_TABLES, SHOP_TABLES
 from cartmood.sources.tables import read_tables, read_training
 from cartmood.sources.workspace import output_folder
@@ -42,10 +43,14 @@ def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
 def basetable_row_loss(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Save the order rows that the training base table loses, and count all rows by their fate."""
+    """Save the order rows that the training base table loses, and count all rows by their fate.
+
+    Its joins drop rows silently. Here each row gets the first reason that applies, or is kept,
+    so the counts add up to the rows of the orders table.
+    """
     folder = output_folder(spark, output_dir, "lost_orders")
     shop = read_training(spark, data_dir)
-    audits.lost_orders(shop).write.mode("overwrite").parquet(folder)
+    overwrite(audits.lost_orders(shop), folder)
     reasons = spark.read.schema("reason string").parquet(folder)
     lost = dict(reasons.groupBy("reason").count().collect())
     fates = [(reason, lost.get(reason, 0)) for reason in audits.LOSS_REASONS]
@@ -53,6 +58,8 @@ def basetable_row_loss(
     return small_frame(spark, fates, "reason string, row_count bigint")
 
 
-def feature_skip_loss(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The base table rows that training skips, with the features each one lacks."""
-    return skipped_rows(training_basetable(spark, data_dir))
+def feature_skip_loss(
+    spark: SparkSession, data_dir: str, basetable_dir: str | None = None
+) -> DataFrame:
+    """The base table rows that training skips, with the null or empty features of each."""
+    return skipped_rows(open_basetable(spark, data_dir, basetable_dir))

@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from cartmood.concurrency import map_concurrently, run_together
 from cartmood.functions.times import parse_time
+from cartmood.learning.rows import labelled_rows
 from cartmood.operators.audits import stage_sizes
 from cartmood.operators.basetable import build_basetable
 from cartmood.operators.frames import small_frame
@@ -28,19 +29,32 @@ TRAINING_FOLDER = "training_basetable"
 HOLDOUT_FOLDER = "holdout_basetable"
 
 
-def training_basetable(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The training base table as a plan to build on. Nothing is computed or saved yet."""
+def open_basetable(
+    spark: SparkSession, data_dir: str, basetable_dir: str | None = None
+) -> DataFrame:
+    """The training base table: the saved one if given, else a plan over the data folder."""
+    if basetable_dir:
+        return read_export(spark, basetable_dir, TRAINING_BASETABLE)
     return build_basetable(tables.read_training(spark, data_dir))
 
 
-def holdout_basetable(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The holdout base table as a plan to build on. Nothing is computed or saved yet."""
+def open_holdout(spark: SparkSession, data_dir: str, holdout_dir: str | None = None) -> DataFrame:
+    """The holdout base table: the saved one if given, else a plan over the data folder."""
+    if holdout_dir:
+        return read_export(spark, holdout_dir, SCORING_BASETABLE)
     return build_basetable(tables.read_holdout(spark, data_dir))
 
 
+def open_labelled(
+    spark: SparkSession, data_dir: str, basetable_dir: str | None = None
+) -> DataFrame:
+    """The rows of the training base table that a model can learn from, with their label."""
+    return labelled_rows(open_basetable(spark, data_dir, basetable_dir))
+
+
 def save_basetable(shop: Shop, folder: str) -> int:
     """Replace the folder by the shop's base table, as CSV, and return its number of rows."""
-    row_count = export(build_basetable(shop), folder).count()
+    row_count = export(build_basetable(shop), folder)
     log.info("saved %d base table rows to %s", row_count, folder)
     return row_count
 
@@ -102,7 +116,11 @@ def apply_delivery(table: KeyedTable, before: Shop, delivery: Delivery) -> int:
 def basetable_training(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Build and save the training base table: each order's features and its sentiment."""
+    """Build and save the training base table: each order's features and its sentiment.
+
+    An order is left out if it is incomplete or has no known item, no payment or no review;
+    ``basetable_row_loss`` accounts for those. The table is saved as CSV and returned from there.
+    """
     folder = output_folder(spark, output_dir, TRAINING_FOLDER)
     save_basetable(tables.read_training(spark, data_dir), folder)
     return read_export(spark, folder, TRAINING_BASETABLE)
@@ -111,7 +129,11 @@ def basetable_training(
 def basetable_scoring(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Build and save the base table of the holdout orders, which have no reviews."""
+    """Build and save the base table of the holdout orders, which have no reviews.
+
+    Customer history and product facts come from the holdout tables alone. The size of every
+    prepared table is logged, since a sudden drop is the first sign of a broken export.
+    """
     folder = output_folder(spark, output_dir, HOLDOUT_FOLDER)
     save_counting_stages(tables.read_holdout(spark, data_dir), folder)
     return read_export(spark, folder, SCORING_BASETABLE)
@@ -120,7 +142,10 @@ def basetable_scoring(
 def build_basetables(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Build and save both base tables, and report the rows in and out of every stage."""
+    """Build and save both base tables, and report the rows in and out of every stage.
+
+    The columns of all nine inputs are checked before anything is written.
+    """
     return save_both_basetables(
         spark,
         tables.training_paths(spark, data_dir),
@@ -132,7 +157,10 @@ def build_basetables(
 def scan_basetable_stage(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """The saved training base table as any CSV reader sees it: empty text has become null."""
+    """Save the training base table and return it as the next job reads it from the CSV files.
+
+    Rows, types and text survive, except that a plain CSV reader takes empty text for null.
+    """
     folder = output_folder(spark, output_dir, TRAINING_FOLDER)
     save_basetable(tables.read_training(spark, data_dir), folder)
     return read_export(spark, folder, TRAINING_BASETABLE, keep_empty_text=False)
@@ -144,7 +172,12 @@ def basetable_incremental_refresh(
     output_dir: str | None = None,
     cutoff: str = "2024-06-01 00:00:00",
 ) -> DataFrame:
-    """Save the training base table as of the cut-off, then merge the later and undated rows."""
+    """Save the training base table as of the cut-off, then merge the later and undated rows.
+
+    Only the orders that the delivery can affect are rebuilt, older ones included: a later review
+    can flip a label, and a new order makes its customer's old orders repeat orders. The result
+    equals a full rebuild, with a ``change_kind`` of inserted, updated or unchanged.
+    """
     shop = tables.read_training(spark, data_dir)
     border = F.lit(cutoff).cast("timestamp_ntz")
     bought_before = (parse_time(F.col("order_purchase_timestamp")) < border).eqNullSafe(True)

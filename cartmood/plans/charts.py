@@ -4,17 +4,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cartmood.learning.text import telling_words
 from cartmood.operators import breakdowns
-from cartmood.plans.basetables import training_basetable
-from cartmood.sources.tables import read_tables
+from cartmood.plans.basetables import open_basetable
+from cartmood.sources.tables import read_table, read_tables
 
 _ORDERS_AND_REVIEWS = ("shop_orders", "order_reviews")
 _SALES_AND_REVIEWS = ("order_items", "products", "order_reviews")
 
 
-def sentiment_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def sentiment_distribution(
+    spark: SparkSession, data_dir: str, basetable_dir: str | None = None
+) -> DataFrame:
     """Positive and negative orders overall and by status, payment type and repeat flag."""
-    return breakdowns.by_dimension(training_basetable(spark, data_dir))
+    return breakdowns.by_dimension(open_basetable(spark, data_dir, basetable_dir))
 
 
 def sentiment_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,3 +43,16 @@ def worst_products_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
 def repurchase_by_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether customers come back less often after a negative first order."""
     return breakdowns.repurchase(*read_tables(spark, data_dir, *_ORDERS_AND_REVIEWS))
+
+
+def review_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often a later review overturns an order's first one, and after how many days.
+
+    Only the latest review gives the label, so this shows how long a label takes to settle.
+    """
+    return breakdowns.second_thoughts(read_table(spark, data_dir, "order_reviews"))
+
+
+def complaint_words(spark: SparkSession, data_dir: str, count: int = 50) -> DataFrame:
+    """The words that most clearly mark a negative review, to show what customers complain of."""
+    return telling_words(read_table(spark, data_dir, "order_reviews"), count)

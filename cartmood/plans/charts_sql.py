@@ -88,3 +88,45 @@ SELECT coalesce(review, 'none') AS first_review, count(*) AS customer_count,
 FROM firsts LEFT JOIN ({REVIEW_SENTIMENT}) USING (order_id)
 GROUP BY first_review
 """
+
+REVIEW_CHANGES = f"""
+WITH ranked AS (
+    SELECT *, if(review_score >= 4, 'positive', 'negative') AS review,
+           row_number() OVER (
+               PARTITION BY order_id
+               ORDER BY review_answer_timestamp NULLS FIRST, review_id NULLS FIRST,
+                        review_score NULLS FIRST
+           ) AS place,
+           count(*) OVER (PARTITION BY order_id) AS reviews
+    FROM (SELECT DISTINCT order_id, review_id, review_score, review_answer_timestamp
+          FROM order_reviews)
+)
+SELECT earliest.review AS first_review, latest.review AS latest_review, count(*) AS order_count,
+       avg(latest.review_answer_timestamp::DATE - earliest.review_answer_timestamp::DATE)
+           AS mean_days_between
+FROM ranked earliest JOIN ({LATEST_REVIEW}) latest USING (order_id)
+WHERE place = 1 AND reviews > 1
+GROUP BY ALL
+"""
+
+COMPLAINT_WORDS = r"""
+WITH comments AS (
+    SELECT review_score <= 2 AS complains,
+           list_distinct(regexp_extract_all(lower(review_text), '[\pL\pM\pN'']+|\p{So}')) AS words
+    FROM order_reviews
+    WHERE replace(review_text, ' ', '') <> '' AND review_score <> 3
+), cells AS (
+    SELECT word, count(*) FILTER (complains) AS a, count(*) FILTER (NOT complains) AS b,
+           (SELECT count(*) FROM comments WHERE complains)::DOUBLE - a AS c,
+           (SELECT count(*) FROM comments WHERE NOT complains)::DOUBLE - b AS d
+    FROM (SELECT complains, unnest(words) AS word FROM comments)
+    GROUP BY word
+)
+SELECT word, a AS negative_count, b AS positive_count,
+       round((a + b + c + d) * (a * d - b * c) ^ 2 / ((a + b) * (c + d) * (a + c) * (b + d)), 6)
+           AS statistic
+FROM cells
+WHERE a * d > b * c
+ORDER BY statistic DESC, word
+LIMIT 50
+"""

@@ -12,14 +12,8 @@ from cartmood.learning import selection
 from cartmood.learning.encoding import Encoding, fold_rare_levels
 from cartmood.learning.experiments import learning_rows
 from cartmood.learning.feature_space import FeatureSpace
-from cartmood.learning.rows import (
-    NUMERIC_FEATURES,
-    TEXT_FEATURES,
-    class_balance,
-    labelled_rows,
-    value_counts,
-)
-from cartmood.plans.basetables import holdout_basetable, training_basetable
+from cartmood.learning.rows import NUMERIC_FEATURES, class_balance, value_counts
+from cartmood.plans.basetables import open_basetable, open_holdout, open_labelled
 from cartmood.sources.workspace import materialize, output_folder
 
 log = logging.getLogger(__name__)
@@ -27,52 +21,70 @@ log = logging.getLogger(__name__)
 FEATURES_FOLDER = "features"
 
 
-def fit_encoding(spark: SparkSession, data_dir: str) -> Encoding:
-    """The levels of the data folder's labelled orders."""
-    return Encoding.fit(value_counts(_labelled(spark, data_dir), TEXT_FEATURES))
+def model_rows(spark: SparkSession, data_dir: str, basetable_dir: str | None = None) -> DataFrame:
+    """The base table rows that a model can learn from, with the review encoded as a label.
 
+    A row with a null or empty feature is skipped; how many were is logged.
+    """
+    return learning_rows(open_basetable(spark, data_dir, basetable_dir)).drop("split")
 
-def model_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The base table rows that a model can learn from, with the review encoded as a label."""
-    return learning_rows(training_basetable(spark, data_dir)).drop("split")
 
+def train_val_test_split(
+    spark: SparkSession, data_dir: str, basetable_dir: str | None = None
+) -> DataFrame:
+    """A repeatable split of the labelled orders: 70% train, 15% validation and 15% test.
 
-def train_val_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A repeatable split of the labelled orders: 70% train, 15% validation and 15% test."""
-    return learning_rows(training_basetable(spark, data_dir)).select("order_id", "label", "split")
+    It is drawn from the order id, so new orders or another file layout move no order.
+    """
+    rows = learning_rows(open_basetable(spark, data_dir, basetable_dir))
+    return rows.select("order_id", "label", "split")
 
 
-def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+def class_weights(
+    spark: SparkSession, data_dir: str, basetable_dir: str | None = None
+) -> DataFrame:
     """The class balance before and after weighting negative reviews 2.5 to 1."""
-    return class_balance(_labelled(spark, data_dir))
+    return class_balance(open_labelled(spark, data_dir, basetable_dir))
 
 
-def string_index(spark: SparkSession, data_dir: str) -> DataFrame:
+def string_index(spark: SparkSession, data_dir: str, basetable_dir: str | None = None) -> DataFrame:
     """The levels of each text feature, numbered by falling frequency."""
-    return fit_encoding(spark, data_dir).listing()
+    return Encoding.fit_rows(open_labelled(spark, data_dir, basetable_dir)).listing()
 
 
-def feature_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The name of every slot of the encoded vector."""
-    return fit_encoding(spark, data_dir).slot_names()
+def feature_names(
+    spark: SparkSession, data_dir: str, basetable_dir: str | None = None
+) -> DataFrame:
+    """The name of every slot of the encoded vector, for reading scores and importances."""
+    return Encoding.fit_rows(open_labelled(spark, data_dir, basetable_dir)).slot_names()
 
 
-def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each labelled order as a sparse vector, with one indicator per text level."""
-    rows = materialize(_labelled(spark, data_dir))
-    encoded = Encoding.fit(value_counts(rows, TEXT_FEATURES)).encode(rows)
+def feature_matrix(
+    spark: SparkSession, data_dir: str, basetable_dir: str | None = None
+) -> DataFrame:
+    """Each labelled order as a sparse vector, with one indicator per text level but the last."""
+    rows = materialize(open_labelled(spark, data_dir, basetable_dir))
+    encoded = Encoding.fit_rows(rows).encode(rows)
     return encoded.select("order_id", "label", "slot_count", "slots", "slot_values")
 
 
-def cap_rare_categories(spark: SparkSession, data_dir: str, keep: int = 100) -> DataFrame:
-    """Fold all but the most frequent combinations of categories into one level."""
-    rows = materialize(_labelled(spark, data_dir).select("order_id", "categories"))
-    return fold_rare_levels(rows, "categories", keep)
+def cap_rare_categories(
+    spark: SparkSession, data_dir: str, basetable_dir: str | None = None, keep: int = 100
+) -> DataFrame:
+    """Fold all but the most frequent combinations of categories into one level.
+
+    New combinations keep appearing as a shop grows, and each would widen the encoding.
+    """
+    rows = open_labelled(spark, data_dir, basetable_dir).select("order_id", "categories")
+    return fold_rare_levels(materialize(rows), "categories", keep)
 
 
-def chi2_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The chi-square test of every slot against the label, marking the best 40."""
-    counts = materialize(value_counts(_labelled(spark, data_dir)))
+def chi2_scores(spark: SparkSession, data_dir: str, basetable_dir: str | None = None) -> DataFrame:
+    """The chi-square test of every slot against the label, marking the best 40.
+
+    Each distinct value of a slot is a category of its own, however many there are.
+    """
+    counts = materialize(value_counts(open_labelled(spark, data_dir, basetable_dir)))
     scores = materialize(selection.slot_scores(counts, Encoding.fit(counts)))
     best = [row.slot for row in selection.best_slots(scores).collect()]
     return scores.select(
@@ -85,14 +97,25 @@ def chi2_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def chi2_binned_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The chi-square of every numeric feature after cutting it into tenths."""
-    return selection.binned_scores(value_counts(_labelled(spark, data_dir), NUMERIC_FEATURES))
+def chi2_binned_scores(
+    spark: SparkSession, data_dir: str, basetable_dir: str | None = None
+) -> DataFrame:
+    """The chi-square of every numeric feature after cutting it into tenths.
+
+    Amounts are nearly unique, which leaves the plain test one row per category.
+    """
+    rows = open_labelled(spark, data_dir, basetable_dir)
+    return selection.binned_scores(value_counts(rows, NUMERIC_FEATURES))
 
 
-def standard_scale(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def standard_scale(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    basetable_dir: str | None = None,
+) -> DataFrame:
     """Fit and save encoding, selection and scaling, and return each labelled order's vector."""
-    rows = materialize(_labelled(spark, data_dir))
+    rows = materialize(open_labelled(spark, data_dir, basetable_dir))
     space = FeatureSpace.fit(rows)
     space.save(output_folder(spark, output_dir, FEATURES_FOLDER))
     return rows.select("order_id", "label", space.features().alias("features"))
@@ -103,23 +126,23 @@ def holdout_features(
     data_dir: str,
     output_dir: str | None = None,
     features_dir: str | None = None,
+    holdout_dir: str | None = None,
 ) -> DataFrame:
-    """The vectors of the holdout orders under saved features, fitted first if none are given."""
+    """The vectors of the holdout orders under saved features, fitted first if none are given.
+
+    A row that lacks a feature or has a level unseen in training is skipped; how many is logged.
+    """
 
     def load_space() -> FeatureSpace:
         folder = features_dir or output_folder(spark, output_dir, FEATURES_FOLDER)
         if not features_dir:
-            FeatureSpace.fit(_labelled(spark, data_dir)).save(folder)
+            FeatureSpace.fit(open_labelled(spark, data_dir)).save(folder)
         return FeatureSpace.load(spark, folder)
 
     space, holdout = run_together(
-        spark, load_space, lambda: materialize(holdout_basetable(spark, data_dir))
+        spark, load_space, lambda: materialize(open_holdout(spark, data_dir, holdout_dir))
     )
     marked = space.encoding.mark_scorable(holdout)
     skipped = marked.where(~F.col("scorable")).count()
     log.info("skipped %d holdout rows that lack a feature or have an unseen level", skipped)
     return marked.where("scorable").select("order_id", space.features().alias("features"))
-
-
-def _labelled(spark: SparkSession, data_dir: str) -> DataFrame:
-    return labelled_rows(training_basetable(spark, data_dir))

@@ -1,34 +1,52 @@
-"""Reports on the features of the base table."""
+"""Reports on the features of the base table, to read before trusting a model."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cartmood.learning import profiles
-from cartmood.learning.rows import labelled_rows
-from cartmood.plans.basetables import holdout_basetable, training_basetable
+from cartmood.plans.basetables import open_basetable, open_holdout, open_labelled
 
 
-def feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_profile(
+    spark: SparkSession, data_dir: str, basetable_dir: str | None = None
+) -> DataFrame:
     """Distinct values, range, mean and deviation of every feature, flagging constant ones."""
-    return profiles.describe_features(labelled_rows(training_basetable(spark, data_dir)))
+    return profiles.describe_features(open_labelled(spark, data_dir, basetable_dir))
 
 
-def feature_auc(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How well, and in which direction, each numeric feature alone separates the labels."""
-    return profiles.separation(labelled_rows(training_basetable(spark, data_dir)))
+def feature_auc(spark: SparkSession, data_dir: str, basetable_dir: str | None = None) -> DataFrame:
+    """How well, and in which direction, each numeric feature alone separates the labels.
 
+    An area of 0.5 means not at all; below it, larger values go with negative reviews.
+    """
+    return profiles.separation(open_labelled(spark, data_dir, basetable_dir))
 
-def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+
+def approx_feature_quantiles(
+    spark: SparkSession, data_dir: str, basetable_dir: str | None = None
+) -> DataFrame:
     """Estimated quantiles of every numeric feature per label, for box charts and bin borders."""
-    return profiles.estimate_quantiles(labelled_rows(training_basetable(spark, data_dir)))
+    return profiles.estimate_quantiles(open_labelled(spark, data_dir, basetable_dir))
 
 
-def approx_feature_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_feature_cardinality(
+    spark: SparkSession, data_dir: str, basetable_dir: str | None = None
+) -> DataFrame:
     """Each feature's estimated number of distinct values, to foresee the encoding's width."""
-    return profiles.estimate_cardinality(training_basetable(spark, data_dir))
-
-
-def holdout_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far each feature of the holdout lies from the training data."""
-    return profiles.drift(training_basetable(spark, data_dir), holdout_basetable(spark, data_dir))
+    return profiles.estimate_cardinality(open_basetable(spark, data_dir, basetable_dir))
+
+
+def holdout_feature_drift(
+    spark: SparkSession,
+    data_dir: str,
+    basetable_dir: str | None = None,
+    holdout_dir: str | None = None,
+) -> DataFrame:
+    """How far each feature of the holdout lies from the training data.
+
+    Numbers drift by training deviations; texts by the share of rows that would have to change.
+    """
+    return profiles.drift(
+        open_basetable(spark, data_dir, basetable_dir), open_holdout(spark, data_dir, holdout_dir)
+    )

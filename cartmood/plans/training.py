@@ -13,19 +13,17 @@ from cartmood.concurrency import map_concurrently, run_together
 from cartmood.learning import experiments, tuning
 from cartmood.learning.experiments import Experiment
 from cartmood.learning.forest import ForestSetting, SentimentModel
-from cartmood.learning.rows import TEST, VALIDATION, in_split, labelled_rows
+from cartmood.learning.rows import TEST, VALIDATION, in_split
 from cartmood.learning.text import classify_texts
-from cartmood.operators.basetable import build_basetable
 from cartmood.operators.curves import evaluate
 from cartmood.operators.frames import small_frame
 from cartmood.operators.metrics import CELLS, RATES, confusion_matrix
 from cartmood.operators.orders import order_months
 from cartmood.operators.skew import balanced_join
-from cartmood.plans.basetables import basetable_training, training_basetable
+from cartmood.plans.basetables import basetable_training, open_basetable, open_labelled
 from cartmood.sources import storage
-from cartmood.sources.exports import export, read_export
-from cartmood.sources.schemas import TRAINING_BASETABLE
-from cartmood.sources.tables import read_table, read_training
+from cartmood.sources.exports import overwrite
+from cartmood.sources.tables import read_table
 from cartmood.sources.workspace import output_folder
 
 log = logging.getLogger(__name__)
@@ -36,9 +34,11 @@ METRICS_FOLDER = "metrics"
 _PREDICTION_COLUMNS = ("order_id", "label", "split", "probability", "prediction")
 
 
-def base_model(spark: SparkSession, data_dir: str) -> SentimentModel:
-    """The forest with its base setting, trained on the data folder's reviewed orders."""
-    return _experiment(spark, data_dir).fit()
+def open_model(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> SentimentModel:
+    """The saved model if given, else the base forest trained on the data folder's orders."""
+    if model_dir:
+        return SentimentModel.load(spark, model_dir)
+    return Experiment.prepare(open_basetable(spark, data_dir)).fit()
 
 
 def top_features(model: SentimentModel, count: int = 10) -> DataFrame:
@@ -86,7 +86,7 @@ def train_tuned_model(
         "tuning": tuning.trial_table(spark, trials),
     }
     map_concurrently(
-        spark, lambda name: export(reports[name], storage.join(output_dir, name), "parquet"), reports
+        spark, lambda name: overwrite(reports[name], storage.join(output_dir, name)), reports
     )
     _log_table("most important features", top_features(model))
     _log_table("confusion matrices", reports["confusion_matrices"])
@@ -99,32 +99,55 @@ def train_and_evaluate(
     output_dir: str | None = None,
     basetable_dir: str | None = None,
 ) -> DataFrame:
-    """Tune a forest on a saved base table, built first if none is given, and report its quality."""
+    """Tune a forest on a saved base table, built first if none is given, and report its quality.
+
+    The model is saved for scoring, beside its metrics, confusion matrices, feature importances
+    and the comparison of all settings. Returned are the metrics of the validation and test rows.
+    """
     output_dir = output_folder(spark, output_dir)
     if basetable_dir:
-        basetable = read_export(spark, basetable_dir, TRAINING_BASETABLE)
+        basetable = open_basetable(spark, data_dir, basetable_dir)
     else:
         basetable = basetable_training(spark, data_dir, output_dir)
     return train_tuned_model(basetable, output_dir)
 
 
-def rf_predictions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Train and save the forest with its base setting, and predict every labelled order."""
-    experiment = _experiment(spark, data_dir)
+def rf_predictions(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    basetable_dir: str | None = None,
+) -> DataFrame:
+    """Train and save the forest with its base setting, and predict every labelled order.
+
+    Only the train split grows trees, with negative reviews weighted 2.5 to 1.
+    """
+    experiment = Experiment.prepare(open_basetable(spark, data_dir, basetable_dir))
     model = experiment.fit()
     model.save(output_folder(spark, output_dir, MODEL_FOLDER))
     return model.predict(experiment.rows).select(*_PREDICTION_COLUMNS)
 
 
-def train_leak_free(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predict every labelled order with features and a forest fitted on the train rows alone."""
-    experiment = Experiment.prepare(training_basetable(spark, data_dir), leak_free=True)
+def train_leak_free(
+    spark: SparkSession, data_dir: str, basetable_dir: str | None = None
+) -> DataFrame:
+    """Predict every labelled order with features and a forest fitted on the train rows alone.
+
+    Selecting features on all rows lets the held-out labels flatter the model. The price of
+    avoiding that is a null prediction for a row with a level that no train row has.
+    """
+    experiment = Experiment.prepare(open_basetable(spark, data_dir, basetable_dir), leak_free=True)
     return experiment.fit().score(experiment.rows).select(*_PREDICTION_COLUMNS)
 
 
-def cv_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def cv_summary(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    basetable_dir: str | None = None,
+) -> DataFrame:
     """Compare the twelve forest settings on three folds, and save the best one refitted."""
-    experiment = _experiment(spark, data_dir)
+    experiment = Experiment.prepare(open_basetable(spark, data_dir, basetable_dir))
     trials = tuning.cross_validate(experiment.space, experiment.train)
     experiment.fit(tuning.best_setting(trials)).save(output_folder(spark, output_dir, MODEL_FOLDER))
     return tuning.trial_table(spark, trials)
@@ -134,28 +157,67 @@ def feature_importance_top(
     spark: SparkSession, data_dir: str, model_dir: str | None = None
 ) -> DataFrame:
     """The ten features that matter most to a saved forest, or else to the base forest."""
-    model = SentimentModel.load(spark, model_dir) if model_dir else base_model(spark, data_dir)
-    return top_features(model)
+    return top_features(open_model(spark, data_dir, model_dir))
 
 
-def class_weight_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+def evaluation_report(
+    spark: SparkSession,
+    data_dir: str,
+    basetable_dir: str | None = None,
+    model_dir: str | None = None,
+) -> DataFrame:
+    """The forest beside the plain delivery rule on every split, to show whether it earns its cost.
+
+    The gap between the train split and the others shows how far the forest overfits.
+    """
+    compared = experiments.compare_with_delivery_rule(
+        *_model_and_rows(spark, data_dir, basetable_dir, model_dir)
+    )
+    return compared.select("model", "split", "row_count", *CELLS, *RATES, "auc_roc", "auc_pr")
+
+
+def risk_calibration(
+    spark: SparkSession,
+    data_dir: str,
+    basetable_dir: str | None = None,
+    model_dir: str | None = None,
+) -> DataFrame:
+    """How often held-out orders of each predicted risk really got a negative review.
+
+    Class weights inflate the forest's risks, so they are not chances until checked against this.
+    """
+    model, rows = _model_and_rows(spark, data_dir, basetable_dir, model_dir)
+    return experiments.calibration(model, in_split(rows, VALIDATION, TEST))
+
+
+def class_weight_comparison(
+    spark: SparkSession, data_dir: str, basetable_dir: str | None = None
+) -> DataFrame:
     """What weighting negative reviews gains in caught complaints and costs in false alarms."""
-    compared = experiments.compare_class_weights(_experiment(spark, data_dir))
+    experiment = Experiment.prepare(open_basetable(spark, data_dir, basetable_dir))
+    compared = experiments.compare_class_weights(experiment)
     return compared.select("negative_weight", *CELLS, "recall", "specificity")
 
 
-def feature_elimination_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How few features the forest needs, found by halving them again and again."""
-    return experiments.eliminate_features(_experiment(spark, data_dir))
+def feature_elimination_rounds(
+    spark: SparkSession, data_dir: str, basetable_dir: str | None = None
+) -> DataFrame:
+    """How few features the forest needs, found by refitting on the more important half."""
+    experiment = Experiment.prepare(open_basetable(spark, data_dir, basetable_dir))
+    return experiments.eliminate_features(experiment)
+
 
+def time_split_backtest(
+    spark: SparkSession, data_dir: str, basetable_dir: str | None = None
+) -> DataFrame:
+    """How a model trained on all earlier orders does on each of the last three months.
 
-def time_split_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How a model trained on all earlier orders does on each of the last three months."""
-    shop = read_training(spark, data_dir)
-    rows = labelled_rows(build_basetable(shop))
-    return experiments.backtest(
-        balanced_join(rows, order_months(shop.orders), "order_id", census=shop.orders)
-    )
+    A random split hides that a model in use always predicts orders newer than it has seen.
+    """
+    rows = open_labelled(spark, data_dir, basetable_dir)
+    orders = read_table(spark, data_dir, "shop_orders")
+    dated = balanced_join(rows, order_months(orders), "order_id", census=orders)
+    return experiments.backtest(dated)
 
 
 def review_text_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -164,8 +226,15 @@ def review_text_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     return classed.select("review_id", "order_id", "sentiment", "split", "predicted")
 
 
-def _experiment(spark: SparkSession, data_dir: str) -> Experiment:
-    return Experiment.prepare(training_basetable(spark, data_dir))
+def _model_and_rows(
+    spark: SparkSession, data_dir: str, basetable_dir: str | None, model_dir: str | None
+) -> tuple[SentimentModel, DataFrame]:
+    """The saved model or else the base forest, and the labelled rows with their split."""
+    basetable = open_basetable(spark, data_dir, basetable_dir)
+    if model_dir:
+        return SentimentModel.load(spark, model_dir), experiments.learning_rows(basetable)
+    experiment = Experiment.prepare(basetable)
+    return experiment.fit(), experiment.rows
 
 
 def _log_table(title: str, few_rows: DataFrame) -> None:

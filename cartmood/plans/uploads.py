@@ -12,9 +12,9 @@ from cartmood.operators import uploads
 from cartmood.operators.reviews import class_reviews
 from cartmood.plans.basetables import TRAINING_FOLDER, save_basetable
 from cartmood.sources import storage
-from cartmood.sources.exports import export, read_export
+from cartmood.sources.exports import export, overwrite, read_export
 from cartmood.sources.schemas import SHOP_TABLES, TRAINING_BASETABLE
-from cartmood.sources.tables import Shop, read_table
+from cartmood.sources.tables import Shop, read_table, read_upload_files
 from cartmood.sources.workspace import materialize, output_folder
 
 QUARANTINE = "quarantine"
@@ -41,36 +41,60 @@ def save_tables(
     """Replace each table, or one partition of each, so that a repeat adds no row twice."""
 
     def save(name: str) -> None:
-        named[name].write.mode("overwrite").parquet(table_path(folder, name, *partition))
+        overwrite(named[name], table_path(folder, name, *partition))
 
     map_concurrently(spark, save, named)
 
 
+def collect_uploads(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Gather loose CSV files into the uploads table that the import jobs read, and list them.
+
+    Each file lies in a subfolder named after the table it is meant for, such as
+    ``order_items/monday.csv``. The output folder then serves as the data folder of the import.
+    """
+    path = table_path(output_folder(spark, output_dir), "csv_uploads")
+    overwrite(read_upload_files(spark, data_dir), path)
+    return spark.read.parquet(path).drop("csv_text")
+
+
 def scan_csv_strings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lines of every uploaded file as plain text fields."""
+    """The lines of every uploaded file as plain text fields, to see what a file really holds.
+
+    Nothing is trimmed or converted. A badly quoted line has null for its fields.
+    """
     return uploads.text_fields(read_table(spark, data_dir, "csv_uploads"))
 
 
 def check_required_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The missing, doubled and unexpected columns in each uploaded file's header."""
+    """The missing, doubled and unexpected columns in each uploaded file's header.
+
+    Names match in any case and order. Only an extra column lets the import go ahead.
+    """
     return uploads.header_problems(read_table(spark, data_dir, "csv_uploads"))
 
 
 def infer_csv_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The type of every column of every uploaded file, inferred from all its values."""
+    """The type of every column of every uploaded file, inferred from all its values.
+
+    It is the narrowest of int, bigint, double, timestamp and string: one odd value widens it.
+    """
     return uploads.infer_types(read_table(spark, data_dir, "csv_uploads"))
 
 
 def csv_bad_records(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Quarantine the lines that do not fit their table, each with the reason."""
+    """Quarantine the lines that do not fit their table: by quoting, field count or type."""
     path = table_path(output_folder(spark, output_dir), QUARANTINE)
     bad = uploads.bad_lines(uploads.check_lines(read_table(spark, data_dir, "csv_uploads")))
-    bad.write.mode("overwrite").parquet(path)
+    overwrite(bad, path)
     return spark.read.schema(bad.schema).parquet(path)
 
 
 def import_uploads(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Import the uploaded files into five typed tables, and report on each file."""
+    """Import the uploaded files into five typed tables, and report on each file.
+
+    A file with a wrong header is refused and a bad line is quarantined, so neither stops the
+    rest. The output folder can serve as the data folder of the other jobs.
+    """
     checked = materialize(uploads.check_lines(read_table(spark, data_dir, "csv_uploads")))
     save_tables(spark, imported_tables(checked), output_folder(spark, output_dir))
     return uploads.file_report(checked).drop("received_at")

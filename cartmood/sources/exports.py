@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cartmood.sources import storage
@@ -34,12 +35,31 @@ _READ_OPTIONS = {
 _KEEP_EMPTY_TEXT = {"nullValue": "\ufdd0null\ufdd0"}
 
 
-def export(rows: DataFrame, folder: str, file_format: str = "csv") -> DataFrame:
-    """Replace the folder's content by the rows, and return them as they are read back."""
+class OccupiedPathError(FileExistsError):
+    """An output path holds something other than an earlier result."""
+
+
+def overwrite(rows: DataFrame, folder: str, file_format: str = "parquet", **options) -> None:
+    """Write the rows in place of an earlier result.
+
+    Spark empties the folder first. So a path that holds anything but Spark's own part files stops
+    the job: a mistyped output path must not cost anybody their data.
+    """
+    names = storage.list_names(rows.sparkSession, folder)
+    foreign = [name for name in names if not name.startswith("part-")]
+    if foreign:
+        raise OccupiedPathError(f"will not replace {folder}, which holds {foreign[0]}")
+    rows.write.save(folder, file_format, "overwrite", **options)
+
+
+def export(rows: DataFrame, folder: str, file_format: str = "csv") -> int:
+    """Replace the folder's content by the rows and return their number, counted as they pass."""
     if file_format not in FORMATS:
         raise ValueError(f"cannot export as {file_format!r}; choose from {', '.join(FORMATS)}")
-    rows.write.save(folder, file_format, "overwrite", **_WRITE_OPTIONS.get(file_format, {}))
-    return read_export(rows.sparkSession, folder, rows.schema, file_format)
+    written = Observation()
+    counted = rows.observe(written, F.count("*").alias("row_count"))
+    overwrite(counted, folder, file_format, **_WRITE_OPTIONS.get(file_format, {}))
+    return written.get["row_count"]
 
 
 def export_single_csv(rows: DataFrame, folder: str) -> str:
@@ -47,19 +67,11 @@ def export_single_csv(rows: DataFrame, folder: str) -> str:
 
     One file means one writing task. The shuffle keeps all work before the write parallel.
     """
-    rows.repartition(1).write.save(folder, "csv", "overwrite", maxRecordsPerFile=0, **_CSV_DIALECT)
+    overwrite(rows.repartition(1), folder, "csv", maxRecordsPerFile=0, **_CSV_DIALECT)
     [name] = storage.list_names(rows.sparkSession, folder)
     return storage.join(folder, name)
 
 
-def read_options(file_format: str, keep_empty_text: bool = True) -> dict[str, object]:
-    """The reader options that undo :func:`export`."""
-    options = _READ_OPTIONS.get(file_format, {})
-    if file_format == "csv" and keep_empty_text:
-        return {**options, **_KEEP_EMPTY_TEXT}
-    return options
-
-
 def read_export(
     spark: SparkSession,
     folder: str,
@@ -68,6 +80,7 @@ def read_export(
     keep_empty_text: bool = True,
 ) -> DataFrame:
     """The rows of an export. Without ``keep_empty_text``, empty CSV values all become null."""
-    return spark.read.load(
-        folder, file_format, schema, **read_options(file_format, keep_empty_text)
-    )
+    options = _READ_OPTIONS.get(file_format, {})
+    if file_format == "csv" and keep_empty_text:
+        options = {**options, **_KEEP_EMPTY_TEXT}
+    return spark.read.load(folder, file_format, schema, **options)

@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 from cartmood.operators.frames import small_frame, stack
 from cartmood.operators.skew import balanced_join
 from cartmood.sources import storage
+from cartmood.sources.exports import overwrite
 
 _COMMIT_MARK = "_COMMITTED"
 
@@ -94,7 +95,7 @@ class KeyedTable:
         return [(int(first), int(last)) for first, last in (name.split("-") for name in names)]
 
     def _commit(self, rows: DataFrame, span: Span) -> None:
-        rows.select(self.schema.names).write.mode("overwrite").parquet(self._path(span))
+        overwrite(rows.select(self.schema.names), self._path(span))
         storage.write_json(self.spark, storage.join(self._path(span), _COMMIT_MARK), span)
 
     def _is_committed(self, span: Span) -> bool:

@@ -5,16 +5,18 @@ from __future__ import annotations
 from dataclasses import astuple, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cartmood.concurrency import map_concurrently
 from cartmood.sources import schemas, storage
 
 # Review texts hold line breaks, so each CSV file is read by one task: deliver large tables as
-# many files, or as Parquet.
+# many files, or as Parquet. Without enforceSchema, a file whose header differs from the others'
+# stops the job instead of being read by position.
 READ_OPTIONS = {
     "parquet": {},
-    "csv": {"header": True, "escape": '"', "multiLine": True},
+    "csv": {"header": True, "escape": '"', "multiLine": True, "enforceSchema": False},
 }
 
 
@@ -95,6 +97,21 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return map_concurrently(spark, lambda name: read_table(spark, data_dir, name), names)
 
 
+def read_upload_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The files ``<folder>/<target table>/*.csv``, one per row, in the layout of ``csv_uploads``.
+
+    A file's id follows from its path, and it counts as received when it was last changed.
+    """
+    path = F.col("path")
+    return spark.read.load(storage.join(folder, "*", "*.csv"), "binaryFile").select(
+        F.xxhash64(path).alias("upload_id"),
+        F.element_at(F.split(path, "/"), -2).alias("target_table"),
+        F.col("modificationTime").cast("timestamp_ntz").alias("received_at"),
+        F.make_valid_utf8(F.col("content").cast("string")).alias("csv_text"),
+        path,
+    )
+
+
 def training_paths(spark: SparkSession, data_dir: str) -> ShopPaths:
     """The five tables of the reviewed orders."""
     return ShopPaths(*(locate(spark, data_dir, name) for name in schemas.SHOP_TABLES))

@@ -85,15 +85,15 @@ def stream_score_holdout(
     data_dir: str,
     output_dir: str | None = None,
     model_dir: str | None = None,
-    basetable_dir: str | None = None,
+    holdout_dir: str | None = None,
 ) -> DataFrame:
     """Score the rows of the holdout base table as they arrive, with one saved model throughout."""
     folder = output_folder(spark, output_dir, "live_scoring")
     receipt = storage.join(folder, "inputs.json")
     if not storage.exists(spark, receipt):
-        inputs = prepare_scoring(spark, data_dir, folder, model_dir, basetable_dir)
+        inputs = prepare_scoring(spark, data_dir, folder, model_dir, holdout_dir)
         storage.publish_json(spark, receipt, inputs)
-    model_dir, basetable_dir = storage.read_json(spark, receipt)
-    saved = read_export(spark, basetable_dir, SCORING_BASETABLE)
+    model_dir, holdout_dir = storage.read_json(spark, receipt)
+    saved = read_export(spark, holdout_dir, SCORING_BASETABLE)
     rows = replay_rows(saved, storage.join(folder, "inbox"))
     return appends.scoring_feed(rows, SentimentModel.load(spark, model_dir), folder).catch_up()

@@ -9,12 +9,16 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from cartmood.sources import storage
 
+# Feeds start one at a time, because each borrows the session's settings while it does.
+_STARTING = Lock()
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -26,13 +30,13 @@ class Feed:
     folder: str
 
     def start(self, **trigger: object) -> StreamingQuery:
-        """Start or resume. ``trigger`` is passed on to Spark, e.g. ``processingTime="1 minute"``."""
+        """Start or resume, with a Spark ``trigger`` such as ``processingTime="1 minute"``."""
         writer = (
             self.stream.writeStream.outputMode("update")
             .option("checkpointLocation", storage.join(self.folder, "checkpoint"))
             .foreachBatch(self.save_batch)
         )
-        with _state_defaults(self.stream.sparkSession):
+        with _STARTING, _state_defaults(self.stream.sparkSession):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self) -> DataFrame:

@@ -7,6 +7,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 
 from cartmood.sources import schemas, storage, tables
+from cartmood.sources.exports import overwrite
 
 BATCHES = 3
 
@@ -31,12 +32,12 @@ def replay_table(
 
 
 def replay_rows(rows: DataFrame, inbox: str, batches: int = BATCHES) -> DataFrame:
-    """Any rows as a stream. They are copied to ``inbox`` once, so a restart finds the same files."""
+    """Any rows as a stream. They are copied to ``inbox`` once, so a restart finds them again."""
     spark = rows.sparkSession
     mark = storage.join(inbox, _COPIED_MARK)
     if not storage.exists(spark, mark):
         rows_per_file = math.ceil(rows.count() / batches)
-        rows.write.mode("overwrite").option("maxRecordsPerFile", rows_per_file).parquet(inbox)
+        overwrite(rows, inbox, maxRecordsPerFile=rows_per_file)
         storage.write_json(spark, mark, {})
     return _stream_files(rows, inbox, len(storage.list_names(spark, inbox)), batches)
 

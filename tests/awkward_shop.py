@@ -69,6 +69,25 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
     }
 
 
+def crowded_tables() -> dict[str, list[dict]]:
+    """The same tables, with enough copies of one order and one item to count as hot keys."""
+    tables = awkward_tables()
+    for prefix, orders, items in (
+        ("t", "shop_orders", "order_items"),
+        ("h", "holdout_orders", "holdout_order_items"),
+    ):
+        order = {
+            "order_id": f"{prefix}o0",
+            "customer_id": "c0",
+            "order_status": "delivered",
+            "order_purchase_timestamp": "2024-04-02 10:00:00",
+        }
+        item = {"order_id": f"{prefix}o0", "order_item_id": 1, "product_id": "p0", "price": 0.1}
+        tables[orders] += [order] * 4000
+        tables[items] += [item] * 4000
+    return tables
+
+
 def _shop(random: Random, prefix: str, size: int) -> list[list[dict]]:
     def spoil(value, awkward=(), chance=0.1):
         roll = random.random()

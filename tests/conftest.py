@@ -8,8 +8,8 @@ from pathlib import Path
 import pytest
 
 from cartmood.session import get_session
-from tests.awkward_shop import awkward_tables
-from tests.support import write_tables
+from tests.awkward_shop import awkward_tables, crowded_tables
+from tests.support import session_with, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -18,6 +18,7 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.driver.memory": "6g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             # A zone with daylight saving, which no result may depend on.
@@ -30,6 +31,18 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture(scope="session")
+def large_scale(spark):
+    """A session that plans as it would for large tables: no broadcasts and no merged partitions."""
+    return session_with(
+        spark,
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        },
+    )
+
+
 @pytest.fixture(scope="session")
 def small_shop() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
@@ -45,6 +58,11 @@ def awkward_shop(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("awkward"), awkward_tables())
 
 
+@pytest.fixture(scope="session")
+def crowded_shop(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("crowded"), crowded_tables())
+
+
 @pytest.fixture(scope="session")
 def empty_shop(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"), {})

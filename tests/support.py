@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import importlib
+import importlib.util
 import math
-from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Iterable, Mapping
 from pathlib import Path
 
 import duckdb
@@ -14,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from cartmood.catalog import JOBS
 from cartmood.operators.frames import small_frame
 from cartmood.sources.schemas import INPUT_TABLES
 
@@ -34,6 +36,14 @@ def write_tables(folder: Path, tables: Mapping[str, list[dict]]) -> str:
     return str(folder)
 
 
+def sql_of(name: str) -> str | None:
+    """The SQL that states a job's result, if there is any."""
+    module = f"{JOBS[name].__module__}_sql"
+    if importlib.util.find_spec(module) is None:
+        return None
+    return getattr(importlib.import_module(module), name.upper(), None)
+
+
 def run_sql(data_dir: str, query: str) -> pa.Table:
     """The result of a DuckDB query over the tables of a data folder."""
     with duckdb.connect() as connection:
@@ -42,17 +52,12 @@ def run_sql(data_dir: str, query: str) -> pa.Table:
         return connection.sql(query).to_arrow_table()
 
 
-@contextmanager
-def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    """Session settings for the length of a block."""
-    before = {name: spark.conf.get(name) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
+def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A second session on the same cluster, with other settings."""
+    session = spark.newSession()
+    for name, value in settings.items():
+        session.conf.set(name, value)
+    return session
 
 
 def rows_of(result: DataFrame | pa.Table | Iterable) -> list[tuple]:
