@@ -18,14 +18,17 @@ from cartmood.sources.tables import Shop
 HURDLES = ("incomplete_order", "no_items", "no_payments", "lacking_feature", "unseen_level")
 
 
-def unscored_orders(shop: Shop, encoding: Encoding) -> DataFrame:
-    """One row per order without a prediction, with the hurdle that stopped its best row."""
+def candidate_rows(shop: Shop) -> DataFrame:
+    """The shop's base table, plus the complete order rows that lack items or payments."""
     per_order = item_features(shop.items, product_totals(shop.products)).join(
         payment_features(shop.payments), "order_id", "left"
     )
-    rows = balanced_join(
-        order_features(shop.orders), per_order, "order_id", "left", census=shop.orders
-    )
+    orders = order_features(shop.orders)
+    return balanced_join(orders, per_order, "order_id", "left", census=shop.orders)
+
+
+def unscored_orders(orders: DataFrame, candidates: DataFrame, encoding: Encoding) -> DataFrame:
+    """One row per order without a prediction, with the hurdle that stopped its best candidate."""
     stopped_at = (
         F.when(F.col("item_count").isNull(), HURDLES.index("no_items"))
         .when(F.col("unique_payment_type").isNull(), HURDLES.index("no_payments"))
@@ -33,9 +36,9 @@ def unscored_orders(shop: Shop, encoding: Encoding) -> DataFrame:
         .when(~F.col("scorable"), HURDLES.index("unseen_level"))
         .otherwise(len(HURDLES))
     )
-    every_order = shop.orders.select("order_id", F.lit(0).alias("hurdle")).dropna()
+    every_order = orders.select("order_id", F.lit(0).alias("hurdle")).dropna()
     return (
-        encoding.mark_scorable(rows)
+        encoding.mark_scorable(candidates)
         .select("order_id", stopped_at.alias("hurdle"))
         .unionByName(every_order)
         .groupBy("order_id")

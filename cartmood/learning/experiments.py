@@ -65,12 +65,18 @@ class Experiment:
         return cls.on(rows, train, fit_features_on=train if leak_free else rows)
 
     @classmethod
-    def on(cls, rows: DataFrame, train: DataFrame, fit_features_on: DataFrame) -> Experiment:
-        """Prepare with any division of the rows."""
+    def on(
+        cls,
+        rows: DataFrame,
+        train: DataFrame,
+        fit_features_on: DataFrame,
+        side_by_side: bool = False,
+    ) -> Experiment:
+        """Prepare with any division of the rows, alone or while other forests grow."""
         space, arranged = run_together(
             rows.sparkSession,
             lambda: FeatureSpace.fit(fit_features_on),
-            lambda: arrange_for_training(train),
+            lambda: arrange_for_training(train, side_by_side),
         )
         return cls(rows, space, arranged)
 
@@ -169,7 +175,7 @@ def backtest(rows: DataFrame, months: int = 3) -> DataFrame:
 
     def month_scores(start: date) -> DataFrame:
         earlier = rows.where(month < start)
-        model = Experiment.on(rows, train=earlier, fit_features_on=earlier).fit()
+        model = Experiment.on(rows, train=earlier, fit_features_on=earlier, side_by_side=True).fit()
         return _scores(model.score(rows.where(month == start)).where("scorable"), month_start=start)
 
     no_scores = small_frame(spark, [], "month_start date, label double, score double")

@@ -21,8 +21,14 @@ from cartmood.sources.workspace import pin_layout
 # A partition of this many rows takes about 400 MB while 150 trees grow on it.
 ROWS_PER_PARTITION = 250_000
 
-# Small tables are still cut into up to this many partitions, of at least this many rows.
+# Smaller tables are still cut into up to this many partitions, to keep a machine's cores busy.
 _SMALL_TABLE_PARTITIONS = 8
+
+# Every partition shuffles a histogram for every tree node, so it has to bring enough rows. Forests
+# that grow side by side fill the cores between them and are faster on larger partitions.
+_ROWS_ALONE = 1000
+_ROWS_SIDE_BY_SIDE = 25_000
+
 _BLOCK_ROWS = 1000
 
 # Declaring two classes saves MLlib a pass and covers training rows of a single label.
@@ -42,13 +48,15 @@ class ForestSetting:
     min_node_rows: int = 10
 
 
-def arrange_for_training(rows: DataFrame) -> DataFrame:
+def arrange_for_training(rows: DataFrame, side_by_side: bool = False) -> DataFrame:
     """Lay the rows out in a way that depends on their content alone.
 
     MLlib draws each tree's sample by partition and position, so a seed repeats a forest only on
     the same layout. This one is the same for any input files and any cluster, and is checkpointed
     so that a lost task gets its rows back in the same order. Copies of one row are dealt out in
     blocks, so that they cannot pile up in one partition.
+
+    ``side_by_side`` says that several forests will grow at the same time.
     """
     row_count = rows.count()
     if row_count == 0:
@@ -61,7 +69,7 @@ def arrange_for_training(rows: DataFrame) -> DataFrame:
         rows.groupBy(*columns)
         .agg(F.count("*").alias("copies"))
         .withColumn("block", F.explode(F.sequence(F.lit(0), copies - 1, F.lit(_BLOCK_ROWS))))
-        .repartition(_partition_count(row_count), *columns, block)
+        .repartition(_partition_count(row_count, side_by_side), *columns, block)
         .sortWithinPartitions(*columns)
         .withColumn("copy", F.explode(F.sequence(F.lit(1), block_size)))
         .select(*columns)
@@ -154,6 +162,7 @@ class SentimentModel:
         )
 
 
-def _partition_count(row_count: int) -> int:
-    small = min(row_count / _BLOCK_ROWS, _SMALL_TABLE_PARTITIONS)
+def _partition_count(row_count: int, side_by_side: bool) -> int:
+    enough_rows = _ROWS_SIDE_BY_SIDE if side_by_side else _ROWS_ALONE
+    small = min(row_count / enough_rows, _SMALL_TABLE_PARTITIONS)
     return 2 ** math.ceil(math.log2(max(row_count / ROWS_PER_PARTITION, small, 1)))

@@ -50,8 +50,9 @@ def item_features(
 
 def order_categories(items: DataFrame, products: DataFrame) -> DataFrame:
     """The distinct pairs of order and product category. The category may be null."""
+    sales = items.select("order_id", "product_id")
     return (
-        balanced_join(items, product_categories(products), "product_id")
+        balanced_join(sales, product_categories(products), "product_id")
         .select("order_id", "product_category_name")
         .distinct()
     )

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartmood.concurrency import map_concurrently
 from cartmood.operators.basetable import build_basetable
 from cartmood.operators.frames import stack
 from cartmood.operators.orders import customer_history
@@ -36,16 +37,15 @@ def changed_rows(saved: DataFrame, before: Shop, delivery: Delivery) -> DataFram
     """
     affected = materialize(_affected_orders(before.orders, delivery))
     all_orders = before.orders.unionByName(delivery.orders)
-    orders = _matching(all_orders, affected)
-    customers = materialize(orders.select("customer_id").distinct())
-    part = Shop(
-        products=before.products,
-        orders=orders,
-        items=_matching(before.items, affected),
-        payments=_matching(before.payments, affected),
-        reviews=_matching(before.reviews.unionByName(delivery.reviews), affected),
+    all_reviews = before.reviews.unionByName(delivery.reviews)
+    orders, items, payments, reviews = map_concurrently(
+        saved.sparkSession,
+        lambda rows: materialize(_matching(rows, affected)),
+        [all_orders, before.items, before.payments, all_reviews.drop("review_text")],
     )
-    rebuilt = materialize(build_basetable(part, history=_matching(all_orders, customers)))
+    history = _matching(all_orders, orders.select("customer_id").distinct())
+    part = Shop(before.products, orders, items, payments, reviews)
+    rebuilt = materialize(build_basetable(part, history))
     changes = _changes(_matching(saved, affected).select(rebuilt.columns), rebuilt)
     return balanced_join(rebuilt, changes, "order_id")
 

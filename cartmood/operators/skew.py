@@ -43,15 +43,12 @@ def balanced_join(
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would repeat the replicated lookup rows")
-    limit = _settings(rows).autoBroadcastJoinThreshold()
+    limit = _broadcast_limit(rows)
     if lookup_bytes is not None and lookup_bytes <= limit:
         return rows.join(F.broadcast(lookup), key, how)
     if _estimated_bytes(lookup) <= limit:
         return rows.join(lookup, key, how)
-    pieces = hot_keys(rows if census is None else census, key)
-    if not pieces:
-        return rows.join(lookup, key, how)
-    return salted_join(rows, lookup, key, how, pieces)
+    return salted_join(rows, lookup, key, how, hot_keys(rows if census is None else census, key))
 
 
 def hot_keys(rows: DataFrame, key: str) -> dict[object, int]:
@@ -59,7 +56,8 @@ def hot_keys(rows: DataFrame, key: str) -> dict[object, int]:
 
     They are estimated from a sample, which affects only the balance of a join, never its result.
     """
-    pieces_in_all = int(_settings(rows).numShufflePartitions() / PIECE_SIZE)
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    pieces_in_all = int(tasks / PIECE_SIZE)
     counts = (
         rows.select(key)
         .sample(SAMPLE_FRACTION, seed=0)
@@ -81,6 +79,8 @@ def salted_join(
     rows: DataFrame, lookup: DataFrame, key: str, how: str, pieces: dict[object, int]
 ) -> DataFrame:
     """Join with each key of ``pieces`` cut into that many parts."""
+    if not pieces:
+        return rows.join(lookup, key, how)
     schema = StructType().add("_hot_key", rows.schema[key].dataType).add("_pieces", IntegerType())
 
     def with_pieces(side: DataFrame) -> DataFrame:
@@ -88,10 +88,11 @@ def salted_join(
         return side.join(hot, F.col(key).eqNullSafe(F.col("_hot_key")), "left")
 
     piece_count = F.coalesce("_pieces", F.lit(1))
-    # The source partition parts exact copies too, and unlike a random salt it is the same when
-    # a lost task is run again.
+    # The content parts different rows and the source partition parts exact copies. Unlike a random
+    # salt, both are the same when a lost task is run again.
+    spread = F.hash(*rows.columns).cast("bigint") + F.spark_partition_id()
     salted = with_pieces(rows).select(
-        *rows.columns, F.pmod(F.spark_partition_id(), piece_count).alias("_salt")
+        *rows.columns, F.pmod(spread, piece_count).cast("int").alias("_salt")
     )
     replicated = with_pieces(lookup).select(
         *lookup.columns, F.explode(F.sequence(F.lit(0), piece_count - 1)).alias("_salt")
@@ -99,8 +100,9 @@ def salted_join(
     return salted.join(replicated, [key, "_salt"], how).drop("_salt")
 
 
-def _settings(table: DataFrame):
-    return table.sparkSession._jsparkSession.sessionState().conf()
+# PySpark has no accessors for the two figures by which Spark decides on a broadcast.
+def _broadcast_limit(table: DataFrame) -> int:
+    return table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
 def _estimated_bytes(table: DataFrame) -> int:

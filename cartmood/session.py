@@ -12,6 +12,7 @@ DEFAULT_SETTINGS = {
     "spark.kryoserializer.buffer.max": "512m",
     # Recording the Python call site of each column expression slows down building wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
 }
 

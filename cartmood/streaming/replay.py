@@ -13,6 +13,9 @@ BATCHES = 3
 
 _COPIED_MARK = "_COPIED"
 
+# By default Spark ignores a new file that is dated a week before the newest one it has seen.
+_ANY_AGE = "36500d"
+
 
 def replay_table(
     spark: SparkSession, data_dir: str, name: str, folder: str, batches: int = BATCHES
@@ -43,5 +46,5 @@ def replay_rows(rows: DataFrame, inbox: str, batches: int = BATCHES) -> DataFram
 
 
 def _stream_files(like: DataFrame, folder: str, file_count: int, batches: int) -> DataFrame:
-    reader = like.sparkSession.readStream.schema(like.schema)
-    return reader.option("maxFilesPerTrigger", max(file_count // batches, 1)).parquet(folder)
+    options = {"maxFilesPerTrigger": max(file_count // batches, 1), "maxFileAge": _ANY_AGE}
+    return like.sparkSession.readStream.load(folder, "parquet", like.schema, **options)

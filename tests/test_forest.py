@@ -165,12 +165,12 @@ def test_fewer_trees_are_the_mean_of_the_first_ones(model, experiment):
 
 def test_cross_validation_equals_growing_every_forest(spark, experiment):
     grid = [SMALL, replace(SMALL, max_depth=2)]
+    train = arrange_for_training(experiment.train, side_by_side=True)
     fold_of_row = draw(F.col("order_id"), 2, f"fold-{SEED}")
 
     def area(setting: ForestSetting, fold: int) -> float:
-        rest = experiment.train.where(fold_of_row != fold)
-        model = SentimentModel.fit(experiment.space, rest, setting)
-        scored = model.predict(experiment.train.where(fold_of_row == fold)).toPandas()
+        model = SentimentModel.fit(experiment.space, train.where(fold_of_row != fold), setting)
+        scored = model.predict(train.where(fold_of_row == fold)).toPandas()
         return pr_area(scored.label, scored.probability)
 
     trials = cross_validate(experiment.space, experiment.train, grid, folds=2)

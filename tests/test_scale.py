@@ -64,6 +64,15 @@ def test_no_task_gets_a_whole_hot_key(large_scale, hot_key):
     assert max(row["count"] for row in per_task) <= ROWS / 3 / 2
 
 
+def test_a_hot_key_is_spread_even_when_it_comes_from_one_file(large_scale):
+    rows = large_scale.range(0, ROWS, 1, 1).select(F.lit(7).cast("bigint").alias("key"), "id")
+
+    joined = balanced_join(rows, lookup(large_scale).drop("id"), "key", "left_semi")
+
+    per_task = joined.groupBy(F.spark_partition_id()).count().collect()
+    assert max(row["count"] for row in per_task) <= ROWS / 3
+
+
 def test_a_join_that_would_repeat_the_lookup_is_refused(spark):
     with pytest.raises(ValueError, match="full"):
         balanced_join(skewed(spark, 1), lookup(spark), "key", "full")
