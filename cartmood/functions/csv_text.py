@@ -13,7 +13,6 @@ from pyspark.sql import types as T
 from cartmood.functions.times import parse_time
 
 _BYTE_ORDER_MARK = "\ufeff"
-_LINE_END = r"\r?\n"
 
 # Possessive quantifiers keep the matcher from recursing, however long a field is.
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
@@ -21,17 +20,14 @@ _WELL_QUOTED = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 _QUOTING = r'\A"|"\z|"(")'
 
 _WHOLE_NUMBER = r"\A[+-]?\d++\z"
-_NUMBER_FORMS = {
-    T.IntegerType(): _WHOLE_NUMBER,
-    T.LongType(): _WHOLE_NUMBER,
-    T.DoubleType(): r"\A[+-]?\d++(?:\.\d++)?(?:[eE][+-]?\d++)?\z",
-}
+_NUMBER = r"\A[+-]?\d++(?:\.\d++)?(?:[eE][+-]?\d++)?\z"
 
 
 def split_lines(text: Column, limit: int = -1) -> Column:
     """The lines without byte-order mark and endings. A line ends at LF or CRLF, also in quotes."""
     unmarked = F.when(text.startswith(_BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
-    return F.split(unmarked, _LINE_END, limit)
+    # Splitting at a single plain character needs no regular expression.
+    return F.split(F.replace(unmarked, F.lit("\r\n"), F.lit("\n")), "\n", limit)
 
 
 def header_line(text: Column) -> Column:
@@ -52,10 +48,15 @@ def split_fields(line: Column) -> Column:
     return F.transform(values, lambda value: F.when(value != "", value))
 
 
-def parse_value(text: Column, data_type: T.DataType) -> Column:
-    """The text as a value of that type, or null if it is not written exactly like one."""
-    if data_type == T.StringType():
-        return text
-    if data_type == T.TimestampNTZType():
-        return parse_time(text)
-    return F.when(text.rlike(_NUMBER_FORMS[data_type]), text.try_cast(data_type))
+def is_written_as(text: Column, data_type: T.DataType) -> Column:
+    """Whether the non-null text is written exactly like a value of that type, and is in range."""
+    match data_type:
+        case T.StringType():
+            return F.lit(True)
+        case T.DoubleType():
+            return text.rlike(_NUMBER)
+        case T.IntegerType() | T.LongType():
+            return text.rlike(_WHOLE_NUMBER) & text.try_cast(data_type).isNotNull()
+        case T.TimestampNTZType():
+            return parse_time(text).isNotNull()
+    raise ValueError(f"no written form is defined for {data_type.simpleString()}")

@@ -1,4 +1,4 @@
-"""Building and stacking DataFrames."""
+"""Building, extending and stacking DataFrames."""
 
 from __future__ import annotations
 
@@ -6,7 +6,8 @@ from collections.abc import Iterable, Sequence
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -21,6 +22,20 @@ def small_frame(
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
+def settle(few_rows: DataFrame) -> DataFrame:
+    """Compute a result of a fixed, small number of rows now, so that later uses cost nothing."""
+    return small_frame(few_rows.sparkSession, few_rows.collect(), few_rows.schema)
+
+
+def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Like ``withColumn``, for a value that must be computed only once per row.
+
+    Spark pushes a filter below a projection by copying the projected expression into every place
+    that mentions it. A filter on the output of a generator stays above it.
+    """
+    return rows.withColumn(name, F.explode(F.array(value)))
+
+
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name, with null where a frame lacks a column."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)

@@ -2,21 +2,23 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cartmood.functions.csv_text import header_line, parse_value, split_fields, split_lines
+from cartmood.functions.csv_text import header_line, is_written_as, split_fields, split_lines
+from cartmood.operators.frames import with_costly_column
 from cartmood.sources.schemas import SHOP_TABLES
 
 # Lines are dealt out to tasks in blocks, so that one huge file is parsed by many.
 LINES_PER_BLOCK = 500
 
 # The types that inference tries, narrowest first. Each number type includes those before it.
-NUMBER_TYPES = (T.IntegerType(), T.LongType(), T.DoubleType())
-INFERRED_TYPE_NAMES = ("int", "bigint", "double", "timestamp", "string")
+INFERRED_TYPES = ("int", "bigint", "double", "timestamp", "string")
+_INT, _BIGINT, _DOUBLE, _TIMESTAMP, _STRING = range(len(INFERRED_TYPES))
 
 _FILE_COLUMNS = ("upload_id", "target_table", "received_at", "accepted")
 
@@ -41,12 +43,10 @@ def text_fields(uploads: DataFrame) -> DataFrame:
 
 def infer_types(uploads: DataFrame) -> DataFrame:
     """The narrowest type that suits all values of each named column of each file."""
-    value = F.when(F.col("line_no") > 1, F.col("text"))
-    suits = [parse_value(value, kind).isNotNull() for kind in (*NUMBER_TYPES, T.TimestampNTZType())]
-    kind = F.coalesce(*(F.when(test, i) for i, test in enumerate([*suits, value.isNotNull()])))
+    text = F.col("text")
+    kind = F.when((F.col("line_no") > 1) & text.isNotNull(), _narrowest_type(text))
     narrowest, widest = F.min("kind"), F.max("kind")
-    common = F.when((widest < len(NUMBER_TYPES)) | (narrowest == widest), widest)
-    type_name = F.coalesce(F.get(F.lit(list(INFERRED_TYPE_NAMES)), common), F.lit("string"))
+    common = F.when((widest <= _DOUBLE) | (narrowest == widest), widest).otherwise(_STRING)
     return (
         _lines(uploads)
         .select(
@@ -61,60 +61,66 @@ def infer_types(uploads: DataFrame) -> DataFrame:
             F.get("header", "index").alias("column_name"),
             kind.alias("kind"),
         )
-        .where(F.col("column_name").isNotNull())
         .groupBy("upload_id", "position", "column_name")
-        .agg(type_name.alias("inferred_type"), F.count("kind").alias("value_count"))
+        .agg(
+            F.lit(list(INFERRED_TYPES))[common].alias("inferred_type"),
+            F.count("kind").alias("value_count"),
+            # A filter on the name itself would be pushed to the scan and split each file again.
+            (F.count("column_name") > 0).alias("is_named"),
+        )
+        .where("is_named")
+        .drop("is_named")
     )
 
 
 def check_lines(uploads: DataFrame) -> DataFrame:
-    """Parse and judge every line, in one pass over the text.
+    """Split and judge every line, in one pass over the text.
 
-    A line of an accepted file either has a ``reason`` for being bad, or its typed values in the
-    struct column named after its table. Line 1 stands for the file itself. Save the result, then
-    take :func:`good_rows`, :func:`bad_lines`, :func:`refused_files` and :func:`file_report` from
-    it: each reads only its own columns.
+    A line of an accepted file either has a ``reason`` for being bad, or its values in the array
+    column named after its table. Line 1 stands for the file itself. Save the result, then take
+    :func:`good_rows`, :func:`bad_lines`, :func:`refused_files` and :func:`file_report` from it:
+    each reads only its own columns.
     """
-    lines = _lines(uploads)
     is_checked = F.col("accepted") & (F.col("line_no") > 1)
-
-    typed, faults = {}, []
-    for table, schema in SHOP_TABLES.items():
-        texts = [F.get("fields", F.get("positions", index)) for index in range(len(schema))]
-        values = [parse_value(text, f.dataType).alias(f.name) for text, f in zip(texts, schema)]
-        applies = is_checked & F.col("fits_header") & (F.col("target_table") == table)
-        typed[table] = F.when(applies, F.struct(*values))
-        faults += [
-            F.when(applies & text.isNotNull() & F.col(table)[field.name].isNull(), field.name)
-            for text, field in zip(texts, schema)
-            if field.dataType != T.StringType()
-        ]
-
+    in_table_order = F.transform("positions", lambda position: F.get("fields", position))
+    # One loop serves all tables. Spelt out per column, the generated code is too long for the JIT.
+    misfits = F.filter(
+        "required", lambda _, index: _is_misfit(F.get("texts", index), F.get("types", index))
+    )
     reason = (
         F.when(~is_checked, None)
         .when(F.col("fields").isNull(), "quoting")
         .when(~F.col("fits_header"), "field_count")
         .when(F.col("column_name").isNotNull(), "type")
     )
-    return (
-        lines.withColumns(typed)
-        .withColumn("column_name", F.coalesce(*faults))
-        .select(
-            *_FILE_COLUMNS,
-            F.when(F.col("line_no") == 1, F.col("problems")).alias("problems"),
-            "line_no",
-            reason.alias("reason"),
-            "column_name",
-            F.when(reason.isNotNull(), F.col("line_text")).alias("line_text"),
-            *SHOP_TABLES,
-        )
+    is_bad = F.col("reason").isNotNull()
+    judged = (
+        _lines(uploads)
+        .withColumn("texts", F.when(is_checked & F.col("fits_header"), in_table_order))
+        .withColumn("column_name", F.get(misfits, 0))
+        .transform(with_costly_column, "reason", reason)
+    )
+    return judged.select(
+        *_FILE_COLUMNS,
+        F.when(F.col("line_no") == 1, F.col("problems")).alias("problems"),
+        "line_no",
+        "reason",
+        "column_name",
+        F.when(is_bad, F.col("line_text")).alias("line_text"),
+        *(
+            F.when(~is_bad & (F.col("target_table") == table), F.col("texts")).alias(table)
+            for table in SHOP_TABLES
+        ),
     )
 
 
 def good_rows(checked: DataFrame, table: str, *origin: str) -> DataFrame:
     """The typed rows for one table, after any ``origin`` columns such as ``upload_id``."""
-    is_good = F.col(table).isNotNull() & F.col("reason").isNull()
-    return checked.where(is_good).select(*origin, f"{table}.*")
+    values = (
+        F.get(table, index).cast(field.dataType).alias(field.name)
+        for index, field in enumerate(SHOP_TABLES[table])
+    )
+    return checked.where(F.col(table).isNotNull()).select(*origin, *values)
 
 
 def bad_lines(checked: DataFrame) -> DataFrame:
@@ -152,20 +158,46 @@ def daily_tally(report: DataFrame) -> DataFrame:
     )
 
 
-def _with_header(files: DataFrame) -> DataFrame:
-    """Add the fields of ``first_line``, their problems, and the required columns' positions."""
-    required = F.coalesce(
+def _narrowest_type(text: Column) -> Column:
+    number = (
+        F.when(is_written_as(text, T.IntegerType()), _INT)
+        .when(is_written_as(text, T.LongType()), _BIGINT)
+        .otherwise(_DOUBLE)
+    )
+    return (
+        F.when(is_written_as(text, T.DoubleType()), number)
+        .when(is_written_as(text, T.TimestampNTZType()), _TIMESTAMP)
+        .otherwise(_STRING)
+    )
+
+
+def _is_misfit(text: Column, type_name: Column) -> Column:
+    declared = {field.dataType for schema in SHOP_TABLES.values() for field in schema}
+    verdict = F.when(text.isNull(), False)
+    for data_type in sorted(declared, key=str):
+        verdict = verdict.when(type_name == data_type.typeName(), ~is_written_as(text, data_type))
+    return verdict
+
+
+def _of_target_columns(fact: Callable[[T.StructField], str]) -> Column:
+    """One fact about each column of the file's table; null if that table is unknown."""
+    return F.coalesce(
         *(
-            F.when(F.col("target_table") == table, F.lit(schema.names))
+            F.when(F.col("target_table") == table, F.lit([fact(field) for field in schema]))
             for table, schema in SHOP_TABLES.items()
         )
     )
+
+
+def _with_header(files: DataFrame) -> DataFrame:
+    """Add the fields of ``first_line``, their problems, and the required columns' positions."""
     lower_case = split_fields(F.translate("first_line", ascii_uppercase, ascii_lowercase))
     position = F.transform("required", lambda name: F.array_position("names", name) - 1)
     return (
         files.withColumns(
             {
-                "required": required,
+                "required": _of_target_columns(lambda field: field.name),
+                "types": _of_target_columns(lambda field: field.dataType.typeName()),
                 "header": split_fields(F.col("first_line")),
                 "names": F.coalesce(lower_case, F.array()),
             }
