@@ -35,18 +35,23 @@ _SAVED_LEVELS = "feature string, level string, row_count bigint, level_index int
 
 
 def rank_levels(counts: DataFrame) -> DataFrame:
-    """Number the text levels of ``value_counts`` by falling frequency, then by code point."""
+    """Number the text levels of ``value_counts`` by falling frequency, then by code point.
+
+    Each level keeps its rows per label and gets those of the whole feature, to be tested against.
+    """
     levels = counts.where(F.col("level").isNotNull()).drop("value")
     ranked = running_totals(
         levels.withColumn("levels", F.lit(1)),
         by=["feature"],
         order=[F.desc("row_count"), F.asc("level")],
-        amounts=["levels"],
+        amounts=["levels", "positives", "negatives"],
     )
     return ranked.select(
         *levels.columns,
         F.col("levels_before").cast("int").alias("level_index"),
         (F.col("levels_before") + 1 == F.col("levels_total")).alias("is_last"),
+        F.col("positives_total").alias("all_positives"),
+        F.col("negatives_total").alias("all_negatives"),
     )
 
 

@@ -8,10 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartmood.learning.encoding import Encoding
-from cartmood.learning.rows import value_counts
-from cartmood.learning.selection import SELECTED_SLOTS, best_slots, slot_scores
+from cartmood.learning.selection import SELECTED_SLOTS, best_slots, score_slots
 from cartmood.sources import storage
-from cartmood.sources.workspace import materialize
 
 
 @dataclass(frozen=True)
@@ -45,9 +43,8 @@ class FeatureSpace:
     @classmethod
     def fit(cls, rows: DataFrame, slot_count: int = SELECTED_SLOTS) -> FeatureSpace:
         """Fit on labelled rows, in one pass over them. Only the selected slots are collected."""
-        counts = materialize(value_counts(rows))
-        encoding = Encoding.fit(counts)
-        best = best_slots(slot_scores(counts, encoding), slot_count)
+        encoding, scores = score_slots(rows)
+        best = best_slots(scores, slot_count)
         selected = best.select([field.name for field in fields(Slot)]).collect()
         return cls(encoding, tuple(Slot(*row) for row in sorted(selected)))
 

@@ -9,11 +9,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cartmood.concurrency import run_together
 from cartmood.functions.statistics import chi_square_tail, chi_square_term, repeatable_sum
 from cartmood.learning.encoding import Encoding
-from cartmood.learning.rows import TEXT_FEATURES
-from cartmood.operators.frames import stack
+from cartmood.learning.rows import value_counts
+from cartmood.operators.frames import settle, stack
 from cartmood.operators.ordering import running_totals
+from cartmood.sources.workspace import materialize
 
 SELECTED_SLOTS = 40
 
@@ -26,40 +28,42 @@ def feature_statistics(counts: DataFrame) -> DataFrame:
 
     It takes two passes, because squares summed before the mean is known lose their precision.
     """
-    squares = repeatable_sum(F.col("row_count") * (F.col("value") - F.col("mean")) ** 2)
-    is_constant = F.min("value") == F.max("value")
+    value, rows = F.col("value"), F.col("row_count")
+    one_row_per_feature = counts.groupBy("feature").agg(
+        F.sum("positives").alias("all_positives"),
+        F.sum("negatives").alias("all_negatives"),
+        (repeatable_sum(value * rows) / F.sum(rows)).alias("mean"),
+    )
+    squares = repeatable_sum(rows * (value - F.col("mean")) ** 2)
+    is_constant = F.min(value) == F.max(value)
     return (
-        _with_totals(counts, counts)
+        counts.join(F.broadcast(one_row_per_feature), "feature")
         .groupBy("feature", "all_positives", "all_negatives", "mean")
         .agg(
             F.count("*").alias("distinct_values"),
-            F.min("value").alias("min_value"),
-            F.max("value").alias("max_value"),
+            F.min(value).alias("min_value"),
+            F.max(value).alias("max_value"),
             _deviation(F.when(is_constant, 0.0).otherwise(squares)).alias("deviation"),
             repeatable_sum(_term(F.col("positives"), F.col("negatives"))).alias("statistic"),
         )
     )
 
 
-def slot_scores(counts: DataFrame, encoding: Encoding) -> DataFrame:
-    """Per slot: the chi-square test with each distinct value as a category, mean and deviation."""
-    is_text = F.col("feature").isin(*TEXT_FEATURES)
-    numeric = feature_statistics(counts.where(~is_text))
+def score_slots(rows: DataFrame) -> tuple[Encoding, DataFrame]:
+    """Fit the encoding on labelled rows and test each of its slots, in one pass over the rows.
 
-    positives, negatives, rows = F.col("positives"), F.col("negatives"), F.col("row_count")
-    rest = _term(F.col("all_positives") - positives, F.col("all_negatives") - negatives)
-    indicators = _with_totals(encoding.indicators(), counts.where(is_text)).withColumns(
-        {
-            "distinct_values": F.lit(2),
-            "mean": rows / _all_rows(),
-            "deviation": _deviation(rows * (1 - rows / _all_rows())),
-            "statistic": _term(positives, negatives) + rest,
-        }
+    A slot gets its mean, its deviation, and a chi-square with each distinct value as a category.
+    """
+    counts = materialize(value_counts(rows))
+    encoding, numeric = run_together(
+        rows.sparkSession,
+        lambda: Encoding.fit(counts),
+        lambda: settle(feature_statistics(counts.where(F.col("level").isNull()))),
     )
-
     freedom = _degrees_of_freedom(F.col("distinct_values"))
     p_value = F.round(chi_square_tail(F.col("statistic"), freedom), P_VALUE_DECIMALS)
-    return encoding.with_slots(stack([numeric, indicators])).select(
+    entries = stack([numeric, _indicator_statistics(encoding.indicators())])
+    return encoding, encoding.with_slots(entries).select(
         "slot",
         "name",
         "feature",
@@ -102,13 +106,18 @@ def binned_scores(counts: DataFrame, bins: int = 10) -> DataFrame:
     )
 
 
-def _with_totals(rows: DataFrame, counts: DataFrame) -> DataFrame:
-    one_row_per_feature = counts.groupBy("feature").agg(
-        F.sum("positives").alias("all_positives"),
-        F.sum("negatives").alias("all_negatives"),
-        (repeatable_sum(F.col("value") * F.col("row_count")) / F.sum("row_count")).alias("mean"),
+def _indicator_statistics(indicators: DataFrame) -> DataFrame:
+    """An indicator has two categories: the rows of its level and all the rest."""
+    positives, negatives, rows = F.col("positives"), F.col("negatives"), F.col("row_count")
+    rest = _term(F.col("all_positives") - positives, F.col("all_negatives") - negatives)
+    return indicators.withColumns(
+        {
+            "distinct_values": F.lit(2),
+            "mean": rows / _all_rows(),
+            "deviation": _deviation(rows * (1 - rows / _all_rows())),
+            "statistic": _term(positives, negatives) + rest,
+        }
     )
-    return rows.join(F.broadcast(one_row_per_feature), "feature")
 
 
 def _all_rows() -> Column:

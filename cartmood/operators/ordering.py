@@ -8,11 +8,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from cartmood.operators.sizes import estimated_bytes, is_small
 from cartmood.sources.workspace import materialize
 
+# Adaptive execution merges partitions up to this size, so less is sorted by one task anyway.
+_ONE_RANGE_BYTES = 2**20
+
 
 def running_totals(
     rows: DataFrame, by: Sequence[str], order: Sequence[Column], amounts: Sequence[str]
@@ -22,6 +26,26 @@ def running_totals(
     ``order`` must tell all rows of a group apart, so aggregate ties first. That also keeps the
     ranges even. Only one row per range of a group meets in a single task.
     """
+    rows = materialize(rows)
+    if is_small(rows) and estimated_bytes(rows) <= _ONE_RANGE_BYTES:
+        return _in_one_range(rows, by, order, amounts)
+    return _across_ranges(rows, by, order, amounts)
+
+
+def _in_one_range(
+    rows: DataFrame, by: Sequence[str], order: Sequence[Column], amounts: Sequence[str]
+) -> DataFrame:
+    group = Window.partitionBy(*by)
+    return rows.select(
+        *rows.columns,
+        *(_sum_before(name, group.orderBy(*order)).alias(f"{name}_before") for name in amounts),
+        *(F.sum(name).over(group).alias(f"{name}_total") for name in amounts),
+    )
+
+
+def _across_ranges(
+    rows: DataFrame, by: Sequence[str], order: Sequence[Column], amounts: Sequence[str]
+) -> DataFrame:
     # Range borders are sampled, so the ranges are saved before they are used twice.
     ranged = materialize(
         rows.repartitionByRange(*by, *order).withColumn("_range", F.spark_partition_id())
@@ -54,6 +78,6 @@ def running_totals(
     )
 
 
-def _sum_before(name: str, ordered) -> Column:
+def _sum_before(name: str, ordered: WindowSpec) -> Column:
     earlier = ordered.rowsBetween(Window.unboundedPreceding, -1)
     return F.coalesce(F.sum(name).over(earlier), F.lit(0))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructType
 
 from cartmood.operators.frames import small_frame
+from cartmood.operators.sizes import broadcast_limit, is_small
 
 SAMPLE_FRACTION = 0.01
 
@@ -43,10 +44,9 @@ def balanced_join(
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would repeat the replicated lookup rows")
-    limit = _broadcast_limit(rows)
-    if lookup_bytes is not None and lookup_bytes <= limit:
+    if lookup_bytes is not None and lookup_bytes <= broadcast_limit(rows.sparkSession):
         return rows.join(F.broadcast(lookup), key, how)
-    if _estimated_bytes(lookup) <= limit:
+    if is_small(lookup):
         return rows.join(lookup, key, how)
     return salted_join(rows, lookup, key, how, hot_keys(rows if census is None else census, key))
 
@@ -55,7 +55,10 @@ def hot_keys(rows: DataFrame, key: str) -> dict[object, int]:
     """The keys that would overload a task, each with the number of pieces to cut it into.
 
     They are estimated from a sample, which affects only the balance of a join, never its result.
+    A small table overloads no task, whatever its keys, and is not sampled.
     """
+    if is_small(rows):
+        return {}
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     pieces_in_all = int(tasks / PIECE_SIZE)
     counts = (
@@ -98,12 +101,3 @@ def salted_join(
         *lookup.columns, F.explode(F.sequence(F.lit(0), piece_count - 1)).alias("_salt")
     )
     return salted.join(replicated, [key, "_salt"], how).drop("_salt")
-
-
-# PySpark has no accessors for the two figures by which Spark decides on a broadcast.
-def _broadcast_limit(table: DataFrame) -> int:
-    return table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-
-
-def _estimated_bytes(table: DataFrame) -> int:
-    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

@@ -84,8 +84,7 @@ def chi2_scores(spark: SparkSession, data_dir: str, basetable_dir: str | None =
 
     Each distinct value of a slot is a category of its own, however many there are.
     """
-    counts = materialize(value_counts(open_labelled(spark, data_dir, basetable_dir)))
-    scores = materialize(selection.slot_scores(counts, Encoding.fit(counts)))
+    _, scores = selection.score_slots(open_labelled(spark, data_dir, basetable_dir))
     best = [row.slot for row in selection.best_slots(scores).collect()]
     return scores.select(
         "slot",

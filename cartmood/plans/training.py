@@ -16,7 +16,7 @@ from cartmood.learning.forest import ForestSetting, SentimentModel
 from cartmood.learning.rows import TEST, VALIDATION, in_split
 from cartmood.learning.text import classify_texts
 from cartmood.operators.curves import evaluate
-from cartmood.operators.frames import small_frame
+from cartmood.operators.frames import settle, small_frame
 from cartmood.operators.metrics import CELLS, RATES, confusion_matrix
 from cartmood.operators.orders import order_months
 from cartmood.operators.skew import balanced_join
@@ -74,11 +74,11 @@ def train_tuned_model(
     trials = tuning.cross_validate(experiment.space, experiment.train, grid)
     model = experiment.fit(tuning.best_setting(trials))
 
-    measured = held_out_metrics(model, experiment.rows)
-    _, both_splits = run_together(
-        spark, lambda: model.save(storage.join(output_dir, MODEL_FOLDER)), measured.collect
+    _, metrics = run_together(
+        spark,
+        lambda: model.save(storage.join(output_dir, MODEL_FOLDER)),
+        lambda: settle(held_out_metrics(model, experiment.rows)),
     )
-    metrics = small_frame(spark, both_splits, measured.schema)
     reports = {
         METRICS_FOLDER: metrics,
         "confusion_matrices": confusion_matrix(metrics, ["split"]),
