@@ -11,6 +11,7 @@ from typing import get_type_hints
 
 from cartmood.catalog import JOB_GROUPS, JOBS, Job
 from cartmood.learning.forest import NoTrainingRowsError
+from cartmood.plans.full_run import ChangedInputsError
 from cartmood.session import get_session
 from cartmood.sources.exports import FORMATS, OccupiedPathError, export
 from cartmood.sources.tables import MissingColumnsError
@@ -32,7 +33,13 @@ OPTION_HELP = {
 }
 
 # Faults in what the user gave, which need no stack trace.
-_USER_ERRORS = (FileNotFoundError, MissingColumnsError, NoTrainingRowsError, OccupiedPathError)
+_USER_ERRORS = (
+    ChangedInputsError,
+    FileNotFoundError,
+    MissingColumnsError,
+    NoTrainingRowsError,
+    OccupiedPathError,
+)
 
 
 def main(arguments: Sequence[str] | None = None) -> int:

@@ -16,6 +16,7 @@ from cartmood.functions.sentiment import NEGATIVE_WEIGHT, class_weight
 from cartmood.learning.feature_space import FeatureSpace, Slot
 from cartmood.learning.rows import FEATURES
 from cartmood.sources import storage
+from cartmood.sources.exports import check_replaceable
 from cartmood.sources.workspace import pin_layout
 
 # A partition of this many rows takes about 400 MB while 150 trees grow on it.
@@ -105,10 +106,9 @@ class SentimentModel:
             maxDepth=setting.max_depth,
             minInstancesPerNode=setting.min_node_rows,
             seed=seed,
-            # Otherwise every task of every level is sent all trees grown so far.
+            # Otherwise every task of every level is sent all trees grown so far. MLlib checkpoints
+            # these ids to the shared folder as it goes, so a lost executor repeats few passes.
             cacheNodeIds=True,
-            # The input is checkpointed, and the lineage above it is only as long as a tree is deep.
-            checkpointInterval=-1,
         )
         # The copy sheds the training summary, which would drag the session into every task.
         return cls(space, learner.fit(examples).copy(), negative_weight)
@@ -125,11 +125,12 @@ class SentimentModel:
 
     def save(self, folder: str) -> None:
         """Write the feature space, the forest and its class weight, replacing an earlier model."""
-        spark = self.space.spark
+        spark, forest_folder = self.space.spark, storage.join(folder, "forest")
+        check_replaceable(spark, forest_folder, "data", "metadata", "treesMetadata")
         run_together(
             spark,
             lambda: self.space.save(storage.join(folder, "features")),
-            lambda: self.forest.write().overwrite().save(storage.join(folder, "forest")),
+            lambda: self.forest.write().overwrite().save(forest_folder),
         )
         weights = {"negative_weight": self.negative_weight}
         storage.write_json(spark, storage.join(folder, "weights.json"), weights)

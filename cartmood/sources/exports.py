@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from fnmatch import fnmatchcase
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -39,16 +41,20 @@ class OccupiedPathError(FileExistsError):
     """An output path holds something other than an earlier result."""
 
 
-def overwrite(rows: DataFrame, folder: str, file_format: str = "parquet", **options) -> None:
-    """Write the rows in place of an earlier result.
+def check_replaceable(spark: SparkSession, folder: str, *patterns: str) -> None:
+    """Stop unless everything in the folder is named like the parts of an earlier result.
 
-    Spark empties the folder first. So a path that holds anything but Spark's own part files stops
-    the job: a mistyped output path must not cost anybody their data.
+    Spark empties a folder before it writes there anew, and a mistyped output path must not cost
+    anybody their data.
     """
-    names = storage.list_names(rows.sparkSession, folder)
-    foreign = [name for name in names if not name.startswith("part-")]
-    if foreign:
-        raise OccupiedPathError(f"will not replace {folder}, which holds {foreign[0]}")
+    for name in storage.list_names(spark, folder):
+        if not any(fnmatchcase(name, pattern) for pattern in patterns):
+            raise OccupiedPathError(f"will not replace {folder}, which holds {name}")
+
+
+def overwrite(rows: DataFrame, folder: str, file_format: str = "parquet", **options) -> None:
+    """Write the rows in place of an earlier result, but of nothing else."""
+    check_replaceable(rows.sparkSession, folder, "part-*")
     rows.write.save(folder, file_format, "overwrite", **options)
 
 

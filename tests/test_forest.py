@@ -21,6 +21,7 @@ from cartmood.learning.forest import (
 from cartmood.learning.rows import NUMERIC_FEATURES, TRAIN, in_split, with_split
 from cartmood.learning.subforests import subforest_probabilities
 from cartmood.learning.tuning import Trial, best_setting, cross_validate
+from cartmood.sources.exports import OccupiedPathError
 from cartmood.sources.schemas import TRAINING_BASETABLE
 from tests.brute_force import pr_area, roc_area
 from tests.support import assert_same_rows, rows_of, table
@@ -96,6 +97,16 @@ def test_a_saved_model_predicts_as_before(spark, model, basetable, tmp_path):
     assert probabilities(loaded, basetable) == probabilities(model, basetable)
 
 
+def test_saving_a_model_never_replaces_other_files(model, tmp_path):
+    notes = tmp_path / "forest" / "notes.txt"
+    notes.parent.mkdir()
+    notes.write_text("keep me")
+
+    with pytest.raises(OccupiedPathError, match="notes.txt"):
+        model.save(str(tmp_path))
+    assert notes.read_text() == "keep me"
+
+
 def test_rows_with_a_gap_or_an_unseen_level_get_no_prediction(spark, model):
     row = planted_rows(3)[1]
     faults = [{}, {"total_price": None}, {"categories": ""}, {"payment_type": "Card"}]
