@@ -1,7 +1,10 @@
-"""Sets of names, written as one text value."""
+"""Lists of names."""
 
 from __future__ import annotations
 
+import json
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,3 +14,8 @@ SEPARATOR = ", "
 def name_list(names: Column) -> Column:
     """The array's non-null names in code point order, so that equal sets give equal text."""
     return F.array_join(F.sort_array(names), SEPARATOR)
+
+
+def text_array(names: Sequence[str]) -> Column:
+    """A constant array. ``lit`` would hand the names to the JVM one by one, which is slow."""
+    return F.from_json(F.lit(json.dumps(list(names))), "array<string>")

@@ -10,7 +10,6 @@ from cartmood.learning.rows import has_all_features
 from cartmood.operators.items import item_features
 from cartmood.operators.orders import order_features
 from cartmood.operators.payments import payment_features
-from cartmood.operators.products import product_totals
 from cartmood.operators.skew import balanced_join
 from cartmood.sources.tables import Shop
 
@@ -20,7 +19,7 @@ HURDLES = ("incomplete_order", "no_items", "no_payments", "lacking_feature", "un
 
 def candidate_rows(shop: Shop) -> DataFrame:
     """The shop's base table, plus the complete order rows that lack items or payments."""
-    per_order = item_features(shop.items, product_totals(shop.products)).join(
+    per_order = item_features(shop.items, shop.products).join(
         payment_features(shop.payments), "order_id", "left"
     )
     orders = order_features(shop.orders)

@@ -8,7 +8,6 @@ from cartmood.concurrency import run_together
 from cartmood.operators.items import item_features
 from cartmood.operators.orders import order_features
 from cartmood.operators.payments import payment_features
-from cartmood.operators.products import product_totals
 from cartmood.operators.reviews import order_sentiment
 from cartmood.operators.skew import hot_keys, salted_join
 from cartmood.sources.tables import Shop
@@ -21,20 +20,15 @@ def build_basetable(shop: Shop, history: DataFrame | None = None) -> DataFrame:
     partitioned alike, so they join without another shuffle. ``history`` holds all order rows
     of the shop's customers, where the shop has only some of them.
     """
-    # Each of the three may look for hot keys in a sample, so they share that wait.
-    per_order, orders, hot_orders = run_together(
+    # Each of these may first look at its input, for hot keys or names, so they share that wait.
+    items, payments, orders, hot_orders = run_together(
         shop.orders.sparkSession,
-        lambda: _rolled_up(shop),
+        lambda: item_features(shop.items, shop.products),
+        lambda: payment_features(shop.payments),
         lambda: order_features(shop.orders, history),
         lambda: hot_keys(shop.orders, "order_id"),
     )
+    per_order = items.join(payments, "order_id")
+    if shop.reviews is not None:
+        per_order = per_order.join(order_sentiment(shop.reviews), "order_id")
     return salted_join(orders, per_order, "order_id", "inner", hot_orders)
-
-
-def _rolled_up(shop: Shop) -> DataFrame:
-    per_order = item_features(shop.items, product_totals(shop.products)).join(
-        payment_features(shop.payments), "order_id"
-    )
-    if shop.reviews is None:
-        return per_order
-    return per_order.join(order_sentiment(shop.reviews), "order_id")

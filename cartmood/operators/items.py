@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from cartmood.functions.amounts import amount_ratio, total_amount
 from cartmood.functions.names import name_list
-from cartmood.operators.products import clean_products, product_categories
+from cartmood.operators.name_sets import sets_for
+from cartmood.operators.products import clean_products, product_categories, product_totals
 from cartmood.operators.skew import balanced_join
+from cartmood.sources.workspace import materialize
 
 
 def items_with_products(items: DataFrame, products: DataFrame) -> DataFrame:
@@ -19,32 +21,45 @@ def items_with_products(items: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def item_features(
-    items: DataFrame, totals: DataFrame, census: DataFrame | None = None
+    items: DataFrame, products: DataFrame, census: DataFrame | None = None
 ) -> DataFrame:
     """One row per order, over its items whose product is known.
 
-    ``totals`` are the catalogue's ``product_totals``. ``items`` may be a stream, and ``census``
-    is then a table of past items in which to look for best sellers.
+    ``items`` may be a stream. It is then matched with the catalogue as it stands now, and
+    ``census`` is a table of past items in which to look for best sellers.
     """
-    category_names = F.array_distinct(F.flatten(F.collect_set("category_names")))
+    sets = sets_for(products, "product_category_name", grouped=items)
+    totals = product_totals(products, sets)
+    if items.isStreaming:
+        totals = materialize(totals)
+
     versions, shipping = F.col("versions"), F.col("total_shipping_cost")
+    measures = {
+        "item_count": F.sum(F.nvl2("order_item_id", versions, F.lit(0))),
+        "total_price": total_amount(F.col("price"), versions),
+        "total_shipping_cost": total_amount(F.col("shipping_cost"), versions),
+        "avg_name_length": _mean("name_length", "names"),
+        "avg_description_length": _mean("description_length", "descriptions"),
+        "total_photos": F.sum("photos"),
+        "total_weight_g": F.sum("weight_g"),
+        "total_volumetric_weight": F.sum("volumetric_hundredths") / 100,
+    }
     ratio = F.when(shipping != 0, amount_ratio(F.col("total_price"), shipping)).otherwise(0.0)
     return (
         balanced_join(items, totals, "product_id", census=census)
         .groupBy("order_id")
         .agg(
-            F.sum(F.nvl2("order_item_id", versions, F.lit(0))).alias("item_count"),
-            total_amount(F.col("price"), versions).alias("total_price"),
-            total_amount(F.col("shipping_cost"), versions).alias("total_shipping_cost"),
-            _mean("name_length", "names").alias("avg_name_length"),
-            _mean("description_length", "descriptions").alias("avg_description_length"),
-            F.sum("photos").alias("total_photos"),
-            F.sum("weight_g").alias("total_weight_g"),
-            (F.sum("volumetric_hundredths") / 100).alias("total_volumetric_weight"),
-            name_list(category_names).alias("categories"),
-            F.size(category_names).cast("bigint").alias("unique_category_count"),
+            *(measure.alias(name) for name, measure in measures.items()),
+            sets.merge(F.col("category_set")).alias("category_set"),
+        )
+        .withColumn("category_names", sets.members(F.col("category_set")))
+        .select(
+            "order_id",
+            *measures,
+            name_list(F.col("category_names")).alias("categories"),
+            F.size("category_names").cast("bigint").alias("unique_category_count"),
+            ratio.alias("price_shipping_ratio"),
         )
-        .withColumn("price_shipping_ratio", ratio)
     )
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartmood.functions.times import month_start, parse_time
+from cartmood.operators.frames import with_costly_column
 from cartmood.operators.skew import balanced_join
 
 # Each parsed time with the text column it is read from.
@@ -27,6 +28,11 @@ REQUIRED_COLUMNS = {
 }
 
 
+def purchase_time() -> Column:
+    """When the order was placed; null where that cannot be read."""
+    return parse_time(F.col(TIME_COLUMNS["purchased_at"]))
+
+
 def with_times(orders: DataFrame) -> DataFrame:
     """Add the three parsed times, which are null where the text cannot be read."""
     return orders.withColumns(
@@ -45,16 +51,16 @@ def order_times(orders: DataFrame) -> DataFrame:
 
 def complete_orders(orders: DataFrame) -> DataFrame:
     """The rows that have everything in :data:`REQUIRED_COLUMNS`, with their parsed times."""
-    return with_times(orders).dropna(subset=list(REQUIRED_COLUMNS))
+    timed = with_costly_column(with_times(orders), "purchased_at", purchase_time())
+    return timed.dropna(subset=list(REQUIRED_COLUMNS))
 
 
 def order_months(orders: DataFrame) -> DataFrame:
     """One row per order, with the month of its earliest readable purchase time."""
     return (
-        with_times(orders)
-        .where(F.col("order_id").isNotNull())
+        orders.where(F.col("order_id").isNotNull())
         .groupBy("order_id")
-        .agg(month_start(F.min("purchased_at")).alias("month_start"))
+        .agg(month_start(F.min(purchase_time())).alias("month_start"))
         .where(F.col("month_start").isNotNull())
     )
 
@@ -63,12 +69,11 @@ def customer_history(orders: DataFrame, *further: Column) -> DataFrame:
     """One row per customer, over all their order rows, with any ``further`` aggregates."""
     order_count = F.count("order_id")
     return (
-        with_times(orders)
-        .where(F.col("customer_id").isNotNull())
+        orders.where(F.col("customer_id").isNotNull())
         .groupBy("customer_id")
         .agg(
             order_count.alias("order_count"),
-            F.min("purchased_at").alias("first_order_date"),
+            F.min(purchase_time()).alias("first_order_date"),
             (order_count > 1).cast("int").alias("is_repeat_customer"),
             *further,
         )

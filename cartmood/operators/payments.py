@@ -7,15 +7,26 @@ from pyspark.sql import functions as F
 
 from cartmood.functions.amounts import total_amount
 from cartmood.functions.names import name_list
+from cartmood.operators.name_sets import sets_for
 
 
 def payment_features(payments: DataFrame) -> DataFrame:
     """One row per order: types used, most instalments and amount paid. Works on a stream too."""
-    # The size of the set counts the types without the second shuffle of a distinct count.
-    types = F.collect_set("payment_type")
-    return payments.groupBy("order_id").agg(
-        name_list(types).alias("payment_type"),
-        F.max("payment_installments").alias("max_installments"),
-        F.size(types).cast("bigint").alias("unique_payment_type"),
-        total_amount(F.col("payment_value")).alias("order_payment"),
+    sets = sets_for(payments, "payment_type", grouped=payments)
+    return (
+        payments.groupBy("order_id")
+        .agg(
+            sets.gather(F.col("payment_type")).alias("types"),
+            F.max("payment_installments").alias("max_installments"),
+            total_amount(F.col("payment_value")).alias("order_payment"),
+        )
+        .withColumn("types", sets.members(F.col("types")))
+        .select(
+            "order_id",
+            name_list(F.col("types")).alias("payment_type"),
+            "max_installments",
+            # The size of the set counts the types without the second shuffle of a distinct count.
+            F.size("types").cast("bigint").alias("unique_payment_type"),
+            "order_payment",
+        )
     )

@@ -7,6 +7,8 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cartmood.operators.name_sets import NameSets
+
 SIDES = ("product_length_cm", "product_height_cm", "product_width_cm")
 
 # Carriers bill this many cubic centimetres as one kilogram.
@@ -32,7 +34,7 @@ def clean_products(products: DataFrame) -> DataFrame:
     )
 
 
-def product_totals(products: DataFrame) -> DataFrame:
+def product_totals(products: DataFrame, sets: NameSets) -> DataFrame:
     """One row per product id, adding up all the different rows listed under it.
 
     A sold item counts once for each such version. With these totals it meets one row, so a
@@ -51,7 +53,7 @@ def product_totals(products: DataFrame) -> DataFrame:
             F.sum("product_photos_qty").alias("photos"),
             F.sum("product_weight_g").alias("weight_g"),
             F.sum((volumetric_weight() * 100).cast("double")).alias("volumetric_hundredths"),
-            F.collect_set("product_category_name").alias("category_names"),
+            sets.gather(F.col("product_category_name")).alias("category_set"),
         )
     )
 

@@ -11,6 +11,7 @@ from cartmood.concurrency import map_concurrently
 from cartmood.operators.basetable import build_basetable
 from cartmood.operators.frames import stack
 from cartmood.operators.orders import customer_history
+from cartmood.operators.reviews import LABEL_COLUMNS
 from cartmood.operators.skew import balanced_join
 from cartmood.sources.tables import Shop
 from cartmood.sources.workspace import materialize
@@ -19,6 +20,8 @@ INSERTED = "inserted"
 UPDATED = "updated"
 UNCHANGED = "unchanged"
 
+_HISTORY_COLUMNS = ("order_id", "customer_id", "order_purchase_timestamp")
+
 
 @dataclass(frozen=True)
 class Delivery:
@@ -28,26 +31,36 @@ class Delivery:
     reviews: DataFrame
 
 
-def changed_rows(saved: DataFrame, before: Shop, delivery: Delivery) -> DataFrame:
-    """The new rows of every order that the delivery changes, with their ``change_kind``.
+def rebuild_affected(before: Shop, delivery: Delivery) -> DataFrame:
+    """The base table rows, after the delivery, of just the orders that it can affect.
 
-    ``before`` holds the inputs without the delivery. Only the orders that the delivery can affect
-    are rebuilt. They are rebuilt from the inputs and not from the saved rows, so a delivery that
-    is applied twice finds nothing left to change.
+    ``before`` holds the inputs without the delivery. The rows are built from the inputs and not
+    from the saved rows, so a delivery that is applied twice finds nothing left to change.
     """
-    affected = materialize(_affected_orders(before.orders, delivery))
-    all_orders = before.orders.unionByName(delivery.orders)
-    all_reviews = before.reviews.unionByName(delivery.reviews)
+    spark = before.orders.sparkSession
+    # Each step is saved, so Spark knows its size and leaves the large tables unshuffled if it can.
+    new_orders, new_reviews = map_concurrently(
+        spark, materialize, [delivery.orders, delivery.reviews.select(*LABEL_COLUMNS)]
+    )
+    affected = materialize(_affected_orders(before.orders, Delivery(new_orders, new_reviews)))
+    all_orders = before.orders.unionByName(new_orders)
+    all_reviews = before.reviews.select(*LABEL_COLUMNS).unionByName(new_reviews)
     orders, items, payments, reviews = map_concurrently(
-        saved.sparkSession,
+        spark,
         lambda rows: materialize(_matching(rows, affected)),
-        [all_orders, before.items, before.payments, all_reviews.drop("review_text")],
+        [all_orders, before.items, before.payments, all_reviews],
     )
-    history = _matching(all_orders, orders.select("customer_id").distinct())
     part = Shop(before.products, orders, items, payments, reviews)
-    rebuilt = materialize(build_basetable(part, history))
-    changes = _changes(_matching(saved, affected).select(rebuilt.columns), rebuilt)
-    return balanced_join(rebuilt, changes, "order_id")
+    return materialize(build_basetable(part, history=_history_of(orders, all_orders)))
+
+
+def changed_rows(saved: DataFrame, rebuilt: DataFrame) -> DataFrame:
+    """The rebuilt rows of every order that is not saved like that, with their ``change_kind``.
+
+    A delivery only adds input rows, so no saved order can lose its place in the table.
+    """
+    old = _matching(saved.select(rebuilt.columns), rebuilt.select("order_id").distinct())
+    return balanced_join(rebuilt, _changes(old, rebuilt), "order_id")
 
 
 def _affected_orders(earlier: DataFrame, delivery: Delivery) -> DataFrame:
@@ -55,18 +68,20 @@ def _affected_orders(earlier: DataFrame, delivery: Delivery) -> DataFrame:
 
     The guest account is in every delivery but its features never move, so its orders stay out.
     """
-    returning = _matching(earlier, delivery.orders.select("customer_id").distinct())
+    returning = materialize(_history_of(delivery.orders, earlier))
+    together = returning.unionByName(delivery.orders.select(*_HISTORY_COLUMNS))
     features = ["customer_id", "is_repeat_customer", "first_order_date"]
-    moved = (
-        customer_history(returning)
-        .select(features)
-        .subtract(customer_history(returning.unionByName(delivery.orders)).select(features))
-    )
-    older = _matching(returning, moved.select("customer_id"), census=earlier)
+    before, after = (customer_history(rows).select(features) for rows in (returning, together))
+    older = _matching(returning, before.subtract(after).select("customer_id"))
     touched = (older, delivery.orders, delivery.reviews)
     return stack(rows.select("order_id") for rows in touched).distinct()
 
 
+def _history_of(orders: DataFrame, all_orders: DataFrame) -> DataFrame:
+    """All order rows of the customers behind some orders."""
+    return _matching(all_orders.select(*_HISTORY_COLUMNS), orders.select("customer_id").distinct())
+
+
 def _changes(old: DataFrame, new: DataFrame) -> DataFrame:
     """The orders whose rows differ in content or in number."""
     was_saved = F.col("was_saved")
@@ -85,6 +100,6 @@ def _changes(old: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
-def _matching(rows: DataFrame, keys: DataFrame, census: DataFrame | None = None) -> DataFrame:
+def _matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
     [key] = keys.columns
-    return balanced_join(rows, keys, key, "left_semi", census)
+    return balanced_join(rows, keys, key, "left_semi")

@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from cartmood.functions.sentiment import binary_sentiment, three_way_sentiment
 
+# All that a review needs in order to label its order. Its text is by far the largest column.
+LABEL_COLUMNS = ("order_id", "review_id", "review_score", "review_answer_timestamp")
+
 
 def recency() -> Column:
     """A review as a value that is greatest for the latest one.

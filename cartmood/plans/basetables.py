@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cartmood.concurrency import map_concurrently, run_together
-from cartmood.functions.times import parse_time
 from cartmood.learning.rows import labelled_rows
 from cartmood.operators.audits import stage_sizes
 from cartmood.operators.basetable import build_basetable
 from cartmood.operators.frames import small_frame
-from cartmood.operators.refresh import UNCHANGED, Delivery, changed_rows
+from cartmood.operators.orders import purchase_time
+from cartmood.operators.refresh import UNCHANGED, Delivery, changed_rows, rebuild_affected
 from cartmood.sources import storage, tables
 from cartmood.sources.exports import export, read_export
 from cartmood.sources.keyed_table import KeyedTable
@@ -103,9 +103,15 @@ def open_refreshed_basetable(spark: SparkSession, folder: str) -> KeyedTable:
 
 def apply_delivery(table: KeyedTable, before: Shop, delivery: Delivery) -> int:
     """Merge a delivery into the table, first built from ``before``; return the rows written."""
-    if table.next_version() == 0:
-        table.upsert(build_basetable(before).withColumn("change_kind", F.lit(UNCHANGED)), 0)
-    changes = materialize(changed_rows(table.read(), before, delivery))
+
+    def save_first_version() -> None:
+        if table.next_version() == 0:
+            table.upsert(build_basetable(before).withColumn("change_kind", F.lit(UNCHANGED)), 0)
+
+    _, rebuilt = run_together(
+        table.spark, save_first_version, lambda: rebuild_affected(before, delivery)
+    )
+    changes = materialize(changed_rows(table.read(), rebuilt))
     row_count = changes.count()
     if row_count:
         table.upsert(changes, table.next_version())
@@ -180,7 +186,7 @@ def basetable_incremental_refresh(
     """
     shop = tables.read_training(spark, data_dir)
     border = F.lit(cutoff).cast("timestamp_ntz")
-    bought_before = (parse_time(F.col("order_purchase_timestamp")) < border).eqNullSafe(True)
+    bought_before = (purchase_time() < border).eqNullSafe(True)
     answered_before = (F.col("review_answer_timestamp") < border).eqNullSafe(True)
     before = replace(
         shop, orders=shop.orders.where(bought_before), reviews=shop.reviews.where(answered_before)

@@ -12,11 +12,9 @@ from pyspark.sql import functions as F
 from cartmood.functions.sentiment import sentiment_counts
 from cartmood.operators.items import item_features
 from cartmood.operators.payments import payment_features
-from cartmood.operators.products import product_totals
 from cartmood.operators.reviews import latest_reviews
 from cartmood.sources import storage
 from cartmood.sources.keyed_table import KeyedTable
-from cartmood.sources.workspace import materialize
 from cartmood.streaming.feed import Feed
 
 
@@ -35,8 +33,7 @@ def items_feed(items: DataFrame, products: DataFrame, past_items: DataFrame, fol
 
     ``past_items`` is a stored table that shows which products are best sellers.
     """
-    totals = materialize(product_totals(products))
-    features = item_features(items.dropna(subset="order_id"), totals, census=past_items)
+    features = item_features(items.dropna(subset="order_id"), products, census=past_items)
     return _upserting(features, "order_id", folder)
 
 

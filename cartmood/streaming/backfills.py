@@ -7,9 +7,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartmood.concurrency import map_concurrently
+from cartmood.concurrency import run_together
 from cartmood.learning.forest import SentimentModel
 from cartmood.operators.baseline import predict_from_delivery
+from cartmood.operators.reviews import LABEL_COLUMNS
 from cartmood.plans.scoring import prepare_scoring
 from cartmood.sources import storage
 from cartmood.sources.exports import read_export
@@ -35,7 +36,7 @@ def stream_latest_review(
 ) -> DataFrame:
     """Keep each order's current review and sentiment up to date as reviews arrive."""
     folder = output_folder(spark, output_dir, "live_reviews")
-    reviews = replay_table(spark, data_dir, "order_reviews", folder)
+    reviews = replay_table(spark, data_dir, "order_reviews", folder, LABEL_COLUMNS)
     return aggregates.latest_review_feed(reviews, folder).catch_up()
 
 
@@ -63,7 +64,7 @@ def stream_daily_sentiment(
 ) -> DataFrame:
     """Feed a live chart of positive, neutral and negative reviews per day."""
     folder = output_folder(spark, output_dir, "live_daily_sentiment")
-    reviews = replay_table(spark, data_dir, "order_reviews", folder)
+    reviews = replay_table(spark, data_dir, "order_reviews", folder, LABEL_COLUMNS)
     return aggregates.daily_sentiment_feed(reviews, folder).catch_up()
 
 
@@ -72,10 +73,10 @@ def stream_prediction_feedback(
 ) -> DataFrame:
     """Match the baseline's predictions with reviews and keep monthly confusion counts current."""
     folder = output_folder(spark, output_dir, "live_feedback")
-    orders, reviews = map_concurrently(
+    orders, reviews = run_together(
         spark,
-        lambda name: replay_table(spark, data_dir, name, folder),
-        ["shop_orders", "order_reviews"],
+        lambda: replay_table(spark, data_dir, "shop_orders", folder),
+        lambda: replay_table(spark, data_dir, "order_reviews", folder, LABEL_COLUMNS),
     )
     return feedback_feed(predict_from_delivery(orders), reviews, folder).catch_up()
 

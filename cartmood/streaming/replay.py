@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +12,9 @@ from cartmood.sources.exports import overwrite
 
 BATCHES = 3
 
+# A larger table takes more batches, so that a stop never costs more than this many files' work.
+MAX_FILES_PER_BATCH = 10_000
+
 _COPIED_MARK = "_COPIED"
 
 # By default Spark ignores a new file that is dated a week before the newest one it has seen.
@@ -18,20 +22,29 @@ _ANY_AGE = "36500d"
 
 
 def replay_table(
-    spark: SparkSession, data_dir: str, name: str, folder: str, batches: int = BATCHES
+    spark: SparkSession,
+    data_dir: str,
+    name: str,
+    folder: str,
+    columns: Sequence[str] = ("*",),
+    batches: int = BATCHES,
 ) -> DataFrame:
-    """An input table as a stream of about that many batches.
+    """Those columns of an input table as a stream of about that many batches.
 
     A Parquet folder with enough files is streamed where it lies, and files added to it later are
     picked up too. A file stream cannot cut a file, so any other table is copied into ``folder``.
     """
-    path, schema = tables.locate(spark, data_dir, name), schemas.INPUT_TABLES[name]
+    path = tables.locate(spark, data_dir, name)
+
+    def declared(rows: DataFrame) -> DataFrame:
+        return tables.conform(rows, schemas.INPUT_TABLES[name], path).select(*columns)
+
     inbox = storage.join(folder, "inbox", name)
     stored = tables.open_path(spark, path)
     file_count = len(stored.inputFiles())
     if tables.format_of(path) == "csv" or file_count < batches or storage.exists(spark, inbox):
-        return replay_rows(tables.conform(stored, schema, path), inbox, batches)
-    return tables.conform(_stream_files(stored, path, file_count, batches), schema, path)
+        return replay_rows(declared(stored), inbox, batches)
+    return declared(_stream_files(stored, path, file_count, batches))
 
 
 def replay_rows(rows: DataFrame, inbox: str, batches: int = BATCHES) -> DataFrame:
@@ -46,5 +59,6 @@ def replay_rows(rows: DataFrame, inbox: str, batches: int = BATCHES) -> DataFram
 
 
 def _stream_files(like: DataFrame, folder: str, file_count: int, batches: int) -> DataFrame:
-    options = {"maxFilesPerTrigger": max(file_count // batches, 1), "maxFileAge": _ANY_AGE}
+    files_per_batch = min(max(round(file_count / batches), 1), MAX_FILES_PER_BATCH)
+    options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": _ANY_AGE}
     return like.sparkSession.readStream.load(folder, "parquet", like.schema, **options)

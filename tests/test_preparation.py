@@ -8,7 +8,7 @@ from cartmood.operators.frames import small_frame
 from cartmood.operators.items import item_features
 from cartmood.operators.orders import customer_features_after, order_features
 from cartmood.operators.payments import payment_features
-from cartmood.operators.products import SIDES, clean_products, product_totals
+from cartmood.operators.products import SIDES, clean_products
 from cartmood.operators.reviews import order_sentiment
 from cartmood.sources.schemas import ITEMS, ORDERS, PAYMENTS, PRODUCTS, REVIEWS
 from tests.support import rows_of, table
@@ -121,7 +121,7 @@ def test_an_item_counts_once_for_each_version_of_its_product(spark):
     )
     sold = [("a", 1, "twice", 5.0, 2.0), ("a", 2, "gone", 9.0, 1.0), ("b", None, "bare", 7.0, 0.0)]
 
-    features = item_features(small_frame(spark, sold, ITEMS), product_totals(products))
+    features = item_features(small_frame(spark, sold, ITEMS), products)
 
     shown = ["item_count", "total_price", "avg_name_length", "categories", "price_shipping_ratio"]
     assert rows_of(features.select("order_id", *shown)) == [

@@ -9,8 +9,11 @@ from pyspark.sql import functions as F
 
 from cartmood.catalog import JOBS
 from cartmood.operators.ordering import running_totals
+from cartmood.operators.orders import complete_orders, with_times
 from cartmood.operators.skew import balanced_join, hot_keys
+from cartmood.operators.uploads import bad_lines, check_lines
 from cartmood.plans.basetables import open_basetable
+from cartmood.sources.tables import read_tables
 from tests.support import rows_of
 
 ROWS = 60_000
@@ -78,9 +81,15 @@ def test_a_join_that_would_repeat_the_lookup_is_refused(spark):
         balanced_join(skewed(spark, 1), lookup(spark), "key", "full")
 
 
-def test_running_totals_carry_over_from_range_to_range(large_scale):
+def test_a_small_table_is_not_sampled_for_hot_keys(spark):
+    assert hot_keys(skewed(spark, 7), "key") == {}
+
+
+@pytest.mark.parametrize("session", ["spark", "large_scale"])
+def test_running_totals_are_the_same_in_one_range_and_across_ranges(request, session):
+    session = request.getfixturevalue(session)
     group = F.when(F.col("id") % 10 > 1, "large").when(F.col("id") % 10 == 1, "small")
-    rows = large_scale.range(3000).select(group.alias("group"), "id", (F.col("id") % 7).alias("n"))
+    rows = session.range(3000).select(group.alias("group"), "id", (F.col("id") % 7).alias("n"))
 
     totals = running_totals(rows, ["group"], [F.desc("id")], ["n"])
 
@@ -99,6 +108,17 @@ def test_the_base_table_shuffles_each_roll_up_once_and_skips_review_texts(
     # Items, payments, reviews and the orders themselves.
     assert len(re.findall(r"Exchange hashpartitioning\(order_id", plan)) == 4
     assert "review_text" not in plan
+    assert "ObjectHashAggregate" not in plan
+
+
+def test_no_filter_makes_spark_parse_the_same_text_again(spark, small_shop, capsys):
+    orders, files = read_tables(spark, small_shop, "shop_orders", "csv_uploads")
+
+    def patterns(rows) -> int:
+        return plan_of(rows, capsys).count("RLIKE")
+
+    assert patterns(complete_orders(orders)) == patterns(with_times(orders)) == 3
+    assert patterns(bad_lines(check_lines(files))) == patterns(check_lines(files))
 
 
 @pytest.mark.parametrize("name", RANKING_JOBS)
