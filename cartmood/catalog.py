@@ -51,6 +51,7 @@ JOB_GROUPS: dict[str, tuple[Job, ...]] = {
     "Base tables": (
         basetables.basetable_training,
         basetables.basetable_scoring,
+        basetables.basetable_scoring_with_history,
         basetables.build_basetables,
         basetables.scan_basetable_stage,
         basetables.basetable_incremental_refresh,
@@ -107,6 +108,7 @@ JOB_GROUPS: dict[str, tuple[Job, ...]] = {
     ),
     "Scoring": (
         scoring.score_holdout,
+        scoring.score_every_order,
         scoring.at_risk_orders,
         scoring.holdout_unscored_orders,
     ),

@@ -7,7 +7,7 @@ import inspect
 import logging
 import sys
 from collections.abc import Sequence
-from typing import get_type_hints
+from typing import get_args, get_type_hints
 
 from cartmood.catalog import JOB_GROUPS, JOBS, Job
 from cartmood.learning.forest import NoTrainingRowsError
@@ -25,8 +25,14 @@ OPTION_HELP = {
     "holdout_dir": "a saved holdout base table to use instead of building it",
     "model_dir": "a saved model to use instead of training one",
     "features_dir": "a saved feature space to use instead of fitting one",
+    "predictions_dir": "saved predictions of a forest to measure instead of the baseline's",
+    "delivery_dir": "a folder with new shop_orders and order_reviews to merge",
     "file_format": f"the format of the export: {', '.join(FORMATS)}",
     "cutoff": "the time from which orders and reviews count as newly delivered",
+    "num_trees": "how many trees to grow",
+    "max_depth": "how deep a tree may grow",
+    "min_node_rows": "the fewest training rows that a tree node may hold",
+    "negative_weight": "how many positive reviews one negative review weighs",
     "keep": "how many levels to keep",
     "count": "how many rows to list",
     "stop_after": "the number of the last stage to run",
@@ -85,14 +91,20 @@ def _options(job: Job) -> dict[str, dict]:
     _, _, *optional = inspect.signature(job).parameters.values()
     return {
         parameter.name: {
-            "type": int if hints[parameter.name] in (int, int | None) else str,
+            "type": _value_type(hints[parameter.name]),
             "default": parameter.default,
-            "help": OPTION_HELP[parameter.name],
+            "help": OPTION_HELP[parameter.name]
+            + ("" if parameter.default is None else " (default: %(default)s)"),
         }
         for parameter in optional
     }
 
 
+def _value_type(hint: type) -> type:
+    """The type itself, or the first of a union such as ``int | None``."""
+    return next(iter(get_args(hint)), hint)
+
+
 def _add_shared_options(command: argparse.ArgumentParser) -> None:
     result = command.add_argument_group("the returned table")
     result.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print")

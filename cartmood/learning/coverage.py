@@ -1,4 +1,4 @@
-"""Which orders a model cannot score, and why."""
+"""Which orders a model cannot score, why, and what to predict for them instead."""
 
 from __future__ import annotations
 
@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from cartmood.learning.encoding import Encoding
 from cartmood.learning.rows import has_all_features
+from cartmood.operators.baseline import predict_from_delivery
+from cartmood.operators.frames import stack
 from cartmood.operators.items import item_features
 from cartmood.operators.orders import order_features
 from cartmood.operators.payments import payment_features
@@ -44,3 +46,23 @@ def unscored_orders(orders: DataFrame, candidates: DataFrame, encoding: Encoding
         .agg(F.get(F.lit(list(HURDLES)), F.max("hurdle")).alias("reason"))
         .where(F.col("reason").isNotNull())
     )
+
+
+def with_fallback(orders: DataFrame, scored: DataFrame) -> DataFrame:
+    """One ``prediction`` per order: the forest's if it has one, else the delivery rule's.
+
+    ``scored`` comes from ``SentimentModel.score``. An order with several rows takes the worst.
+    """
+    verdicts = [
+        scored.select("order_id", F.col("prediction").alias("forest")),
+        predict_from_delivery(orders).select("order_id", F.col("prediction").alias("rule")),
+    ]
+    return (
+        stack(verdicts)
+        .dropna(subset="order_id")
+        .groupBy("order_id")
+        .agg(
+            F.coalesce(F.min("forest"), F.min("rule")).alias("prediction"),
+            F.when(F.count("forest") > 0, "forest").otherwise("delivery_rule").alias("model"),
+        )
+    )

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartmood.functions.names import text_array
-from cartmood.operators.sizes import is_small
+from cartmood.operators.sizes import is_tiny
 
 # The bits of a bigint, without its sign.
 WORD_BITS = 63
@@ -68,7 +68,7 @@ def sets_for(table: DataFrame, column: str, grouped: DataFrame) -> NameSets:
 
     Looking up the names does not pay for few rows, and a stream's state has to outlive them.
     """
-    if grouped.isStreaming or is_small(grouped):
+    if grouped.isStreaming or is_tiny(grouped):
         return ArraySets()
     found = table.select(column).dropna().distinct().sort(column).take(MAX_NAMES + 1)
     return BitSets(tuple(row[0] for row in found)) if 0 < len(found) <= MAX_NAMES else ArraySets()

@@ -11,12 +11,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from cartmood.operators.sizes import estimated_bytes, is_small
+from cartmood.operators.sizes import is_tiny
 from cartmood.sources.workspace import materialize
 
-# Adaptive execution merges partitions up to this size, so less is sorted by one task anyway.
-_ONE_RANGE_BYTES = 2**20
-
 
 def running_totals(
     rows: DataFrame, by: Sequence[str], order: Sequence[Column], amounts: Sequence[str]
@@ -24,10 +21,11 @@ def running_totals(
     """Add ``<amount>_before``, the sum over the group's earlier rows, and ``<amount>_total``.
 
     ``order`` must tell all rows of a group apart, so aggregate ties first. That also keeps the
-    ranges even. Only one row per range of a group meets in a single task.
+    ranges even. Only one row per range of a group meets in a single task. The rows are saved
+    first, and a plain window is used only if they then measure as tiny.
     """
     rows = materialize(rows)
-    if is_small(rows) and estimated_bytes(rows) <= _ONE_RANGE_BYTES:
+    if is_tiny(rows):
         return _in_one_range(rows, by, order, amounts)
     return _across_ranges(rows, by, order, amounts)
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cartmood.concurrency import map_concurrently
 from cartmood.operators.basetable import build_basetable
 from cartmood.operators.frames import stack
-from cartmood.operators.orders import customer_history
+from cartmood.operators.orders import customer_history, purchase_time
 from cartmood.operators.reviews import LABEL_COLUMNS
 from cartmood.operators.skew import balanced_join
 from cartmood.sources.tables import Shop
@@ -31,6 +31,17 @@ class Delivery:
     reviews: DataFrame
 
 
+def split_at(shop: Shop, cutoff: str) -> tuple[Shop, Delivery]:
+    """The shop as it stood before that time, and the later or undated orders and reviews."""
+    border = F.lit(cutoff).cast("timestamp_ntz")
+    bought_before = (purchase_time() < border).eqNullSafe(True)
+    answered_before = (F.col("review_answer_timestamp") < border).eqNullSafe(True)
+    before = replace(
+        shop, orders=shop.orders.where(bought_before), reviews=shop.reviews.where(answered_before)
+    )
+    return before, Delivery(shop.orders.where(~bought_before), shop.reviews.where(~answered_before))
+
+
 def rebuild_affected(before: Shop, delivery: Delivery) -> DataFrame:
     """The base table rows, after the delivery, of just the orders that it can affect.
 

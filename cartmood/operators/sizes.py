@@ -7,6 +7,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Adaptive execution merges partitions up to this size, so less is handled by one task anyway.
+_ONE_TASK_BYTES = 2**20
+
 
 def broadcast_limit(spark: SparkSession) -> int:
     """The most bytes that the session allows a broadcast; negative if it allows none."""
@@ -21,3 +24,8 @@ def estimated_bytes(table: DataFrame) -> int:
 def is_small(table: DataFrame) -> bool:
     """Whether the session would hand the whole table to every task."""
     return estimated_bytes(table) <= broadcast_limit(table.sparkSession)
+
+
+def is_tiny(table: DataFrame) -> bool:
+    """Whether the table is so small that a further stage costs more than any work on its rows."""
+    return estimated_bytes(table) <= min(_ONE_TASK_BYTES, broadcast_limit(table.sparkSession))

@@ -10,6 +10,8 @@ DataFrame. Further arguments mean the same in every job:
     A saved training or holdout base table, which is then not built again from the inputs.
 ``model_dir``, ``features_dir``
     A saved model or feature space, which is then not fitted again.
+``predictions_dir``
+    The saved result of a training job, which is then measured instead of the baseline.
 
 The ``*_sql`` module beside a job states its result a second time in plain SQL, which the tests
 hold the job to.

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,8 +13,7 @@ from cartmood.learning.rows import labelled_rows
 from cartmood.operators.audits import stage_sizes
 from cartmood.operators.basetable import build_basetable
 from cartmood.operators.frames import small_frame
-from cartmood.operators.orders import purchase_time
-from cartmood.operators.refresh import UNCHANGED, Delivery, changed_rows, rebuild_affected
+from cartmood.operators.refresh import UNCHANGED, Delivery, changed_rows, rebuild_affected, split_at
 from cartmood.sources import storage, tables
 from cartmood.sources.exports import export, read_export
 from cartmood.sources.keyed_table import KeyedTable
@@ -52,9 +50,9 @@ def open_labelled(
     return labelled_rows(open_basetable(spark, data_dir, basetable_dir))
 
 
-def save_basetable(shop: Shop, folder: str) -> int:
+def save_basetable(shop: Shop, folder: str, history: DataFrame | None = None) -> int:
     """Replace the folder by the shop's base table, as CSV, and return its number of rows."""
-    row_count = export(build_basetable(shop), folder)
+    row_count = export(build_basetable(shop, history), folder)
     log.info("saved %d base table rows to %s", row_count, folder)
     return row_count
 
@@ -145,6 +143,21 @@ def basetable_scoring(
     return read_export(spark, folder, SCORING_BASETABLE)
 
 
+def basetable_scoring_with_history(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Build and save the holdout base table with the earlier orders as customer history.
+
+    In ``basetable_scoring`` a returning customer looks new, unlike in the rows the model learned
+    from. This table avoids that, and the scoring jobs take it as their ``holdout_dir``.
+    """
+    folder = output_folder(spark, output_dir, HOLDOUT_FOLDER)
+    holdout = tables.read_holdout(spark, data_dir)
+    history = tables.read_table(spark, data_dir, "shop_orders").unionByName(holdout.orders)
+    save_basetable(holdout, folder, history)
+    return read_export(spark, folder, SCORING_BASETABLE)
+
+
 def build_basetables(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -176,22 +189,24 @@ def basetable_incremental_refresh(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
+    delivery_dir: str | None = None,
     cutoff: str = "2024-06-01 00:00:00",
 ) -> DataFrame:
-    """Save the training base table as of the cut-off, then merge the later and undated rows.
+    """Merge a delivery of orders and reviews into the saved training base table.
+
+    The delivery lies in ``delivery_dir``, or else is the data folder's rows from the cut-off on
+    and its undated ones. A table that is not saved yet is first built from the other rows.
 
     Only the orders that the delivery can affect are rebuilt, older ones included: a later review
     can flip a label, and a new order makes its customer's old orders repeat orders. The result
     equals a full rebuild, with a ``change_kind`` of inserted, updated or unchanged.
     """
     shop = tables.read_training(spark, data_dir)
-    border = F.lit(cutoff).cast("timestamp_ntz")
-    bought_before = (purchase_time() < border).eqNullSafe(True)
-    answered_before = (F.col("review_answer_timestamp") < border).eqNullSafe(True)
-    before = replace(
-        shop, orders=shop.orders.where(bought_before), reviews=shop.reviews.where(answered_before)
-    )
-    delivery = Delivery(shop.orders.where(~bought_before), shop.reviews.where(~answered_before))
+    if delivery_dir:
+        arrivals = tables.read_tables(spark, delivery_dir, "shop_orders", "order_reviews")
+        before, delivery = shop, Delivery(*arrivals)
+    else:
+        before, delivery = split_at(shop, cutoff)
 
     table = open_refreshed_basetable(spark, output_folder(spark, output_dir, "refreshed_basetable"))
     apply_delivery(table, before, delivery)

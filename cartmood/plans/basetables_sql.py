@@ -40,6 +40,13 @@ BASETABLE_TRAINING = f"{_UNLABELLED} JOIN ({REVIEW_SENTIMENT}) USING (order_id)"
 
 BASETABLE_SCORING = on_holdout(_UNLABELLED)
 
+# Without a status the earlier orders count as history but get no row of their own.
+BASETABLE_SCORING_WITH_HISTORY = f"""
+WITH earlier AS (SELECT * REPLACE (NULL::VARCHAR AS order_status) FROM shop_orders),
+     holdout_orders AS (FROM holdout_orders UNION ALL FROM earlier)
+SELECT * FROM ({BASETABLE_SCORING})
+"""
+
 _SHARED_STAGES = f"""
 {_stage("products", "FROM products", PRODUCTS_CLEAN)}
 UNION ALL {_stage("orders", "FROM shop_orders", ORDERS_FEATURES)}
@@ -47,6 +54,8 @@ UNION ALL {_stage("items", "FROM order_items", ORDER_ITEMS_AGG)}
 UNION ALL {_stage("payments", "FROM order_payments", PAYMENTS_AGG)}
 """
 
+_HOLDOUT_STAGES = f"{_SHARED_STAGES} UNION ALL {_stage('basetable', ORDERS_FEATURES, _UNLABELLED)}"
+
 BUILD_BASETABLES = f"""
 SELECT 'training' AS dataset, *
 FROM ({_SHARED_STAGES}
@@ -54,7 +63,7 @@ FROM ({_SHARED_STAGES}
       UNION ALL {_stage("basetable", ORDERS_FEATURES, BASETABLE_TRAINING)})
 UNION ALL
 SELECT 'holdout', *
-FROM ({on_holdout(_SHARED_STAGES + "UNION ALL" + _stage("basetable", ORDERS_FEATURES, _UNLABELLED))})
+FROM ({on_holdout(_HOLDOUT_STAGES)})
 """
 
 SCAN_BASETABLE_STAGE = f"""

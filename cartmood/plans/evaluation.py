@@ -1,55 +1,99 @@
-"""The quality of the delivery-timing baseline, which any trained model has to beat."""
+"""The quality of a set of predictions.
+
+Each job measures the saved result of ``rf_predictions`` or ``train_leak_free`` if it is given one,
+and otherwise the delivery-timing baseline, which any trained model has to beat.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cartmood.functions.sentiment import NEGATIVE_WEIGHT
+from cartmood.learning.rows import TEST, VALIDATION, in_split
 from cartmood.operators import curves, metrics
 from cartmood.operators.baseline import labelled_baseline
 from cartmood.operators.items import order_categories
 from cartmood.operators.skew import balanced_join
-from cartmood.sources.tables import read_tables
+from cartmood.sources.schemas import LABELLED_PREDICTIONS
+from cartmood.sources.tables import read_path, read_table, read_tables
+
+
+def open_predictions(
+    spark: SparkSession, data_dir: str, predictions_dir: str | None = None
+) -> DataFrame:
+    """Rows of ``order_id``, ``label``, ``score`` and ``prediction``: saved, or the baseline's.
+
+    Of saved predictions only the held-out ones count, since train rows flatter their model.
+    """
+    if not predictions_dir:
+        return baseline_predictions(spark, data_dir)
+    saved = read_path(spark, predictions_dir, LABELLED_PREDICTIONS)
+    scored = in_split(saved, VALIDATION, TEST).dropna(subset="probability")
+    return scored.withColumnRenamed("probability", "score").drop("split")
 
 
 def baseline_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predict each reviewed order's sentiment from how early or late it was delivered."""
+    """Predict each reviewed order's sentiment from how early or late it was delivered.
+
+    The score is the seconds by which the delivery beat its estimate. An order that was late, or
+    whose delivery is unknown, is predicted negative.
+    """
     return labelled_baseline(*read_tables(spark, data_dir, "shop_orders", "order_reviews"))
 
 
-def binary_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Confusion counts, accuracy, precision, recall, F1 and error rates."""
-    return metrics.classification_metrics(baseline_predictions(spark, data_dir))
+def binary_metrics(
+    spark: SparkSession, data_dir: str, predictions_dir: str | None = None
+) -> DataFrame:
+    """Confusion counts, accuracy, precision, recall, F1 and error rates.
 
+    They describe the positive class, and a rate without a denominator is 0.
+    """
+    return metrics.classification_metrics(open_predictions(spark, data_dir, predictions_dir))
 
-def confusion_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The confusion matrix with its totals and rates."""
-    return metrics.confusion_matrix(binary_metrics(spark, data_dir))
 
+def confusion_rates(
+    spark: SparkSession, data_dir: str, predictions_dir: str | None = None
+) -> DataFrame:
+    """The confusion matrix with its totals, and each cell as a share of its actual class."""
+    return metrics.confusion_matrix(binary_metrics(spark, data_dir, predictions_dir))
 
-def auc_roc_pr(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The exact areas under the ROC and precision-recall curves."""
-    return curves.curve_areas(curves.score_counts(baseline_predictions(spark, data_dir)))
 
+def auc_roc_pr(spark: SparkSession, data_dir: str, predictions_dir: str | None = None) -> DataFrame:
+    """The exact areas under the ROC and precision-recall curves, which need no cut-off."""
+    predictions = open_predictions(spark, data_dir, predictions_dir)
+    return curves.curve_areas(curves.score_counts(predictions))
 
-def auc_binned(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Both areas, estimated from a curve of about 1000 points."""
-    return curves.thinned_areas(baseline_predictions(spark, data_dir))
 
+def auc_binned(spark: SparkSession, data_dir: str, predictions_dir: str | None = None) -> DataFrame:
+    """Both areas, estimated from a curve of about 1000 points without sorting the scores."""
+    return curves.thinned_areas(open_predictions(spark, data_dir, predictions_dir))
 
-def threshold_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every point of both curves, marking the cut-off with the lowest weighted error."""
-    return curves.thresholds(baseline_predictions(spark, data_dir))
 
+def threshold_curve(
+    spark: SparkSession,
+    data_dir: str,
+    predictions_dir: str | None = None,
+    negative_weight: float = NEGATIVE_WEIGHT,
+) -> DataFrame:
+    """Every point of both curves, marking the cut-off with the lowest weighted error.
 
-def metrics_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The metrics within each product category, to show where predictions are weakest."""
-    orders, reviews, items, products = read_tables(
-        spark, data_dir, "shop_orders", "order_reviews", "order_items", "products"
-    )
+    A missed complaint costs ``negative_weight`` times as much as a false alarm.
+    """
+    return curves.thresholds(open_predictions(spark, data_dir, predictions_dir), negative_weight)
+
+
+def metrics_by_category(
+    spark: SparkSession, data_dir: str, predictions_dir: str | None = None
+) -> DataFrame:
+    """The metrics within each product category, to show where predictions are weakest.
+
+    A prediction counts once in each category of its order.
+    """
+    predictions = open_predictions(spark, data_dir, predictions_dir)
+    census = predictions if predictions_dir else read_table(spark, data_dir, "shop_orders")
+    items, products = read_tables(spark, data_dir, "order_items", "products")
     categories = order_categories(items, products.dropna(subset="product_category_name"))
-    predictions = balanced_join(
-        labelled_baseline(orders, reviews), categories, "order_id", census=orders
-    )
-    return curves.evaluate(predictions, ["product_category_name"]).select(
+    placed = balanced_join(predictions, categories, "order_id", census=census)
+    return curves.evaluate(placed, ["product_category_name"]).select(
         "product_category_name", *metrics.CELLS, "f1", "specificity", "auc_roc"
     )

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartmood.concurrency import map_concurrently, run_together
+from cartmood.functions.sentiment import NEGATIVE_WEIGHT
 from cartmood.learning import experiments, tuning
 from cartmood.learning.experiments import Experiment
 from cartmood.learning.forest import ForestSetting, SentimentModel
@@ -23,6 +24,7 @@ from cartmood.operators.skew import balanced_join
 from cartmood.plans.basetables import basetable_training, open_basetable, open_labelled
 from cartmood.sources import storage
 from cartmood.sources.exports import overwrite
+from cartmood.sources.schemas import LABELLED_PREDICTIONS
 from cartmood.sources.tables import read_table
 from cartmood.sources.workspace import output_folder
 
@@ -31,8 +33,6 @@ log = logging.getLogger(__name__)
 MODEL_FOLDER = "model"
 METRICS_FOLDER = "metrics"
 
-_PREDICTION_COLUMNS = ("order_id", "label", "split", "probability", "prediction")
-
 
 def open_model(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> SentimentModel:
     """The saved model if given, else the base forest trained on the data folder's orders."""
@@ -117,15 +117,20 @@ def rf_predictions(
     data_dir: str,
     output_dir: str | None = None,
     basetable_dir: str | None = None,
+    num_trees: int = ForestSetting.num_trees,
+    max_depth: int = ForestSetting.max_depth,
+    min_node_rows: int = ForestSetting.min_node_rows,
+    negative_weight: float = NEGATIVE_WEIGHT,
 ) -> DataFrame:
-    """Train and save the forest with its base setting, and predict every labelled order.
+    """Train and save one forest without tuning, and predict every labelled order.
 
-    Only the train split grows trees, with negative reviews weighted 2.5 to 1.
+    Only the train split grows trees. By default they have the base setting, and negative reviews
+    are weighted 2.5 to 1.
     """
     experiment = Experiment.prepare(open_basetable(spark, data_dir, basetable_dir))
-    model = experiment.fit()
+    model = experiment.fit(ForestSetting(num_trees, max_depth, min_node_rows), negative_weight)
     model.save(output_folder(spark, output_dir, MODEL_FOLDER))
-    return model.predict(experiment.rows).select(*_PREDICTION_COLUMNS)
+    return model.predict(experiment.rows).select(LABELLED_PREDICTIONS.names)
 
 
 def train_leak_free(
@@ -137,7 +142,7 @@ def train_leak_free(
     avoiding that is a null prediction for a row with a level that no train row has.
     """
     experiment = Experiment.prepare(open_basetable(spark, data_dir, basetable_dir), leak_free=True)
-    return experiment.fit().score(experiment.rows).select(*_PREDICTION_COLUMNS)
+    return experiment.fit().score(experiment.rows).select(LABELLED_PREDICTIONS.names)
 
 
 def cv_summary(

@@ -93,6 +93,10 @@ SCORING_BASETABLE = _table(
 
 TRAINING_BASETABLE = T.StructType([*SCORING_BASETABLE, T.StructField("review", _TEXT)])
 
+LABELLED_PREDICTIONS = _table(
+    order_id=_TEXT, label=_DOUBLE, split=_TEXT, probability=_DOUBLE, prediction=_DOUBLE
+)
+
 SHOP_TABLES = {
     "products": PRODUCTS,
     "shop_orders": ORDERS,

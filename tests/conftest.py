@@ -15,7 +15,8 @@ from tests.support import session_with, write_tables
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = get_session(
-        "local[*]",
+        # A failed task gets a second attempt, as it would on a cluster.
+        "local[*,2]",
         {
             "spark.driver.memory": "6g",
             "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",

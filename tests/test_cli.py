@@ -8,6 +8,7 @@ import pytest
 
 from cartmood.catalog import JOBS
 from cartmood.cli import build_parser, main
+from cartmood.learning.forest import ForestSetting, SentimentModel
 from tests.support import assert_same_rows, run_sql, sql_of
 
 
@@ -19,6 +20,15 @@ def test_a_job_takes_its_options_and_saves_its_result(spark, small_shop, tmp_pat
     assert_same_rows(spark.read.parquet(str(tmp_path)), expected)
 
 
+def test_a_forest_is_grown_with_the_chosen_setting(spark, small_shop, tmp_path):
+    setting = "--num-trees 3 --max-depth 2 --min-node-rows 4 --negative-weight 1.5".split()
+
+    assert main(["rf_predictions", small_shop, "--output-dir", str(tmp_path), *setting]) == 0
+
+    model = SentimentModel.load(spark, str(tmp_path / "model"))
+    assert (model.setting, model.negative_weight) == (ForestSetting(3, 2, 4), 1.5)
+
+
 def test_without_a_place_to_save_the_result_is_shown(spark, small_shop, capsys):
     assert main(["products_clean", small_shop, "--show", "2"]) == 0
     assert "volumetric_weight" in capsys.readouterr().out

@@ -13,8 +13,9 @@ from cartmood.learning.forest import ForestSetting, SentimentModel
 from cartmood.learning.rows import TEXT_FEATURES, with_split
 from cartmood.learning.tuning import GRID
 from cartmood.operators.metrics import CELLS
+from cartmood.plans.basetables_sql import on_holdout
 from cartmood.plans.features_sql import MODEL_ROWS, TRAIN_VAL_TEST_SPLIT
-from cartmood.plans.preparation_sql import TIMED_ORDERS
+from cartmood.plans.preparation_sql import ITEMS_PRODUCTS_JOIN, TIMED_ORDERS
 from cartmood.plans.scoring_sql import SCORABLE_ROWS
 from tests.brute_force import roc_area, slot_scores
 from tests.support import assert_same_rows, rows_of, run_sql
@@ -63,6 +64,7 @@ def results(spark, medium_shop, saved) -> dict[str, pd.DataFrame]:
         evaluation_report={**basetable, **model},
         risk_calibration={**basetable, **model},
         score_holdout={**output, **scoring},
+        score_every_order=scoring,
         at_risk_orders=scoring,
         stream_score_holdout=scoring,
     )
@@ -193,6 +195,49 @@ def test_every_scorable_holdout_row_is_delivered_in_one_file(results, medium_sho
     assert positive_share[True] < 0.5 < positive_share[False]
 
 
+def test_orders_that_the_forest_cannot_score_fall_back_on_the_delivery_rule(results, medium_shop):
+    on_time = f"""
+    SELECT order_id, min(coalesce(delivered_at <= estimated_at, false))::DOUBLE
+    FROM ({on_holdout(TIMED_ORDERS)}) WHERE order_id IS NOT NULL GROUP BY order_id
+    """
+    forest = results["score_holdout"].groupby("order_id").pred_review_score.min()
+
+    expected = [
+        (order, forest[order], "forest") if order in forest else (order, rule, "delivery_rule")
+        for order, rule in rows_of(run_sql(medium_shop, on_time))
+    ]
+
+    assert len(expected) > len(forest)
+    assert_same_rows(results["score_every_order"].values, expected)
+
+
+def test_the_metric_jobs_measure_the_held_out_rows_of_saved_predictions(
+    spark, results, medium_shop, tmp_path
+):
+    results["train_leak_free"].to_parquet(tmp_path / "predictions.parquet")
+    held_out = results["train_leak_free"].query("split != 'train'").dropna()
+    given = {"predictions_dir": str(tmp_path)}
+
+    measured = run_jobs(
+        spark,
+        medium_shop,
+        binary_metrics=given,
+        auc_roc_pr=given,
+        metrics_by_category=given,
+        threshold_curve={**given, "negative_weight": 4.0},
+    )
+
+    assert list(measured["binary_metrics"].loc[0, list(CELLS)]) == cells_of(held_out)
+    area = roc_area(held_out.label, held_out.probability)
+    assert measured["auc_roc_pr"].auc_roc[0] == pytest.approx(area)
+    pairs = f"SELECT DISTINCT order_id, product_category_name FROM ({ITEMS_PRODUCTS_JOIN})"
+    placed = held_out.merge(run_sql(medium_shop, pairs).to_pandas().dropna())
+    assert list(measured["metrics_by_category"][list(CELLS)].sum()) == cells_of(placed)
+    [best] = measured["threshold_curve"].query("is_best").itertuples()
+    _, fp, _, fn = cells_of(held_out.assign(prediction=held_out.probability >= best.threshold))
+    assert best.weighted_errors == 4 * fp + fn
+
+
 def test_the_stream_scores_like_the_batch_job_and_keeps_the_rest(results):
     streamed = results["stream_score_holdout"]
 
