@@ -16,13 +16,16 @@ MAX_CONCURRENT_ACTIONS = 8
 
 
 def map_concurrently(
-    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
+    spark: SparkSession,
+    action: Callable[[Item], Result],
+    items: Iterable[Item],
+    at_once: int = MAX_CONCURRENT_ACTIONS,
 ) -> list[Result]:
     """Call ``action`` for each item and return the results in order.
 
     The calls inherit the caller's job group and scheduler pool, so they are cancelled with it.
     """
-    with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         # Wrapped once per call: threads that share one copy of the properties overwrite each
         # other's SQL execution id.
         calls = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]

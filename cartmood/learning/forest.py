@@ -48,6 +48,11 @@ class ForestSetting:
     max_depth: int = 12
     min_node_rows: int = 10
 
+    def most_nodes(self, row_count: int) -> int:
+        """About the most nodes that such a forest can grow on that many rows."""
+        leaves = min(2**self.max_depth, math.ceil(row_count / self.min_node_rows))
+        return self.num_trees * 2 * leaves
+
 
 def arrange_for_training(rows: DataFrame, side_by_side: bool = False) -> DataFrame:
     """Lay the rows out in a way that depends on their content alone.
