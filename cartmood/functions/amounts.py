@@ -29,9 +29,13 @@ def amount_ratio(numerator: Column, denominator: Column) -> Column:
     """One amount over another, non-zero one, to two decimals with halves away from zero.
 
     Rounding the quotient of two doubles would misjudge exact halves such as 2.01 / 2, so this
-    divides whole cents, which a double holds exactly.
+    divides whole cents, which a double holds exactly unless an amount is outsized.
     """
     top, bottom = (F.rint(F.abs(amount) * 100) for amount in (numerator, denominator))
     half_up = (top * 200 + bottom) / (bottom * 2)
     ratio = (half_up - half_up % 1) / 100
-    return F.when((numerator < 0) == (denominator < 0), ratio).otherwise(0 - ratio)
+    return (
+        F.when(F.greatest(top, bottom) >= _OUTSIZED * 100, F.round(numerator / denominator, 2))
+        .when((numerator < 0) == (denominator < 0), ratio)
+        .otherwise(0 - ratio)
+    )

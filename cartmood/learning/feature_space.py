@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import asdict, dataclass, fields
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,8 +25,11 @@ class Slot:
     deviation: float
 
     def standardised(self) -> Column:
-        """The row's value in deviations from the mean; 0 if it is null or never varied."""
-        if self.deviation == 0:
+        """The row's value in deviations from the mean; 0 if it is null or never varied.
+
+        A slot whose deviation overflowed is 0 too, so one absurd amount cannot stop the training.
+        """
+        if not 0 < self.deviation < math.inf:
             return F.lit(0.0)
         value = F.col(self.feature)
         if self.level is not None:

@@ -85,9 +85,11 @@ def train_tuned_model(
         "feature_importances": top_features(model, len(model.space.slots)),
         "tuning": tuning.trial_table(spark, trials),
     }
-    map_concurrently(
-        spark, lambda name: overwrite(reports[name], storage.join(output_dir, name)), reports
-    )
+
+    def save_report(name: str) -> None:
+        overwrite(reports[name].coalesce(1), storage.join(output_dir, name))
+
+    map_concurrently(spark, save_report, reports)
     _log_table("most important features", top_features(model))
     _log_table("confusion matrices", reports["confusion_matrices"])
     return metrics

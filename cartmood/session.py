@@ -12,6 +12,8 @@ DEFAULT_SETTINGS = {
     "spark.kryoserializer.buffer.max": "512m",
     # Recording the Python call site of each column expression slows down building wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One job generates more classes than the default of 100, and an evicted one is compiled anew.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
 }

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import replace
 from random import Random
 
@@ -151,6 +152,16 @@ def test_one_label_is_enough_to_train_but_no_rows_are_not(experiment):
         arrange_for_training(experiment.rows.limit(0))
 
 
+def test_amounts_that_overflow_do_not_stop_the_training(spark):
+    rows = planted_rows(300)
+    rows[0] = {**rows[0], "total_price": math.inf, "order_payment": 1e300}
+    experiment = Experiment.prepare(table(spark, TRAINING_BASETABLE, *rows))
+
+    predicted = experiment.fit(SMALL).predict(experiment.rows).toPandas()
+
+    assert roc_area(predicted.label, predicted.probability) > 0.85
+
+
 def test_a_cut_forest_predicts_like_one_grown_to_that_depth(model, experiment):
     shallow = replace(SMALL, max_depth=3)
     cut = subforest_probabilities(model, [SMALL, shallow])

@@ -53,6 +53,14 @@ def test_a_ratio_rounds_exact_halves_away_from_zero(spark):
     assert ratios == [1.01, -1.01, -1.01, 0.29, 0.33, None]
 
 
+def test_a_ratio_of_outsized_amounts_does_not_overflow(spark):
+    pairs = [(1e308, 4.0), (1e308, -1e308), (1.0, 1e308), (None, 1e308)]
+
+    ratios = applied(spark, "a double, b double", pairs, amount_ratio(F.col("a"), F.col("b")))
+
+    assert ratios == [2.5e307, -1.0, 0.0, None]
+
+
 def test_only_real_times_in_the_exact_form_are_read(spark):
     unreadable = ["2023-02-29 10:00:00", "2024-01-05", "2024-01-05 24:00:00", "soon", "", None]
     # The test session's zone skips this hour, which a wall-clock time must not notice.
