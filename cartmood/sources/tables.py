@@ -9,15 +9,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cartmood.concurrency import map_concurrently
+from cartmood.operators.sizes import split_bytes
 from cartmood.sources import schemas, storage
 
-# Review texts hold line breaks, so each CSV file is read by one task: deliver large tables as
-# many files, or as Parquet. Without enforceSchema, a file whose header differs from the others'
-# stops the job instead of being read by position.
-READ_OPTIONS = {
-    "parquet": {},
-    "csv": {"header": True, "escape": '"', "multiLine": True, "enforceSchema": False},
-}
+INPUT_FORMATS = ("parquet", "csv")
+
+# Without enforceSchema, a file whose header differs from the others' stops the job instead of
+# being read by position.
+_CSV_DIALECT = {"header": True, "escape": '"', "enforceSchema": False}
 
 
 class MissingColumnsError(ValueError):
@@ -53,8 +52,10 @@ def format_of(path: str) -> str:
 
 def open_path(spark: SparkSession, path: str) -> DataFrame:
     """The table with the columns it has. CSV values are still text."""
-    file_format = format_of(path)
-    return spark.read.load(str(path), file_format, **READ_OPTIONS[file_format])
+    path = str(path)
+    if format_of(path) == "parquet":
+        return spark.read.parquet(path)
+    return spark.read.csv(path, multiLine=not _should_split(spark, path), **_CSV_DIALECT)
 
 
 def conform(table: DataFrame, schema: StructType, origin: str) -> DataFrame:
@@ -80,7 +81,7 @@ def read_path(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 
 def locate(spark: SparkSession, data_dir: str, name: str) -> str:
     """The path of ``<name>.parquet`` or ``<name>.csv`` in the data folder."""
-    for file_format in READ_OPTIONS:
+    for file_format in INPUT_FORMATS:
         path = storage.join(data_dir, f"{name}.{file_format}")
         if storage.exists(spark, path):
             return path
@@ -136,3 +137,15 @@ def read_training(spark: SparkSession, data_dir: str) -> Shop:
 def read_holdout(spark: SparkSession, data_dir: str) -> Shop:
     """The data folder's orders to be scored."""
     return read_shop(spark, holdout_paths(spark, data_dir))
+
+
+def _should_split(spark: SparkSession, path: str) -> bool:
+    """Whether some CSV file is too large for one task, and every file can be cut at any line end.
+
+    A quoted value that runs on into the next line leaves an odd number of quotes on its first.
+    """
+    lines = spark.read.text(path)
+    if lines.where(F.col("_metadata.file_size") > split_bytes(spark)).isEmpty():
+        return False
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    return lines.where(quotes % 2 == 1).isEmpty()

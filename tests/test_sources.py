@@ -7,6 +7,7 @@ from datetime import datetime
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cartmood.operators.frames import small_frame
@@ -25,7 +26,7 @@ from cartmood.sources.schemas import PAYMENTS, SHOP_TABLES
 from cartmood.sources.tables import MissingColumnsError, read_path, read_table
 from cartmood.sources.workspace import materialize
 from tests.awkward_shop import AWKWARD_TEXTS
-from tests.support import assert_same_rows, rows_of, run_sql, write_tables
+from tests.support import assert_same_rows, rows_of, run_sql, session_with, write_tables
 
 KEYED = StructType().add("key", "string").add("value", "integer")
 
@@ -54,6 +55,20 @@ def test_csv_inputs_give_the_base_table_of_the_same_rows_in_parquet(spark, small
     assert_same_rows(basetable, run_sql(small_shop, BASETABLE_TRAINING))
 
 
+@pytest.mark.parametrize("last_type, is_split", [('a "gift", used', True), ("two\nlines", False)])
+def test_a_large_csv_file_is_split_unless_a_value_spans_lines(spark, tmp_path, last_type, is_split):
+    rows = [(f"o{number}", 1, "card", 2, 3.5) for number in range(2000)]
+    rows.append(("last", 1, last_type, 2, 3.5))
+    with open(tmp_path / "order_payments.csv", "w", encoding="utf-8-sig", newline="") as file:
+        csv.writer(file).writerows([PAYMENTS.names, *rows])
+    small_tasks = session_with(spark, {"spark.sql.files.maxPartitionBytes": "8k"})
+
+    payments = read_table(small_tasks, str(tmp_path), "order_payments")
+
+    assert rows_of(payments) == rows_of(rows)
+    assert (payments.select(F.spark_partition_id()).distinct().count() > 1) == is_split
+
+
 def test_a_missing_column_stops_the_job_before_anything_is_written(spark, tmp_path):
     data_dir = write_tables(tmp_path / "data", {})
     broken = Path(data_dir, "holdout_order_payments.parquet")
