@@ -59,6 +59,11 @@ class KeyedTable:
         """The current rows, or the rows as they stood ``before`` a version."""
         return self._newest_rows(self._live_spans(before))
 
+    def read_with_replaced(self, before: int | None = None) -> DataFrame:
+        """Like :meth:`read`, but with the replaced rows that still lie there, and so no shuffle."""
+        no_rows = small_frame(self.spark, [], self.schema)
+        return stack([no_rows, *map(self._rows, self._live_spans(before))])
+
     def read_version(self, version: int) -> DataFrame:
         """The rows that one upsert wrote."""
         return self._rows((version, version))

@@ -10,7 +10,7 @@ from cartmood.operators import uploads
 from cartmood.operators.frames import small_frame
 from cartmood.plans.uploads import imported_tables, save_tables, table_path
 from cartmood.sources import storage
-from cartmood.streaming.feed import Feed, batch_partition
+from cartmood.streaming.feed import Feed, batch_partition, cached
 
 _FILE_REPORT = "file_report"
 _SCORED_ORDERS = "scored_orders"
@@ -20,13 +20,11 @@ def import_feed(files: DataFrame, folder: str) -> Feed:
     """Import uploaded files into the typed tables and the quarantine; reads as a daily tally."""
 
     def save_batch(batch: DataFrame, batch_id: int) -> None:
-        checked = uploads.check_lines(batch).persist()
-        try:
+        with cached(uploads.check_lines(batch)) as checked:
             named = {**imported_tables(checked), _FILE_REPORT: uploads.file_report(checked)}
+            # Filled once here, the cache is not raced for by the writes that follow.
             checked.count()
             save_tables(batch.sparkSession, named, folder, batch_partition(batch_id))
-        finally:
-            checked.unpersist()
 
     def read() -> DataFrame:
         columns = (

@@ -50,6 +50,15 @@ def batch_partition(batch_id: int) -> str:
     return f"batch={batch_id}"
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows that one batch uses several times. Scratch tables would pile up as a feed runs."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """Fill in the state settings that the session leaves open, while a query copies them.

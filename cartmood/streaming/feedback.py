@@ -13,12 +13,12 @@ from pyspark.sql.types import StructType
 
 from cartmood.functions.sentiment import binary_sentiment, label_of
 from cartmood.functions.times import month_start
-from cartmood.operators.frames import stack
+from cartmood.operators.frames import stack, with_costly_column
 from cartmood.operators.metrics import CELLS, cell_counts
 from cartmood.operators.reviews import recency
 from cartmood.sources import storage
 from cartmood.sources.keyed_table import KeyedTable
-from cartmood.streaming.feed import Feed
+from cartmood.streaming.feed import Feed, cached
 
 # An order has one row per month and prediction, and one with neither for its reviews. The "old"
 # columns hold what the row counted as before the batch that wrote it.
@@ -27,6 +27,7 @@ _ORDER_SUMMARY = (
     " review struct<review_answer_timestamp: timestamp_ntz, review_id: string, review_score: int>,"
     " copies bigint, label double, old_copies bigint, old_label double"
 )
+_SUMMARY_KEY = ("order_id", "month_start", "prediction")
 _MONTHLY_COUNTS = "month_start date, tp bigint, fp bigint, tn bigint, fn bigint"
 
 
@@ -39,16 +40,22 @@ def feedback_feed(predictions: DataFrame, reviews: DataFrame, folder: str) -> Fe
     months = KeyedTable(
         spark, storage.join(folder, "table"), "month_start", StructType.fromDDL(_MONTHLY_COUNTS)
     )
-    month = month_start(F.col("purchased_at")).alias("month_start")
+    month = month_start(F.col("purchased_at"))
+    dated = with_costly_column(predictions, "month_start", month).dropna(subset="month_start")
     events = stack(
         [
-            predictions.select("order_id", month, "prediction", F.lit(1).alias("copies")).dropna(),
-            reviews.select("order_id", recency().alias("review")).dropna(subset="order_id"),
+            dated.select("order_id", "month_start", "prediction", F.lit(1).alias("copies")),
+            reviews.select("order_id", recency().alias("review")),
         ]
-    )
+    ).dropna(subset="order_id")
 
     def save_batch(batch: DataFrame, batch_id: int) -> None:
-        orders.upsert(_summarise(batch, orders.read(before=batch_id)), batch_id)
+        # Once reduced, even a hot order has few rows, so they may all meet in one task.
+        reduced = batch.groupBy(*_SUMMARY_KEY).agg(
+            F.sum("copies").alias("new_copies"), F.max("review").alias("new_review")
+        )
+        with cached(reduced) as arrivals:
+            orders.upsert(_summarise(arrivals, orders.read_with_replaced(batch_id)), batch_id)
         moves = _moves(orders.read_version(batch_id))
         counts = stack([months.read(before=batch_id), moves]).groupBy("month_start")
         months.upsert(counts.agg(*(F.sum(cell).alias(cell) for cell in CELLS)), batch_id)
@@ -56,19 +63,23 @@ def feedback_feed(predictions: DataFrame, reviews: DataFrame, folder: str) -> Fe
     return Feed(events, save_batch, months.read, folder)
 
 
-def _summarise(events: DataFrame, saved: DataFrame) -> DataFrame:
-    """The new summaries of the orders that the events touch."""
-    touched = saved.join(events.select("order_id").distinct(), "order_id", "left_semi")
-    known = touched.select(
-        *events.columns, F.col("copies").alias("old_copies"), F.col("review").alias("old_review")
-    )
+def _summarise(arrivals: DataFrame, saved: DataFrame) -> DataFrame:
+    """The new summaries of the orders in a batch.
+
+    Copies and the latest review only ever grow, so the greatest saved value is the current one.
+    """
+    known = saved.join(arrivals, "order_id", "left_semi").select(*_SUMMARY_KEY, "copies", "review")
+    old_copies, old_review = F.zeroifnull(F.max("copies")), F.max("review")
     order = Window.partitionBy("order_id")
     return (
-        stack([known, events])
-        .groupBy("order_id", "month_start", "prediction")
+        stack([known, arrivals])
+        .repartition("order_id")
+        .groupBy(*_SUMMARY_KEY)
         .agg(
-            *(F.sum(name).alias(name) for name in ("copies", "old_copies")),
-            *(F.max(name).alias(name) for name in ("review", "old_review")),
+            old_copies.alias("old_copies"),
+            old_review.alias("old_review"),
+            (old_copies + F.zeroifnull(F.sum("new_copies"))).alias("copies"),
+            F.greatest(old_review, F.max("new_review")).alias("review"),
         )
         .withColumns(
             {

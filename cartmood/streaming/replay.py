@@ -15,6 +15,9 @@ BATCHES = 3
 # A larger table takes more batches, so that a stop never costs more than this many files' work.
 MAX_FILES_PER_BATCH = 10_000
 
+# A copy gets a further file per batch, for a further task to read, with every this many rows.
+_ROWS_PER_TASK = 25_000
+
 _COPIED_MARK = "_COPIED"
 
 # By default Spark ignores a new file that is dated a week before the newest one it has seen.
@@ -22,14 +25,9 @@ _ANY_AGE = "36500d"
 
 
 def replay_table(
-    spark: SparkSession,
-    data_dir: str,
-    name: str,
-    folder: str,
-    columns: Sequence[str] = ("*",),
-    batches: int = BATCHES,
+    spark: SparkSession, data_dir: str, name: str, folder: str, columns: Sequence[str] = ("*",)
 ) -> DataFrame:
-    """Those columns of an input table as a stream of about that many batches.
+    """Those columns of an input table as a stream of several batches.
 
     A Parquet folder with enough files is streamed where it lies, and files added to it later are
     picked up too. A file stream cannot cut a file, so any other table is copied into ``folder``.
@@ -42,23 +40,29 @@ def replay_table(
     inbox = storage.join(folder, "inbox", name)
     stored = tables.open_path(spark, path)
     file_count = len(stored.inputFiles())
-    if tables.format_of(path) == "csv" or file_count < batches or storage.exists(spark, inbox):
-        return replay_rows(declared(stored), inbox, batches)
-    return declared(_stream_files(stored, path, file_count, batches))
+    if tables.format_of(path) == "csv" or file_count < BATCHES or storage.exists(spark, inbox):
+        return replay_rows(declared(stored), inbox)
+    return declared(_stream_files(stored, path, file_count))
 
 
-def replay_rows(rows: DataFrame, inbox: str, batches: int = BATCHES) -> DataFrame:
+def replay_rows(rows: DataFrame, inbox: str) -> DataFrame:
     """Any rows as a stream. They are copied to ``inbox`` once, so a restart finds them again."""
     spark = rows.sparkSession
     mark = storage.join(inbox, _COPIED_MARK)
     if not storage.exists(spark, mark):
-        rows_per_file = math.ceil(rows.count() / batches)
-        overwrite(rows, inbox, maxRecordsPerFile=rows_per_file)
+        batch_rows = rows.count() / BATCHES
+        tasks = min(max(batch_rows // _ROWS_PER_TASK, 1), spark.sparkContext.defaultParallelism)
+        overwrite(rows, inbox, maxRecordsPerFile=math.ceil(batch_rows / tasks))
         storage.write_json(spark, mark, {})
-    return _stream_files(rows, inbox, len(storage.list_names(spark, inbox)), batches)
+    return _stream_files(rows, inbox, len(storage.list_names(spark, inbox)))
+
+
+def files_per_batch(file_count: int) -> int:
+    """An even share of the files, but few enough that the last batch is not left empty."""
+    share = min(math.ceil(file_count / BATCHES), (file_count - 1) // (BATCHES - 1))
+    return min(max(share, 1), MAX_FILES_PER_BATCH)
 
 
-def _stream_files(like: DataFrame, folder: str, file_count: int, batches: int) -> DataFrame:
-    files_per_batch = min(max(round(file_count / batches), 1), MAX_FILES_PER_BATCH)
-    options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": _ANY_AGE}
+def _stream_files(like: DataFrame, folder: str, file_count: int) -> DataFrame:
+    options = {"maxFilesPerTrigger": files_per_batch(file_count), "maxFileAge": _ANY_AGE}
     return like.sparkSession.readStream.load(folder, "parquet", like.schema, **options)
