@@ -89,15 +89,12 @@ def _options(job: Job) -> dict[str, dict]:
     """What argparse needs to know about the job's arguments after the session and data folder."""
     hints = get_type_hints(job)
     _, _, *optional = inspect.signature(job).parameters.values()
-    return {
-        parameter.name: {
-            "type": _value_type(hints[parameter.name]),
-            "default": parameter.default,
-            "help": OPTION_HELP[parameter.name]
-            + ("" if parameter.default is None else " (default: %(default)s)"),
-        }
-        for parameter in optional
-    }
+
+    def details(name: str, default: object) -> dict:
+        meaning = OPTION_HELP[name] + ("" if default is None else f" (default: {default})")
+        return {"type": _value_type(hints[name]), "default": default, "help": meaning}
+
+    return {parameter.name: details(parameter.name, parameter.default) for parameter in optional}
 
 
 def _value_type(hint: type) -> type:

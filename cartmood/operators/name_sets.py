@@ -7,6 +7,7 @@ a set of them usually fits into the bits of a few numbers, which a hash aggregat
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -45,19 +46,31 @@ class BitSets:
 
     def gather(self, name: Column) -> Column:
         """Aggregate: the set of the group's non-null names."""
-        return F.array(*(F.zeroifnull(F.bit_or(_bit_of(name, names))) for names in self._words()))
+        position = F.array_position(text_array(self.names), name).cast("int")
+        unlisted = F.raise_error("the input changed after its names were listed")
+        place = F.when(position == 0, unlisted).otherwise(position - 1)
+        bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), place % WORD_BITS)
+        bits = (F.when(F.floor(place / WORD_BITS) == word, bit) for word in self._words())
+        return F.array(*(F.zeroifnull(F.bit_or(bit_in_word)) for bit_in_word in bits))
 
     def merge(self, name_set: Column) -> Column:
         """Aggregate: the union of the group's sets."""
-        return F.array(*(F.bit_or(name_set[index]) for index in range(len(self._words()))))
+        return F.array(*(F.bit_or(name_set[word]) for word in self._words()))
 
     def members(self, name_set: Column) -> Column:
         """The names in a set, as an array."""
-        return F.concat(*(_names_in(name_set[i], names) for i, names in enumerate(self._words())))
+        return F.concat(*(self._members_in(name_set[word], word) for word in self._words()))
 
-    def _words(self) -> list[Column]:
-        starts = range(0, len(self.names), WORD_BITS)
-        return [text_array(self.names[start : start + WORD_BITS]) for start in starts]
+    def _words(self) -> range:
+        return range(math.ceil(len(self.names) / WORD_BITS))
+
+    def _members_in(self, bits: Column, word: int) -> Column:
+        names = text_array(self.names[word * WORD_BITS : (word + 1) * WORD_BITS])
+        # Most words have one bit at most, which is found without testing every name.
+        size = F.bit_count(bits)
+        return F.when(size <= 1, F.slice(names, F.bit_count(bits - 1) + 1, size)).otherwise(
+            F.filter(names, lambda _, index: F.getbit(bits, index) == 1)
+        )
 
 
 NameSets = ArraySets | BitSets
@@ -71,17 +84,7 @@ def sets_for(table: DataFrame, column: str, grouped: DataFrame) -> NameSets:
     if grouped.isStreaming or is_tiny(grouped):
         return ArraySets()
     found = table.select(column).dropna().distinct().sort(column).take(MAX_NAMES + 1)
-    return BitSets(tuple(row[0] for row in found)) if 0 < len(found) <= MAX_NAMES else ArraySets()
-
-
-def _bit_of(name: Column, names: Column) -> Column:
-    place = F.array_position(names, name).cast("int")
-    return F.when(place > 0, F.call_function("shiftleft", F.lit(1).cast("bigint"), place - 1))
-
-
-def _names_in(word: Column, names: Column) -> Column:
-    # Most words have one bit at most, which is found without testing every name.
-    size = F.bit_count(word)
-    return F.when(size <= 1, F.slice(names, F.bit_count(word - 1) + 1, size)).otherwise(
-        F.filter(names, lambda _, index: F.getbit(word, index) == 1)
-    )
+    names = tuple(row[column] for row in found)
+    # Bytes that are not UTF-8 come back as the replacement character and would match no row.
+    is_intact = not any("\N{REPLACEMENT CHARACTER}" in name for name in names)
+    return BitSets(names) if is_intact and 0 < len(names) <= MAX_NAMES else ArraySets()

@@ -15,15 +15,17 @@ from cartmood.streaming.feed import Feed, batch_partition, cached
 _FILE_REPORT = "file_report"
 _SCORED_ORDERS = "scored_orders"
 
+# A batch is written by as few tasks as this allows, so that small batches leave few files.
+_LINES_PER_FILE = 500_000
+
 
 def import_feed(files: DataFrame, folder: str) -> Feed:
     """Import uploaded files into the typed tables and the quarantine; reads as a daily tally."""
 
     def save_batch(batch: DataFrame, batch_id: int) -> None:
-        with cached(uploads.check_lines(batch)) as checked:
+        with cached(uploads.check_lines(batch)) as lines:
+            checked = lines.coalesce(lines.count() // _LINES_PER_FILE + 1)
             named = {**imported_tables(checked), _FILE_REPORT: uploads.file_report(checked)}
-            # Filled once here, the cache is not raced for by the writes that follow.
-            checked.count()
             save_tables(batch.sparkSession, named, folder, batch_partition(batch_id))
 
     def read() -> DataFrame:

@@ -56,3 +56,17 @@ def test_few_rows_and_streams_do_not_look_up_their_names(spark, large_scale, tmp
 
     assert sets_for(few, "name", grouped=few) == ArraySets()
     assert sets_for(stream, "name", grouped=stream) == ArraySets()
+
+
+def test_names_with_broken_bytes_are_kept_in_arrays(large_scale):
+    # Made up for the test: a byte that no UTF-8 text has.
+    table = large_scale.range(3).select(F.unhex(F.lit("41FF")).cast("string").alias("name"))
+
+    assert sets_for(table, "name", grouped=table) == ArraySets()
+
+
+def test_an_unlisted_name_stops_the_job_instead_of_vanishing(spark):
+    table = small_frame(spark, [(1, 1, "card"), (1, 1, "wallet")], ROWS)
+
+    with pytest.raises(Exception, match="input changed"):
+        table.agg(BitSets(("card",)).gather(F.col("name"))).collect()
