@@ -25,16 +25,17 @@ class Slot:
     deviation: float
 
     def standardised(self) -> Column:
-        """The row's value in deviations from the mean; 0 if it is null or never varied.
+        """The row's value in deviations from the mean; 0 for a null number or a constant slot.
 
         A slot whose deviation overflowed is 0 too, so one absurd amount cannot stop the training.
         """
         if not 0 < self.deviation < math.inf:
             return F.lit(0.0)
         value = F.col(self.feature)
-        if self.level is not None:
-            value = value == self.level
-        return F.zeroifnull((value.cast("double") - self.mean) / self.deviation)
+        if self.level is None:
+            return F.zeroifnull((value.cast("double") - self.mean) / self.deviation)
+        # Without tests for null and for a zero divisor, the code of 40 slots fits the JIT's limit.
+        return (value.eqNullSafe(self.level).cast("double") - self.mean) * (1 / self.deviation)
 
 
 @dataclass(frozen=True)
