@@ -29,16 +29,21 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
-def write_json(spark: SparkSession, path: str, content: Any) -> None:
-    """Write a small document, replacing an earlier one."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file, replacing an earlier one."""
     file_system, location = _resolve(spark, path)
     stream = file_system.create(location, True)
     try:
-        stream.write(json.dumps(content, indent=1).encode())
+        stream.write(content)
     finally:
         stream.close()
 
 
+def write_json(spark: SparkSession, path: str, content: Any) -> None:
+    """Write a small document, replacing an earlier one."""
+    write_bytes(spark, path, json.dumps(content, indent=1).encode())
+
+
 def publish_json(spark: SparkSession, path: str, content: Any) -> None:
     """Write a new small document so that it is either absent or complete, whenever a job stops."""
     folder, name = path.rsplit("/", 1)

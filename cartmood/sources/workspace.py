@@ -44,7 +44,7 @@ def scratch_folder(spark: SparkSession) -> str:
     return storage.make_scratch_folder(spark, storage.join(shared_folder(spark), "cartmood"))
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute the rows once into a scratch table, for steps that pass over them repeatedly.
 
     Unlike a cache this survives the loss of executors, needs no release, and gives the planner
@@ -52,7 +52,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark)
-    rows.write.mode("append").parquet(folder)
+    rows.write.mode("append").parquet(folder, compression=compression)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
