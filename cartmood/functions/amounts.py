@@ -7,35 +7,31 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# From here on an amount is a typing error or its reversal.
-_OUTSIZED = 1e12
+# A sum has 38 digits, so that a trillion amounts of this type cannot overflow it.
+_WHOLE_DIGITS = 24
+_EXACT = f"decimal({_WHOLE_DIGITS + 2},2)"
 
 
-def total_amount(amount: Column, times: Column | int = 1) -> Column:
-    """The sum of the finite amounts, each to the nearest cent and counted ``times`` times.
+def total_amount(amount: Column, times: Column | None = None) -> Column:
+    """The exact sum of the finite amounts, each to the nearest cent and counted ``times`` times.
 
-    It adds whole cents, which a double holds exactly up to a total of 90 trillion, at two thirds
-    of the cost of wide decimals. Outsized amounts are added apart, so that they cannot swallow
-    the cents of the others before they cancel out.
+    An amount with more than 24 digits fits no decimal sum. It is not lost: such amounts are added
+    up as doubles, and join the exact sum of the others at the end.
     """
-    size = F.abs(amount)
-    cents = F.signum(amount) * F.floor(size * 100 + 0.5)
-    usual = F.sum(F.when(size < _OUTSIZED, cents) * times) / 100
-    outsized = F.sum(F.when((size >= _OUTSIZED) & (size < math.inf), F.round(amount, 2)) * times)
-    return F.coalesce(usual + outsized, usual, outsized)
+    size, limit = F.abs(amount), 10.0**_WHOLE_DIGITS
+    exact = F.when(size < limit, amount).cast(_EXACT)
+    beyond = F.when((size >= limit) & (size < math.inf), amount)
+    if times is not None:
+        exact, beyond = exact * times.cast("int"), beyond * times
+    exact, beyond = F.sum(exact).cast("double"), F.sum(beyond)
+    return F.coalesce(exact + beyond, exact, beyond)
 
 
 def amount_ratio(numerator: Column, denominator: Column) -> Column:
     """One amount over another, non-zero one, to two decimals with halves away from zero.
 
     Rounding the quotient of two doubles would misjudge exact halves such as 2.01 / 2, so this
-    divides whole cents, which a double holds exactly unless an amount is outsized.
+    divides decimals, unless an amount has too many digits for them.
     """
-    top, bottom = (F.rint(F.abs(amount) * 100) for amount in (numerator, denominator))
-    half_up = (top * 200 + bottom) / (bottom * 2)
-    ratio = (half_up - half_up % 1) / 100
-    return (
-        F.when(F.greatest(top, bottom) >= _OUTSIZED * 100, F.round(numerator / denominator, 2))
-        .when((numerator < 0) == (denominator < 0), ratio)
-        .otherwise(0 - ratio)
-    )
+    exact = F.round(numerator.try_cast(_EXACT) / denominator.try_cast(_EXACT), 2)
+    return F.coalesce(exact.cast("double"), F.round(numerator / denominator, 2))

@@ -51,6 +51,14 @@ _AWKWARD_TIMES = [
     "0000-01-01 00:00:00",
     "1500-03-01 00:00:00",
 ]
+# Amounts whose cents a sum of doubles loses, each list with its exact total.
+LARGE_AMOUNTS = [
+    ([1e18, 1e12 + 0.25, -1e18], 1e12 + 0.25),
+    ([2e12 + 0.01, -2e12], 0.01),
+    ([1e30, 0.07, -1e30], 0.07),
+    ([1e300, 5.0], 1e300),
+]
+
 _AWKWARD_AMOUNTS = [0.0, -0.0, -12.5, 0.004, 19.996, 99999999999.0, math.nan, math.inf, -math.inf]
 _AWKWARD_FIELDS = [
     *("+7", "-0", "007", " 7", "7 ", "7.", ".5", "1e3", "2E-2", "1e999", "NaN", "12,50", "٣"),

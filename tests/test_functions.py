@@ -6,7 +6,7 @@ import csv
 import io
 import math
 from datetime import datetime
-from itertools import product
+from itertools import permutations, product
 
 import pytest
 from pyspark.sql import functions as F
@@ -17,6 +17,7 @@ from cartmood.functions.draws import draw_name
 from cartmood.functions.statistics import chi_square_tail, repeatable_sum
 from cartmood.functions.times import parse_time
 from cartmood.operators.frames import small_frame
+from tests.awkward_shop import LARGE_AMOUNTS
 from tests.brute_force import upper_tail
 
 
@@ -45,6 +46,15 @@ def test_totals_are_exact_and_skip_what_is_not_a_number(spark):
     }
 
 
+@pytest.mark.parametrize("amounts, total", LARGE_AMOUNTS)
+def test_large_amounts_add_up_alike_in_every_order(spark, amounts, total):
+    rows = [(number, x) for number, order in enumerate(permutations(amounts)) for x in order]
+
+    groups = small_frame(spark, rows, "number int, amount double").coalesce(1).groupBy("number")
+
+    assert {row[1] for row in groups.agg(total_amount(F.col("amount"))).collect()} == {total}
+
+
 def test_a_ratio_rounds_exact_halves_away_from_zero(spark):
     pairs = [(2.01, 2.0), (-2.01, 2.0), (2.01, -2.0), (0.57, 2.0), (1.0, 3.0), (None, 1.0)]
 
