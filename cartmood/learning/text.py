@@ -2,31 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import (
-    CountVectorizer,
-    IndexToString,
-    NGram,
-    RegexTokenizer,
-    SQLTransformer,
-    StringIndexer,
-)
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartmood.functions.draws import SEED, draw_name
-from cartmood.functions.sentiment import NEGATIVE, NEUTRAL, POSITIVE, UNSCORED
-from cartmood.functions.statistics import chi_square_term
-from cartmood.learning.rows import TEST, TRAIN, in_split
+from cartmood.functions.sentiment import NEGATIVE, NEUTRAL, POSITIVE, SENTIMENTS, UNSCORED
+from cartmood.functions.statistics import chi_square_term, repeatable_sum
+from cartmood.learning.rows import TEST, TRAIN
 from cartmood.operators.reviews import class_reviews
+from cartmood.operators.skew import balanced_join
+from cartmood.sources.workspace import materialize
 
 SPLIT_PERCENTS = {TRAIN: 70, TEST: 30}
 
-# The model knows at most this many terms, the commonest ones, however many texts it learns from.
-# Hashing them instead would smooth over mostly unused slots, which drowns a small vocabulary.
-VOCABULARY_SIZE = 2**18
-
 # A word in any script, or a single symbol such as an emoji.
 _TOKEN = r"[\p{L}\p{M}\p{N}']+|\p{So}"
 
@@ -40,36 +30,26 @@ def written_reviews(reviews: DataFrame, seed: int = SEED) -> DataFrame:
     return class_reviews(reviews.where(F.trim(text) != "")).withColumn("split", split)
 
 
-def fit_text_model(train: DataFrame) -> PipelineModel:
-    """Naive Bayes from ``review_text`` to ``predicted``, over the words and word pairs it has.
+def classify_texts(reviews: DataFrame, seed: int = SEED) -> DataFrame:
+    """Learn from the train split of the written reviews, and add ``predicted`` to all of them.
 
-    Pairs let the model tell "not good" from "good". Fitting only counts, so it is repeatable.
-    With fewer than two sentiments to learn, the model always gives the same answer.
+    The model is naive Bayes over the distinct words and word pairs of a text; pairs let it tell
+    "not good" from "good". It is a table of counts that is joined to the terms, so every term
+    counts and none is collected. With nothing to learn from, every text is neutral.
     """
-    labels = StringIndexer(inputCol="sentiment", outputCol="label").fit(train)
-    if len(labels.labels) < 2:
-        [answer] = labels.labels or [NEUTRAL]
-        constant = SQLTransformer(statement=f"SELECT *, '{answer}' AS predicted FROM __THIS__")
-        return PipelineModel([constant])
-    stages = [
-        RegexTokenizer(inputCol="review_text", outputCol="words", pattern=_TOKEN, gaps=False),
-        NGram(n=2, inputCol="words", outputCol="pairs"),
-        # The empty term gives the model a feature even if no text has a word.
-        SQLTransformer(statement="SELECT *, concat(array(''), words, pairs) terms FROM __THIS__"),
-        CountVectorizer(
-            inputCol="terms", outputCol="features", vocabSize=VOCABULARY_SIZE, binary=True
-        ),
-        NaiveBayes(),
-        IndexToString(inputCol="prediction", outputCol="predicted", labels=labels.labels),
-    ]
-    return Pipeline(stages=stages).fit(labels.transform(train))
-
-
-def classify_texts(reviews: DataFrame, seed: int = SEED) -> DataFrame:
-    """Learn from the train split of the written reviews, and predict all of them."""
     written = written_reviews(reviews, seed)
-    model = fit_text_model(in_split(written, TRAIN))
-    return model.transform(written).select(*written.columns, "predicted")
+    keyed = written.withColumn("text_key", F.unhex(F.sha2("review_text", 256)))
+    is_taught = F.col("split") == TRAIN
+    texts = materialize(
+        keyed.groupBy("text_key", "review_text")
+        .agg(*(F.count_if(is_taught & (F.col("sentiment") == s)).alias(s) for s in SENTIMENTS))
+        .select("text_key", *SENTIMENTS, _words().alias("words"))
+    )
+    terms = texts.select("text_key", *SENTIMENTS, F.explode(_terms(F.col("words"))).alias("term"))
+    predictions = materialize(_most_likely(terms.select("text_key", "term"), _count_terms(terms)))
+    return balanced_join(keyed, predictions, "text_key", "left").select(
+        *written.columns, F.coalesce("predicted", F.lit(NEUTRAL)).alias("predicted")
+    )
 
 
 def telling_words(reviews: DataFrame, count: int) -> DataFrame:
@@ -80,7 +60,7 @@ def telling_words(reviews: DataFrame, count: int) -> DataFrame:
     comments = written_reviews(reviews).where(F.col("sentiment").isin(POSITIVE, NEGATIVE))
     tallies = [F.count_if(F.col("sentiment") == name).alias(name) for name in (POSITIVE, NEGATIVE)]
     all_positive, all_negative = map(F.lit, comments.agg(*tallies).first())
-    words = F.array_distinct(F.regexp_extract_all(F.lower("review_text"), F.lit(_TOKEN), 0))
+    words = F.array_distinct(_words())
 
     positive, negative = F.col(POSITIVE), F.col(NEGATIVE)
     with_word = chi_square_term(positive, negative, all_positive, all_negative)
@@ -101,3 +81,38 @@ def telling_words(reviews: DataFrame, count: int) -> DataFrame:
         .orderBy(F.desc("statistic"), "word")
         .limit(count)
     )
+
+
+def _words() -> Column:
+    return F.regexp_extract_all(F.lower("review_text"), F.lit(_TOKEN), 0)
+
+
+def _terms(words: Column) -> Column:
+    """A text's distinct words and pairs, and the empty term that all texts have."""
+    pairs = F.transform(words, lambda word, at: F.concat(F.get(words, at - 1), F.lit(" "), word))
+    return F.array_distinct(F.concat(F.lit([""]), words, F.array_compact(pairs)))
+
+
+def _count_terms(terms: DataFrame) -> DataFrame:
+    """For every term of the train rows, how many rows of each sentiment have it."""
+    taught = terms.where(sum(map(F.col, SENTIMENTS)) > 0)
+    return materialize(taught.groupBy("term").agg(*(F.sum(s).alias(s) for s in SENTIMENTS)))
+
+
+def _most_likely(terms: DataFrame, counts: DataFrame) -> DataFrame:
+    """Each text's ``predicted`` sentiment, by its known terms with add-one smoothing."""
+    sizes = (F.array(F.sum(F.when(F.col("term") == "", F.col(s))), F.sum(s)) for s in SENTIMENTS)
+    vocabulary, *totals = counts.agg(F.count("*"), *sizes).first()
+
+    def evidence(sentiment: str, rows: int, all_terms: int) -> Column:
+        if not rows:
+            return F.lit(-math.inf)
+        chance = (F.col(sentiment) + 1) / (all_terms + vocabulary)
+        return repeatable_sum(F.log(chance)) + math.log(rows)
+
+    choices = (
+        F.struct(evidence(sentiment, *total).alias("evidence"), F.lit(sentiment).alias("sentiment"))
+        for sentiment, total in zip(SENTIMENTS, totals)
+    )
+    known = balanced_join(terms, counts, "term")
+    return known.groupBy("text_key").agg(F.greatest(*choices)["sentiment"].alias("predicted"))
