@@ -58,11 +58,13 @@ class Experiment:
     train: DataFrame
 
     @classmethod
-    def prepare(cls, basetable: DataFrame, leak_free: bool = False) -> Experiment:
+    def prepare(
+        cls, basetable: DataFrame, leak_free: bool = False, side_by_side: bool = False
+    ) -> Experiment:
         """Split the base table and fit the features: on all rows, or on the train rows alone."""
         rows = learning_rows(basetable)
         train = in_split(rows, TRAIN)
-        return cls.on(rows, train, fit_features_on=train if leak_free else rows)
+        return cls.on(rows, train, train if leak_free else rows, side_by_side)
 
     @classmethod
     def on(

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartmood.concurrency import run_together
@@ -82,6 +82,33 @@ def arrange_for_training(rows: DataFrame, side_by_side: bool = False) -> DataFra
     )
 
 
+def example_columns(space: FeatureSpace, negative_weight: float = NEGATIVE_WEIGHT) -> list[Column]:
+    """A labelled row as MLlib takes it: ``features``, ``label`` and ``weight``."""
+    return [
+        array_to_vector(space.features()).alias("features"),
+        F.col("label").alias("label", metadata=_TWO_CLASSES),
+        class_weight(F.col("label"), negative_weight).alias("weight"),
+    ]
+
+
+def grow_forest(
+    examples: DataFrame, setting: ForestSetting, seed: int = SEED
+) -> RandomForestClassificationModel:
+    """Fit a forest of that setting to rows of :func:`example_columns`."""
+    learner = RandomForestClassifier(
+        weightCol="weight",
+        numTrees=setting.num_trees,
+        maxDepth=setting.max_depth,
+        minInstancesPerNode=setting.min_node_rows,
+        seed=seed,
+        # Otherwise every task of every level is sent all trees grown so far. MLlib checkpoints
+        # these ids to the shared folder as it goes, so a lost executor repeats few passes.
+        cacheNodeIds=True,
+    )
+    # The copy sheds the training summary, which would drag the session into every task.
+    return learner.fit(examples).copy()
+
+
 @dataclass(frozen=True)
 class SentimentModel:
     """A fitted feature space with the forest that was grown in it."""
@@ -100,23 +127,8 @@ class SentimentModel:
         seed: int = SEED,
     ) -> SentimentModel:
         """Grow a forest on rows from :func:`arrange_for_training`."""
-        examples = train.select(
-            array_to_vector(space.features()).alias("features"),
-            F.col("label").alias("label", metadata=_TWO_CLASSES),
-            class_weight(F.col("label"), negative_weight).alias("weight"),
-        )
-        learner = RandomForestClassifier(
-            weightCol="weight",
-            numTrees=setting.num_trees,
-            maxDepth=setting.max_depth,
-            minInstancesPerNode=setting.min_node_rows,
-            seed=seed,
-            # Otherwise every task of every level is sent all trees grown so far. MLlib checkpoints
-            # these ids to the shared folder as it goes, so a lost executor repeats few passes.
-            cacheNodeIds=True,
-        )
-        # The copy sheds the training summary, which would drag the session into every task.
-        return cls(space, learner.fit(examples).copy(), negative_weight)
+        examples = train.select(*example_columns(space, negative_weight))
+        return cls(space, grow_forest(examples, setting, seed), negative_weight)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> SentimentModel:

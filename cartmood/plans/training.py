@@ -70,7 +70,7 @@ def train_tuned_model(
 ) -> DataFrame:
     """Tune and refit the forest, save it with its reports, and return its held-out metrics."""
     spark = basetable.sparkSession
-    experiment = Experiment.prepare(basetable)
+    experiment = Experiment.prepare(basetable, side_by_side=True)
     trials = tuning.cross_validate(experiment.space, experiment.train, grid)
     model = experiment.fit(tuning.best_setting(trials))
 
@@ -154,7 +154,8 @@ def cv_summary(
     basetable_dir: str | None = None,
 ) -> DataFrame:
     """Compare the twelve forest settings on three folds, and save the best one refitted."""
-    experiment = Experiment.prepare(open_basetable(spark, data_dir, basetable_dir))
+    basetable = open_basetable(spark, data_dir, basetable_dir)
+    experiment = Experiment.prepare(basetable, side_by_side=True)
     trials = tuning.cross_validate(experiment.space, experiment.train)
     experiment.fit(tuning.best_setting(trials)).save(output_folder(spark, output_dir, MODEL_FOLDER))
     return tuning.trial_table(spark, trials)

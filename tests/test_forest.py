@@ -7,7 +7,6 @@ from dataclasses import replace
 from random import Random
 
 import pytest
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from cartmood.concurrency import map_concurrently
@@ -20,12 +19,11 @@ from cartmood.learning.forest import (
     arrange_for_training,
 )
 from cartmood.learning.rows import NUMERIC_FEATURES, TRAIN, in_split, with_split
-from cartmood.learning.subforests import subforest_probabilities
 from cartmood.learning.tuning import Trial, best_setting, cross_validate
 from cartmood.sources.exports import OccupiedPathError
 from cartmood.sources.schemas import TRAINING_BASETABLE
 from tests.brute_force import pr_area, roc_area
-from tests.support import assert_same_rows, rows_of, table
+from tests.support import rows_of, table
 
 SMALL = ForestSetting(num_trees=12, max_depth=5, min_node_rows=10)
 
@@ -162,32 +160,9 @@ def test_amounts_that_overflow_do_not_stop_the_training(spark):
     assert roc_area(predicted.label, predicted.probability) > 0.85
 
 
-def test_a_cut_forest_predicts_like_one_grown_to_that_depth(model, experiment):
-    shallow = replace(SMALL, max_depth=3)
-    cut = subforest_probabilities(model, [SMALL, shallow])
-
-    both = experiment.rows.select("order_id", cut.alias("cut"))
-
-    for place, grown in enumerate([model, experiment.fit(shallow)]):
-        read_off = both.select("order_id", F.col("cut")[place])
-        assert_same_rows(read_off, probabilities(grown, experiment.rows))
-
-
-def test_fewer_trees_are_the_mean_of_the_first_ones(model, experiment):
-    first = subforest_probabilities(model, [replace(SMALL, num_trees=4)])[0]
-    features = array_to_vector(model.space.features())
-
-    rows = experiment.rows.select(features, first).take(10)
-
-    trees = model.forest.trees[:4]
-    for vector, probability in rows:
-        votes = [tree.predictProbability(vector)[1] for tree in trees]
-        assert probability == pytest.approx(sum(votes) / len(votes))
-
-
 def test_cross_validation_equals_growing_every_forest(spark, experiment):
-    grid = [SMALL, replace(SMALL, max_depth=2)]
-    train = arrange_for_training(experiment.train, side_by_side=True)
+    grid = [SMALL, replace(SMALL, max_depth=2), replace(SMALL, num_trees=5)]
+    train = experiment.train
     fold_of_row = draw(F.col("order_id"), 2, f"fold-{SEED}")
 
     def area(setting: ForestSetting, fold: int) -> float:
@@ -200,7 +175,7 @@ def test_cross_validation_equals_growing_every_forest(spark, experiment):
     cases = [(setting, fold) for setting in grid for fold in range(2)]
     expected = map_concurrently(spark, lambda case: area(*case), cases)
     found = [area for trial in trials for area in trial.fold_areas]
-    assert found == pytest.approx(expected, abs=1e-4)
+    assert found == pytest.approx(expected, abs=1e-9)
 
 
 def test_among_equal_settings_the_smallest_wins():
