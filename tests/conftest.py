@@ -2,14 +2,11 @@
 
 from __future__ import annotations
 
-import os
-from pathlib import Path
-
 import pytest
 
 from cartmood.session import get_session
 from tests.awkward_shop import awkward_tables, crowded_tables
-from tests.support import session_with, write_tables
+from tests.support import data_folder, session_with, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -46,12 +43,12 @@ def large_scale(spark):
 
 @pytest.fixture(scope="session")
 def small_shop() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return data_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_shop() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return data_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")

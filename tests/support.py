@@ -5,12 +5,14 @@ from __future__ import annotations
 import importlib
 import importlib.util
 import math
+import os
 from collections.abc import Iterable, Mapping
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -20,6 +22,13 @@ from cartmood.operators.frames import small_frame
 from cartmood.sources.schemas import INPUT_TABLES
 
 
+def data_folder(scale: str) -> str:
+    """One of the data folders that ``TEST_DATA_DIR`` holds."""
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {scale}", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"], scale))
+
+
 def table(spark: SparkSession, schema: StructType, *rows: Mapping) -> DataFrame:
     """A DataFrame from dictionaries that name only the columns that matter."""
     unknown = {name for row in rows for name in row} - set(schema.names)
