@@ -29,6 +29,20 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+def count_files(spark: SparkSession, folder: str) -> int:
+    """The number of data files in a folder and its partitions, as Spark lists them."""
+    return len(spark.read.load(folder, "binaryFile").inputFiles())
+
+
+def file_stamp(spark: SparkSession, path: str) -> dict[str, int] | None:
+    """The size and time by which a change of a file shows; None for a folder."""
+    file_system, location = _resolve(spark, path)
+    status = file_system.getFileStatus(location)
+    if status.isDirectory():
+        return None
+    return {"bytes": status.getLen(), "modified": status.getModificationTime()}
+
+
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Write a small file, replacing an earlier one."""
     file_system, location = _resolve(spark, path)

@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import io
 import logging
 import tempfile
+import zipfile
+from importlib import resources
 from uuid import uuid4
+from weakref import WeakSet
 
+from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
 from cartmood.sources import storage
@@ -14,6 +19,8 @@ log = logging.getLogger(__name__)
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_supplied: WeakSet[SparkContext] = WeakSet()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the session names for checkpoints.
@@ -60,3 +67,22 @@ def pin_layout(rows: DataFrame) -> DataFrame:
     """Checkpoint the rows, keeping their partitions and the order within each."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def supply_library(spark: SparkSession) -> None:
+    """Make this library importable in Python tasks, whether or not the executors have it."""
+    if spark.sparkContext in _supplied:
+        return
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w") as archive:
+        pending = [("cartmood", resources.files("cartmood"))]
+        while pending:
+            name, entry = pending.pop()
+            if entry.is_dir():
+                pending += [(f"{name}/{child.name}", child) for child in entry.iterdir()]
+            elif name.endswith(".py"):
+                archive.writestr(name, entry.read_bytes())
+    path = storage.join(scratch_folder(spark), f"cartmood-{uuid4().hex}.zip")
+    storage.write_bytes(spark, path, content.getvalue())
+    spark.sparkContext.addPyFile(path)
+    _supplied.add(spark.sparkContext)
