@@ -2,25 +2,17 @@
 
 from __future__ import annotations
 
-import io
-import zipfile
 from collections.abc import Callable, Iterator
-from importlib import resources
-from weakref import WeakSet
 
 import pyarrow as pa
-from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartmood.llm.arrays import BLOCK_BYTES, block_slices
-from cartmood.sources import storage
-from cartmood.sources.workspace import materialize, scratch_folder
+from cartmood.sources.workspace import materialize, supply_library
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
-_supplied: WeakSet[SparkContext] = WeakSet()
-
 
 def save_step(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Write the rows to a shared scratch table, and free the shuffle files that led to them.
@@ -36,25 +28,6 @@ def save_step(rows: DataFrame, compression: str | None = None) -> DataFrame:
         settings.set(_RELEASE_SHUFFLES, before)
 
 
-def supply_library(spark: SparkSession) -> None:
-    """Make this library importable on the executors, whether or not it is installed there."""
-    if spark.sparkContext in _supplied:
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        pending = [("cartmood", resources.files("cartmood"))]
-        while pending:
-            name, entry = pending.pop()
-            if entry.is_dir():
-                pending += [(f"{name}/{child.name}", child) for child in entry.iterdir()]
-            elif name.endswith(".py"):
-                archive.writestr(name, entry.read_bytes())
-    path = storage.join(scratch_folder(spark), "cartmood-tasks.zip")
-    storage.write_bytes(spark, path, content.getvalue())
-    spark.sparkContext.addPyFile(path)
-    _supplied.add(spark.sparkContext)
-
-
 def text_function(
     spark: SparkSession,
     compute: Callable[[pa.Array], pa.Array],
