@@ -11,10 +11,10 @@ from typing import get_args, get_type_hints
 
 from cartmood.catalog import JOB_GROUPS, JOBS, Job
 from cartmood.learning.forest import NoTrainingRowsError
-from cartmood.plans.full_run import ChangedInputsError
 from cartmood.session import get_session
+from cartmood.sources.csv_files import MalformedCsvError
 from cartmood.sources.exports import FORMATS, OccupiedPathError, export
-from cartmood.sources.tables import MissingColumnsError
+from cartmood.sources.tables import ChangedInputsError, MissingColumnsError
 
 log = logging.getLogger(__name__)
 
@@ -42,6 +42,7 @@ OPTION_HELP = {
 _USER_ERRORS = (
     ChangedInputsError,
     FileNotFoundError,
+    MalformedCsvError,
     MissingColumnsError,
     NoTrainingRowsError,
     OccupiedPathError,

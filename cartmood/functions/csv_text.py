@@ -15,7 +15,8 @@ from cartmood.functions.times import parse_time
 _BYTE_ORDER_MARK = "\ufeff"
 
 # Possessive quantifiers keep the matcher from recursing, however long a field is.
-_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
+_IN_QUOTES = r'(?:[^"]++|"")*+'
+_FIELD = rf'(?:"{_IN_QUOTES}"|[^",]*+)'
 _WELL_QUOTED = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 _QUOTING = r'\A"|"\z|"(")'
 
@@ -48,6 +49,25 @@ def split_fields(line: Column) -> Column:
     return F.transform(values, lambda value: F.when(value != "", value))
 
 
+def is_record(line: Column, width: int) -> Column:
+    """Whether the line is exactly that many well-quoted fields."""
+    return line.rlike(rf"\A{_FIELD}(?:,{_FIELD}){{{width - 1}}}\z")
+
+
+def is_part_of_records(line: Column) -> Column:
+    """Whether the line is well quoted if it may begin and end inside a quoted value."""
+    fields = rf'(?:{_FIELD},)*+(?:{_FIELD}|"{_IN_QUOTES})'
+    return line.rlike(rf'\A(?:{fields}|{_IN_QUOTES}(?:"(?:,{fields})?)?)\z')
+
+
+def whole_number(text: Column, data_type: T.DataType) -> Column:
+    """A whole number that may be written as a decimal, like 5.0; null for any other value."""
+    exact = text.try_cast("decimal(38,18)")
+    # The last two tests catch fractions that are too small for the decimal to hold.
+    is_whole = (exact % 1 == 0) & (text.try_cast("double") == exact) & ~text.rlike(r"\.\d{18,}[1-9]")
+    return F.coalesce(text.try_cast(data_type), F.when(is_whole, exact.try_cast(data_type)))
+
+
 def is_written_as(text: Column, data_type: T.DataType) -> Column:
     """Whether the non-null text is written exactly like a value of that type, and is in range."""
     match data_type:

@@ -1,6 +1,6 @@
 """What Spark knows of a table's size, for choosing between a cheap plan and one that scales.
 
-PySpark has no accessors for the figures by which Spark decides on broadcasts and file splits.
+PySpark has no accessors for the figures by which Spark decides on broadcasts.
 """
 
 from __future__ import annotations
@@ -16,11 +16,6 @@ def broadcast_limit(spark: SparkSession) -> int:
     return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
-def split_bytes(spark: SparkSession) -> int:
-    """The most bytes of a file that the session gives to one task, if the file can be split."""
-    return spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
-
-
 def estimated_bytes(table: DataFrame) -> int:
     """The size of a stored table's files, or the planner's estimate for a derived table."""
     return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from fnmatch import fnmatchcase
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from cartmood.sources import storage
@@ -22,9 +24,9 @@ _CSV_DIALECT = {
 _FULL_PRECISION = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
 # A CSV file with line breaks in its values cannot be split, so files are kept task-sized.
-_CSV_ROWS_PER_FILE = 1_000_000
+CSV_ROWS_PER_FILE = 1_000_000
 _WRITE_OPTIONS = {
-    "csv": {**_CSV_DIALECT, **_FULL_PRECISION, "maxRecordsPerFile": _CSV_ROWS_PER_FILE},
+    "csv": {**_CSV_DIALECT, **_FULL_PRECISION, "maxRecordsPerFile": CSV_ROWS_PER_FILE},
     "json": _FULL_PRECISION,
 }
 _READ_OPTIONS = {
@@ -58,22 +60,25 @@ def overwrite(rows: DataFrame, folder: str, file_format: str = "parquet", **opti
     rows.write.save(folder, file_format, "overwrite", **options)
 
 
-def export(rows: DataFrame, folder: str, file_format: str = "csv") -> int:
+def export(rows: DataFrame, folder: str, file_format: str = "csv", **options) -> int:
     """Replace the folder's content by the rows and return their number, counted as they pass."""
     if file_format not in FORMATS:
         raise ValueError(f"cannot export as {file_format!r}; choose from {', '.join(FORMATS)}")
     written = Observation()
     counted = rows.observe(written, F.count("*").alias("row_count"))
-    overwrite(counted, folder, file_format, **_WRITE_OPTIONS.get(file_format, {}))
+    overwrite(counted, folder, file_format, **_WRITE_OPTIONS.get(file_format, {}) | options)
     return written.get["row_count"]
 
 
-def export_single_csv(rows: DataFrame, folder: str) -> str:
+def export_single_csv(
+    rows: DataFrame, folder: str, last_step: Callable[[DataFrame], DataFrame] = lambda rows: rows
+) -> str:
     """Replace the folder's content by exactly one CSV file and return that file's path.
 
-    One file means one writing task. The shuffle keeps all work before the write parallel.
+    One file means one writing task. The shuffle keeps all work before the write parallel, and
+    only ``last_step`` runs in that task.
     """
-    overwrite(rows.repartition(1), folder, "csv", maxRecordsPerFile=0, **_CSV_DIALECT)
+    overwrite(last_step(rows.repartition(1)), folder, "csv", maxRecordsPerFile=0, **_CSV_DIALECT)
     [name] = storage.list_names(rows.sparkSession, folder)
     return storage.join(folder, name)
 
@@ -84,9 +89,15 @@ def read_export(
     schema: StructType | str,
     file_format: str = "csv",
     keep_empty_text: bool = True,
+    **options,
 ) -> DataFrame:
     """The rows of an export. Without ``keep_empty_text``, empty CSV values all become null."""
-    options = _READ_OPTIONS.get(file_format, {})
+    options = _READ_OPTIONS.get(file_format, {}) | options
     if file_format == "csv" and keep_empty_text:
-        options = {**options, **_KEEP_EMPTY_TEXT}
+        options |= _KEEP_EMPTY_TEXT
     return spark.read.load(folder, file_format, schema, **options)
+
+
+def stream_export(reader: DataStreamReader, folder: str, schema: StructType) -> DataFrame:
+    """The rows of a CSV export, and of further files in its dialect, as a stream."""
+    return reader.load(folder, "csv", schema, **_READ_OPTIONS["csv"], **_KEEP_EMPTY_TEXT)

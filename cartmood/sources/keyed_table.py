@@ -14,6 +14,7 @@ from cartmood.sources import storage
 from cartmood.sources.exports import overwrite
 
 _COMMIT_MARK = "_COMMITTED"
+_MAX_VERSIONS = 10**10
 
 Span = tuple[int, int]
 
@@ -59,15 +60,6 @@ class KeyedTable:
         """The current rows, or the rows as they stood ``before`` a version."""
         return self._newest_rows(self._live_spans(before))
 
-    def read_with_replaced(self, before: int | None = None) -> DataFrame:
-        """Like :meth:`read`, but with the replaced rows that still lie there, and so no shuffle."""
-        no_rows = small_frame(self.spark, [], self.schema)
-        return stack([no_rows, *map(self._rows, self._live_spans(before))])
-
-    def read_version(self, version: int) -> DataFrame:
-        """The rows that one upsert wrote."""
-        return self._rows((version, version))
-
     def superseded_folders(self) -> list[str]:
         """Folders that neither readers nor a repeat of the last upsert need any more."""
         last = self.next_version() - 1
@@ -87,13 +79,21 @@ class KeyedTable:
         )
 
     def _live_spans(self, before: int | None = None) -> list[Span]:
-        """The fewest committed folders that cover the versions, oldest first."""
-        live = []
-        for first, last in sorted(self._spans(), key=lambda span: (-span[1], span[0])):
-            if (before is None or last < before) and self._is_committed((first, last)):
-                live.append((first, last))
-                before = first
-        return live[::-1]
+        """The fewest committed folders that cover the versions, oldest first.
+
+        Their names follow from the version numbers, so the folder is never listed.
+        """
+        live, end = [], _MAX_VERSIONS if before is None else before
+        while span := self._longest_span(live[-1][1] + 1 if live else 0, end):
+            live.append(span)
+        return live
+
+    def _longest_span(self, first: int, end: int) -> Span | None:
+        possible, length = [], 1
+        while first % length == 0 and first + length <= end:
+            possible.append((first, first + length - 1))
+            length *= self.merge_factor
+        return next(filter(self._is_committed, reversed(possible)), None)
 
     def _spans(self) -> list[Span]:
         names = storage.list_names(self.spark, self.folder)

@@ -2,27 +2,34 @@
 
 from __future__ import annotations
 
+import logging
 from dataclasses import astuple, dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, IntegralType, StructType
 
 from cartmood.concurrency import map_concurrently
-from cartmood.operators.sizes import split_bytes
+from cartmood.functions.csv_text import whole_number
 from cartmood.sources import schemas, storage
+from cartmood.sources.csv_files import IS_MALFORMED, CsvTable
+from cartmood.sources.workspace import materialize
+
+log = logging.getLogger(__name__)
 
 INPUT_FORMATS = ("parquet", "csv")
 
-# Without enforceSchema, a file whose header differs from the others' stops the job instead of
-# being read by position.
-_CSV_DIALECT = {"header": True, "escape": '"', "enforceSchema": False}
+MALFORMED_ROWS = "malformed_rows"
 
 
 class MissingColumnsError(ValueError):
     """An input lacks columns that its declared schema requires."""
 
 
+class ChangedInputsError(ValueError):
+    """Work cannot be resumed on other inputs than it was begun on."""
+
+
 @dataclass(frozen=True)
 class ShopPaths:
     """Where one set of shop tables lies. Orders that are yet to be scored have no reviews."""
@@ -50,33 +57,50 @@ def format_of(path: str) -> str:
     return "csv" if str(path).lower().rstrip("/").endswith((".csv", ".csv.gz")) else "parquet"
 
 
-def open_path(spark: SparkSession, path: str) -> DataFrame:
-    """The table with the columns it has. CSV values are still text."""
-    path = str(path)
-    if format_of(path) == "parquet":
-        return spark.read.parquet(path)
-    return spark.read.csv(path, multiLine=not _should_split(spark, path), **_CSV_DIALECT)
-
-
 def conform(table: DataFrame, schema: StructType, origin: str) -> DataFrame:
     """The declared columns with their declared types, found by name in any case and order.
 
-    Other columns are dropped, and a value that does not suit its type becomes null.
+    Other columns are dropped, and a value that does not suit its type becomes null. A whole number
+    may be written as a decimal, but a fraction is never rounded.
     """
     if table.schema == schema:
         return table
-    present = {name.lower(): name for name in table.columns}
-    missing = [name for name in schema.names if name not in present]
-    if missing:
-        raise MissingColumnsError(f"{origin} lacks required columns: {', '.join(missing)}")
-    return table.select(
-        [table[present[field.name]].try_cast(field.dataType).alias(field.name) for field in schema]
-    )
+    given = _find_columns(table, schema, origin)
+    return table.select([_read(table, given[f.name], f.dataType).alias(f.name) for f in schema])
+
+
+def fault_counts(texts: DataFrame, schema: StructType, origin: str) -> list[Column]:
+    """Aggregates over a CSV table's texts: its malformed rows, and unreadable values by column."""
+    given = _find_columns(texts, schema, origin)
+
+    def unreadable(name: str, data_type: DataType) -> Column:
+        return F.count_if(texts[name].isNotNull() & _read(texts, name, data_type).isNull())
+
+    by_column = (unreadable(given[f.name], f.dataType).alias(f.name) for f in schema)
+    return [F.count_if(IS_MALFORMED).alias(MALFORMED_ROWS), *by_column]
+
+
+def load_csv(
+    spark: SparkSession, path: str, schema: StructType
+) -> tuple[DataFrame, dict[str, int]]:
+    """A CSV table in its declared schema, and its :func:`fault_counts`, which are also logged.
+
+    It is parsed once into a scratch table, however often a job goes on to scan it.
+    """
+    texts, faults = CsvTable.at(spark, path, schema).texts(spark.read.load), Observation()
+    counted = texts.observe(faults, *fault_counts(texts, schema, path))
+    rows = materialize(conform(counted, schema, path))
+    if found := {name: count for name, count in faults.get.items() if count}:
+        log.warning("%s has malformed rows, or values that were read as null: %s", path, found)
+    return rows, faults.get
 
 
 def read_path(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The table at a path, in its declared schema."""
-    return conform(open_path(spark, path), schema, path)
+    path = str(path)
+    if format_of(path) == "csv":
+        return load_csv(spark, path, schema)[0]
+    return conform(spark.read.parquet(path), schema, path)
 
 
 def locate(spark: SparkSession, data_dir: str, name: str) -> str:
@@ -139,13 +163,17 @@ def read_holdout(spark: SparkSession, data_dir: str) -> Shop:
     return read_shop(spark, holdout_paths(spark, data_dir))
 
 
-def _should_split(spark: SparkSession, path: str) -> bool:
-    """Whether some CSV file is too large for one task, and every file can be cut at any line end.
+def _find_columns(table: DataFrame, schema: StructType, origin: str) -> dict[str, str]:
+    """The table's own spelling of each declared name."""
+    present = {name.lower(): name for name in table.columns}
+    missing = [name for name in schema.names if name not in present]
+    if missing:
+        raise MissingColumnsError(f"{origin} lacks required columns: {', '.join(missing)}")
+    return present
 
-    A quoted value that runs on into the next line leaves an odd number of quotes on its first.
-    """
-    lines = spark.read.text(path)
-    if lines.where(F.col("_metadata.file_size") > split_bytes(spark)).isEmpty():
-        return False
-    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
-    return lines.where(quotes % 2 == 1).isEmpty()
+
+def _read(table: DataFrame, name: str, data_type: DataType) -> Column:
+    stored_type = table.schema[name].dataType
+    if isinstance(data_type, IntegralType) and not isinstance(stored_type, IntegralType):
+        return whole_number(table[name].cast("string"), data_type)
+    return table[name].try_cast(data_type)

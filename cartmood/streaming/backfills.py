@@ -1,6 +1,7 @@
 """Each feed, run over the stored tables of a data folder until it has caught up.
 
-Called again with the same ``output_dir``, a job resumes where it stopped.
+Called again with the same ``output_dir``, a job resumes where it stopped, and takes the files
+that have been added to its input folders since.
 """
 
 from __future__ import annotations
@@ -10,16 +11,17 @@ from pyspark.sql import DataFrame, SparkSession
 from cartmood.concurrency import run_together
 from cartmood.learning.forest import SentimentModel
 from cartmood.operators.baseline import predict_from_delivery
+from cartmood.operators.basetable import build_basetable
 from cartmood.operators.reviews import LABEL_COLUMNS
 from cartmood.plans.scoring import prepare_scoring
 from cartmood.sources import storage
-from cartmood.sources.exports import read_export
+from cartmood.sources.exports import CSV_ROWS_PER_FILE, export, stream_export
 from cartmood.sources.schemas import SCORING_BASETABLE
-from cartmood.sources.tables import read_tables
+from cartmood.sources.tables import Shop, read_tables
 from cartmood.sources.workspace import output_folder
 from cartmood.streaming import aggregates, appends
 from cartmood.streaming.feedback import feedback_feed
-from cartmood.streaming.replay import replay_rows, replay_table
+from cartmood.streaming.replay import arriving_files, replay_table, rows_per_file
 
 
 def stream_import_uploads(
@@ -88,13 +90,20 @@ def stream_score_holdout(
     model_dir: str | None = None,
     holdout_dir: str | None = None,
 ) -> DataFrame:
-    """Score the rows of the holdout base table as they arrive, with one saved model throughout."""
+    """Score the rows of the holdout base table as they arrive, with one saved model throughout.
+
+    The table's folder is streamed where it lies, so files added to it are scored by the next start.
+    """
     folder = output_folder(spark, output_dir, "live_scoring")
     receipt = storage.join(folder, "inputs.json")
     if not storage.exists(spark, receipt):
-        inputs = prepare_scoring(spark, data_dir, folder, model_dir, holdout_dir)
+        inputs = prepare_scoring(spark, data_dir, folder, model_dir, holdout_dir, _save_in_batches)
         storage.publish_json(spark, receipt, inputs)
     model_dir, holdout_dir = storage.read_json(spark, receipt)
-    saved = read_export(spark, holdout_dir, SCORING_BASETABLE)
-    rows = replay_rows(saved, storage.join(folder, "inbox"))
+    rows = stream_export(arriving_files(spark, holdout_dir), holdout_dir, SCORING_BASETABLE)
     return appends.scoring_feed(rows, SentimentModel.load(spark, model_dir), folder).catch_up()
+
+
+def _save_in_batches(shop: Shop, folder: str) -> None:
+    size = min(rows_per_file(shop.orders.sparkSession, shop.orders.count()), CSV_ROWS_PER_FILE)
+    export(build_basetable(shop), folder, maxRecordsPerFile=size)

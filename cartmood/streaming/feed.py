@@ -6,6 +6,8 @@ over the last batch again. Every feed writes under the batch's number, so a repe
 
 from __future__ import annotations
 
+import logging
+from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -16,6 +18,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cartmood.sources import storage
 
+log = logging.getLogger(__name__)
+
 # Feeds start one at a time, because each borrows the session's settings while it does.
 _STARTING = Lock()
 
@@ -40,8 +44,18 @@ class Feed:
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self) -> DataFrame:
-        """Process everything that has arrived, stop, and return the result."""
-        self.start(availableNow=True).awaitTermination()
+        """Process everything that has arrived, stop, and return the result.
+
+        Counts that the stream observes, such as the faults of CSV files, are logged unless 0.
+        """
+        query = self.start(availableNow=True)
+        query.awaitTermination()
+        observed = defaultdict(Counter)
+        for progress in query.recentProgress:
+            for name, counts in progress.observedMetrics.items():
+                observed[name] += Counter(counts.asDict())
+        for name in filter(observed.get, observed):
+            log.warning("%s: %s", name, dict(observed[name]))
         return self.read()
 
 

@@ -1,106 +1,117 @@
 """Monthly confusion counts of predictions whose reviews come in later, or earlier.
 
 A stream-stream join would keep every row forever and could not take back a count when a newer
-review changes a label. So this feed keeps a small summary per order, and moves the monthly counts
-by the difference that each batch makes to the orders it touches.
+review changes a label. So this feed keeps a small summary per order in Spark's state store, and
+moves the monthly counts by the difference that a batch makes to the orders it touches.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from collections import Counter
+from collections.abc import Iterator
+
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
 
 from cartmood.functions.sentiment import binary_sentiment, label_of
 from cartmood.functions.times import month_start
 from cartmood.operators.frames import stack, with_costly_column
 from cartmood.operators.metrics import CELLS, cell_counts
-from cartmood.operators.reviews import recency
 from cartmood.sources import storage
 from cartmood.sources.keyed_table import KeyedTable
-from cartmood.streaming.feed import Feed, cached
-
-# An order has one row per month and prediction, and one with neither for its reviews. The "old"
-# columns hold what the row counted as before the batch that wrote it.
-_ORDER_SUMMARY = (
-    "order_id string, month_start date, prediction double,"
-    " review struct<review_answer_timestamp: timestamp_ntz, review_id: string, review_score: int>,"
-    " copies bigint, label double, old_copies bigint, old_label double"
-)
-_SUMMARY_KEY = ("order_id", "month_start", "prediction")
+from cartmood.sources.workspace import supply_library
+from cartmood.streaming.feed import Feed
+
+# An event is some copies of a prediction, or a review; what it is not is 0 or empty. A month is
+# the number of its first day.
+_EVENT = "order_id string, month int, prediction int, copies bigint, review string"
+_SUMMARY = "review string, predictions array<struct<month: int, prediction: int, copies: bigint>>"
+_MOVE = "month bigint, prediction bigint, label bigint, copies bigint"
 _MONTHLY_COUNTS = "month_start date, tp bigint, fp bigint, tn bigint, fn bigint"
 
 
 def feedback_feed(predictions: DataFrame, reviews: DataFrame, folder: str) -> Feed:
     """Count a stream of ``order_id``, ``purchased_at`` and ``prediction`` against the reviews."""
     spark = predictions.sparkSession
-    orders = KeyedTable(
-        spark, storage.join(folder, "orders"), "order_id", StructType.fromDDL(_ORDER_SUMMARY)
-    )
+    supply_library(spark)
     months = KeyedTable(
         spark, storage.join(folder, "table"), "month_start", StructType.fromDDL(_MONTHLY_COUNTS)
     )
-    month = month_start(F.col("purchased_at"))
-    dated = with_costly_column(predictions, "month_start", month).dropna(subset="month_start")
-    events = stack(
-        [
-            dated.select("order_id", "month_start", "prediction", F.lit(1).alias("copies")),
-            reviews.select("order_id", recency().alias("review")),
-        ]
-    ).dropna(subset="order_id")
+    moves = (
+        _events(predictions, reviews)
+        .mapInArrow(_reduce_events, _EVENT)
+        .groupBy("order_id")
+        .applyInPandasWithState(_update_order, _MOVE, _SUMMARY, "update", GroupStateTimeout.NoTimeout)
+    )
 
     def save_batch(batch: DataFrame, batch_id: int) -> None:
-        # Once reduced, even a hot order has few rows, so they may all meet in one task.
-        reduced = batch.groupBy(*_SUMMARY_KEY).agg(
-            F.sum("copies").alias("new_copies"), F.max("review").alias("new_review")
-        )
-        with cached(reduced) as arrivals:
-            orders.upsert(_summarise(arrivals, orders.read_with_replaced(batch_id)), batch_id)
-        moves = _moves(orders.read_version(batch_id))
-        counts = stack([months.read(before=batch_id), moves]).groupBy("month_start")
+        if months.has_version(batch_id):
+            # The counts are saved already, but Spark commits state only as the rows are consumed.
+            batch.write.format("noop").mode("overwrite").save()
+        month = F.date_from_unix_date(F.col("month").cast("int")).alias("month_start")
+        moved = batch.groupBy(month).agg(*cell_counts(F.col("copies")))
+        counts = stack([months.read(before=batch_id), moved]).groupBy("month_start")
         months.upsert(counts.agg(*(F.sum(cell).alias(cell) for cell in CELLS)), batch_id)
 
-    return Feed(events, save_batch, months.read, folder)
-
-
-def _summarise(arrivals: DataFrame, saved: DataFrame) -> DataFrame:
-    """The new summaries of the orders in a batch.
-
-    Copies and the latest review only ever grow, so the greatest saved value is the current one.
-    """
-    known = saved.join(arrivals, "order_id", "left_semi").select(*_SUMMARY_KEY, "copies", "review")
-    old_copies, old_review = F.zeroifnull(F.max("copies")), F.max("review")
-    order = Window.partitionBy("order_id")
-    return (
-        stack([known, arrivals])
-        .repartition("order_id")
-        .groupBy(*_SUMMARY_KEY)
-        .agg(
-            old_copies.alias("old_copies"),
-            old_review.alias("old_review"),
-            (old_copies + F.zeroifnull(F.sum("new_copies"))).alias("copies"),
-            F.greatest(old_review, F.max("new_review")).alias("review"),
-        )
-        .withColumns(
-            {
-                "label": _label(F.max("review").over(order)),
-                "old_label": _label(F.max("old_review").over(order)),
-            }
-        )
-    )
+    return Feed(moves, save_batch, months.read, folder)
 
 
-def _moves(summaries: DataFrame) -> DataFrame:
-    """Per month, what the summaries count as now less what they counted as before."""
-    now = F.struct("label", "copies")
-    undone = F.struct(F.col("old_label").alias("label"), (-F.col("old_copies")).alias("copies"))
-    return (
-        summaries.select("month_start", "prediction", F.inline(F.array(now, undone)))
-        .dropna()
-        .groupBy("month_start")
-        .agg(*cell_counts(F.col("copies")))
+def _events(predictions: DataFrame, reviews: DataFrame) -> DataFrame:
+    month = F.unix_date(month_start(F.col("purchased_at")))
+    dated = with_costly_column(predictions, "month", month).dropna(subset="month")
+    predicted = dated.select(
+        "order_id", "month", F.col("prediction").cast("int"), F.lit(1).cast("bigint").alias("copies")
     )
+    reviewed = reviews.select("order_id", _review_rank().alias("review"))
+    return stack([predicted.dropna(), reviewed.dropna()]).fillna(0).fillna("")
 
 
-def _label(review: Column) -> Column:
-    return F.when(review.isNotNull(), label_of(binary_sentiment(review["review_score"])))
+def _review_rank() -> Column:
+    """A review as text that sorts like its recency, and whose last character is its label."""
+
+    def sortable(number: Column) -> Column:
+        return F.lpad(F.hex(number.cast("bigint").bitwiseXOR(-(2**63))), 16, "0")
+
+    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
+    parts = (
+        sortable(F.timestamp_diff("MICROSECOND", epoch, "review_answer_timestamp")),
+        F.concat(F.lit("x"), F.hex("review_id")),
+        sortable(F.col("review_score")),
+        label_of(binary_sentiment(F.col("review_score"))).cast("int").cast("string"),
+    )
+    return F.concat_ws(" ", *(F.coalesce(part, F.lit("")) for part in parts))
+
+
+def _reduce_events(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Merge an order's events before the shuffle, so that even a hot order sends few rows."""
+    for batch in batches:
+        *keys, _, _ = batch.schema.names
+        groups = pa.table(batch).group_by(keys, use_threads=False)
+        merged = groups.aggregate([("copies", "sum"), ("review", "max")])
+        yield from merged.rename_columns(batch.schema.names).to_batches()
+
+
+def _update_order(
+    _: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState
+) -> Iterator[pd.DataFrame]:
+    """Update an order's summary; give what it counts as now, less what it counted as before."""
+    old_review, old_predictions = state.get if state.exists else ("", [])
+    review, counts = old_review, Counter({(m, p): copies for m, p, copies in old_predictions})
+    for events in arrivals:
+        for _, month, prediction, copies, arrived in events.to_numpy().tolist():
+            counts[month, prediction] += copies
+            review = max(review, arrived)
+    predictions = [(*key, copies) for key, copies in counts.items() if copies]
+    state.update((review, predictions))
+    moves = [
+        (month, prediction, int(rank[-1]), sign * copies)
+        for sign, rank, counted in ((1, review, predictions), (-1, old_review, old_predictions))
+        for month, prediction, copies in counted
+        if rank
+    ]
+    if moves:
+        yield pd.DataFrame(moves)

@@ -1,4 +1,4 @@
-"""Reading a stored table as a stream, to fill a feed with the rows that predate it."""
+"""Reading a stored table as a stream: first the rows that it holds, then those that arrive."""
 
 from __future__ import annotations
 
@@ -6,8 +6,10 @@ import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from cartmood.sources import schemas, storage, tables
+from cartmood.sources.csv_files import CsvTable
 from cartmood.sources.exports import overwrite
 
 BATCHES = 3
@@ -27,42 +29,50 @@ _ANY_AGE = "36500d"
 def replay_table(
     spark: SparkSession, data_dir: str, name: str, folder: str, columns: Sequence[str] = ("*",)
 ) -> DataFrame:
-    """Those columns of an input table as a stream of several batches.
+    """Those columns of an input table as a stream.
 
-    A Parquet folder with enough files is streamed where it lies, and files added to it later are
-    picked up too. A file stream cannot cut a file, so any other table is copied into ``folder``.
+    A folder of Parquet or CSV files is streamed where it lies, so files added later are picked up.
+    A table that is one plain file cannot grow that way. It is cut into batches below ``folder``,
+    and a later start stops with an error if the file has changed since.
     """
-    path = tables.locate(spark, data_dir, name)
-
-    def declared(rows: DataFrame) -> DataFrame:
-        return tables.conform(rows, schemas.INPUT_TABLES[name], path).select(*columns)
-
+    path, schema = tables.locate(spark, data_dir, name), schemas.INPUT_TABLES[name]
     inbox = storage.join(folder, "inbox", name)
-    stored = tables.open_path(spark, path)
-    file_count = len(stored.inputFiles())
-    if tables.format_of(path) == "csv" or file_count < BATCHES or storage.exists(spark, inbox):
-        return replay_rows(declared(stored), inbox)
-    return declared(_stream_files(stored, path, file_count))
-
-
-def replay_rows(rows: DataFrame, inbox: str) -> DataFrame:
-    """Any rows as a stream. They are copied to ``inbox`` once, so a restart finds them again."""
-    spark = rows.sparkSession
-    mark = storage.join(inbox, _COPIED_MARK)
-    if not storage.exists(spark, mark):
-        batch_rows = rows.count() / BATCHES
-        tasks = min(max(batch_rows // _ROWS_PER_TASK, 1), spark.sparkContext.defaultParallelism)
-        overwrite(rows, inbox, maxRecordsPerFile=math.ceil(batch_rows / tasks))
-        storage.write_json(spark, mark, {})
-    return _stream_files(rows, inbox, len(storage.list_names(spark, inbox)))
+    mark, stamp = storage.join(inbox, _COPIED_MARK), storage.file_stamp(spark, path)
+    if storage.exists(spark, mark) and storage.read_json(spark, mark) != stamp:
+        raise tables.ChangedInputsError(
+            f"{path} has changed since its stream began; deliver new rows as files in a folder"
+        )
+    if stamp:
+        rows = tables.read_path(spark, path, schema).select(*columns)
+        if not storage.exists(spark, mark):
+            overwrite(rows, inbox, maxRecordsPerFile=rows_per_file(spark, rows.count()))
+            storage.publish_json(spark, mark, stamp)
+        return arriving_files(spark, inbox).load(inbox, "parquet", rows.schema)
+
+    reader = arriving_files(spark, path)
+    if tables.format_of(path) == "csv":
+        texts = CsvTable.at(spark, path, schema).texts(reader.load)
+        arriving = texts.observe(f"faults in {name}", *tables.fault_counts(texts, schema, path))
+    else:
+        layout = spark.read.parquet(path).schema if storage.list_names(spark, path) else schema
+        arriving = reader.load(path, "parquet", layout)
+    return tables.conform(arriving, schema, path).select(*columns)
+
+
+def arriving_files(spark: SparkSession, folder: str) -> DataStreamReader:
+    """A reader that takes the folder's present files in several batches, and then any new one."""
+    per_batch = files_per_batch(storage.count_files(spark, folder))
+    return spark.readStream.options(maxFilesPerTrigger=per_batch, maxFileAge=_ANY_AGE)
+
+
+def rows_per_file(spark: SparkSession, row_count: int) -> int:
+    """How to cut that many rows into files, so that they make several batches of several tasks."""
+    batch_rows = row_count / BATCHES
+    tasks = min(max(batch_rows // _ROWS_PER_TASK, 1), spark.sparkContext.defaultParallelism)
+    return max(math.ceil(batch_rows / tasks), 1)
 
 
 def files_per_batch(file_count: int) -> int:
     """An even share of the files, but few enough that the last batch is not left empty."""
     share = min(math.ceil(file_count / BATCHES), (file_count - 1) // (BATCHES - 1))
     return min(max(share, 1), MAX_FILES_PER_BATCH)
-
-
-def _stream_files(like: DataFrame, folder: str, file_count: int) -> DataFrame:
-    options = {"maxFilesPerTrigger": files_per_batch(file_count), "maxFileAge": _ANY_AGE}
-    return like.sparkSession.readStream.load(folder, "parquet", like.schema, **options)
