@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartmood.operators.frames import stack
-from cartmood.operators.orders import REQUIRED_COLUMNS, complete_orders, with_times
-from cartmood.operators.products import clean_products
+from cartmood.operators.orders import REQUIRED_COLUMNS, with_times
 from cartmood.operators.skew import balanced_join
 from cartmood.sources.tables import Shop
 
@@ -132,34 +131,6 @@ def lost_orders(shop: Shop) -> DataFrame:
     )
 
 
-def stage_sizes(shop: Shop) -> DataFrame:
-    """The rows that go into and come out of the preparation of each table.
-
-    A roll-up has one row per order id, so its size is counted from the ids alone.
-    """
-    known_items = _items_with_known_flag(shop).where("has_known_product")
-    stages = {
-        "products": (shop.products, clean_products(shop.products)),
-        "orders": (shop.orders, complete_orders(shop.orders)),
-        "items": (shop.items, known_items.select("order_id").distinct()),
-        "payments": (shop.payments, shop.payments.select("order_id").distinct()),
-    }
-    if shop.reviews is not None:
-        stages["reviews"] = (shop.reviews, shop.reviews.select("order_id").distinct())
-
-    def size(stage: str, rows: DataFrame, name: str) -> DataFrame:
-        return rows.agg(F.lit(stage).alias("stage"), F.count("*").alias(name))
-
-    sizes = stack(
-        size(stage, rows, name)
-        for stage, tables in stages.items()
-        for rows, name in zip(tables, ("rows_in", "rows_out"))
-    )
-    return sizes.groupBy("stage").agg(
-        F.max("rows_in").alias("rows_in"), F.max("rows_out").alias("rows_out")
-    )
-
-
 def _items_with_known_flag(shop: Shop) -> DataFrame:
     known = shop.products.select("product_id", F.lit(True).alias("has_known_product")).distinct()
     items = shop.items.select("order_id", "product_id")

@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 
-from cartmood.concurrency import run_together
+from cartmood.concurrency import map_concurrently, run_together
 from cartmood.operators.items import item_features
 from cartmood.operators.orders import order_features
 from cartmood.operators.payments import payment_features
+from cartmood.operators.products import clean_products
 from cartmood.operators.reviews import order_sentiment
 from cartmood.operators.skew import hot_keys, salted_join
 from cartmood.sources.tables import Shop
+from cartmood.sources.workspace import materialize
 
 
 def build_basetable(shop: Shop, history: DataFrame | None = None) -> DataFrame:
@@ -20,15 +24,52 @@ def build_basetable(shop: Shop, history: DataFrame | None = None) -> DataFrame:
     partitioned alike, so they join without another shuffle. ``history`` holds all order rows
     of the shop's customers, where the shop has only some of them.
     """
+    return _join_stages(*_prepare_stages(shop, history))
+
+
+def build_counting_stages(shop: Shop) -> tuple[DataFrame, dict[str, tuple[int, int]]]:
+    """The base table, and the rows that go into and come out of the preparation of each input.
+
+    Every prepared table is computed once and saved, so its size is read off the files.
+    """
+    spark = shop.orders.sparkSession
+    stages, hot_orders = _prepare_stages(shop)
+
+    def save(stage: str) -> int:
+        stages[stage] = materialize(stages[stage])
+        return stages[stage].count()
+
+    inputs = {name: rows for name, rows in vars(shop).items() if rows is not None}
+    rows_out, catalogue_size, rows_in = run_together(
+        spark,
+        lambda: dict(zip(stages, map_concurrently(spark, save, list(stages)))),
+        clean_products(shop.products).count,
+        lambda: map_concurrently(spark, lambda rows: rows.count(), inputs.values()),
+    )
+    rows_out["products"] = catalogue_size
+    sizes = {name: (count, rows_out[name]) for name, count in zip(inputs, rows_in)}
+    return _join_stages(stages, hot_orders), sizes
+
+
+def _prepare_stages(
+    shop: Shop, history: DataFrame | None = None
+) -> tuple[dict[str, DataFrame], dict[object, int]]:
+    """The tables to join, under the names of their inputs, and the hot order ids."""
     # Each of these may first look at its input, for hot keys or names, so they share that wait.
-    items, payments, orders, hot_orders = run_together(
+    orders, items, payments, hot_orders = run_together(
         shop.orders.sparkSession,
+        lambda: order_features(shop.orders, history),
         lambda: item_features(shop.items, shop.products),
         lambda: payment_features(shop.payments),
-        lambda: order_features(shop.orders, history),
         lambda: hot_keys(shop.orders, "order_id"),
     )
-    per_order = items.join(payments, "order_id")
+    stages = {"orders": orders, "items": items, "payments": payments}
     if shop.reviews is not None:
-        per_order = per_order.join(order_sentiment(shop.reviews), "order_id")
+        stages["reviews"] = order_sentiment(shop.reviews)
+    return stages, hot_orders
+
+
+def _join_stages(stages: dict[str, DataFrame], hot_orders: dict[object, int]) -> DataFrame:
+    orders, *roll_ups = stages.values()
+    per_order = reduce(lambda left, right: left.join(right, "order_id"), roll_ups)
     return salted_join(orders, per_order, "order_id", "inner", hot_orders)

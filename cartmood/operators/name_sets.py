@@ -83,7 +83,9 @@ def sets_for(table: DataFrame, column: str, grouped: DataFrame) -> NameSets:
     """
     if grouped.isStreaming or is_tiny(grouped):
         return ArraySets()
-    found = table.select(column).dropna().distinct().sort(column).take(MAX_NAMES + 1)
+    # The commonest names come first, so the search for a row's name ends after a step or two.
+    counts = table.select(column).dropna().groupBy(column).agg(F.count("*").alias("rows"))
+    found = counts.sort(F.desc("rows"), column).take(MAX_NAMES + 1)
     names = tuple(row[column] for row in found)
     # Bytes that are not UTF-8 come back as the replacement character and would match no row.
     is_intact = not any("\N{REPLACEMENT CHARACTER}" in name for name in names)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +13,7 @@ from cartmood.operators.frames import stack
 from cartmood.operators.orders import customer_history, purchase_time
 from cartmood.operators.reviews import LABEL_COLUMNS
 from cartmood.operators.skew import balanced_join
+from cartmood.sources.deliveries import Delivery
 from cartmood.sources.tables import Shop
 from cartmood.sources.workspace import materialize
 
@@ -23,12 +24,10 @@ UNCHANGED = "unchanged"
 _HISTORY_COLUMNS = ("order_id", "customer_id", "order_purchase_timestamp")
 
 
-@dataclass(frozen=True)
-class Delivery:
-    """Order and review rows that arrived after the base table was saved."""
-
-    orders: DataFrame
-    reviews: DataFrame
+def with_delivery(shop: Shop, delivery: Delivery) -> Shop:
+    """The shop after a delivery."""
+    orders = shop.orders.unionByName(delivery.orders)
+    return replace(shop, orders=orders, reviews=shop.reviews.unionByName(delivery.reviews))
 
 
 def split_at(shop: Shop, cutoff: str) -> tuple[Shop, Delivery]:
@@ -50,19 +49,15 @@ def rebuild_affected(before: Shop, delivery: Delivery) -> DataFrame:
     """
     spark = before.orders.sparkSession
     # Each step is saved, so Spark knows its size and leaves the large tables unshuffled if it can.
-    new_orders, new_reviews = map_concurrently(
-        spark, materialize, [delivery.orders, delivery.reviews.select(*LABEL_COLUMNS)]
-    )
-    affected = materialize(_affected_orders(before.orders, Delivery(new_orders, new_reviews)))
-    all_orders = before.orders.unionByName(new_orders)
-    all_reviews = before.reviews.select(*LABEL_COLUMNS).unionByName(new_reviews)
+    affected = materialize(_affected_orders(before.orders, delivery))
+    after = with_delivery(before, delivery)
     orders, items, payments, reviews = map_concurrently(
         spark,
         lambda rows: materialize(_matching(rows, affected)),
-        [all_orders, before.items, before.payments, all_reviews],
+        [after.orders, after.items, after.payments, after.reviews.select(*LABEL_COLUMNS)],
     )
     part = Shop(before.products, orders, items, payments, reviews)
-    return materialize(build_basetable(part, history=_history_of(orders, all_orders)))
+    return materialize(build_basetable(part, history=_history_of(orders, after.orders)))
 
 
 def changed_rows(saved: DataFrame, rebuilt: DataFrame) -> DataFrame:

@@ -82,6 +82,9 @@ def salted_join(
     rows: DataFrame, lookup: DataFrame, key: str, how: str, pieces: dict[object, int]
 ) -> DataFrame:
     """Join with each key of ``pieces`` cut into that many parts."""
+    if how in ("inner", "left_semi"):
+        # Null matches nothing, and Spark drops its rows before the shuffle.
+        pieces = {value: count for value, count in pieces.items() if value is not None}
     if not pieces:
         return rows.join(lookup, key, how)
     schema = StructType().add("_hot_key", rows.schema[key].dataType).add("_pieces", IntegerType())

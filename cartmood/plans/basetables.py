@@ -10,11 +10,17 @@ from pyspark.sql.types import StructType
 
 from cartmood.concurrency import map_concurrently, run_together
 from cartmood.learning.rows import labelled_rows
-from cartmood.operators.audits import stage_sizes
-from cartmood.operators.basetable import build_basetable
+from cartmood.operators.basetable import build_basetable, build_counting_stages
 from cartmood.operators.frames import small_frame
-from cartmood.operators.refresh import UNCHANGED, Delivery, changed_rows, rebuild_affected, split_at
+from cartmood.operators.refresh import (
+    UNCHANGED,
+    changed_rows,
+    rebuild_affected,
+    split_at,
+    with_delivery,
+)
 from cartmood.sources import storage, tables
+from cartmood.sources.deliveries import MERGED, SAVED, Delivery, DeliveryLog
 from cartmood.sources.exports import export, read_export
 from cartmood.sources.keyed_table import KeyedTable
 from cartmood.sources.schemas import SCORING_BASETABLE, TRAINING_BASETABLE
@@ -59,13 +65,8 @@ def save_basetable(shop: Shop, folder: str, history: DataFrame | None = None) ->
 
 def save_counting_stages(shop: Shop, folder: str) -> dict[str, tuple[int, int]]:
     """Like :func:`save_basetable`, but return the rows in and out of every stage."""
-    row_count, stages = run_together(
-        shop.orders.sparkSession,
-        lambda: save_basetable(shop, folder),
-        lambda: stage_sizes(shop).collect(),
-    )
-    sizes = {row.stage: (row.rows_in, row.rows_out) for row in stages}
-    sizes["basetable"] = (sizes["orders"][1], row_count)
+    basetable, sizes = build_counting_stages(shop)
+    sizes["basetable"] = (sizes["orders"][1], export(basetable, folder))
     log.info("rows in and out of each stage: %s", sizes)
     return sizes
 
@@ -99,20 +100,33 @@ def open_refreshed_basetable(spark: SparkSession, folder: str) -> KeyedTable:
     return KeyedTable(spark, folder, "order_id", schema)
 
 
-def apply_delivery(table: KeyedTable, before: Shop, delivery: Delivery) -> int:
-    """Merge a delivery into the table, first built from ``before``; return the rows written."""
+def apply_delivery(table: KeyedTable, start: Shop, delivery: Delivery) -> int:
+    """Merge a delivery into the table, first built from ``start``; return the rows written.
+
+    Deliveries are kept beside the table and count as history for later ones, so the orders and
+    reviews of ``start`` must stay as they were. A delivery with the rows of an earlier one changes
+    nothing, and one that a stop left unmerged is merged together with the next.
+    """
+    deliveries = DeliveryLog(table.spark, storage.join(table.folder, "_deliveries"))
+    deliveries.check_start(start.orders, start.reviews)
 
     def save_first_version() -> None:
         if table.next_version() == 0:
-            table.upsert(build_basetable(before).withColumn("change_kind", F.lit(UNCHANGED)), 0)
-
-    _, rebuilt = run_together(
-        table.spark, save_first_version, lambda: rebuild_affected(before, delivery)
-    )
+            table.upsert(build_basetable(start).withColumn("change_kind", F.lit(UNCHANGED)), 0)
+
+    run_together(table.spark, save_first_version, lambda: deliveries.add(delivery))
+    merged = deliveries.names(MERGED)
+    pending = deliveries.names(SAVED) - merged
+    if not pending:
+        return 0
+    before = with_delivery(start, deliveries.read(merged)) if merged else start
+    rebuilt = rebuild_affected(before, deliveries.read(pending))
     changes = materialize(changed_rows(table.read(), rebuilt))
     row_count = changes.count()
     if row_count:
         table.upsert(changes, table.next_version())
+    for name in pending:
+        deliveries.mark(MERGED, name)
     log.info("the delivery inserted or replaced %d rows in %s", row_count, table.folder)
     return row_count
 
@@ -195,7 +209,8 @@ def basetable_incremental_refresh(
     """Merge a delivery of orders and reviews into the saved training base table.
 
     The delivery lies in ``delivery_dir``, or else is the data folder's rows from the cut-off on
-    and its undated ones. A table that is not saved yet is first built from the other rows.
+    and its undated ones. A table that is not saved yet is first built from the other rows. Earlier
+    deliveries are remembered; the data folder only has to hold all items and payments.
 
     Only the orders that the delivery can affect are rebuilt, older ones included: a later review
     can flip a label, and a new order makes its customer's old orders repeat orders. The result

@@ -3,18 +3,20 @@
 from __future__ import annotations
 
 import re
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
 
 from cartmood.catalog import JOBS
+from cartmood.operators.basetable import build_basetable, build_counting_stages
 from cartmood.operators.ordering import running_totals
 from cartmood.operators.orders import complete_orders, with_times
 from cartmood.operators.skew import balanced_join, hot_keys
 from cartmood.operators.uploads import bad_lines, check_lines
 from cartmood.plans.basetables import open_basetable
-from cartmood.sources.tables import read_tables
-from tests.support import rows_of
+from cartmood.sources.tables import read_tables, read_training
+from tests.support import rows_of, session_with
 
 ROWS = 60_000
 
@@ -111,6 +113,26 @@ def test_the_base_table_shuffles_each_roll_up_once_and_skips_review_texts(
     assert "ObjectHashAggregate" not in plan
 
 
+def test_null_order_ids_cost_no_further_shuffle_on_a_large_cluster(spark, small_shop, capsys):
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "2000"}
+    shop = read_training(session_with(spark, settings), small_shop)
+    copies = shop.orders.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(30))))
+    order_id = F.when(F.col("copy") > 10, F.concat_ws("-", "order_id", "copy"))
+    orders = copies.withColumn("order_id", order_id).drop("copy")
+
+    plan = plan_of(build_basetable(replace(shop, orders=orders)), capsys)
+
+    assert list(hot_keys(orders, "order_id")) == [None]
+    assert len(re.findall(r"Exchange hashpartitioning\(order_id", plan)) == 4
+
+
+def test_counting_the_stages_does_not_join_the_items_again(spark, small_shop):
+    basetable, sizes = build_counting_stages(read_training(spark, small_shop))
+
+    assert list(sizes) == ["products", "orders", "items", "payments", "reviews"]
+    assert all("scratch-" in file for file in basetable.inputFiles())
+
+
 def test_no_filter_makes_spark_parse_the_same_text_again(spark, small_shop, capsys):
     orders, files = read_tables(spark, small_shop, "shop_orders", "csv_uploads")
 
