@@ -46,7 +46,7 @@ def _keep_least(pointers: DataFrame) -> tuple[DataFrame, int]:
 
 
 def _skip_ahead(pointers: DataFrame) -> DataFrame:
-    onward = pointers.where("is_least").select(F.col("node").alias("via"), F.col("root").alias("to"))
+    onward = pointers.where("is_least").select("node", "root").toDF("via", "to")
     return pointers.join(onward, F.col("root") == F.col("via"), "left").select(
         "node",
         F.coalesce("to", "root").alias("root"),

@@ -93,7 +93,8 @@ def _in_blocks(passages: DataFrame, size: int) -> Iterator[list]:
 
 def _search(texts: DataFrame, passages: list, edit_rate: float, target_recall: float) -> DataFrame:
     item_ids, starts, words = zip(*passages)
-    index = PassageIndex([np.frombuffer(each, np.uint64) for each in words], edit_rate, target_recall)
+    hashes = [np.frombuffer(each, np.uint64) for each in words]
+    index = PassageIndex(hashes, edit_rate, target_recall)
     places = {"item_id": pa.array(item_ids, pa.int64()), "start": starts, "n_words": index.lengths}
     shared = texts.sparkSession.sparkContext.broadcast((index, pa.record_batch(places)))
 

@@ -111,7 +111,7 @@ class PassageIndex:
         """Text, passage and passage-sized stretch of every window that shares a signature."""
         for length, starts, texts in self._windows(words, offsets):
             places = starts[:, None] + np.arange(length)
-            windows = np.where(places < offsets[texts + 1, None], words.take(places, mode="clip"), 0)
+            windows = words.take(places, mode="clip") * (places < offsets[texts + 1, None])
             signatures = self.walks.signatures(windows)
             first = np.searchsorted(self._signatures, signatures)
             window, walk = np.nonzero(self._signatures.take(first, mode="clip") == signatures)
@@ -153,7 +153,7 @@ class PassageIndex:
                 yield length, starts[at : at + _WINDOWS_AT_ONCE], text[at : at + _WINDOWS_AT_ONCE]
 
     def _enough_walks(self, target_recall: float, seed: int) -> Walks:
-        """The fewest walks that find the target share of simulated copies with all allowed edits."""
+        """The fewest walks that find enough of some simulated copies with all allowed edits."""
         lengths = np.unique(self.lengths).tolist()
         length = max(lengths, key=lambda n: (self.allowed_edits(n) / n, n))
         edits, random = self.allowed_edits(length), np.random.default_rng([seed, length])

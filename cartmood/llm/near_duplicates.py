@@ -163,11 +163,12 @@ def _across_components(members: DataFrame, roots: DataFrame) -> DataFrame:
     Pooling ships a set once rather than once per band.
     """
     rooted = save_step(_with_root(members.drop("pivot"), roots))
+    largest = F.min(F.struct(-F.col("count"), "root"))["root"]
     mixed = save_step(
         rooted.groupBy("bucket", "root")
         .count()
         .groupBy("bucket")
-        .agg(F.min(F.struct(-F.col("count"), "root"))["root"].alias("group"), F.count("*").alias("n"))
+        .agg(largest.alias("group"), F.count("*").alias("n"))
         .where(F.col("n") > 1)
     )
     return rooted.join(mixed, "bucket").select(

@@ -77,7 +77,7 @@ def pack_documents(
 def assemble_sequences(
     pieces: DataFrame, length: int = SEQUENCE_LENGTH, padding_id: int = 0
 ) -> DataFrame:
-    """One row per sequence: its padded ``ids``, and the ``doc_ids`` and ``lengths`` of its pieces."""
+    """One row per sequence: its padded ``ids``, and its pieces' ``doc_ids`` and ``lengths``."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "ids")))
     joined = F.aggregate("parts.ids", F.lit(b""), lambda head, tail: F.concat(head, tail))
     return (

@@ -71,7 +71,7 @@ def common_prefixes(data: np.ndarray, order: np.ndarray) -> np.ndarray:
 
 
 def first_occurrences(data: np.ndarray, is_start: np.ndarray, length: int) -> np.ndarray:
-    """The least allowed start of every distinct string of ``length`` bytes, in the strings' order."""
+    """The least allowed start of every distinct string of ``length`` bytes, sorted by string."""
     order = suffix_array(data)
     strings = np.cumsum(common_prefixes(data, order) < length)
     allowed = np.flatnonzero(is_start[order])

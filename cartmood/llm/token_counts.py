@@ -68,8 +68,10 @@ def _lexicon(texts: DataFrame, tokenizer: Broadcast) -> DataFrame:
 
     def occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            blocks = (batch["text"][rows] for rows in block_slices(batch["text"], TOKEN_BLOCK_BYTES))
-            counts = [tokenizer.value.pre_tokens(block)[0].value_counts() for block in blocks]
+            counts = [
+                tokenizer.value.pre_tokens(batch["text"][rows])[0].value_counts()
+                for rows in block_slices(batch["text"], TOKEN_BLOCK_BYTES)
+            ]
             table = pa.Table.from_batches(map(pa.RecordBatch.from_struct_array, counts))
             summed = table.group_by("values", use_threads=False).aggregate([("counts", "sum")])
             yield from summed.rename_columns(["pre_token", "occurrences"]).to_batches()

@@ -105,7 +105,7 @@ def judge_urls(pages: DataFrame, rules: Iterable[Rule], default: str = ALLOW) ->
     trie = pages.sparkSession.sparkContext.broadcast(RuleTrie(rules))
 
     def judge_block(addresses: pa.Array) -> pa.Array:
-        names, verdicts = zip(*(_judge(each, trie.value, default) for each in addresses.to_pylist()))
+        names, verdicts = zip(*(_judge(x, trie.value, default) for x in addresses.to_pylist()))
         columns = [pa.array(names, pa.string()), pa.array(verdicts, pa.string())]
         return pa.StructArray.from_arrays(columns, ["rule", "verdict"])
 

@@ -28,7 +28,8 @@ CLASHING_NAMES = (
 def prose(seed: int, words: int, lang: str = "en") -> str:
     """Invented words of an invented language."""
     random = Random(seed)
-    return " ".join("".join(random.choices(SYLLABLES[lang], k=random.randint(2, 5))) for _ in range(words))
+    drawn = (random.choices(SYLLABLES[lang], k=random.randint(2, 5)) for _ in range(words))
+    return " ".join(map("".join, drawn))
 
 
 def odd_documents(first_id: int = 9000) -> list[tuple[int | None, str | None]]:

@@ -37,11 +37,11 @@ def test_held_out_documents_of_the_corpus_get_their_language(spark):
 def test_held_out_labels_teach_nothing_and_letterless_texts_are_undetermined(spark, tmp_path):
     truth = dict(enumerate(list(SYLLABLES) * 20))
     docs = [(i, prose(i, 80, lang), "xx" if is_held_out(i) else lang) for i, lang in truth.items()]
-    odd = [(100, "12 ² \u0301", "en"), *odd_documents()]
+    docs += [(100, "12 ² \u0301", "en"), *odd_documents()]
 
-    report = language_report(spark, write_corpus(tmp_path, docs + odd)).collect()
+    report = language_report(spark, write_corpus(tmp_path, docs)).collect()
 
-    assert rows_of(row[:2] for row in report) == rows_of((i, is_held_out(i)) for i, *_ in docs + odd)
+    assert rows_of(row[:2] for row in report) == rows_of((i, is_held_out(i)) for i, *_ in docs)
     assert {row.doc_id: row.lang_pred for row in report if row.doc_id in truth} == truth
     undetermined = {(row.doc_id, row.score) for row in report if row.lang_pred == "und"}
     assert undetermined == {(doc_id, 0) for doc_id in (100, 9000, 9001, 9002, 9003, None)}
@@ -49,7 +49,7 @@ def test_held_out_labels_teach_nothing_and_letterless_texts_are_undetermined(spa
 
 def test_more_than_eight_languages_are_told_apart_and_unknown_ones_rejected(spark):
     def text(language: int, seed: int) -> str:
-        return "".join(c if c == " " else chr(0x4E00 + 128 * language + ord(c)) for c in prose(seed, 50))
+        return prose(seed, 50).translate({c: 0x4E00 + 128 * language + c for c in range(97, 123)})
 
     rows = [(seed, text(n, seed), f"l{n:02}") for n in range(11) for seed in range(40)]
     labelled = small_frame(spark, rows, "doc_id bigint, text string, lang string")

@@ -26,7 +26,8 @@ def variant(text: str, changes: int, random: Random) -> str:
 
 
 def test_coordinates_agree_at_the_jaccard_similarity():
-    texts = [" ".join(f"{n}-{word}" for word in range(at, at + 90)) for n in range(50) for at in (0, 30)]
+    halves = (range(90), range(30, 120))
+    texts = [" ".join(f"{pair}-{word}" for word in half) for pair in range(50) for half in halves]
 
     least = signatures(*shingle_sets(pa.array(texts), 1), size=160, seed=0)
 
@@ -39,7 +40,7 @@ def test_components_span_long_chains_and_wide_stars(spark):
 
     roots = connected_components(small_frame(spark, links, "a bigint, b bigint").coalesce(1))
 
-    assert rows_of(roots) == [pair for pair in rows_of(least_reachable(links).items()) if len(set(pair)) > 1]
+    assert rows_of(roots) == rows_of((a, b) for a, b in least_reachable(links).items() if a != b)
 
 
 def test_the_report_links_exactly_the_similar_texts(spark, tmp_path):

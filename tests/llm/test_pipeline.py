@@ -61,19 +61,21 @@ def test_every_stage_takes_effect_and_clean_documents_pass(spark, tmp_path, monk
 def test_an_empty_corpus_gives_empty_results(spark, tmp_path):
     folder, jobs = write_corpus(tmp_path), [corpus_pipeline.run, *REPORTS]
 
-    assert map_concurrently(spark, lambda job: job(spark, folder).collect(), jobs) == [[]] * len(jobs)
+    assert not any(map_concurrently(spark, lambda job: job(spark, folder).collect(), jobs))
 
 
 def test_invalid_bytes_are_read_as_the_replacement_character(spark):
     # Deliberately not UTF-8.
-    docs = spark.range(1).select(F.col("id").alias("doc_id"), F.lit(b"a\xffb").cast("string").alias("text"))
+    docs = spark.range(1).toDF("doc_id").withColumn("text", F.lit(b"a\xffb").cast("string"))
 
     counts = count_tokens(docs, ByteLevelTokenizer.from_file())
 
     assert rows_of(counts) == [(0, 5, len(token_ids("a\ufffdb")))]
 
 
-@pytest.mark.parametrize("operator", [find_licenses, fingerprint_documents, find_secrets, mask_secrets])
+@pytest.mark.parametrize(
+    "operator", [find_licenses, fingerprint_documents, find_secrets, mask_secrets]
+)
 def test_the_native_operators_run_no_python_and_no_cross_join(spark, operator, capsys):
     operator(documents(spark, [(1, "text")]).repartition(2)).explain()
 

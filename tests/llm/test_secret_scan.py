@@ -39,8 +39,8 @@ def test_patterns_match_like_a_plain_scan_in_code_points(spark, tmp_path):
 
 @pytest.mark.parametrize("kind", CHARACTER_CLASSES, ids=lambda kind: kind.kind)
 def test_incremental_counts_give_the_entropy_of_every_window(spark, kind):
-    random = Random(1)
-    texts = ["".join(random.choices(kind.alphabet[:n], k=kind.window + n - 1)) for n in range(1, 60)]
+    draw = Random(1).choices
+    texts = ["".join(draw(kind.alphabet[:n], k=kind.window + n - 1)) for n in range(1, 60)]
 
     found = documents(spark, enumerate(texts)).select("doc_id", peak_entropy(F.col("text"), kind))
 
@@ -62,7 +62,9 @@ def test_random_strings_are_found_unless_the_allow_list_knows_them(spark):
 
 def test_masking_replaces_just_the_secrets(spark):
     masked = {
-        f'\ufeff🙂 token="{HEX_KEY}", {ACCESS_KEY}\ufeffé': '\ufeff🙂 token="[SECRET]", [SECRET]\ufeffé',
+        f'\ufeff🙂 token="{HEX_KEY}", {ACCESS_KEY}\ufeffé': (
+            '\ufeff🙂 token="[SECRET]", [SECRET]\ufeffé'
+        ),
         f"{BASE64_KEY} secret=x.{HEX_KEY}.y": "[SECRET] secret=[SECRET]",
         "nothing to hide": "nothing to hide",
         "": "",

@@ -20,8 +20,9 @@ from tests.llm.brute_force import token_ids
 from tests.llm.support import SYLLABLES, documents, odd_documents, prose, write_corpus
 from tests.support import rows_of
 
-FRAGMENTS = [*" \n\t\r'sStrevmld1!é\u00a0\u3000\x1c\x85²🙂", "  ", "'ll", "'re", "<|endoftext|>", "<|"]
-TEXTS = st.lists(st.sampled_from(FRAGMENTS) | st.characters(codec="utf-8"), max_size=25).map("".join)
+FRAGMENTS = [*" \n\t\r'sStrevmld1!é\u00a0\u3000\x1c\x85²🙂", "  ", "'ll", "'re", "<|"]
+PARTS = st.sampled_from([*FRAGMENTS, "<|endoftext|>"]) | st.characters(codec="utf-8")
+TEXTS = st.lists(PARTS, max_size=25).map("".join)
 
 
 @pytest.fixture(scope="module")
