@@ -19,3 +19,18 @@ def name_list(names: Column) -> Column:
 def text_array(names: Sequence[str]) -> Column:
     """A constant array. ``lit`` would hand the names to the JVM one by one, which is slow."""
     return F.from_json(F.lit(json.dumps(list(names))), "array<string>")
+
+
+def quoted(name: str) -> str:
+    """A column's name as SQL and ``select`` take it, whatever characters it holds."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def column(name: str) -> Column:
+    """The column of exactly that name."""
+    return F.col(quoted(name))
+
+
+def text_literal(text: str) -> str:
+    """A text as a constant in SQL."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartmood.learning.encoding import Encoding
-from cartmood.learning.rows import has_all_features
 from cartmood.operators.baseline import predict_from_delivery
 from cartmood.operators.frames import stack
 from cartmood.operators.items import item_features
@@ -33,7 +32,7 @@ def unscored_orders(orders: DataFrame, candidates: DataFrame, encoding: Encoding
     stopped_at = (
         F.when(F.col("item_count").isNull(), HURDLES.index("no_items"))
         .when(F.col("unique_payment_type").isNull(), HURDLES.index("no_payments"))
-        .when(~has_all_features(), HURDLES.index("lacking_feature"))
+        .when(~encoding.features.all_given(), HURDLES.index("lacking_feature"))
         .when(~F.col("scorable"), HURDLES.index("unseen_level"))
         .otherwise(len(HURDLES))
     )

@@ -12,13 +12,8 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from cartmood.learning.rows import (
-    FEATURES,
-    NUMERIC_FEATURES,
-    TEXT_FEATURES,
-    has_all_features,
-    value_counts,
-)
+from cartmood.functions.names import column, quoted
+from cartmood.learning.rows import FEATURES, Features, value_counts
 from cartmood.operators.frames import small_frame
 from cartmood.operators.ordering import running_totals
 from cartmood.operators.skew import balanced_join
@@ -62,29 +57,34 @@ class Encoding:
     levels: DataFrame
     level_counts: dict[str, int]
     level_bytes: dict[str, int]
+    features: Features
 
     @classmethod
-    def fit(cls, counts: DataFrame) -> Encoding:
+    def fit(cls, counts: DataFrame, features: Features = Features()) -> Encoding:
         """Learn the levels from ``value_counts``, measuring them while they are written."""
         entry_bytes = F.octet_length("level") + _ENTRY_BYTES
         level_counts, level_bytes = Observation(), Observation()
         levels = materialize(
             rank_levels(counts)
-            .observe(level_counts, *_sum_per_text_feature(F.lit(1)))
-            .observe(level_bytes, *_sum_per_text_feature(entry_bytes))
+            .observe(level_counts, *_sum_per_text(features, F.lit(1)))
+            .observe(level_bytes, *_sum_per_text(features, entry_bytes))
         )
-        return cls(levels, level_counts.get, level_bytes.get)
+        return cls(levels, level_counts.get, level_bytes.get, features)
 
     @classmethod
     def fit_rows(cls, rows: DataFrame) -> Encoding:
         """Learn the levels from labelled rows."""
-        return cls.fit(value_counts(rows, TEXT_FEATURES))
+        features = Features.of(rows)
+        return cls.fit(value_counts(rows, features.texts), features)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Encoding:
         """Read what :meth:`save` wrote."""
         levels = spark.read.schema(_SAVED_LEVELS).parquet(storage.join(folder, "levels"))
-        return cls(levels, **storage.read_json(spark, storage.join(folder, "level_sizes.json")))
+        sizes = storage.read_json(spark, storage.join(folder, "level_sizes.json"))
+        names = tuple(sizes.pop("features", FEATURES))
+        texts = tuple(name for name in names if name in sizes["level_counts"])
+        return cls(levels, **sizes, features=Features(names, texts))
 
     def save(self, folder: str) -> None:
         """Write the levels as a table, and their sizes beside it."""
@@ -92,18 +92,23 @@ class Encoding:
         storage.write_json(
             self.levels.sparkSession,
             storage.join(folder, "level_sizes.json"),
-            {"level_counts": self.level_counts, "level_bytes": self.level_bytes},
+            {
+                "features": self.features.names,
+                "level_counts": self.level_counts,
+                "level_bytes": self.level_bytes,
+            },
         )
 
     @property
     def slot_count(self) -> int:
         """The length of the encoded vector."""
-        return sum(map(self._width, FEATURES))
+        return sum(map(self._width, self.features.names))
 
     @property
     def first_slots(self) -> dict[str, int]:
         """Where each feature's slots begin. Features follow the base table's column order."""
-        return dict(zip(FEATURES, accumulate(map(self._width, FEATURES), initial=0)))
+        names = self.features.names
+        return dict(zip(names, accumulate(map(self._width, names), initial=0)))
 
     def listing(self) -> DataFrame:
         """Every level with its frequency and index."""
@@ -126,27 +131,28 @@ class Encoding:
     def slot_names(self) -> DataFrame:
         """One row per slot of the vector."""
         numeric = small_frame(
-            self.levels.sparkSession, [[name] for name in NUMERIC_FEATURES], "feature string"
+            self.levels.sparkSession, [[name] for name in self.features.numbers], "feature string"
         )
         entries = self.indicators().unionByName(numeric, allowMissingColumns=True)
         return self.with_slots(entries).select("slot", "name", "feature", "level")
 
     def mark_scorable(self, rows: DataFrame) -> DataFrame:
-        """Add ``scorable``: the row has all features, and its three levels were seen."""
-        unseen = F.array(*(_level_index(name).isNull() for name in TEXT_FEATURES))
-        scorable = has_all_features() & ~F.array_contains(unseen, True)
-        return self._with_level_indexes(rows).select(*rows.columns, scorable.alias("scorable"))
+        """Add ``scorable``: the row has all features, and all its levels were seen."""
+        unseen = F.array(*(F.isnull(self._index_name(name)) for name in self.features.texts))
+        scorable = self.features.all_given() & ~F.array_contains(unseen, True)
+        given = map(quoted, rows.columns)
+        return self._with_level_indexes(rows).select(*given, scorable.alias("scorable"))
 
     def encode(self, rows: DataFrame) -> DataFrame:
         """Add the sparse vector: ``slot_count``, the non-zero ``slots`` and ``slot_values``."""
         entries = F.filter(
-            F.array(*map(self._entry, FEATURES)), lambda entry: entry["value"] != 0
+            F.array(*map(self._entry, self.features.names)), lambda entry: entry["value"] != 0
         ).alias("entries")
         return (
             self._with_level_indexes(rows)
-            .select(*rows.columns, entries)
+            .select("*", entries)
             .select(
-                *rows.columns,
+                *map(quoted, rows.columns),
                 F.lit(self.slot_count).alias("slot_count"),
                 F.col("entries.slot").alias("slots"),
                 F.col("entries.value").alias("slot_values"),
@@ -154,24 +160,28 @@ class Encoding:
         )
 
     def _width(self, feature: str) -> int:
-        return max(self.level_counts[feature] - 1, 0) if feature in TEXT_FEATURES else 1
+        return max(self.level_counts[feature] - 1, 0) if feature in self.features.texts else 1
 
     def _entry(self, feature: str) -> Column:
-        offset, value = F.lit(0), F.col(feature)
-        if feature in TEXT_FEATURES:
-            offset = _level_index(feature)
+        offset, value = F.lit(0), column(feature)
+        if feature in self.features.texts:
+            offset = F.col(self._index_name(feature))
             value = offset < self._width(feature)
         slot = offset + self.first_slots[feature]
         return F.struct(slot.alias("slot"), value.cast("double").alias("value"))
 
+    def _index_name(self, feature: str) -> str:
+        return f"_level_index_{self.features.texts.index(feature)}"
+
     def _with_level_indexes(self, rows: DataFrame) -> DataFrame:
         indexed = rows
-        for name in TEXT_FEATURES:
+        for name in self.features.texts:
             indexes = self.levels.where(F.col("feature") == name).select(
-                F.col("level").alias(name), F.col("level_index").alias(f"{name}_index")
+                F.col("level").alias("_level"), F.col("level_index").alias(self._index_name(name))
             )
+            indexed, census = (each.withColumn("_level", column(name)) for each in (indexed, rows))
             size = self.level_bytes[name]
-            indexed = balanced_join(indexed, indexes, name, "left", census=rows, lookup_bytes=size)
+            indexed = balanced_join(indexed, indexes, "_level", "left", census, lookup_bytes=size)
         return indexed
 
 
@@ -191,12 +201,8 @@ def fold_rare_levels(rows: DataFrame, feature: str, keep: int) -> DataFrame:
     )
 
 
-def _sum_per_text_feature(amount: Column) -> list[Column]:
+def _sum_per_text(features: Features, amount: Column) -> list[Column]:
     return [
         F.zeroifnull(F.sum(F.when(F.col("feature") == name, amount))).alias(name)
-        for name in TEXT_FEATURES
+        for name in features.texts
     ]
-
-
-def _level_index(feature: str) -> Column:
-    return F.col(f"{feature}_index")

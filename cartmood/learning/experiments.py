@@ -36,7 +36,7 @@ COMPARED_WEIGHTS = (1.0, NEGATIVE_WEIGHT, 5.0)
 
 def learning_rows(basetable: DataFrame) -> DataFrame:
     """The labelled rows with their split, computed once. Logs the skipped rows and split sizes."""
-    learnable = is_learnable()
+    learnable = is_learnable(basetable)
     sizes = Observation()
     counted = with_split(basetable).observe(
         sizes,

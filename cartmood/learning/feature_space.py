@@ -8,6 +8,7 @@ from dataclasses import asdict, dataclass, fields
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartmood.functions.names import column
 from cartmood.learning.encoding import Encoding
 from cartmood.learning.selection import SELECTED_SLOTS, best_slots, score_slots
 from cartmood.sources import storage
@@ -31,7 +32,7 @@ class Slot:
         """
         if not 0 < self.deviation < math.inf:
             return F.lit(0.0)
-        value = F.col(self.feature)
+        value = column(self.feature)
         if self.level is None:
             return F.zeroifnull((value.cast("double") - self.mean) / self.deviation)
         # Without tests for null and for a zero divisor, the code of 40 slots fits the JIT's limit.
@@ -48,7 +49,13 @@ class FeatureSpace:
     @classmethod
     def fit(cls, rows: DataFrame, slot_count: int = SELECTED_SLOTS) -> FeatureSpace:
         """Fit on labelled rows, in one pass over them. Only the selected slots are collected."""
-        encoding, scores = score_slots(rows)
+        return cls.select(*score_slots(rows), slot_count)
+
+    @classmethod
+    def select(
+        cls, encoding: Encoding, scores: DataFrame, slot_count: int = SELECTED_SLOTS
+    ) -> FeatureSpace:
+        """The space of the best slots among those that ``score_slots`` has tested."""
         best = best_slots(scores, slot_count)
         selected = best.select([field.name for field in fields(Slot)]).collect()
         return cls(encoding, tuple(Slot(*row) for row in sorted(selected)))

@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from cartmood.concurrency import run_together
 from cartmood.functions.draws import SEED
+from cartmood.functions.names import quoted
 from cartmood.functions.sentiment import NEGATIVE_WEIGHT, class_weight
 from cartmood.learning.feature_space import FeatureSpace, Slot
-from cartmood.learning.rows import FEATURES
+from cartmood.learning.rows import Features
 from cartmood.sources import storage
 from cartmood.sources.exports import check_replaceable
 from cartmood.sources.workspace import pin_layout
@@ -68,16 +69,16 @@ def arrange_for_training(rows: DataFrame, side_by_side: bool = False) -> DataFra
     if row_count == 0:
         raise NoTrainingRowsError("no labelled row with all features is left for training")
     # Sorted by features, neighbouring rows reach the same tree nodes, which suits the CPU cache.
-    columns = [*FEATURES, "label", "order_id"]
-    copies, block = F.col("copies"), F.col("block")
+    columns = [*map(quoted, Features.of(rows).names), "label", "order_id"]
+    copies, block = F.col("_copies"), F.col("_block")
     block_size = F.least(copies - block, F.lit(_BLOCK_ROWS))
     return pin_layout(
         rows.groupBy(*columns)
-        .agg(F.count("*").alias("copies"))
-        .withColumn("block", F.explode(F.sequence(F.lit(0), copies - 1, F.lit(_BLOCK_ROWS))))
+        .agg(F.count("*").alias("_copies"))
+        .withColumn("_block", F.explode(F.sequence(F.lit(0), copies - 1, F.lit(_BLOCK_ROWS))))
         .repartition(_partition_count(row_count, side_by_side), *columns, block)
         .sortWithinPartitions(*columns)
-        .withColumn("copy", F.explode(F.sequence(F.lit(1), block_size)))
+        .withColumn("_copy", F.explode(F.sequence(F.lit(1), block_size)))
         .select(*columns)
     )
 
@@ -168,7 +169,8 @@ class SentimentModel:
         vectors = rows.withColumn("features", array_to_vector(self.space.features()))
         return (
             self.forest.transform(vectors)
-            .select(*rows.columns, vector_to_array("probability")[1].alias("probability"))
+            .withColumn("probability", vector_to_array("probability")[1])
+            .select(*map(quoted, rows.columns), "probability")
             .withColumn("prediction", (F.col("probability") > 0.5).cast("double"))
         )
 

@@ -7,13 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cartmood.functions.names import column
 from cartmood.functions.statistics import repeatable_sum
 from cartmood.learning.rows import (
     FEATURES,
     NUMERIC_FEATURES,
     TEXT_FEATURES,
+    Features,
     feature_values,
-    lacks,
     value_counts,
 )
 from cartmood.learning.selection import feature_statistics
@@ -79,17 +80,18 @@ def estimate_quantiles(rows: DataFrame, percents: Sequence[int] = PERCENTS) -> D
 
 def estimate_cardinality(basetable: DataFrame) -> DataFrame:
     """Each feature's number of values and, without shuffling them, about how many differ."""
+    features = Features.of(basetable)
 
     def summary(name: str) -> Column:
-        value = F.when(~lacks(name), F.xxhash64(name))
+        value = F.when(~features.lacks(name), F.xxhash64(column(name)))
         distinct = F.theta_sketch_estimate(F.theta_sketch_agg(value, SKETCH_SIZE_LOG2))
         return F.struct(
             F.lit(name).alias("feature"),
-            F.count_if(~lacks(name)).alias("value_count"),
+            F.count_if(~features.lacks(name)).alias("value_count"),
             distinct.alias("distinct_estimate"),
         )
 
-    summaries = basetable.agg(F.array(*map(summary, FEATURES)).alias("summaries"))
+    summaries = basetable.agg(F.array(*map(summary, features.names)).alias("summaries"))
     return summaries.select(F.inline("summaries"))
 
 

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from cartmood.functions.draws import SEED, draw_name
-from cartmood.functions.names import name_list
+from cartmood.functions.names import name_list, quoted, text_literal
 from cartmood.functions.sentiment import NEGATIVE_WEIGHT, class_weight, label_of
 from cartmood.sources.schemas import SCORING_BASETABLE
 
@@ -16,38 +18,68 @@ FEATURES = tuple(name for name in SCORING_BASETABLE.names if name != "order_id")
 TEXT_FEATURES = ("order_status", "categories", "payment_type")
 NUMERIC_FEATURES = tuple(name for name in FEATURES if name not in TEXT_FEATURES)
 
+# The columns that training and scoring add to the features.
+_RESERVED_NAMES = {"label", "split", "features", "scorable", "probability", "prediction"}
+
 TRAIN = "train"
 VALIDATION = "validation"
 TEST = "test"
 SPLIT_PERCENTS = {TRAIN: 70, VALIDATION: 15, TEST: 15}
 
 
-def lacks(feature: str) -> Column:
-    """Whether the feature is null or the empty string."""
-    return F.expr(_lacks_sql(feature))
+@dataclass(frozen=True)
+class Features:
+    """A table's feature columns in their order, and which of them are texts."""
+
+    names: tuple[str, ...] = FEATURES
+    texts: tuple[str, ...] = TEXT_FEATURES
+
+    @classmethod
+    def of(cls, rows: DataFrame) -> Features:
+        """The standard features, and the further order columns that lie between the first two."""
+        first, second = map(rows.columns.index, FEATURES[:2])
+        further = [name for name in rows.columns[first + 1 : second] if name not in FEATURES]
+        if clashing := _RESERVED_NAMES.intersection(map(str.lower, further)):
+            raise ValueError(f"rename the order columns {', '.join(sorted(clashing))}")
+        names = (FEATURES[0], *further, *FEATURES[1:])
+        return cls(names, tuple(name for name in names if _is_text(rows, name)))
+
+    @property
+    def numbers(self) -> tuple[str, ...]:
+        """The features that are not texts."""
+        return tuple(name for name in self.names if name not in self.texts)
+
+    def lacks(self, name: str) -> Column:
+        """Whether the feature is null or the empty string."""
+        return F.expr(self._lacks_sql(name))
 
+    def all_given(self) -> Column:
+        """Whether a model can use the row."""
+        return ~F.expr(" OR ".join(map(self._lacks_sql, self.names)))
 
-def has_all_features() -> Column:
-    """Whether a model can use the row."""
-    return ~F.expr(" OR ".join(map(_lacks_sql, FEATURES)))
+    def _lacks_sql(self, name: str) -> str:
+        missing = f"{quoted(name)} IS NULL"
+        return f"{missing} OR {quoted(name)} = ''" if name in self.texts else missing
 
 
-def is_learnable() -> Column:
-    """Whether a model can learn from the row."""
-    return has_all_features() & label_of(F.col("review")).isNotNull()
+def is_learnable(basetable: DataFrame) -> Column:
+    """Whether a model can learn from a row of that table."""
+    return Features.of(basetable).all_given() & label_of(F.col("review")).isNotNull()
 
 
 def labelled_rows(basetable: DataFrame, *keep: str) -> DataFrame:
     """The rows with all features, the review encoded as ``label``, and any columns to ``keep``."""
-    return basetable.where(is_learnable()).select(
-        "order_id", *FEATURES, label_of(F.col("review")).alias("label"), *keep
+    features = map(quoted, Features.of(basetable).names)
+    return basetable.where(is_learnable(basetable)).select(
+        "order_id", *features, label_of(F.col("review")).alias("label"), *keep
     )
 
 
 def skipped_rows(basetable: DataFrame) -> DataFrame:
     """The rows that lack features, with the names of those."""
-    lacking = F.array_compact(F.array(*(F.when(lacks(name), name) for name in FEATURES)))
-    return basetable.where(~has_all_features()).select(
+    features = Features.of(basetable)
+    lacking = F.array_compact(F.array(*(F.when(features.lacks(n), n) for n in features.names)))
+    return basetable.where(~features.all_given()).select(
         "order_id",
         "review",
         name_list(lacking).alias("lacking_features"),
@@ -94,9 +126,9 @@ def feature_values(
 ) -> DataFrame:
     """One row per row and ``feature``, holding a number in ``value`` or a text in ``level``."""
     cells = (
-        f"'{name}', double(null), {name}"
-        if name in TEXT_FEATURES
-        else f"'{name}', double({name}), string(null)"
+        f"{text_literal(name)}, double(null), {quoted(name)}"
+        if _is_text(rows, name)
+        else f"{text_literal(name)}, double({quoted(name)}), string(null)"
         for name in features
     )
     return rows.selectExpr(
@@ -104,14 +136,14 @@ def feature_values(
     )
 
 
-def value_counts(rows: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
+def value_counts(rows: DataFrame, features: Sequence[str] | None = None) -> DataFrame:
     """How many rows, and how many of each label, have each value of each feature.
 
     Levels, chi-square scores, means, deviations, bins and single-feature curves all follow from
     this table, so the labelled rows are read once for all of them.
     """
     return (
-        feature_values(rows, ["label"], features)
+        feature_values(rows, ["label"], features or Features.of(rows).names)
         .groupBy("feature", "value", "level")
         .agg(
             F.count("*").alias("row_count"),
@@ -121,6 +153,5 @@ def value_counts(rows: DataFrame, features: Sequence[str] = FEATURES) -> DataFra
     )
 
 
-def _lacks_sql(feature: str) -> str:
-    missing = f"{feature} IS NULL"
-    return f"{missing} OR {feature} = ''" if feature in TEXT_FEATURES else missing
+def _is_text(rows: DataFrame, name: str) -> bool:
+    return isinstance(rows.schema[name].dataType, StringType)

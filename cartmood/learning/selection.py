@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from cartmood.concurrency import run_together
 from cartmood.functions.statistics import chi_square_tail, chi_square_term, repeatable_sum
 from cartmood.learning.encoding import Encoding
-from cartmood.learning.rows import value_counts
+from cartmood.learning.rows import Features, value_counts
 from cartmood.operators.frames import settle, stack
 from cartmood.operators.ordering import running_totals
 from cartmood.sources.workspace import materialize
@@ -57,7 +57,7 @@ def score_slots(rows: DataFrame) -> tuple[Encoding, DataFrame]:
     counts = materialize(value_counts(rows))
     encoding, numeric = run_together(
         rows.sparkSession,
-        lambda: Encoding.fit(counts),
+        lambda: Encoding.fit(counts, Features.of(rows)),
         lambda: settle(feature_statistics(counts.where(F.col("level").isNull()))),
     )
     freedom = _degrees_of_freedom(F.col("distinct_values"))

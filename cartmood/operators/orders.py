@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType, StructField
 
+from cartmood.functions.names import column, quoted
 from cartmood.functions.times import month_start, parse_time
 from cartmood.operators.frames import with_costly_column
 from cartmood.operators.skew import balanced_join
+from cartmood.sources.schemas import ORDERS
 
 # Each parsed time with the text column it is read from.
 TIME_COLUMNS = {
@@ -93,10 +98,16 @@ def order_features(orders: DataFrame, history: DataFrame | None = None) -> DataF
     """Customer and delivery features of every complete order row.
 
     ``history`` holds all order rows of these customers, where ``orders`` are only some of them.
+    Columns beyond the declared ones follow the status as further features: numbers as they are,
+    and all else as text. A row with a null in one of them is incomplete, but counts as history.
     """
-    return _with_history(orders, orders if history is None else history).select(
+    further = [field for field in orders.schema if field.name not in ORDERS.names]
+    carried = [quoted(field.name) for field in further]
+    features = _with_history(orders, orders if history is None else history, carried=carried)
+    return (features.dropna(subset=carried) if carried else features).select(
         "order_id",
         "order_status",
+        *map(_as_feature, further),
         "is_repeat_customer",
         "days_since_first_order",
         "delivery_date_deviation",
@@ -115,10 +126,18 @@ def customer_features_after(orders: DataFrame, earlier: DataFrame) -> DataFrame:
     )
 
 
-def _with_history(orders: DataFrame, history: DataFrame, *further: Column) -> DataFrame:
+def _as_feature(field: StructField) -> Column:
+    value = column(field.name)
+    return value if isinstance(field.dataType, NumericType) else value.cast("string")
+
+
+def _with_history(
+    orders: DataFrame, history: DataFrame, *further: Column, carried: Sequence[str] = ()
+) -> DataFrame:
     # Most customers have a single row. It is their first order, so they need no lookup.
     returning = customer_history(history, F.count("*").alias("rows"), *further).where("rows > 1")
-    complete = complete_orders(orders).select(*REQUIRED_COLUMNS, *delivery_features())
+    returning = returning.drop("rows", "order_count")
+    complete = complete_orders(orders).select(*REQUIRED_COLUMNS, *carried, *delivery_features())
     return (
         balanced_join(complete, returning, "customer_id", "left", census=orders)
         .withColumn("days_since_first_order", F.datediff("purchased_at", "first_order_date"))

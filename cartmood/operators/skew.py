@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructType
 
+from cartmood.functions.names import quoted
 from cartmood.operators.frames import small_frame
 from cartmood.operators.sizes import broadcast_limit, is_small
 
@@ -96,11 +97,12 @@ def salted_join(
     piece_count = F.coalesce("_pieces", F.lit(1))
     # The content parts different rows and the source partition parts exact copies. Unlike a random
     # salt, both are the same when a lost task is run again.
-    spread = F.hash(*rows.columns).cast("bigint") + F.spark_partition_id()
+    spread = F.hash(*map(quoted, rows.columns)).cast("bigint") + F.spark_partition_id()
     salted = with_pieces(rows).select(
-        *rows.columns, F.pmod(spread, piece_count).cast("int").alias("_salt")
+        *map(quoted, rows.columns), F.pmod(spread, piece_count).cast("int").alias("_salt")
     )
     replicated = with_pieces(lookup).select(
-        *lookup.columns, F.explode(F.sequence(F.lit(0), piece_count - 1)).alias("_salt")
+        *map(quoted, lookup.columns),
+        F.explode(F.sequence(F.lit(0), piece_count - 1)).alias("_salt"),
     )
     return salted.join(replicated, [key, "_salt"], how).drop("_salt")

@@ -13,19 +13,27 @@ from cartmood.concurrency import map_concurrently, run_together
 from cartmood.functions.sentiment import NEGATIVE_WEIGHT
 from cartmood.learning import experiments, tuning
 from cartmood.learning.experiments import Experiment
-from cartmood.learning.forest import ForestSetting, SentimentModel
-from cartmood.learning.rows import TEST, VALIDATION, in_split
+from cartmood.learning.feature_space import FeatureSpace
+from cartmood.learning.forest import ForestSetting, SentimentModel, arrange_for_training
+from cartmood.learning.rows import TEST, TRAIN, VALIDATION, in_split
+from cartmood.learning.selection import score_slots
 from cartmood.learning.text import classify_texts
+from cartmood.operators.basetable import build_basetable
 from cartmood.operators.curves import evaluate
 from cartmood.operators.frames import settle, small_frame
 from cartmood.operators.metrics import CELLS, RATES, confusion_matrix
 from cartmood.operators.orders import order_months
 from cartmood.operators.skew import balanced_join
-from cartmood.plans.basetables import basetable_training, open_basetable, open_labelled
+from cartmood.plans.basetables import (
+    TRAINING_FOLDER,
+    basetable_training,
+    open_basetable,
+    open_labelled,
+)
 from cartmood.sources import storage
-from cartmood.sources.exports import overwrite
+from cartmood.sources.exports import export, overwrite, read_export
 from cartmood.sources.schemas import LABELLED_PREDICTIONS
-from cartmood.sources.tables import read_table
+from cartmood.sources.tables import Shop, read_table
 from cartmood.sources.workspace import output_folder
 
 log = logging.getLogger(__name__)
@@ -95,6 +103,32 @@ def train_tuned_model(
     return metrics
 
 
+def train_on_shop(shop: Shop, output_dir: str) -> DataFrame:
+    """Save the shop's base table and the base forest, and show what every slot contributes.
+
+    Any further columns of the shop's orders become features, so this is the way to try one out.
+    A slot that the chi-square test did not select has no importance.
+    """
+    spark, folder = shop.orders.sparkSession, storage.join(output_dir, TRAINING_FOLDER)
+    basetable = build_basetable(shop)
+    export(basetable, folder)
+    rows = experiments.learning_rows(read_export(spark, folder, basetable.schema))
+    (encoding, scores), train = run_together(
+        spark, lambda: score_slots(rows), lambda: arrange_for_training(in_split(rows, TRAIN))
+    )
+    model = SentimentModel.fit(FeatureSpace.select(encoding, scores), train)
+    model.save(storage.join(output_dir, MODEL_FOLDER))
+    importances = top_features(model, len(model.space.slots)).select("slot", "importance")
+    return scores.join(F.broadcast(importances), "slot", "left").select(
+        "slot",
+        "name",
+        F.lit(rows.count()).cast("bigint").alias("row_count"),
+        "statistic",
+        F.col("importance").isNotNull().alias("selected"),
+        "importance",
+    )
+
+
 def train_and_evaluate(
     spark: SparkSession,
     data_dir: str,
