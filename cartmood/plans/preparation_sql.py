@@ -149,3 +149,31 @@ REVIEW_SENTIMENT = f"SELECT order_id, review FROM ({LATEST_REVIEW})"
 REVIEW_SENTIMENT_3WAY = f"""
 SELECT review_id, order_id, review_score, {THREE_WAY_SENTIMENT} AS sentiment FROM order_reviews
 """
+
+PRODUCT_TRACK_RECORD = f"""
+WITH purchases AS (
+    SELECT order_id, min({time_of("order_purchase_timestamp")}) AS purchased_at
+    FROM (FROM shop_orders UNION ALL FROM holdout_orders)
+    WHERE order_id IS NOT NULL
+    GROUP BY order_id HAVING purchased_at IS NOT NULL
+), sales AS (
+    SELECT DISTINCT order_id, product_id FROM (FROM order_items UNION ALL FROM holdout_order_items)
+), pairs AS (
+    SELECT own.order_id, coalesce(review_score < 4, true) AS is_negative
+    FROM purchases JOIN sales AS own USING (order_id)
+    JOIN sales AS other ON other.product_id = own.product_id AND other.order_id <> own.order_id
+    JOIN order_reviews AS review
+        ON review.order_id = other.order_id AND review_answer_timestamp < purchased_at
+    QUALIFY row_number() OVER (
+        PARTITION BY own.order_id, own.product_id, other.order_id
+        ORDER BY review_answer_timestamp DESC, review_id DESC NULLS LAST,
+                 review_score DESC NULLS LAST
+    ) = 1
+)
+SELECT order_id, purchased_at,
+       (SELECT count(product_id) FROM sales WHERE order_id = purchases.order_id) AS product_count,
+       count(is_negative) AS reviewed_count, count(*) FILTER (is_negative) AS negative_count,
+       avg(is_negative::INT) AS negative_share
+FROM purchases LEFT JOIN pairs USING (order_id)
+GROUP BY order_id, purchased_at
+"""
