@@ -12,18 +12,19 @@ from pyspark.sql import functions as F
 from cartmood.concurrency import map_concurrently
 from cartmood.functions.draws import SEED, draw
 from cartmood.learning.experiments import Experiment
+from cartmood.learning.explanations import explain_risks, typical_values
 from cartmood.learning.forest import (
     ForestSetting,
     NoTrainingRowsError,
     SentimentModel,
     arrange_for_training,
 )
-from cartmood.learning.rows import NUMERIC_FEATURES, TRAIN, in_split, with_split
+from cartmood.learning.rows import NUMERIC_FEATURES, TEXT_FEATURES, TRAIN, in_split, with_split
 from cartmood.learning.tuning import Trial, best_setting, cross_validate
 from cartmood.sources.exports import OccupiedPathError
 from cartmood.sources.schemas import TRAINING_BASETABLE
 from tests.brute_force import pr_area, roc_area
-from tests.support import rows_of, table
+from tests.support import assert_same_rows, rows_of, table
 
 SMALL = ForestSetting(num_trees=12, max_depth=5, min_node_rows=10)
 
@@ -160,6 +161,24 @@ def test_amounts_that_overflow_do_not_stop_the_training(spark):
     assert roc_area(predicted.label, predicted.probability) > 0.85
 
 
+def test_an_effect_is_the_risk_less_that_with_one_typical_feature(spark, model, experiment):
+    rows, training = planted_rows()[1:9], experiment.rows.toPandas()
+    typical = {name: sorted(training[name])[(len(training) - 1) // 2] for name in NUMERIC_FEATURES}
+    typical |= {name: training[name].mode()[0] for name in TEXT_FEATURES}
+    varied = [r | {n: typical[n], "order_id": r["order_id"] + n} for r in rows for n in typical]
+    chance = dict(probabilities(model, table(spark, TRAINING_BASETABLE, *rows, *varied)))
+    holdout = table(spark, TRAINING_BASETABLE, *rows, rows[0], {**rows[0], "total_price": None})
+
+    explained = explain_risks(model, holdout, typical_values(experiment.rows))
+
+    expected = [
+        (key, name, row[name] == value, 1 - chance[key], chance[key + name] - chance[key])
+        for key, row in ((row["order_id"], row) for row in [*rows, rows[0]])
+        for name, value in typical.items()
+    ]
+    assert_same_rows(explained, expected)
+
+
 def test_cross_validation_equals_growing_every_forest(spark, experiment):
     grid = [SMALL, replace(SMALL, max_depth=2), replace(SMALL, num_trees=5)]
     train = experiment.train
