@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cartmood.learning import profiles
+from cartmood.learning.correlations import correlate_features
 from cartmood.plans.basetables import open_basetable, open_holdout, open_labelled
 
 
@@ -23,6 +24,16 @@ def feature_auc(spark: SparkSession, data_dir: str, basetable_dir: str | None =
     return profiles.separation(open_labelled(spark, data_dir, basetable_dir))
 
 
+def feature_correlations(
+    spark: SparkSession, data_dir: str, basetable_dir: str | None = None
+) -> DataFrame:
+    """The linear and the rank correlation of every two numeric features.
+
+    Features that mirror each other use up places among the selected and share their importance.
+    """
+    return correlate_features(open_labelled(spark, data_dir, basetable_dir))
+
+
 def approx_feature_quantiles(
     spark: SparkSession, data_dir: str, basetable_dir: str | None = None
 ) -> DataFrame:

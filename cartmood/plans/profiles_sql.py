@@ -1,5 +1,7 @@
 """The exact feature reports in DuckDB SQL."""
 
+from itertools import combinations
+
 from cartmood.learning.rows import FEATURES, NUMERIC_FEATURES
 from cartmood.plans.basetables_sql import BASETABLE_SCORING, BASETABLE_TRAINING
 from cartmood.plans.evaluation_sql import roc_areas
@@ -25,6 +27,25 @@ LEFT JOIN ({roc_areas("FROM numbers", "feature", "value")}) USING (feature)
 GROUP BY feature, auc_roc
 """
 
+FEATURE_CORRELATIONS = f"""
+WITH numbered AS MATERIALIZED (SELECT *, row_number() OVER () AS row_no FROM ({MODEL_ROWS})),
+ranked AS (
+    SELECT row_no, feature, value,
+           rank() OVER (PARTITION BY feature ORDER BY value)
+               + (count(*) OVER (PARTITION BY feature, value) - 1) / 2 AS mean_rank
+    FROM ({numbers_of("FROM numbered")})
+), measured AS (
+    SELECT a.feature AS feature_a, b.feature AS feature_b,
+           nullif(corr(a.value, b.value), 'NaN') AS pearson,
+           nullif(corr(a.mean_rank, b.mean_rank), 'NaN') AS spearman
+    FROM ranked AS a JOIN ranked AS b USING (row_no)
+    GROUP BY ALL
+)
+SELECT * FROM (VALUES {", ".join(map(str, combinations(NUMERIC_FEATURES, 2)))})
+    AS pairs(feature_a, feature_b)
+LEFT JOIN measured USING (feature_a, feature_b)
+"""
+
 HOLDOUT_FEATURE_DRIFT = f"""
 WITH sides AS (
     SELECT * EXCLUDE (review), true AS trained FROM ({BASETABLE_TRAINING})
