@@ -63,8 +63,8 @@ def is_part_of_records(line: Column) -> Column:
 def whole_number(text: Column, data_type: T.DataType) -> Column:
     """A whole number that may be written as a decimal, like 5.0; null for any other value."""
     exact = text.try_cast("decimal(38,18)")
-    # The last two tests catch fractions that are too small for the decimal to hold.
-    is_whole = (exact % 1 == 0) & (text.try_cast("double") == exact) & ~text.rlike(r"\.\d{18,}[1-9]")
+    lost_digits = (text.try_cast("double") != exact) | text.rlike(r"\.\d{18,}[1-9]")
+    is_whole = (exact % 1 == 0) & ~lost_digits
     return F.coalesce(text.try_cast(data_type), F.when(is_whole, exact.try_cast(data_type)))
 
 

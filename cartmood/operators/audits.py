@@ -46,6 +46,17 @@ def null_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def whole_number_profile(table: DataFrame, unreadable: Mapping[str, int]) -> list[tuple]:
+    """Per int column: its name, the rows, the values read, empty and unreadable, and their sum."""
+    names = [name for name, kind in table.dtypes if kind == "int"]
+    figures = (F.array(F.count(name), F.zeroifnull(F.sum(name))) for name in names)
+    rows, *measured = table.agg(F.count("*"), *figures).first()
+    return [
+        (name, rows, values, rows - values - unreadable[name], unreadable[name], total)
+        for name, (values, total) in zip(names, measured)
+    ]
+
+
 def key_audit(table: DataFrame, key: Sequence[str]) -> DataFrame:
     """One row that tells exact copies from different rows sharing a key."""
     has_key = ~F.array_contains(F.array(*(F.col(column).isNull() for column in key)), True)

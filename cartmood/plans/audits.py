@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+from itertools import chain
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartmood.concurrency import map_concurrently
 from cartmood.learning.rows import skipped_rows
 from cartmood.operators import audits
 from cartmood.operators.frames import small_frame, stack
 from cartmood.plans.basetables import open_basetable
+from cartmood.sources import storage
 from cartmood.sources.exports import overwrite
-from cartmood.sources.schemas import HOLDOUT_TABLES, SHOP_TABLES
-from cartmood.sources.tables import read_tables, read_training
+from cartmood.sources.schemas import HOLDOUT_TABLES, INPUT_TABLES, SHOP_TABLES
+from cartmood.sources.tables import load_csv, read_tables, read_training
 from cartmood.sources.workspace import output_folder
 
 
@@ -21,6 +25,26 @@ def input_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.null_profile(dict(zip(names, read_tables(spark, data_dir, *names))))
 
 
+def csv_number_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per whole-number column of the CSV inputs, the values read, left empty and unreadable.
+
+    Many tools export 5 as 5.0, which is read. A fraction or a word becomes null, and shows here.
+    """
+    present = set(storage.list_names(spark, data_dir))
+
+    def audit(name: str) -> list[tuple]:
+        rows, faults = load_csv(spark, storage.join(data_dir, f"{name}.csv"), INPUT_TABLES[name])
+        return [(name, *entry) for entry in audits.whole_number_profile(rows, faults)]
+
+    found = map_concurrently(spark, audit, [n for n in INPUT_TABLES if f"{n}.csv" in present])
+    return small_frame(
+        spark,
+        chain.from_iterable(found),
+        "table_name string, column_name string, row_count bigint, value_count bigint,"
+        " empty_count bigint, unreadable_count bigint, value_sum bigint",
+    )
+
+
 def duplicate_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each input keeps to its intended key: null keys, exact copies and conflicts."""
     inputs = read_tables(spark, data_dir, *audits.INTENDED_KEYS)

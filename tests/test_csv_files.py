@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cartmood.operators.frames import small_frame
+from cartmood.plans.audits import csv_number_audit
 from cartmood.plans.exports import deliver_predictions
 from cartmood.sources.csv_files import CsvTable, MalformedCsvError
 from cartmood.sources.schemas import PAYMENTS, REVIEWS
@@ -98,12 +99,13 @@ def test_whole_numbers_may_be_written_as_decimals_but_are_never_rounded(spark, t
     readable = {"5": 5, "5.0": 5, "-3.00": -3, "1e3": 1000, "2147483647.0": 2**31 - 1, "": None}
     unreadable = ["2.5", "-0.5", "NA", "2147483648.0", "5.0000000000000000000001", "1e-30"]
     scores = readable | dict.fromkeys(unreadable)
-    path = write_lines(tmp_path / "reviews.csv", REVIEWS, [f"r{text},o,{text},,," for text in scores])
+    write_lines(tmp_path / "order_reviews.csv", REVIEWS, [f"r{x},o,{x},,," for x in scores])
 
-    rows, faults = load_csv(spark, path, REVIEWS)
+    rows = read_table(spark, str(tmp_path), "order_reviews")
 
     assert {row.review_id[1:]: row.review_score for row in rows.collect()} == scores
-    assert faults["review_score"] == len(unreadable)
+    audit = ("order_reviews", "review_score", 12, 5, 1, 6, 1007 + 2**31 - 1)
+    assert rows_of(csv_number_audit(spark, str(tmp_path))) == [audit]
 
 
 @pytest.mark.parametrize("odd_id, is_split", [('say "hi", ok', True), ("two\nlines", False)])
