@@ -47,6 +47,7 @@ JOB_GROUPS: dict[str, tuple[Job, ...]] = {
         preparation.latest_review,
         preparation.review_sentiment,
         preparation.review_sentiment_3way,
+        preparation.product_track_record,
     ),
     "Base tables": (
         basetables.basetable_training,
@@ -58,6 +59,7 @@ JOB_GROUPS: dict[str, tuple[Job, ...]] = {
     ),
     "Data quality": (
         audits.input_null_profile,
+        audits.csv_number_audit,
         audits.duplicate_key_audit,
         audits.duplicate_product_keys,
         audits.orphan_references,
@@ -67,6 +69,7 @@ JOB_GROUPS: dict[str, tuple[Job, ...]] = {
     "Feature reports": (
         profiles.feature_profile,
         profiles.feature_auc,
+        profiles.feature_correlations,
         profiles.approx_feature_quantiles,
         profiles.approx_feature_cardinality,
         profiles.holdout_feature_drift,
@@ -110,6 +113,7 @@ JOB_GROUPS: dict[str, tuple[Job, ...]] = {
         scoring.score_holdout,
         scoring.score_every_order,
         scoring.at_risk_orders,
+        scoring.explain_holdout_risk,
         scoring.holdout_unscored_orders,
     ),
     "Exports": (

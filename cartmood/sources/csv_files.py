@@ -103,11 +103,12 @@ class CsvTable:
         """Stop at a quote in the middle of a value, and at a file with an odd number of them."""
         line = F.col("value")
         quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
+        is_sound = (F.sum(quotes) % 2 == 0) & F.bool_and(is_part_of_records(line))
         faulty = (
             self.spark.read.text(self.path)
             .where(line.contains('"'))
             .groupBy("_metadata.file_path")
-            .agg(((F.sum(quotes) % 2 == 0) & F.bool_and(is_part_of_records(line))).alias("is_sound"))
+            .agg(is_sound.alias("is_sound"))
             .where(~F.col("is_sound"))
             .first()
         )

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cartmood.concurrency import map_concurrently
 from cartmood.sources import storage
@@ -64,12 +65,12 @@ class DeliveryLog:
 
     def read(self, names: set[str]) -> Delivery:
         """The rows of those deliveries together."""
-        return Delivery(
-            *(
-                self.spark.read.schema(schema).parquet(*(self._path(n, part) for n in sorted(names)))
-                for part, schema in (("orders", ORDERS), ("reviews", REVIEWS))
-            )
-        )
+
+        def rows(part: str, schema: StructType) -> DataFrame:
+            paths = [self._path(name, part) for name in sorted(names)]
+            return self.spark.read.schema(schema).parquet(*paths)
+
+        return Delivery(rows("orders", ORDERS), rows("reviews", REVIEWS))
 
     def _path(self, name: str, part: str) -> str:
         return storage.join(self.folder, "rows", name, part)

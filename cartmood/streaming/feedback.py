@@ -14,7 +14,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming.state import GroupState
 from pyspark.sql.types import StructType
 
 from cartmood.functions.sentiment import binary_sentiment, label_of
@@ -45,7 +45,7 @@ def feedback_feed(predictions: DataFrame, reviews: DataFrame, folder: str) -> Fe
         _events(predictions, reviews)
         .mapInArrow(_reduce_events, _EVENT)
         .groupBy("order_id")
-        .applyInPandasWithState(_update_order, _MOVE, _SUMMARY, "update", GroupStateTimeout.NoTimeout)
+        .applyInPandasWithState(_update_order, _MOVE, _SUMMARY, "update", "NoTimeout")
     )
 
     def save_batch(batch: DataFrame, batch_id: int) -> None:
@@ -63,9 +63,8 @@ def feedback_feed(predictions: DataFrame, reviews: DataFrame, folder: str) -> Fe
 def _events(predictions: DataFrame, reviews: DataFrame) -> DataFrame:
     month = F.unix_date(month_start(F.col("purchased_at")))
     dated = with_costly_column(predictions, "month", month).dropna(subset="month")
-    predicted = dated.select(
-        "order_id", "month", F.col("prediction").cast("int"), F.lit(1).cast("bigint").alias("copies")
-    )
+    once = F.lit(1).cast("bigint").alias("copies")
+    predicted = dated.select("order_id", "month", F.col("prediction").cast("int"), once)
     reviewed = reviews.select("order_id", _review_rank().alias("review"))
     return stack([predicted.dropna(), reviewed.dropna()]).fillna(0).fillna("")
 

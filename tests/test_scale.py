@@ -114,7 +114,10 @@ def test_the_base_table_shuffles_each_roll_up_once_and_skips_review_texts(
 
 
 def test_null_order_ids_cost_no_further_shuffle_on_a_large_cluster(spark, small_shop, capsys):
-    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "2000"}
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.shuffle.partitions": "2000",
+    }
     shop = read_training(session_with(spark, settings), small_shop)
     copies = shop.orders.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(30))))
     order_id = F.when(F.col("copy") > 10, F.concat_ws("-", "order_id", "copy"))

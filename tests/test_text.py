@@ -76,18 +76,18 @@ def test_with_one_sentiment_or_none_to_learn_there_is_still_an_answer(spark):
 
 def test_every_term_counts_however_many_there_are_and_however_they_are_partitioned(spark):
     number = F.col("id") % 1000
-    own_words = F.transform(F.sequence(F.lit(1), F.lit(200)), lambda n: F.concat_ws("x", number, n))
+    words = F.transform(F.sequence(F.lit(1), F.lit(200)), lambda n: F.concat_ws("x", number, n))
     # A scored text has 399 terms of its own. Its unscored twin has just one of them.
     is_scored = F.col("id") < 1000
     reviews = spark.range(2000).select(
         number.alias("review_id"),
-        F.when(is_scored, F.array_join(own_words, " ")).otherwise(own_words[0]).alias("review_text"),
+        F.when(is_scored, F.array_join(words, " ")).otherwise(words[0]).alias("review_text"),
         F.when(is_scored, 1 + number % 2 * 4).alias("review_score"),
     )
 
     first, second = (
-        rows_of(classify_texts(reviews.repartition(parts)).select("review_id", "split", "predicted"))
-        for parts in (2, 5)
+        rows_of(classify_texts(reviews.repartition(n)).select("review_id", "split", "predicted"))
+        for n in (2, 5)
     )
 
     taught = {number for number, split, _ in first if split == "train"}
