@@ -28,7 +28,9 @@ UNDETERMINED = "und"
 GRAM_BYTES = (3, 4, 6)
 
 TRAINING_DOCUMENTS = 5_000
-MIN_SCORE = 0.2
+
+# A text is in a language if most of its n-grams are typical of it.
+MIN_SCORE = 0.5
 
 # The model is broadcast. It takes 4 MB for every eight languages.
 CELL_BITS = 22
