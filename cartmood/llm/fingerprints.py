@@ -26,6 +26,8 @@ SAMPLE_DIGITS = 4
 # Gamma variates are looked up among this many quantiles, at a fraction of a logarithm's cost.
 _QUANTILES = 2**14
 
+_MAX_FIELDS = "spark.sql.codegen.maxFields"
+
 _WORD = r"[\p{L}\p{M}\p{N}]+"
 
 
@@ -38,6 +40,9 @@ def fingerprint_documents(
     share one fingerprint. Words are counted within their row and reduced before the shuffle, so
     only the samples leave a task.
     """
+    # Outside generated code, every term would carry its own copy of the quantile tables.
+    if samples + len(keep) + 2 > int(docs.sparkSession.conf.get(_MAX_FIELDS)):
+        raise ValueError(f"so many samples and kept columns need a higher {_MAX_FIELDS}")
     terms = _weighted_terms(docs, keep)
     terms = terms.withColumns(_gamma_tables(docs.sparkSession))
     # The least value identifies the word and level that drew it, so it stands for the sample.
