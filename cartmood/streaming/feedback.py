@@ -113,4 +113,4 @@ def _update_order(
         if rank
     ]
     if moves:
-        yield pd.DataFrame(moves)
+        yield pd.DataFrame(moves, columns=["month", "prediction", "label", "copies"])
