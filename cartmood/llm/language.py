@@ -103,8 +103,8 @@ def learn_languages(
     filled = np.zeros(len(languages))
     if languages:
         number = (F.array_position(F.lit(languages), F.col("lang")) - 1).cast("int")
-        draw = F.pmod(F.xxhash64("doc_id", "text"), F.lit([sizes[x] for x in languages])[number])
-        sample = labelled.where(draw < documents_per_language)
+        size = F.get(F.lit([sizes[name] for name in languages]), number)
+        sample = labelled.where(F.pmod(F.xxhash64("doc_id", "text"), size) < documents_per_language)
         counts = _gram_counts(sample.select(number.alias("language"), whole_text().alias("text")))
         words = _filter_words(_typical(counts, len(languages), min_rate, min_ratio)).toArrow()
         language, place, bits = (column.to_numpy() for column in words.columns)
