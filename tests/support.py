@@ -13,6 +13,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -69,6 +70,18 @@ def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSessi
     return session
 
 
+def losing_each_task_once(rows: DataFrame) -> DataFrame:
+    """The same rows, from tasks whose first attempt fails after it has passed on a batch."""
+
+    def flaky(batches):
+        for batch in batches:
+            yield batch
+            if TaskContext.get().attemptNumber() == 0:
+                raise OSError("made up for the test: the executor is gone")
+
+    return rows.mapInArrow(flaky, rows.schema)
+
+
 def rows_of(result: DataFrame | pa.Table | Iterable) -> list[tuple]:
     """The rows as sorted tuples."""
     if isinstance(result, DataFrame):
