@@ -17,7 +17,7 @@ def suffix_array(data: np.ndarray) -> np.ndarray:
     """The starts of all suffixes in sorted order, by Larsson and Sadakane's refinement.
 
     Suffixes that agree in their first ``depth`` bytes form a group, whose rank is its place in the
-    array. Each round sorts only the groups of several, by the rank ``depth`` bytes further on, and
+    array. Each pass sorts only the groups of several, by the rank ``depth`` bytes further on, and
     so doubles the depth.
     """
     size = len(data)

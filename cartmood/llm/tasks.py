@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,13 +20,8 @@ def save_step(rows: DataFrame, compression: str | None = None) -> DataFrame:
 
     Otherwise those of every step would fill the executors' disks until the next garbage collection.
     """
-    settings = rows.sparkSession.conf
-    before = settings.get(_RELEASE_SHUFFLES)
-    settings.set(_RELEASE_SHUFFLES, "true")
-    try:
+    with _releasing_shuffles(rows.sparkSession):
         return materialize(rows, compression)
-    finally:
-        settings.set(_RELEASE_SHUFFLES, before)
 
 
 def text_function(
@@ -70,3 +66,16 @@ def map_blocks(
                     yield result
 
     return map_batches(rows, per_block, returns)
+
+
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Turn the setting on for a while, unless the user or a concurrent step has chosen a value."""
+    is_open = spark.conf.get(_RELEASE_SHUFFLES, None) is None
+    if is_open:
+        spark.conf.set(_RELEASE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        if is_open:
+            spark.conf.unset(_RELEASE_SHUFFLES)

@@ -13,13 +13,16 @@ from cartmood.concurrency import map_concurrently
 from cartmood.llm import reports
 from cartmood.llm.fingerprints import fingerprint_documents
 from cartmood.llm.licenses import find_licenses
+from cartmood.llm.near_duplicates import group_near_duplicates
+from cartmood.llm.packing import pack_documents
+from cartmood.llm.repeats import remove_repeats
 from cartmood.llm.secret_scan import find_secrets, mask_secrets
 from cartmood.llm.tables import read_documents
 from cartmood.llm.token_counts import count_tokens
 from cartmood.llm.tokenizer import ByteLevelTokenizer
 from tests.llm.brute_force import token_ids
 from tests.llm.support import documents, prose, write_corpus
-from tests.support import rows_of
+from tests.support import losing_each_task_once, rows_of
 
 REPORTS = [job for name, job in vars(reports).items() if name.endswith("_report")]
 
@@ -64,6 +67,22 @@ def test_an_empty_corpus_gives_empty_results(spark, tmp_path):
     assert not any(map_concurrently(spark, lambda job: job(spark, folder).collect(), jobs))
 
 
+def test_tasks_that_are_run_again_change_no_result(spark):
+    docs = documents(spark, [(n, prose(n % 20, 100 + n)) for n in range(30)]).repartition(3)
+    tokenizer = ByteLevelTokenizer.from_file()
+    operators = [
+        group_near_duplicates,
+        lambda rows: remove_repeats(rows).drop("removed"),
+        lambda rows: count_tokens(rows, tokenizer),
+        lambda rows: pack_documents(rows, tokenizer),
+    ]
+
+    def results(rows) -> list:
+        return map_concurrently(spark, lambda operator: rows_of(operator(rows)), operators)
+
+    assert results(losing_each_task_once(docs)) == results(docs)
+
+
 def test_invalid_bytes_are_read_as_the_replacement_character(spark):
     # Deliberately not UTF-8.
     docs = spark.range(1).toDF("doc_id").withColumn("text", F.lit(b"a\xffb").cast("string"))
