@@ -226,7 +226,7 @@ def _first_windows(
 ) -> Iterator[pa.RecordBatch]:
     """The runs of windows that are first occurrences, from segments sorted by anchor and place."""
     open_anchor, earlier = None, SortedStrings(length)
-    for batch in batches:
+    for batch in map(_without_copies, batches):
         runs = []
         for rows in block_slices(batch["bytes"], shard_bytes):
             data, offsets = unpack(batch["bytes"][rows])
@@ -252,6 +252,12 @@ def _first_windows(
         yield pa.record_batch(columns, [*_PLACE, "windows"])
 
 
+def _without_copies(segments: pa.RecordBatch) -> pa.RecordBatch:
+    """A copy of an earlier segment holds no first occurrence, and would only deepen the sort."""
+    codes = segments["bytes"].dictionary_encode().indices.to_numpy()
+    return segments.take(np.sort(np.unique(codes, return_index=True)[1]))
+
+
 def _repeated_spans(marks: DataFrame, firsts: DataFrame, length: int) -> DataFrame:
     """Per document, the byte ``spans`` of the marked windows that are not first occurrences.
 
