@@ -76,7 +76,7 @@ def remove_repeats(
         lambda batches: _first_windows(batches, min_bytes, shard_bytes),
         _RUNS,
     )
-    rows = texts.join(_repeated_spans(marks, firsts, min_bytes), "document", "left")
+    rows = texts.join(save_step(_repeated_spans(marks, firsts, min_bytes)), "document", "left")
     spans = F.coalesce("spans", F.array())
     rows = with_costly_column(rows, "gaps", gaps_between(spans, F.length("text")))
 
@@ -96,7 +96,7 @@ def remove_repeats(
 
 
 def window_anchors(data: np.ndarray, length: int) -> np.ndarray:
-    """For the window at each start, the least hash of its substrings of about a third its length."""
+    """For the window at each start, the least hash of its substrings about a third as long."""
     hashes, span = data.astype(np.uint64), 1
     while 4 * span <= length:
         left = (hashes[:-span] + np.uint64(span)) * GOLDEN
@@ -120,7 +120,7 @@ def _document() -> Column:
 
 
 def _marked_segments(texts: DataFrame, length: int, hot_segments: int) -> DataFrame:
-    """Per document, the ``marks`` of the segments that may hold a repeat or its first occurrence."""
+    """Per document, the ``marks`` of the segments whose windows may occur more than once."""
     anchored = map_blocks(
         texts,
         lambda block: _anchor_block(block, length),
@@ -188,7 +188,8 @@ def _window_starts(offsets: np.ndarray, length: int) -> np.ndarray:
     """Whether a whole window fits between each byte and the end of its text."""
     sizes = np.diff(offsets)
     counts = np.maximum(sizes - length + 1, 0)
-    return np.repeat(np.tile([True, False], len(sizes)), np.stack([counts, sizes - counts], 1).ravel())
+    stretches = np.column_stack([counts, sizes - counts]).ravel()
+    return np.repeat(np.tile([True, False], len(sizes)), stretches)
 
 
 def _cut_segments(texts: DataFrame, marks: DataFrame, length: int) -> DataFrame:
@@ -198,10 +199,12 @@ def _cut_segments(texts: DataFrame, marks: DataFrame, length: int) -> DataFrame:
     split into their windows, which are reduced likewise and anchored by their own hash.
     """
     content = F.substring("text", F.col("start") + 1, F.col("windows") + (length - 1))
-    segments = (
+    # Neighbouring segments overlap, so they take little room while they still lie side by side.
+    segments = save_step(
         texts.join(marks, "document")
         .select("document.*", "text", F.inline("marks"))
-        .select(*_PLACE, content.alias("bytes"), "anchor", "is_hot")
+        .select(*_PLACE, content.alias("bytes"), "anchor", "is_hot"),
+        compression="zstd",
     )
 
     def first_of_equal(rows: DataFrame) -> DataFrame:
@@ -212,7 +215,8 @@ def _cut_segments(texts: DataFrame, marks: DataFrame, length: int) -> DataFrame:
     windows = (
         first_of_equal(segments.where("is_hot"))
         .withColumn("shift", F.explode(F.sequence(F.lit(0), F.length("bytes") - length)))
-        .withColumns({"start": F.col("start") + shift, "bytes": F.substring("bytes", shift + 1, length)})
+        .withColumn("start", F.col("start") + shift)
+        .withColumn("bytes", F.substring("bytes", shift + 1, length))
     )
     return (
         segments.where(F.col("is_hot").isNull())
