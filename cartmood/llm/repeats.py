@@ -33,7 +33,7 @@ from cartmood.llm.arrays import (
 )
 from cartmood.llm.columns import gaps_between, keyed_texts, let
 from cartmood.llm.suffix_arrays import SortedStrings, first_occurrences
-from cartmood.llm.tasks import map_batches, map_blocks, save_step
+from cartmood.llm.tasks import map_batches, save_step
 from cartmood.operators.frames import with_costly_column
 
 MIN_BYTES = 100
@@ -121,12 +121,12 @@ def _document() -> Column:
 
 def _marked_segments(texts: DataFrame, length: int, hot_segments: int) -> DataFrame:
     """Per document, the ``marks`` of the segments whose windows may occur more than once."""
-    anchored = map_blocks(
+    anchored = map_batches(
         texts,
-        lambda block: _anchor_block(block, length),
+        lambda batches: (_weighed_segments(batch, length) for batch in batches),
         f"{_RUNS}, anchor bigint, weight int",
     )
-    # Only one segment of a block speaks for all with its anchor. The others are spread out.
+    # Only one segment of a batch speaks for all with its anchor. The others are spread out.
     spread = F.when(F.col("weight") == 0, F.hash(*_PLACE)).otherwise(0)
     segments = F.sum("weight").over(Window.partitionBy("anchor", spread))
     recurring = save_step(anchored.withColumn("segments", segments).where(F.col("segments") != 1))
@@ -138,8 +138,19 @@ def _marked_segments(texts: DataFrame, length: int, hot_segments: int) -> DataFr
     )
 
 
-def _anchor_block(block: pa.RecordBatch, length: int) -> pa.RecordBatch:
-    """The segments of a block of texts. One per anchor carries the weight of them all."""
+def _weighed_segments(batch: pa.RecordBatch, length: int) -> pa.RecordBatch:
+    """The segments of a batch of texts. One per anchor carries the weight of them all."""
+    blocks = (batch[rows] for rows in block_slices(batch["text"]))
+    segments = pa.concat_batches([_segments(block, length) for block in blocks])
+    anchors = segments["anchor"].to_numpy()
+    order = np.argsort(anchors, kind="stable")
+    heads, weights = np.flatnonzero(run_heads(anchors[order])), np.zeros(len(order), np.int32)
+    weights[order[heads]] = np.add.reduceat(segments["weight"].to_numpy()[order], heads)
+    return segments.drop_columns("weight").append_column("weight", pa.array(weights))
+
+
+def _segments(block: pa.RecordBatch, length: int) -> pa.RecordBatch:
+    """The segments of a block of texts. One that may repeat itself weighs as much as two."""
     data, offsets = unpack(block["text"])
     counts = np.maximum(np.diff(offsets) - length + 1, 0)
     anchors, is_window = window_anchors(data, length), _window_starts(offsets, length)
@@ -151,11 +162,7 @@ def _anchor_block(block: pa.RecordBatch, length: int) -> pa.RecordBatch:
     heads = np.repeat(runs, parts) + ranges(0, parts) * _SEGMENT_WINDOWS
     text = np.searchsorted(first_windows, heads, "right") - 1
     start, windows = heads - first_windows[text], np.diff(heads, append=len(anchors))
-
-    _, speaker, anchor = np.unique(anchors[heads], return_index=True, return_inverse=True)
-    weights = np.zeros(len(heads), np.int32)
     may_recur = _may_repeat_itself(data, offsets[text] + start, windows, length)
-    weights[speaker] = np.bincount(anchor, 1 + may_recur)
     doc_id, text_hash = block["document"].take(text).flatten()
     return pa.record_batch(
         {
@@ -164,7 +171,7 @@ def _anchor_block(block: pa.RecordBatch, length: int) -> pa.RecordBatch:
             "start": start.astype(np.int32),
             "windows": windows.astype(np.int32),
             "anchor": mix(anchors[heads]).view(np.int64),
-            "weight": weights,
+            "weight": may_recur + np.int32(1),
         }
     )
 
