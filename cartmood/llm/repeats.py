@@ -84,9 +84,7 @@ def remove_repeats(
     removed = F.transform(
         F.slice(gaps, 2, F.size(gaps)), lambda gap, i: _span(gaps[i]["end"], gap["start"])
     )
-    pieces = F.transform(
-        gaps, lambda gap: F.substring("text", gap["start"] + 1, gap["end"] - gap["start"])
-    )
+    pieces = let(F.col("text"), lambda text: F.transform(gaps, lambda gap: _bytes_of(text, gap)))
     return rows.select(
         "document.doc_id",
         F.length("text").cast("bigint").alias("n_bytes"),
@@ -115,6 +113,10 @@ def _span(start: Column, end: Column) -> Column:
     return F.struct(start.alias("start"), end.alias("end"))
 
 
+def _bytes_of(text: Column, span: Column) -> Column:
+    return F.substring(text, span["start"] + 1, span["end"] - span["start"])
+
+
 def _document() -> Column:
     return F.struct("doc_id", "text_hash").alias("document")
 
