@@ -11,8 +11,7 @@ from __future__ import annotations
 import json
 import os
 import re
-from collections.abc import Callable
-from functools import cached_property, lru_cache
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
@@ -26,7 +25,9 @@ DEFAULT_FILE = "byte_bpe_50k.json"
 # Larger blocks than usual, since more of their pre-tokens are repeats.
 TOKEN_BLOCK_BYTES = 2**21
 
-_REMEMBERED_PRE_TOKENS = 2**18
+# A worker remembers the ids of this many short pre-tokens, and then starts afresh.
+_REMEMBERED_PRE_TOKENS = 2**19
+_REMEMBERED_BYTES = 32
 
 _LETTER, _NUMBER, _SIGN, _SPACE = range(4)
 
@@ -87,10 +88,22 @@ class ByteLevelTokenizer:
         """The ids of all texts in a row, and the offsets of each text's."""
         pre_tokens, offsets = self.pre_tokens(texts)
         coded = pre_tokens.dictionary_encode()
-        distinct = pa.array(map(self._id_bytes, coded.dictionary.to_numpy(False)), pa.binary())
-        data, byte_offsets = unpack(distinct.take(coded.indices))
+        recall = self._remembered.get
+        distinct = [recall(x) or self._id_bytes(x) for x in coded.dictionary.to_numpy(False)]
+        data, byte_offsets = unpack(pa.array(distinct, pa.binary()).take(coded.indices))
         return data.view(self.id_type), byte_offsets[offsets] // self.id_type.itemsize
 
+    def _id_bytes(self, pre_token: bytes) -> bytes:
+        width = self.id_type.itemsize
+        if pre_token in self._specials:
+            return self._specials[pre_token].to_bytes(width, "little")
+        ids = b"".join([piece.id.to_bytes(width, "little") for piece in self._pieces(pre_token)])
+        if len(self._remembered) == _REMEMBERED_PRE_TOKENS:
+            self._remembered.clear()
+        if len(pre_token) <= _REMEMBERED_BYTES:
+            self._remembered[pre_token] = ids
+        return ids
+
     def _pieces(self, pre_token: bytes) -> list:
         return self._model.tokenize(pre_token.decode("latin-1").translate(_SPELLING))
 
@@ -108,16 +121,8 @@ class ByteLevelTokenizer:
         return Tokenizer.from_str(self._definition).model
 
     @cached_property
-    def _id_bytes(self) -> Callable[[bytes], bytes]:
-        width = self.id_type.itemsize
-
-        @lru_cache(_REMEMBERED_PRE_TOKENS)
-        def id_bytes(pre_token: bytes) -> bytes:
-            if pre_token in self._specials:
-                return self._specials[pre_token].to_bytes(width, "little")
-            return b"".join([each.id.to_bytes(width, "little") for each in self._pieces(pre_token)])
-
-        return id_bytes
+    def _remembered(self) -> dict[bytes, bytes]:
+        return {}
 
     @cached_property
     def _classes(self) -> CharacterClasses:
