@@ -11,10 +11,12 @@ from pyspark.sql import types as T
 
 from cartmood.functions.csv_text import header_line, is_written_as, split_fields, split_lines
 from cartmood.operators.frames import with_costly_column
+from cartmood.operators.sizes import is_small
 from cartmood.sources.schemas import SHOP_TABLES
 
 # Lines are dealt out to tasks in blocks, so that one huge file is parsed by many.
 LINES_PER_BLOCK = 500
+_LONG_FILE_BYTES = 2**16
 
 # The types that inference tries, narrowest first. Each number type includes those before it.
 INFERRED_TYPES = ("int", "bigint", "double", "timestamp", "string")
@@ -229,7 +231,19 @@ def _problems(names: Column, required: Column) -> Column:
 
 
 def _blocks(uploads: DataFrame) -> DataFrame:
-    """The files cut into numbered blocks of ``lines`` and dealt out evenly.
+    """The files as blocks of lines, with the work of parsing them spread over the tasks.
+
+    Short files stay where they are read, unless the table is too small to be read by many tasks.
+    """
+    if is_small(uploads):
+        return _cut_into_blocks(uploads).repartition("upload_id", "block")
+    is_long = (F.octet_length("csv_text") > _LONG_FILE_BYTES).eqNullSafe(True)
+    dealt_out = _cut_into_blocks(uploads.where(is_long)).repartition("upload_id", "block")
+    return _cut_into_blocks(uploads.where(~is_long)).union(dealt_out)
+
+
+def _cut_into_blocks(uploads: DataFrame) -> DataFrame:
+    """The files as numbered blocks of ``lines``.
 
     Each block carries its file's first line, so no join is needed to read it against the header.
     """
@@ -240,7 +254,6 @@ def _blocks(uploads: DataFrame) -> DataFrame:
         uploads.select(*origin, split_lines(F.col("csv_text")).alias("all_lines"))
         .select(*origin, F.col("all_lines")[0].alias("first_line"), blocks.alias("blocks"))
         .select(*origin, "first_line", F.posexplode_outer("blocks").alias("block", "lines"))
-        .repartition("upload_id", "block")
     )
 
 

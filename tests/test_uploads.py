@@ -13,6 +13,7 @@ from cartmood.plans.basetables import open_basetable
 from cartmood.plans.uploads_sql import BASETABLE_FROM_UPLOADS, CSV_BAD_RECORDS
 from cartmood.sources.exports import read_export
 from cartmood.sources.schemas import PAYMENTS, SHOP_TABLES, UPLOADS
+from cartmood.sources.tables import read_table
 from tests.support import assert_same_rows, rows_of, run_sql
 
 HEADER = ",".join(PAYMENTS.names)
@@ -48,6 +49,16 @@ def test_a_large_file_is_shared_among_tasks_and_keeps_its_line_numbers(large_sca
     assert len({task for _, _, task in rows}) > 4
 
 
+def test_short_files_of_a_large_table_are_parsed_where_they_lie(large_scale, awkward_shop):
+    files = read_table(large_scale, awkward_shop, "csv_uploads")
+
+    short = uploads.text_fields(files.where("length(csv_text) < 10000"))
+
+    assert len(set(rows_of(short.selectExpr("spark_partition_id()")))) == 1
+    bad_lines = uploads.bad_lines(uploads.check_lines(files))
+    assert_same_rows(bad_lines, run_sql(awkward_shop, CSV_BAD_RECORDS))
+
+
 def test_a_second_import_adds_nothing_and_its_tables_feed_the_other_jobs(
     spark, awkward_shop, tmp_path
 ):
