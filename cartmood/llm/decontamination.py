@@ -9,6 +9,7 @@ from __future__ import annotations
 import unicodedata
 from collections.abc import Iterator
 from functools import cache
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -83,12 +84,10 @@ def _passages(benchmark: DataFrame, min_words: int) -> DataFrame:
 
 
 def _in_blocks(passages: DataFrame, size: int) -> Iterator[list]:
-    """The distinct passages, dealt by hash into blocks of about ``size`` and fetched one by one."""
-    saved = save_step(passages.distinct())
-    blocks = -(-saved.count() // size)
-    for block in range(blocks):
-        if rows := saved.where(F.pmod(F.xxhash64("*"), F.lit(blocks)) == block).collect():
-            yield rows
+    """The distinct passages in blocks of at most ``size``, fetched as they are needed."""
+    rows = passages.distinct().sort(passages.columns).toLocalIterator()
+    while block := list(islice(rows, size)):
+        yield block
 
 
 def _search(texts: DataFrame, passages: list, edit_rate: float, target_recall: float) -> DataFrame:

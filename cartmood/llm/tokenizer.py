@@ -56,6 +56,8 @@ class ByteLevelTokenizer:
     @classmethod
     def from_file(cls, path: str | None = None) -> ByteLevelTokenizer:
         """Read a definition, by default the standard one in the folder ``$TOKENIZER_DIR``."""
+        if not path and "TOKENIZER_DIR" not in os.environ:
+            raise FileNotFoundError(f"name a tokenizer, or set TOKENIZER_DIR for {DEFAULT_FILE}")
         file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], DEFAULT_FILE)
         return cls(file.read_text(encoding="utf-8"))
 
