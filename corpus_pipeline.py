@@ -1,22 +1,28 @@
 """From raw documents to packed training sequences.
 
 Each stage takes the session, the documents that the stage before kept, and the corpus folder.
-All but the last return the columns they were given.
+All but the last return the columns they were given. As a script, it saves the sequences:
+
+    spark-submit corpus_pipeline.py CORPUS_DIR OUTPUT_DIR
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartmood.llm.decontamination import drop_contaminated
 from cartmood.llm.language import keep_known_languages, learn_languages
 from cartmood.llm.near_duplicates import drop_near_duplicates
-from cartmood.llm.packing import pack_documents
+from cartmood.llm.packing import assemble_sequences, pack_documents
 from cartmood.llm.secret_scan import mask_secrets
 from cartmood.llm.tables import read_benchmark, read_documents
 from cartmood.llm.tasks import save_step
 from cartmood.llm.tokenizer import ByteLevelTokenizer
+from cartmood.session import get_session
+from cartmood.sources.exports import overwrite
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,3 +68,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = save_step(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline on a corpus folder and save its sequences as Parquet."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("corpus_dir", help="holds documents.parquet and benchmark.parquet")
+    parser.add_argument("output_dir", help="where the sequences are saved")
+    given = parser.parse_args()
+    overwrite(assemble_sequences(run(get_session(), given.corpus_dir)), given.output_dir)
+
+
+if __name__ == "__main__":
+    main()
