@@ -20,9 +20,8 @@ def document_key() -> Column:
 
     Unlike a generated row number it is the same in every scan and in every attempt of a task.
     """
-    return F.struct(
-        F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64("text").alias("text_hash")
-    )
+    # The cast makes the fields nullable like those of a saved key, so joins keep its partitioning.
+    return F.struct("doc_id", F.xxhash64("text")).cast(DOCUMENT_TYPE)
 
 
 def keyed_texts(docs: DataFrame) -> DataFrame:
