@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartmood.llm.tasks import save_step
@@ -12,7 +12,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     """``node`` and ``root``, the least node it reaches, for all nodes that are not a root.
 
     ``links`` has two columns of non-null node ids, in any order and with any repeats. Every link
-    is kept as a pointer to the smaller node. In each round a node keeps its least pointer and
+    is kept as a pointer to the smaller node. In each pass a node keeps its least pointer and
     makes its other targets point there too, and pointers skip to their target's target. No node
     ever gathers those that point to it, so a component of any size is spread over the tasks.
     """
@@ -20,29 +20,26 @@ def connected_components(links: DataFrame) -> DataFrame:
     pointers = links.where(F.col(first) != F.col(second)).select(
         F.greatest(first, second).alias("node"), F.least(first, second).alias("root")
     )
-    pointers, moved = _keep_least(pointers.withColumn("moved", F.lit(True)))
-    while moved:
-        pointers, moved = _keep_least(_skip_ahead(pointers))
-    return pointers.select("node", "root")
-
-
-def _keep_least(pointers: DataFrame) -> tuple[DataFrame, int]:
-    """The saved pointers with each node's least one marked, and how many of them are new."""
-    least = F.col("least")
-    is_least = F.col("root") == least
-    progress = Observation()
-    saved = save_step(
-        pointers.groupBy("node", "root")
-        .agg(F.max("moved").alias("moved"))
+    while True:
+        saved = save_step(_keep_least(pointers))
+        pointers = _skip_ahead(saved)
+        if pointers.where("moved").isEmpty():
+            return saved.select("node", "root")
+
+
+def _keep_least(pointers: DataFrame) -> DataFrame:
+    """Each node's least pointer, marked as such, and pointers there from its other targets."""
+    is_least = F.col("root") == F.col("least")
+    return (
+        pointers.select("node", "root")
+        .distinct()
         .withColumn("least", F.min("root").over(Window.partitionBy("node")))
-        .observe(progress, F.count_if(F.col("moved") | ~is_least).alias("moved"))
         .select(
             F.when(is_least, F.col("node")).otherwise(F.col("root")).alias("node"),
-            least.alias("root"),
+            F.col("least").alias("root"),
             is_least.alias("is_least"),
         )
     )
-    return saved, progress.get["moved"]
 
 
 def _skip_ahead(pointers: DataFrame) -> DataFrame:

@@ -86,7 +86,7 @@ def _groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
     roots = connected_components(near_pivots.union(further))
 
     rooted = save_step(_with_root(nodes.select("node", *_CONTENT, "document"), roots))
-    keepers = save_step(rooted.groupBy("root").agg(_first_document().alias("keeper")))
+    keepers = _for_skewed_join(rooted.groupBy("root").agg(_first_document().alias("keeper")))
     keeper = F.coalesce("keeper", "document")
     return sketched.join(rooted.drop("document").join(keepers, "root"), _CONTENT, "left").select(
         "document",
@@ -96,6 +96,14 @@ def _groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
     )
 
 
+def _for_skewed_join(summary: DataFrame) -> DataFrame:
+    """End the stage after an aggregate that is joined back to the rows it came from.
+
+    Only then does adaptive execution measure it, to broadcast it or to split the join's hot keys.
+    """
+    return summary.hint("rebalance")
+
+
 def _first_document() -> Column:
     return F.min(F.struct(F.col("document.doc_id").isNull(), "document"))["document"]
 
@@ -125,7 +133,7 @@ def _shared_buckets(nodes: DataFrame) -> DataFrame:
     """The members of the buckets that have several, each with the bucket's least as ``pivot``."""
     entries = nodes.select("node", "n_shingles", F.explode("buckets").alias("bucket"))
     ends = entries.groupBy("bucket").agg(F.min("node").alias("pivot"), F.max("node").alias("last"))
-    shared = save_step(ends.where(F.col("pivot") < F.col("last")).drop("last"))
+    shared = _for_skewed_join(ends.where(F.col("pivot") < F.col("last")).drop("last"))
     return entries.join(shared, "bucket")
 
 
@@ -133,7 +141,7 @@ def _sets(
     texts: DataFrame, nodes: DataFrame, members: DataFrame, similarity: Similarity
 ) -> DataFrame:
     """The shingles of the nodes that share a bucket. Those of all would outweigh the corpus."""
-    wanted = nodes.join(members.select("node").distinct(), "node").select("document", "node")
+    wanted = nodes.join(members, "node", "left_semi").select("document", "node")
     shingles = text_function(
         texts.sparkSession,
         lambda block: pack(*shingle_sets(block, similarity.words_per_shingle)),
@@ -164,7 +172,7 @@ def _across_components(members: DataFrame, roots: DataFrame) -> DataFrame:
     """
     rooted = save_step(_with_root(members.drop("pivot"), roots))
     largest = F.min(F.struct(-F.col("count"), "root"))["root"]
-    mixed = save_step(
+    mixed = _for_skewed_join(
         rooted.groupBy("bucket", "root")
         .count()
         .groupBy("bucket")
@@ -182,10 +190,10 @@ def _links(groups: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFr
     A group is dealt into blocks of a bounded load, its probes into the first ones. A tile is a
     pair of blocks of which the first can hold probes.
     """
-    groups = save_step(groups.distinct())
+    groups = groups.distinct()
     load = F.greatest(F.col("n_shingles") / similarity.tile_shingles, F.lit(1 / _TILE_SETS))
     load = F.least(load, F.lit(1.0))
-    large = save_step(
+    large = _for_skewed_join(
         groups.groupBy("group")
         .agg(
             F.ceil(F.sum(load)).alias("blocks"),
