@@ -7,7 +7,6 @@ where the texts lie. Only the rare ones are shuffled.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from itertools import repeat
 
 import numpy as np
@@ -16,15 +15,16 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartmood.llm.arrays import block_slices, owners, run_heads
+from cartmood.llm.arrays import owners, run_heads
 from cartmood.llm.columns import whole_text
-from cartmood.llm.tasks import map_batches, save_step, text_function
+from cartmood.llm.tasks import map_blocks, save_step, text_function
 from cartmood.llm.tokenizer import TOKEN_BLOCK_BYTES, ByteLevelTokenizer
 
 # At most this many pre-tokens, of at most this length, are broadcast.
 FREQUENT_PRE_TOKENS = 2**19
 _FREQUENT_BYTES = 64
 
+_OCCURRENCES = "pre_token binary, occurrences bigint"
 _TALLY = "struct<counted: bigint, rare: array<struct<pre_token: binary, frequency: bigint>>>"
 
 
@@ -66,15 +66,9 @@ def count_tokens(
 def _lexicon(texts: DataFrame, tokenizer: Broadcast) -> DataFrame:
     """Every distinct ``pre_token`` with its ``occurrences`` and its number of ``pieces``."""
 
-    def occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            counts = [
-                tokenizer.value.pre_tokens(batch["text"][rows])[0].value_counts()
-                for rows in block_slices(batch["text"], TOKEN_BLOCK_BYTES)
-            ]
-            table = pa.Table.from_batches(map(pa.RecordBatch.from_struct_array, counts))
-            summed = table.group_by("values", use_threads=False).aggregate([("counts", "sum")])
-            yield from summed.rename_columns(["pre_token", "occurrences"]).to_batches()
+    def occurrences(block: pa.RecordBatch) -> pa.RecordBatch:
+        pre_tokens, _ = tokenizer.value.pre_tokens(block["text"])
+        return pa.record_batch(pre_tokens.value_counts().flatten(), ["pre_token", "occurrences"])
 
     pieces = text_function(
         texts.sparkSession,
@@ -82,7 +76,7 @@ def _lexicon(texts: DataFrame, tokenizer: Broadcast) -> DataFrame:
         "int",
     )
     return (
-        map_batches(texts.select("text"), occurrences, "pre_token binary, occurrences bigint")
+        map_blocks(texts.select("text"), occurrences, _OCCURRENCES, block_bytes=TOKEN_BLOCK_BYTES)
         .groupBy("pre_token")
         .agg(F.sum("occurrences").alias("occurrences"))
         .withColumn("pieces", pieces("pre_token"))
