@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from cartmood.concurrency import map_concurrently, run_together
 from cartmood.operators.items import item_features
@@ -30,14 +31,15 @@ def build_basetable(shop: Shop, history: DataFrame | None = None) -> DataFrame:
 def build_counting_stages(shop: Shop) -> tuple[DataFrame, dict[str, tuple[int, int]]]:
     """The base table, and the rows that go into and come out of the preparation of each input.
 
-    Every prepared table is computed once and saved, so its size is read off the files.
+    Every prepared table is computed once and counted as it is saved.
     """
     spark = shop.orders.sparkSession
     stages, hot_orders = _prepare_stages(shop)
 
     def save(stage: str) -> int:
-        stages[stage] = materialize(stages[stage])
-        return stages[stage].count()
+        written = Observation()
+        stages[stage] = materialize(stages[stage].observe(written, F.count("*").alias("rows")))
+        return written.get["rows"]
 
     inputs = {name: rows for name, rows in vars(shop).items() if rows is not None}
     rows_out, catalogue_size, rows_in = run_together(
