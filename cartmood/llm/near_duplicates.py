@@ -1,10 +1,13 @@
 """Groups of near-duplicate documents, by circulant MinHash and exact Jaccard verification.
 
 Equal texts are one node of a graph, and nodes that share a band of their signatures meet in a
-bucket. Pairs are never listed. First every member of a bucket is compared with its least one,
+bucket. Pairs are never listed. First every member of a bucket is compared with one pivot,
 which joins a group of copies of any size with linear work. Where a bucket still holds several
 components, those outside its largest are then compared with all members, so no link is lost.
 Comparisons run on the full shingle sets, in tiles of a bounded size.
+
+The pages of one template crowd a bucket without being near duplicates. So before either pass,
+members are ruled out that hold too many shingles of their own to reach the threshold.
 """
 
 from __future__ import annotations
@@ -47,6 +50,11 @@ class Similarity:
     seed: int = 0
     tile_shingles: int = 2**18
 
+    @property
+    def ratio(self) -> Fraction:
+        """The threshold in whole numbers, so that no rounding decides a tie."""
+        return Fraction(self.threshold).limit_denominator(10**6)
+
 
 def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` for every row.
@@ -78,11 +86,15 @@ def _groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
             F.first("buckets").alias("buckets"),
         )
     )
-    members = save_step(_shared_buckets(nodes))
-    sets = save_step(_sets(texts, nodes, members, similarity))
+    entries = nodes.select("node", "n_shingles", F.explode("buckets").alias("bucket"))
+    candidates = save_step(_shared_buckets(entries, F.lit(True)).drop("pivot"))
+    sets = save_step(_sets(texts, nodes, candidates, similarity))
+    linkable = _linkable(candidates.withColumn("root", F.col("node")), sets, similarity)
+    members = save_step(_shared_buckets(linkable, F.col("as_smaller")).drop("root", "as_smaller"))
 
     near_pivots = connected_components(_links(_around_pivots(members), sets, similarity))
-    further = _links(_across_components(members, near_pivots), sets, similarity)
+    mixed = _linkable(save_step(_across_components(members, near_pivots)), sets, similarity)
+    further = _links(_with_fewest_probes(mixed), sets, similarity)
     roots = connected_components(near_pivots.union(further))
 
     rooted = save_step(_with_root(nodes.select("node", *_CONTENT, "document"), roots))
@@ -129,12 +141,17 @@ def _sketch(texts: DataFrame, similarity: Similarity) -> DataFrame:
     )
 
 
-def _shared_buckets(nodes: DataFrame) -> DataFrame:
-    """The members of the buckets that have several, each with the bucket's least as ``pivot``."""
-    entries = nodes.select("node", "n_shingles", F.explode("buckets").alias("bucket"))
-    ends = entries.groupBy("bucket").agg(F.min("node").alias("pivot"), F.max("node").alias("last"))
-    shared = _for_skewed_join(ends.where(F.col("pivot") < F.col("last")).drop("last"))
-    return entries.join(shared, "bucket")
+def _shared_buckets(entries: DataFrame, needed: Column) -> DataFrame:
+    """The entries of the buckets that have several, a ``needed`` one among them.
+
+    Each gets the bucket's least needed node as ``pivot``.
+    """
+    shared = (
+        entries.groupBy("bucket")
+        .agg(F.min(F.when(needed, F.col("node"))).alias("pivot"), F.count("*").alias("n"))
+        .where(F.col("pivot").isNotNull() & (F.col("n") > 1))
+    )
+    return entries.join(_for_skewed_join(shared.drop("n")), "bucket")
 
 
 def _sets(
@@ -162,11 +179,11 @@ def _around_pivots(members: DataFrame) -> DataFrame:
         F.col("node").alias("root"),
         "n_shingles",
         (F.col("node") == F.col("pivot")).alias("probes"),
-    )
+    ).distinct()
 
 
 def _across_components(members: DataFrame, roots: DataFrame) -> DataFrame:
-    """The buckets that hold several components, pooled by their largest, which the others probe.
+    """The buckets that hold several components, pooled in a ``group`` by their largest.
 
     Pooling ships a set once rather than once per band.
     """
@@ -179,8 +196,72 @@ def _across_components(members: DataFrame, roots: DataFrame) -> DataFrame:
         .agg(largest.alias("group"), F.count("*").alias("n"))
         .where(F.col("n") > 1)
     )
-    return rooted.join(mixed, "bucket").select(
-        "group", "node", "root", "n_shingles", (F.col("root") != F.col("group")).alias("probes")
+    return rooted.join(mixed, "bucket").select("group", "node", "root", "n_shingles").distinct()
+
+
+def _linkable(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """The members that may link to one of another ``root``, and whether ``as_smaller`` side.
+
+    Sets linked at the threshold ``t`` have in common at least ``t`` of the larger one and
+    ``2t / (1 + t)`` of the smaller. The shingles of a root's own cannot be among them.
+    """
+
+    def can_share(part: Fraction) -> Column:
+        size, own = F.col("n_shingles"), F.coalesce("n_own", F.lit(0))
+        return (size - own) * part.denominator >= size * part.numerator
+
+    ratio = similarity.ratio
+    return save_step(
+        members.join(save_step(_own_shingles(members, sets)), "root", "left")
+        .where(can_share(ratio))
+        .select(*members.columns, can_share(2 * ratio / (1 + ratio)).alias("as_smaller"))
+    )
+
+
+def _own_shingles(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """Per ``root``, the number ``n_own`` of shingles that all its members hold and no others."""
+
+    def listed(block: pa.Array) -> pa.Array:
+        data, byte_offsets = unpack(block)
+        return pa.ListArray.from_arrays(byte_offsets // 8, data.view(np.int64))
+
+    shingles = text_function(sets.sparkSession, listed, "array<bigint>")("shingles")
+    nodes, holders = members.select("node", "root").distinct(), F.count("*").alias("holders")
+    return (
+        sets.join(nodes, "node")
+        .select("root", F.explode(shingles).alias("shingle"))
+        .groupBy("shingle")
+        .agg(F.min("root").alias("root"), F.max("root").alias("last"), holders)
+        .where(F.col("root") == F.col("last"))
+        .groupBy("root", "holders")
+        .agg(F.count("*").alias("n_own"))
+        .join(nodes.groupBy("root").agg(holders), ["root", "holders"])
+        .drop("holders")
+    )
+
+
+def _with_fewest_probes(groups: DataFrame) -> DataFrame:
+    """Mark as ``probes`` those outside the largest component, or the possible smaller sides.
+
+    Every missing link has an end in both sets, so the smaller set is enough.
+    """
+    outside = F.col("root") != F.col("group")
+    counts = _for_skewed_join(
+        groups.groupBy("group")
+        .agg(F.count_if(outside).alias("n_outside"), F.count_if("as_smaller").alias("n_smaller"))
+        .where(F.least("n_outside", "n_smaller") > 0)
+    )
+    probes = F.when(F.col("n_smaller") < F.col("n_outside"), F.col("as_smaller")).otherwise(outside)
+    return groups.join(counts, "group").select(*groups.columns, probes.alias("probes"))
+
+
+def _blocks(groups: DataFrame, similarity: Similarity) -> DataFrame:
+    """How many ``blocks`` of a bounded load each group fills, and how many its probes alone."""
+    load = F.greatest(F.col("n_shingles") / similarity.tile_shingles, F.lit(1 / _TILE_SETS))
+    load = F.least(load, F.lit(1.0))
+    return groups.groupBy("group").agg(
+        F.ceil(F.sum(load)).alias("blocks"),
+        F.ceil(F.sum(F.when(F.col("probes"), load))).alias("probe_blocks"),
     )
 
 
@@ -190,24 +271,13 @@ def _links(groups: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFr
     A group is dealt into blocks of a bounded load, its probes into the first ones. A tile is a
     pair of blocks of which the first can hold probes.
     """
-    groups = groups.distinct()
-    load = F.greatest(F.col("n_shingles") / similarity.tile_shingles, F.lit(1 / _TILE_SETS))
-    load = F.least(load, F.lit(1.0))
-    large = _for_skewed_join(
-        groups.groupBy("group")
-        .agg(
-            F.ceil(F.sum(load)).alias("blocks"),
-            F.ceil(F.sum(F.when(F.col("probes"), load))).alias("probe_blocks"),
-        )
-        .where(F.col("blocks") > 1)
-    )
+    large = _for_skewed_join(_blocks(groups, similarity).where(F.col("blocks") > 1))
     every, probing = (F.coalesce(name, F.lit(1)) for name in ("blocks", "probe_blocks"))
     own = F.when(F.col("probes"), probing).otherwise(every)
     partners = F.when(F.col("probes"), every).otherwise(probing)
-    threshold = Fraction(similarity.threshold).limit_denominator(10**6)
 
     def link(tile: pa.Table) -> pa.Table:
-        return _link_tile(tile, threshold)
+        return _link_tile(tile, similarity.ratio)
 
     return (
         groups.join(large, "group", "left")

@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from cartmood.llm import near_duplicates
 from cartmood.llm.components import connected_components
 from cartmood.llm.minhash import shingle_sets, signatures
 from cartmood.llm.near_duplicates import Similarity, group_near_duplicates
@@ -78,3 +79,29 @@ def test_no_link_is_lost_in_crowded_buckets_cut_into_many_tiles(spark):
     expected = near_duplicate_groups(docs, 5)
     assert 10 < sum(row[3] for row in expected) < 100
     assert rows_of(found) == rows_of(expected)
+
+
+def test_pages_of_one_template_are_compared_only_if_they_can_be_linked(spark, monkeypatch):
+    def page(name: str, length: int) -> str:
+        return " ".join([*(f"menu{n}" for n in range(50)), *(f"{name}-{n}" for n in range(length))])
+
+    unrelated = [page(f"page{number}", 14 + number % 9) for number in range(400)]
+    # Both kinds of pair lie just on the threshold: 80 of 100 words, nested or of equal size.
+    nested = [page(f"nested{number}", length) for number in range(4) for length in (30, 50)]
+    even = [page(f"even{n // 2}", 30) + " " + page(f"own{n}", 10) for n in range(8)]
+    docs = dict(enumerate([*unrelated, *nested, *even]))
+    compared, links = [], near_duplicates._links
+
+    def noting(groups, *others):
+        compared.append(groups)
+        return links(groups, *others)
+
+    monkeypatch.setattr(near_duplicates, "_links", noting)
+
+    similarity = Similarity(words_per_shingle=1, tile_shingles=200)
+    found = group_near_duplicates(documents(spark, docs.items()), similarity)
+
+    expected = near_duplicate_groups(docs, 1)
+    assert sum(not row[3] for row in expected) == 8
+    assert rows_of(found) == rows_of(expected)
+    assert compared[-1].select("node").distinct().count() < len(docs) / 10
