@@ -60,17 +60,25 @@ def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()
     """``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` for every row.
 
     Two documents are linked if the Jaccard similarity of their shingle sets reaches the threshold,
-    a tie included. The component id is the least ``doc_id`` that a document reaches, and that
-    document is the kept one. Null ids come last, and equal ids go by a hash of the text. A null
-    text and one without words has no shingle and is linked with nothing.
+    a tie included. The component id is the least ``doc_id`` that a document reaches, null ids
+    coming last, and every row that bears it is kept. A null text and one without words has no
+    shingle and is linked with nothing.
     """
-    return _groups(docs, similarity).select("document.doc_id", "n_shingles", "component_id", "kept")
+    own, least = F.col("document.doc_id"), F.col("keeper.doc_id")
+    return _groups(docs, similarity).select(
+        own, "n_shingles", least.alias("component_id"), own.eqNullSafe(least).alias("kept")
+    )
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """One row of each kept document of ``group_near_duplicates``, with all its columns."""
-    kept = save_step(_groups(docs, similarity).where("kept").select("document"))
-    rows = keyed_rows(docs).dropDuplicates(["document"])
+    """Exactly one kept row of each group of ``group_near_duplicates``, with all its columns.
+
+    Equal ids go by a hash of the text, and then by the other columns written as text.
+    """
+    is_keeper = F.col("document") == F.col("keeper")
+    kept = save_step(_groups(docs, similarity).where(is_keeper).select("document"))
+    first = F.min_by("row", F.col("row").dropFields("text").cast("string"))
+    rows = keyed_rows(docs).groupBy("document").agg(first.alias("row"))
     return rows.join(kept, "document", "left_semi").select("row.*")
 
 
@@ -99,12 +107,8 @@ def _groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
     rooted = save_step(_with_root(nodes.select("node", *_CONTENT, "document"), roots))
     keepers = _for_skewed_join(rooted.groupBy("root").agg(_first_document().alias("keeper")))
-    keeper = F.coalesce("keeper", "document")
     return sketched.join(rooted.drop("document").join(keepers, "root"), _CONTENT, "left").select(
-        "document",
-        "n_shingles",
-        keeper["doc_id"].alias("component_id"),
-        (keeper == F.col("document")).alias("kept"),
+        "document", "n_shingles", F.coalesce("keeper", "document").alias("keeper")
     )
 
 

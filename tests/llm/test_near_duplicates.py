@@ -8,10 +8,11 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from cartmood.concurrency import map_concurrently
 from cartmood.llm import near_duplicates
 from cartmood.llm.components import connected_components
 from cartmood.llm.minhash import shingle_sets, signatures
-from cartmood.llm.near_duplicates import Similarity, group_near_duplicates
+from cartmood.llm.near_duplicates import Similarity, drop_near_duplicates, group_near_duplicates
 from cartmood.llm.reports import near_duplicate_report
 from cartmood.operators.frames import small_frame
 from tests.llm.brute_force import least_reachable, near_duplicate_groups, shingles
@@ -105,3 +106,18 @@ def test_pages_of_one_template_are_compared_only_if_they_can_be_linked(spark, mo
     assert sum(not row[3] for row in expected) == 8
     assert rows_of(found) == rows_of(expected)
     assert compared[-1].select("node").distinct().count() < len(docs) / 10
+
+
+def test_of_rows_that_share_the_least_id_the_same_one_stays_in_any_order(spark):
+    text = prose(1, 60)
+    rows = [(1, text + end, source) for end in ("", " more") for source in ("web", "books", "news")]
+    rows += [(2, text, "archive")]
+    schema = "doc_id bigint, text string, source string"
+    forward, backward = (small_frame(spark, order, schema) for order in (rows, rows[::-1]))
+    jobs = [(drop_near_duplicates, forward), (drop_near_duplicates, backward)]
+    jobs += [(group_near_duplicates, forward)]
+
+    first, second, groups = map_concurrently(spark, lambda job: rows_of(job[0](job[1])), jobs)
+
+    assert first == second and [(doc_id, source) for doc_id, _, source in first] == [(1, "books")]
+    assert [row[2:] for row in groups] == [(1, True)] * 6 + [(1, False)]
