@@ -30,6 +30,9 @@ MIN_WORDS = 5
 # The index of this many passages takes about 50 MB.
 PASSAGES_PER_BLOCK = 2**14
 
+# Hiragana, katakana and the Han ideographs, which are written without spaces.
+_UNSPACED = r"[\x{3040}-\x{30FF}\x{3400}-\x{9FFF}\x{F900}-\x{FAFF}\x{20000}-\x{323AF}]"
+
 _MATCHES = f"document {DOCUMENT_TYPE}, item_id bigint, start bigint, n_words bigint, edits bigint"
 
 
@@ -43,11 +46,12 @@ def find_contamination(
 ) -> DataFrame:
     """One row per ``document`` and passage of a benchmark item that it holds.
 
-    Texts are compared as lower-cased words of letters and digits. An item is one passage, or
-    several equal ones if it has more than 64 words; ``start`` and ``n_words`` place the passage in
-    ``item_id``. It is found if inserting, deleting or replacing at most ``edit_rate`` of its words
-    gives a stretch of the document, and ``edits`` is the least number that does. Verbatim copies
-    are always found, those at the limit with ``target_recall``, and nothing is reported wrongly.
+    Texts are compared as lower-cased words of letters and digits, and in Chinese and Japanese
+    every character is a word. An item is one passage, or several equal ones if it has more than
+    64 words; ``start`` and ``n_words`` place the passage in ``item_id``. It is found if inserting,
+    deleting or replacing at most ``edit_rate`` of its words gives a stretch of the document, and
+    ``edits`` is the least number that does. Verbatim copies are always found, those at the limit
+    with ``target_recall``, and nothing is reported wrongly.
 
     Items of fewer than ``min_words`` words, null and empty ones too, prove nothing and match no
     text. Repeated rows of either table count once.
@@ -115,4 +119,5 @@ def _word_characters() -> CharacterClasses:
 
 
 def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    return hash_words(pc.utf8_lower(texts), lambda data: _word_characters()(data).view(bool))
+    spaced = pc.replace_substring_regex(pc.utf8_lower(texts), _UNSPACED, r" \0 ")
+    return hash_words(spaced, lambda data: _word_characters()(data).view(bool))

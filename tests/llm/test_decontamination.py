@@ -82,3 +82,15 @@ def test_long_items_are_found_by_their_passages_in_any_number_of_blocks(spark):
         (1, 7, 100, 50, 0),
     ]
     assert rows_of(drop_contaminated(docs, benchmark.limit(0))) == rows_of(docs)
+
+
+def test_items_are_found_inside_sentences_written_without_spaces(spark):
+    # Random ideographs, made up for the test.
+    characters = "".join(map(chr, Random(1).sample(range(0x4E00, 0x9FA5), 90)))
+    before, item, after = characters[:30], characters[30:60], characters[60:]
+    texts = [characters, before + item[:10] + "の" + item[12:] + after, before + item[:9] + after]
+    benchmark = documents(spark, [(7, item + "？")]).toDF("item_id", "text")
+
+    found = find_contamination(documents(spark, enumerate(texts)), benchmark)
+
+    assert rows_of(found.select("document.doc_id", "n_words", "edits")) == [(0, 30, 0), (1, 30, 2)]
