@@ -83,6 +83,7 @@ def find_secrets(
     patterns: Sequence[SecretPattern] = PATTERNS,
     classes: Sequence[CharacterClass] = CHARACTER_CLASSES,
     allow_list: Sequence[str] = ALLOW_LIST,
+    whole_matches: bool = False,
 ) -> DataFrame:
     """Add ``secrets``, an array of ``(kind, start, end)`` in code points, the end exclusive.
 
@@ -90,8 +91,13 @@ def find_secrets(
     sorted by start, ties by the order of the patterns and then the classes. The allow-list holds
     regular expressions, and suppresses only what was found by entropy. Each row is judged by
     itself, and a null or empty text has no secret.
+
+    A span is the secret alone. With ``whole_matches`` it begins where its pattern does, so an
+    assigned value is shown together with the name that gave it away.
     """
-    spans = let(whole_text(), lambda text: _secret_spans(text, patterns, classes, allow_list))
+    spans = let(
+        whole_text(), lambda text: _secret_spans(text, patterns, classes, allow_list, whole_matches)
+    )
     return docs.withColumn("secrets", spans)
 
 
@@ -157,6 +163,7 @@ def _secret_spans(
     patterns: Sequence[SecretPattern],
     classes: Sequence[CharacterClass],
     allow_list: Sequence[str],
+    whole_matches: bool = False,
 ) -> Column:
     def long_enough(pattern: SecretPattern) -> Callable[[Column], Column]:
         return lambda value: F.length(value) >= pattern.min_length
@@ -171,7 +178,10 @@ def _secret_spans(
 
     rules = [(pattern, long_enough(pattern)) for pattern in patterns]
     rules += [(SecretPattern(each.kind, each.regex), looks_random(each)) for each in classes]
-    found = [_locate(text, pattern, rank, accept) for rank, (pattern, accept) in enumerate(rules)]
+    found = [
+        _locate(text, pattern, rank, accept, whole_matches)
+        for rank, (pattern, accept) in enumerate(rules)
+    ]
     return F.transform(
         F.sort_array(F.concat(F.array().cast(_SPANS), *found)),
         lambda span: F.struct(*(span[name].alias(name) for name in ("kind", "start", "end"))),
@@ -179,7 +189,11 @@ def _secret_spans(
 
 
 def _locate(
-    text: Column, pattern: SecretPattern, rank: int, accept: Callable[[Column], Column]
+    text: Column,
+    pattern: SecretPattern,
+    rank: int,
+    accept: Callable[[Column], Column],
+    whole_matches: bool,
 ) -> Column:
     """The accepted matches. Their places follow from the lengths of all matches and gaps."""
     regex = F.lit(pattern.regex)
@@ -199,8 +213,13 @@ def _locate(
             F.array_max(lengths).isNotNull(), F.filter(spans, lambda s: s["start"].isNotNull())
         ).otherwise(F.array().cast(_SPANS))
 
+    def accepted_length(value: Column, span: Column) -> Column:
+        return F.when(accept(value), F.length(span))
+
     values = F.regexp_extract_all(text, regex, pattern.group)
-    return let(F.transform(values, lambda value: F.when(accept(value), F.length(value))), place)
+    if whole_matches and pattern.group:
+        return let(F.zip_with(values, F.regexp_extract_all(text, regex, 0), accepted_length), place)
+    return let(F.transform(values, lambda value: accepted_length(value, value)), place)
 
 
 def _replace_spans(text: Column, spans: Column, mask: str) -> Column:

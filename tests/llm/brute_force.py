@@ -66,7 +66,7 @@ def key_phrase_summary(text: str | None) -> tuple:
 
 def secret_spans(text: str | None) -> list[tuple[str, int, int]]:
     found = [
-        (match.start(group), rank, kind, match.end(group))
+        (match.start(), rank, kind, match.end())
         for rank, (kind, pattern, group, least) in enumerate(SECRET_RULES)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least

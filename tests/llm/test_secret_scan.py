@@ -37,6 +37,17 @@ def test_patterns_match_like_a_plain_scan_in_code_points(spark, tmp_path):
     assert rows_of(report.drop("spans")) == rows_of((i, *expected(text)) for i, text in docs)
 
 
+def test_the_report_spans_a_whole_assignment_and_the_scan_just_its_value(spark, tmp_path):
+    docs = [(0, f'🙂 Token = "{ACCESS_KEY}" password = 1234567')]
+    spans = "assign:2:31,access:11:31"
+
+    report = secret_report(spark, write_corpus(tmp_path, docs))
+    found = find_secrets(documents(spark, docs)).select(F.inline("secrets"))
+
+    assert rows_of(report) == [(0, 1, 1, 0, brute_force.sha256(spans), spans)]
+    assert rows_of(found) == [("access", 11, 31), ("assign", 11, 31)]
+
+
 @pytest.mark.parametrize("kind", CHARACTER_CLASSES, ids=lambda kind: kind.kind)
 def test_incremental_counts_give_the_entropy_of_every_window(spark, kind):
     draw = Random(1).choices
