@@ -1,20 +1,17 @@
 """Monthly confusion counts of predictions whose reviews come in later, or earlier.
 
 A stream-stream join would keep every row forever and could not take back a count when a newer
-review changes a label. So this feed keeps a small summary per order in Spark's state store, and
+review changes a label. So this feed gathers each order's events in a streaming aggregation, and
 moves the monthly counts by the difference that a batch makes to the orders it touches.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState
 from pyspark.sql.types import StructType
 
 from cartmood.functions.sentiment import binary_sentiment, label_of
@@ -29,8 +26,6 @@ from cartmood.streaming.feed import Feed
 # An event is some copies of a prediction, or a review; what it is not is 0 or empty. A month is
 # the number of its first day.
 _EVENT = "order_id string, month int, prediction int, copies bigint, review string"
-_SUMMARY = "review string, predictions array<struct<month: int, prediction: int, copies: bigint>>"
-_MOVE = "month bigint, prediction bigint, label bigint, copies bigint"
 _MONTHLY_COUNTS = "month_start date, tp bigint, fp bigint, tn bigint, fn bigint"
 
 
@@ -41,12 +36,7 @@ def feedback_feed(predictions: DataFrame, reviews: DataFrame, folder: str) -> Fe
     months = KeyedTable(
         spark, storage.join(folder, "table"), "month_start", StructType.fromDDL(_MONTHLY_COUNTS)
     )
-    moves = (
-        _events(predictions, reviews)
-        .mapInArrow(_reduce_events, _EVENT)
-        .groupBy("order_id")
-        .applyInPandasWithState(_update_order, _MOVE, _SUMMARY, "update", "NoTimeout")
-    )
+    moves = _moves(_events(predictions, reviews).mapInArrow(_reduce_events, _EVENT))
 
     def save_batch(batch: DataFrame, batch_id: int) -> None:
         if months.has_version(batch_id):
@@ -94,23 +84,29 @@ def _reduce_events(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield from merged.rename_columns(batch.schema.names).to_batches()
 
 
-def _update_order(
-    _: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    """Update an order's summary; give what it counts as now, less what it counted as before."""
-    old_review, old_predictions = state.get if state.exists else ("", [])
-    review, counts = old_review, Counter({(m, p): copies for m, p, copies in old_predictions})
-    for events in arrivals:
-        for _, month, prediction, copies, arrived in events.to_numpy().tolist():
-            counts[month, prediction] += copies
-            review = max(review, arrived)
-    predictions = [(*key, copies) for key, copies in counts.items() if copies]
-    state.update((review, predictions))
-    moves = [
-        (month, prediction, int(rank[-1]), sign * copies)
-        for sign, rank, counted in ((1, review, predictions), (-1, old_review, old_predictions))
-        for month, prediction, copies in counted
-        if rank
-    ]
-    if moves:
-        yield pd.DataFrame(moves, columns=["month", "prediction", "label", "copies"])
+def _moves(events: DataFrame) -> DataFrame:
+    """For each order that a batch touches, what it counts as now, less what it counted as before.
+
+    In a stream the current time is that of the batch, also when the batch is repeated after a
+    stop, so it tells the batch's events from the earlier ones.
+    """
+    event = F.struct("batch_time", "month", "prediction", "copies", "review")
+    orders = (
+        events.withColumn("batch_time", F.current_timestamp())
+        .groupBy("order_id")
+        .agg(F.collect_list(event).alias("events"))
+        .withColumn("batch_time", F.current_timestamp())
+    )
+
+    def standing(known: Column, sign: int) -> Column:
+        label = F.right(F.array_max(known["review"]), F.lit(1)).try_cast("int")
+        return F.struct(F.lit(sign).alias("sign"), label.alias("label"), known.alias("events"))
+
+    earlier = F.filter("events", lambda each: each["batch_time"] != F.col("batch_time"))
+    return (
+        orders.select(F.inline(F.array(standing(F.col("events"), 1), standing(earlier, -1))))
+        .dropna(subset="label")
+        .select("sign", "label", F.inline("events"))
+        .where(F.col("copies") > 0)
+        .select("month", "prediction", "label", (F.col("sign") * F.col("copies")).alias("copies"))
+    )

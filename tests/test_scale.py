@@ -4,19 +4,23 @@ from __future__ import annotations
 
 import re
 from dataclasses import replace
+from datetime import date, datetime
 
 import pytest
 from pyspark.sql import functions as F
 
 from cartmood.catalog import JOBS
 from cartmood.operators.basetable import build_basetable, build_counting_stages
+from cartmood.operators.frames import small_frame
 from cartmood.operators.ordering import running_totals
 from cartmood.operators.orders import complete_orders, with_times
 from cartmood.operators.skew import balanced_join, hot_keys
 from cartmood.operators.uploads import bad_lines, check_lines
 from cartmood.plans.basetables import open_basetable
+from cartmood.sources.schemas import REVIEWS
 from cartmood.sources.tables import read_tables, read_training
-from tests.support import rows_of, session_with
+from cartmood.streaming.feedback import feedback_feed
+from tests.support import rows_of, session_with, table
 
 ROWS = 60_000
 
@@ -146,6 +150,22 @@ def test_no_filter_makes_spark_parse_the_same_text_again(spark, small_shop, caps
     assert patterns(bad_lines(check_lines(files))) == patterns(check_lines(files))
 
 
+def test_feedback_counts_a_hot_order_without_calling_python_per_order(spark, tmp_path, capsys):
+    def stream(name: str, rows):
+        copies = rows.crossJoin(spark.range(0, ROWS, 1, 2)).drop("id").repartition(2)
+        copies.write.parquet(folder := str(tmp_path / name))
+        return spark.readStream.load(folder, "parquet", rows.schema, maxFilesPerTrigger=1)
+
+    predicted = "order_id string, purchased_at timestamp_ntz, prediction double"
+    orders = small_frame(spark, [("a", datetime(2024, 1, 5), 1.0)], predicted)
+    reviews = table(spark, REVIEWS, {"order_id": "a", "review_score": 5})
+
+    feed = feedback_feed(stream("orders", orders), stream("reviews", reviews), f"{tmp_path}/out")
+
+    assert not re.search(r"InPandas|InPySpark|EvalPython", plan_of(feed.stream, capsys))
+    assert rows_of(feed.catch_up()) == [(date(2024, 1, 1), ROWS, 0, 0, 0)]
+
+
 @pytest.mark.parametrize("name", RANKING_JOBS)
 def test_no_plan_has_a_cross_join_or_a_global_window(large_scale, small_shop, name, capsys):
     plan = plan_of(JOBS[name](large_scale, small_shop), capsys)
