@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from cartmood.concurrency import map_concurrently
 from cartmood.functions.draws import SEED, draw
+from cartmood.learning import tuning
 from cartmood.learning.experiments import Experiment
 from cartmood.learning.explanations import explain_risks, typical_values
 from cartmood.learning.forest import (
@@ -197,6 +198,28 @@ def test_cross_validation_equals_growing_every_forest(spark, experiment):
     assert found == pytest.approx(expected, abs=1e-9)
 
 
+def test_small_forests_are_not_held_to_the_pace_of_the_largest(experiment, monkeypatch):
+    stump, paces = replace(SMALL, max_depth=1), {}
+
+    def recording(spark, action, tasks, at_once):
+        tasks = list(tasks)
+        paces.update(dict.fromkeys(tasks, at_once))
+        return map_concurrently(spark, action, tasks, at_once)
+
+    monkeypatch.setattr(tuning, "map_concurrently", recording)
+    monkeypatch.setattr(tuning, "NODES_AT_ONCE", SMALL.most_nodes(experiment.train.count()))
+
+    cross_validate(experiment.space, experiment.train, [stump, SMALL], folds=2)
+
+    assert paces == {(SMALL, 0): 1, (SMALL, 1): 1, (stump, 0): 8, (stump, 1): 8}
+
+
+def test_fewer_forests_grow_side_by_side_as_their_rows_fill_the_cores():
+    paces = [tuning.forests_at_once(rows, 12, SMALL) for rows in (10**5, 10**6, 10**8)]
+
+    assert paces == [8, 3, 2]
+
+
 def test_among_equal_settings_the_smallest_wins():
     larger, worse = replace(SMALL, max_depth=9), replace(SMALL, num_trees=2)
     trials = [Trial(larger, (0.9, 0.7)), Trial(SMALL, (0.8, None)), Trial(worse, (0.5, 0.5))]
