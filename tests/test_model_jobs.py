@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pathlib import Path
+from unittest.mock import Mock
 
 import pandas as pd
 import pytest
@@ -10,13 +11,14 @@ import pytest
 from cartmood.catalog import JOBS
 from cartmood.concurrency import map_concurrently
 from cartmood.learning.forest import ForestSetting, SentimentModel
-from cartmood.learning.rows import TEXT_FEATURES, with_split
+from cartmood.learning.rows import FEATURES, TEXT_FEATURES, with_split
 from cartmood.learning.tuning import GRID
 from cartmood.operators.metrics import CELLS
 from cartmood.plans.basetables_sql import on_holdout
 from cartmood.plans.features_sql import MODEL_ROWS, TRAIN_VAL_TEST_SPLIT
 from cartmood.plans.preparation_sql import ITEMS_PRODUCTS_JOIN, TIMED_ORDERS
 from cartmood.plans.scoring_sql import SCORABLE_ROWS
+from cartmood.sources import tables
 from tests.brute_force import roc_area, slot_scores
 from tests.support import assert_same_rows, rows_of, run_sql
 
@@ -261,6 +263,17 @@ def test_the_riskiest_orders_come_first(spark, results, medium_shop, saved):
     )
 
 
+def test_explaining_risks_builds_the_training_rows_once(spark, awkward_shop, monkeypatch):
+    monkeypatch.setattr(tables, "read_training", read := Mock(wraps=tables.read_training))
+
+    explained = JOBS["explain_holdout_risk"](spark, awkward_shop)
+
+    scorable = run_sql(awkward_shop, SCORABLE_ROWS)["order_id"].to_pylist()
+    expected = [(order, feature) for order in scorable for feature in FEATURES]
+    assert rows_of(explained.select("order_id", "feature")) == rows_of(expected) != []
+    assert read.call_count == 1
+
+
 def test_tuning_compares_the_whole_grid_and_evaluates_its_winner(spark, small_shop, tmp_path):
     tuned = run_jobs(
         spark,
