@@ -5,13 +5,14 @@ from __future__ import annotations
 import math
 from dataclasses import replace
 from random import Random
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from cartmood.concurrency import map_concurrently
 from cartmood.functions.draws import SEED, draw
-from cartmood.learning import tuning
+from cartmood.learning import experiments, tuning
 from cartmood.learning.experiments import Experiment
 from cartmood.learning.explanations import explain_risks, typical_values
 from cartmood.learning.forest import (
@@ -180,6 +181,20 @@ def test_an_effect_is_the_risk_less_that_with_one_typical_feature(spark, model,
     assert_same_rows(explained, expected)
 
 
+def calls_a_forest(scores) -> bool:
+    return "UDF(" in scores._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_the_backtest_stacks_its_monthly_scores_without_their_forests(experiment, monkeypatch):
+    monkeypatch.setattr(experiments, "score_counts", count := Mock(wraps=experiments.score_counts))
+    month = F.make_date(F.lit(2024), draw(F.col("order_id"), 3) + 1, F.lit(1))
+
+    months = experiments.backtest(experiment.rows.withColumn("month_start", month)).collect()
+
+    assert [row.auc_roc > 0.85 for row in months] == [True, True]
+    assert not calls_a_forest(count.call_args.args[0])
+
+
 def test_cross_validation_equals_growing_every_forest(spark, experiment):
     grid = [SMALL, replace(SMALL, max_depth=2), replace(SMALL, num_trees=5)]
     train = experiment.train
