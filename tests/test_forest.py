@@ -195,6 +195,17 @@ def test_the_backtest_stacks_its_monthly_scores_without_their_forests(experiment
     assert not calls_a_forest(count.call_args.args[0])
 
 
+def test_feature_elimination_stacks_its_scores_without_their_forests(experiment, monkeypatch):
+    monkeypatch.setattr(experiments, "score_counts", count := Mock(wraps=experiments.score_counts))
+
+    steps = sorted(experiments.eliminate_features(experiment, fewest=20).collect())
+
+    base = experiment.fit().predict(experiment.rows.where("split = 'validation'")).toPandas()
+    assert [step.slot_count for step in steps] == [40, 20]
+    assert steps[0].auc_roc == pytest.approx(roc_area(base.label, base.probability))
+    assert not calls_a_forest(count.call_args.args[0])
+
+
 def test_cross_validation_equals_growing_every_forest(spark, experiment):
     grid = [SMALL, replace(SMALL, max_depth=2), replace(SMALL, num_trees=5)]
     train = experiment.train
