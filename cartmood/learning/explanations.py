@@ -45,8 +45,9 @@ def explain_risks(
         {name: F.when(feature == name, typical[name]).otherwise(column(name)) for name in typical}
     )
     shown = ("order_id", "feature", "is_typical", "risk")
+    # The variants of a row are alike and already follow each other.
     return (
-        model.predict(varied)
+        model.predict(varied, sort=False)
         .select(*shown, (F.col("risk") - risk).alias("effect"))
         .union(pairs.where(~matters).select(*shown, F.lit(0.0)))
     )

@@ -16,6 +16,7 @@ from cartmood.functions.names import quoted
 from cartmood.functions.sentiment import NEGATIVE_WEIGHT, class_weight
 from cartmood.learning.feature_space import FeatureSpace, Slot
 from cartmood.learning.rows import Features
+from cartmood.operators.frames import with_costly_column
 from cartmood.sources import storage
 from cartmood.sources.exports import check_replaceable
 from cartmood.sources.workspace import pin_layout
@@ -33,6 +34,9 @@ _ROWS_SIDE_BY_SIDE = 25_000
 
 _BLOCK_ROWS = 1000
 
+# The bits of a bigint, without its sign.
+_KEY_BITS = 63
+
 # Declaring two classes saves MLlib a pass and covers training rows of a single label.
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
@@ -164,12 +168,17 @@ class SentimentModel:
         shares = zip(self.space.slots, self.forest.featureImportances.toArray().tolist())
         return sorted(shares, key=lambda pair: (-pair[1], pair[0].slot))
 
-    def predict(self, rows: DataFrame) -> DataFrame:
-        """Add ``probability`` of a positive review and ``prediction`` to rows that are scorable."""
-        vectors = rows.withColumn("features", array_to_vector(self.space.features()))
+    def predict(self, rows: DataFrame, sort: bool = True) -> DataFrame:
+        """Add ``probability`` of a positive review and ``prediction`` to rows that are scorable.
+
+        Alike rows are faster to predict in a run. Turn ``sort`` off if they already come that way.
+        """
+        features = self.space.features()
+        ordered = self._alike_together(rows, features) if sort and not rows.isStreaming else rows
+        voted = self.forest.transform(ordered.withColumn("features", array_to_vector(features)))
+        # Below a plain projection, Spark would drop the sort once an aggregate or shuffle follows.
         return (
-            self.forest.transform(vectors)
-            .withColumn("probability", vector_to_array("probability")[1])
+            with_costly_column(voted, "probability", vector_to_array("probability")[1])
             .select(*map(quoted, rows.columns), "probability")
             .withColumn("prediction", (F.col("probability") > 0.5).cast("double"))
         )
@@ -181,6 +190,21 @@ class SentimentModel:
             {name: F.when(F.col("scorable"), F.col(name)) for name in ("probability", "prediction")}
         )
 
+    def _alike_together(self, rows: DataFrame, features: Column) -> DataFrame:
+        """Sort each partition so that neighbours take the same paths, which suits the CPU cache.
+
+        The key has a bit per slot, the most important first: whether the row is above the mean.
+        Sorted by the values themselves, neighbours would agree in the first amount and no other.
+        """
+        ranked = [self.space.slots.index(slot) for slot, _ in self.importances()[:_KEY_BITS]]
+        bits = (f"if(features[{at}] > 0, {2**bit}L, 0L)" for bit, at in enumerate(ranked[::-1]))
+        return (
+            rows.withColumn("features", features)
+            .withColumn("features", F.expr(" + ".join(bits)))
+            .sortWithinPartitions("features")
+            .drop("features")
+        )
+
 
 def _partition_count(row_count: int, side_by_side: bool) -> int:
     enough_rows = _ROWS_SIDE_BY_SIDE if side_by_side else _ROWS_ALONE

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import math
 from dataclasses import replace
+from itertools import groupby
 from random import Random
 from unittest.mock import Mock
 
 import pytest
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import functions as F
 
 from cartmood.concurrency import map_concurrently
@@ -119,6 +121,38 @@ def test_rows_with_a_gap_or_an_unseen_level_get_no_prediction(spark, model):
     assert [probability is None for _, probability in scored] == [False, True, True, True]
 
 
+def test_alike_rows_are_predicted_in_a_run_and_keep_their_probabilities(model, experiment):
+    rows = experiment.rows.coalesce(1)
+    vectors = rows.withColumn("features", array_to_vector(model.space.features()))
+    unsorted = model.forest.transform(vectors).select("order_id", vector_to_array("probability")[1])
+
+    predicted = model.predict(rows).collect()
+
+    by_slip = [row.payment_type == "bank_slip" for row in predicted]
+    assert [key for key, _ in groupby(by_slip)] == [False, True]
+    found = [(row.order_id, row.probability) for row in predicted]
+    assert sorted(found) == sorted(map(tuple, unsorted.collect()))
+
+
+def test_rows_are_sorted_for_the_forest_even_if_only_totals_are_asked_for(model, experiment):
+    highest = model.predict(experiment.rows).groupBy("split").agg(F.max("probability"))
+
+    plan = highest._jdf.queryExecution().optimizedPlan().toString()
+
+    assert "Sort [" in plan[plan.rindex("UDF(") :]
+
+
+def test_a_stream_is_predicted_like_a_table(spark, model, experiment, tmp_path):
+    inbox, outbox, progress = (str(tmp_path / name) for name in ("in", "out", "progress"))
+    experiment.rows.write.parquet(inbox)
+
+    predicted = model.predict(spark.readStream.schema(experiment.rows.schema).parquet(inbox))
+    writer = predicted.writeStream.trigger(availableNow=True)
+    writer.start(outbox, checkpointLocation=progress).awaitTermination()
+
+    assert rows_of(spark.read.parquet(outbox)) == rows_of(model.predict(experiment.rows))
+
+
 def test_held_out_labels_do_not_reach_a_leak_free_model(spark, basetable):
     review = F.when(F.col("split") == TRAIN, F.col("review")).otherwise("negative")
     relabelled = with_split(basetable).withColumn("review", review).drop("split")
