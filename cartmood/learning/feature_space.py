@@ -38,6 +38,13 @@ class Slot:
         # Without tests for null and for a zero divisor, the code of 40 slots fits the JIT's limit.
         return (value.eqNullSafe(self.level).cast("double") - self.mean) * (1 / self.deviation)
 
+    def is_above_mean(self) -> Column:
+        """Whether the row's value exceeds the mean. For an indicator, whether it has the level."""
+        value = column(self.feature)
+        if self.level is None:
+            return value.cast("double") > self.mean
+        return value.eqNullSafe(self.level)
+
 
 @dataclass(frozen=True)
 class FeatureSpace:

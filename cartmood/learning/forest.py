@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -34,8 +35,8 @@ _ROWS_SIDE_BY_SIDE = 25_000
 
 _BLOCK_ROWS = 1000
 
-# The bits of a bigint, without its sign.
-_KEY_BITS = 63
+# That many bits can tell the rows of a partition apart, so further ones would only add code.
+_KEY_BITS = 20
 
 # Declaring two classes saves MLlib a pass and covers training rows of a single label.
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
@@ -174,7 +175,7 @@ class SentimentModel:
         Alike rows are faster to predict in a run. Turn ``sort`` off if they already come that way.
         """
         features = self.space.features()
-        ordered = self._alike_together(rows, features) if sort and not rows.isStreaming else rows
+        ordered = self._alike_together(rows) if sort and not rows.isStreaming else rows
         voted = self.forest.transform(ordered.withColumn("features", array_to_vector(features)))
         # Below a plain projection, Spark would drop the sort once an aggregate or shuffle follows.
         return (
@@ -190,20 +191,20 @@ class SentimentModel:
             {name: F.when(F.col("scorable"), F.col(name)) for name in ("probability", "prediction")}
         )
 
-    def _alike_together(self, rows: DataFrame, features: Column) -> DataFrame:
+    def _alike_together(self, rows: DataFrame) -> DataFrame:
         """Sort each partition so that neighbours take the same paths, which suits the CPU cache.
 
         The key has a bit per slot, the most important first: whether the row is above the mean.
         Sorted by the values themselves, neighbours would agree in the first amount and no other.
+        Read off the feature array, the bits would take more code than the JIT compiles.
         """
-        ranked = [self.space.slots.index(slot) for slot, _ in self.importances()[:_KEY_BITS]]
-        bits = (f"if(features[{at}] > 0, {2**bit}L, 0L)" for bit, at in enumerate(ranked[::-1]))
-        return (
-            rows.withColumn("features", features)
-            .withColumn("features", F.expr(" + ".join(bits)))
-            .sortWithinPartitions("features")
-            .drop("features")
+        ranked = [slot for slot, _ in self.importances()[:_KEY_BITS]]
+        bits = (
+            F.when(slot.is_above_mean(), 2**bit).otherwise(0)
+            for bit, slot in enumerate(reversed(ranked))
         )
+        keyed = rows.withColumn("features", reduce(lambda key, bit: key.bitwiseOR(bit), bits))
+        return keyed.sortWithinPartitions("features").drop("features")
 
 
 def _partition_count(row_count: int, side_by_side: bool) -> int:

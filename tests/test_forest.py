@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 from dataclasses import replace
 from itertools import groupby
 from random import Random
@@ -32,6 +33,9 @@ from tests.support import assert_same_rows, rows_of, table
 
 SMALL = ForestSetting(num_trees=12, max_depth=5, min_node_rows=10)
 
+# The JVM interprets a longer method, however often it runs.
+JIT_METHOD_BYTES = 8000
+
 
 def planted_rows(size: int = 3000) -> list[dict]:
     """Orders that are mostly disliked when paid by bank slip, with copies and unusable rows."""
@@ -142,6 +146,17 @@ def test_rows_are_sorted_for_the_forest_even_if_only_totals_are_asked_for(model,
     assert "Sort [" in plan[plan.rindex("UDF(") :]
 
 
+@pytest.mark.parametrize("method", ["predict", "score"])
+def test_the_code_around_the_forest_is_short_enough_to_compile(model, experiment, capsys, method):
+    predicted = getattr(model, method)(experiment.rows)
+    predicted.collect()
+
+    predicted.explain("codegen")
+
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert max(map(int, sizes)) <= JIT_METHOD_BYTES
+
+
 def test_a_stream_is_predicted_like_a_table(spark, model, experiment, tmp_path):
     inbox, outbox, progress = (str(tmp_path / name) for name in ("in", "out", "progress"))
     experiment.rows.write.parquet(inbox)
