Read whole numbers written as 5.0 without a failing cast

Symptom: load_decimal_exports spent nearly all its CPU turning CSV text into ints.
Evidence: On 0.05 GB its four parsing stages took 116 JVM CPU seconds. Every "5.0" first failed the int cast, which Spark does by exception, and was then parsed again as a decimal and a double.
Fix: whole_number cuts off a fraction of zeros before the first cast. Every other spelling takes the same path as before and gives the same value.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1320 -> 436 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.94 -> 3.91 GB, longest task 38 -> 7 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 7500 -> 1386 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 23.59 -> 23.44 GB, longest task 164 -> 14 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 1390 -> 426 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.94 -> 3.91 GB, longest task 36 -> 7 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -21,6 +21,7 @@ _WELL_QUOTED = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 _QUOTING = r'\A"|"\z|"(")'
 
 _WHOLE_NUMBER = r"\A[+-]?\d++\z"
+_ZERO_FRACTION = r"\A[+-]?\d++\.0++\z"
 _NUMBER = r"\A[+-]?\d++(?:\.\d++)?(?:[eE][+-]?\d++)?\z"
 
 
@@ -65,7 +66,10 @@ def whole_number(text: Column, data_type: T.DataType) -> Column:
     exact = text.try_cast("decimal(38,18)")
     lost_digits = (text.try_cast("double") != exact) | text.rlike(r"\.\d{18,}[1-9]")
     is_whole = (exact % 1 == 0) & ~lost_digits
-    return F.coalesce(text.try_cast(data_type), F.when(is_whole, exact.try_cast(data_type)))
+    # A cast that fails costs an exception, so the usual ".0" is cut off before the first one.
+    has_zero_fraction = text.contains(".") & text.rlike(_ZERO_FRACTION)
+    digits = F.when(has_zero_fraction, F.substring_index(text, ".", 1)).otherwise(text)
+    return F.coalesce(digits.try_cast(data_type), F.when(is_whole, exact.try_cast(data_type)))
 
 
 def is_written_as(text: Column, data_type: T.DataType) -> Column:

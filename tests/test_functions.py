@@ -10,9 +10,10 @@ from itertools import permutations, product
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType
 
 from cartmood.functions.amounts import amount_ratio, total_amount
-from cartmood.functions.csv_text import split_fields, split_lines
+from cartmood.functions.csv_text import split_fields, split_lines, whole_number
 from cartmood.functions.draws import draw_name
 from cartmood.functions.statistics import chi_square_tail, repeatable_sum
 from cartmood.functions.times import parse_time
@@ -109,6 +110,21 @@ def test_lines_lose_their_endings_and_only_a_leading_byte_order_mark(spark):
     assert lines == [["a", "﻿b\rc", "", "d"], [""]]
 
 
+def test_a_zero_fraction_is_cut_off_before_any_cast_is_tried(spark, capsys):
+    readable = {"5": 5, "5.000": 5, "+007.0": 7, "-0.0": 0, "-2147483648.0": -(2**31)}
+    unusual = {"5.": 5, ".0": 0, " 5.0 ": 5, "5.0\n": 5, "5.0e1": 50}
+    unreadable = [None, "", ".", "5.01", "5.0.0", "5 .0", "--5.0", "NA.0", "2147483648.0"]
+    expected = readable | unusual | dict.fromkeys(unreadable)
+    texts = small_frame(spark, zip(expected), "text string").repartition(2)
+
+    numbers = texts.withColumn("number", whole_number(F.col("text"), IntegerType()))
+
+    numbers.explain()
+    first_cast = capsys.readouterr().out.split("try_cast(")[1]
+    assert "substring_index" in first_cast
+    assert dict(numbers.collect()) == expected
+
+
 def test_draws_keep_to_their_odds_and_change_with_the_seed(spark):
     odds, size = {"often": 70, "seldom": 30}, 20_000
     key = F.col("id").cast("string")
