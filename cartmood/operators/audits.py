Add up whole numbers while a CSV table is loaded

Symptom: load_decimal_exports read every typed table back only to count and sum its int columns.
Evidence: It read 10,429,465 rows for 2,606,910 input rows. A quarter of them came from four scans of the tables just written, each with a shuffle of its own.
Fix: csv_number_audit observes the counts and sums as the typed rows are written. The tables are still loaded in full, and the check for stray quotes stays.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1320 -> 436 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.94 -> 3.91 GB, longest task 38 -> 7 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 7500 -> 1386 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 23.59 -> 23.44 GB, longest task 164 -> 14 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 1390 -> 426 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.94 -> 3.91 GB, longest task 36 -> 7 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from cartmood.operators.frames import stack
@@ -46,14 +46,23 @@ def null_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def whole_number_profile(table: DataFrame, unreadable: Mapping[str, int]) -> list[tuple]:
-    """Per int column: its name, the rows, the values read, empty and unreadable, and their sum."""
+def observe_whole_numbers(table: DataFrame, totals: Observation) -> DataFrame:
+    """The same rows. As they pass, they and the values of each int column are added up."""
     names = [name for name, kind in table.dtypes if kind == "int"]
-    figures = (F.array(F.count(name), F.zeroifnull(F.sum(name))) for name in names)
-    rows, *measured = table.agg(F.count("*"), *figures).first()
+    figures = (F.array(F.count(name), F.zeroifnull(F.sum(name))).alias(name) for name in names)
+    return table.observe(totals, F.count("*").alias("_rows"), *figures)
+
+
+def whole_number_profile(totals: Observation, unreadable: Mapping[str, int]) -> list[tuple]:
+    """Per int column: its name, the rows, the values read, empty and unreadable, and their sum.
+
+    ``totals`` comes from :func:`observe_whole_numbers`, once those rows have been written.
+    """
+    measured = dict(totals.get)
+    rows = measured.pop("_rows")
     return [
         (name, rows, values, rows - values - unreadable[name], unreadable[name], total)
-        for name, (values, total) in zip(names, measured)
+        for name, (values, total) in measured.items()
     ]
 
 

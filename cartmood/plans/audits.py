@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+from functools import partial
 from itertools import chain
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cartmood.concurrency import map_concurrently
@@ -33,8 +34,10 @@ def csv_number_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     present = set(storage.list_names(spark, data_dir))
 
     def audit(name: str) -> list[tuple]:
-        rows, faults = load_csv(spark, storage.join(data_dir, f"{name}.csv"), INPUT_TABLES[name])
-        return [(name, *entry) for entry in audits.whole_number_profile(rows, faults)]
+        path, totals = storage.join(data_dir, f"{name}.csv"), Observation()
+        add_up = partial(audits.observe_whole_numbers, totals=totals)
+        _, faults = load_csv(spark, path, INPUT_TABLES[name], add_up)
+        return [(name, *entry) for entry in audits.whole_number_profile(totals, faults)]
 
     found = map_concurrently(spark, audit, [n for n in INPUT_TABLES if f"{n}.csv" in present])
     return small_frame(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from dataclasses import astuple, dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -81,15 +82,19 @@ def fault_counts(texts: DataFrame, schema: StructType, origin: str) -> list[Colu
 
 
 def load_csv(
-    spark: SparkSession, path: str, schema: StructType
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    last_step: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> tuple[DataFrame, dict[str, int]]:
     """A CSV table in its declared schema, and its :func:`fault_counts`, which are also logged.
 
-    It is parsed once into a scratch table, however often a job goes on to scan it.
+    It is parsed once into a scratch table, however often a job goes on to scan it. The typed rows
+    pass through ``last_step`` on their way there, where a caller can observe them without a scan.
     """
     texts, faults = CsvTable.at(spark, path, schema).texts(spark.read.load), Observation()
     counted = texts.observe(faults, *fault_counts(texts, schema, path))
-    rows = materialize(conform(counted, schema, path))
+    rows = materialize(last_step(conform(counted, schema, path)))
     if found := {name: count for name, count in faults.get.items() if count}:
         log.warning("%s has malformed rows, or values that were read as null: %s", path, found)
     return rows, faults.get

@@ -6,8 +6,9 @@ import importlib
 import importlib.util
 import math
 import os
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from pathlib import Path
+from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
@@ -70,6 +71,18 @@ def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSessi
     return session
 
 
+def jobs_run_by(spark: SparkSession, action: Callable[[], object]) -> int:
+    """The number of Spark jobs that the action starts."""
+    context, group = spark.sparkContext, uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    return len(context.statusTracker().getJobIdsForGroup(group))
+
+
 def losing_each_task_once(rows: DataFrame) -> DataFrame:
     """The same rows, from tasks whose first attempt fails after it has passed on a batch."""
 

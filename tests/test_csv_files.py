@@ -14,7 +14,7 @@ from cartmood.plans.exports import deliver_predictions
 from cartmood.sources.csv_files import CsvTable, MalformedCsvError
 from cartmood.sources.schemas import PAYMENTS, REVIEWS
 from cartmood.sources.tables import load_csv, read_table
-from tests.support import rows_of, session_with
+from tests.support import jobs_run_by, rows_of, session_with
 
 GOOD_ROWS = [(f"o{number}", 1, "card", 2, 3.5) for number in range(1000)]
 
@@ -108,6 +108,28 @@ def test_whole_numbers_may_be_written_as_decimals_but_are_never_rounded(spark, t
     assert rows_of(csv_number_audit(spark, str(tmp_path))) == [audit]
 
 
+@pytest.mark.parametrize(
+    "lines, installments, sequential",
+    [
+        ([], (0, 0, 0, 0, 0), (0, 0, 0, 0, 0)),
+        (["o,2.0,a,NA,1"] * 2 + [",,,,", ",-1.5,a,,", "short,3"], (5, 0, 3, 2, 0), (5, 3, 1, 1, 7)),
+    ],
+)
+def test_the_number_audit_adds_no_pass_to_the_load(
+    spark, tmp_path, lines, installments, sequential
+):
+    path = write_lines(tmp_path / "order_payments.csv", PAYMENTS, lines)
+
+    loading = jobs_run_by(spark, lambda: load_csv(spark, path, PAYMENTS))
+    auditing = jobs_run_by(spark, lambda: csv_number_audit(spark, str(tmp_path)))
+
+    assert rows_of(csv_number_audit(spark, str(tmp_path))) == [
+        ("order_payments", "payment_installments", *installments),
+        ("order_payments", "payment_sequential", *sequential),
+    ]
+    assert auditing == loading > 0
+
+
 @pytest.mark.parametrize("odd_id, is_split", [('say "hi", ok', True), ("two\nlines", False)])
 def test_the_predictions_file_comes_back_whole(small_tasks, tmp_path, odd_id, is_split):
     rows = [(order_id, 1.0) for order_id, *_ in GOOD_ROWS] + [(odd_id, 0.0), ("", 0.0), (None, 1.0)]
