@@ -5,7 +5,7 @@ from __future__ import annotations
 import hashlib
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -47,13 +47,20 @@ class DeliveryLog:
             )
 
     def add(self, delivery: Delivery) -> None:
-        """Save a delivery, unless one with the same rows is saved already."""
-        parts = {"orders": delivery.orders, "reviews": delivery.reviews}
-        checksums = map_concurrently(self.spark, _checksum, parts.values())
-        name = hashlib.sha256(repr(checksums).encode()).hexdigest()[:32]
-        if name not in self.names(SAVED):
-            map_concurrently(self.spark, lambda p: overwrite(parts[p], self._path(name, p)), parts)
-            self.mark(SAVED, name)
+        """Save a delivery, unless one with the same rows is saved already.
+
+        Its rows are read once, into a draft that is kept only if their digest turns out to be new.
+        """
+        draft = storage.make_scratch_folder(self.spark, self._path())
+        name = self._write(delivery, draft)
+        if name in self.names(SAVED):
+            return
+        if storage.exists(self.spark, self._path(name)):
+            # A stop left these rows without a receipt, so they may be incomplete.
+            self._write(delivery, self._path(name))
+        else:
+            storage.keep_scratch_folder(self.spark, draft, self._path(name))
+        self.mark(SAVED, name)
 
     def mark(self, state: str, name: str) -> None:
         """Publish a delivery's receipt for that state."""
@@ -72,11 +79,23 @@ class DeliveryLog:
 
         return Delivery(rows("orders", ORDERS), rows("reviews", REVIEWS))
 
-    def _path(self, name: str, part: str) -> str:
-        return storage.join(self.folder, "rows", name, part)
+    def _write(self, delivery: Delivery, folder: str) -> str:
+        """Write the rows and return their digest, taken as they pass."""
+        parts = {"orders": delivery.orders, "reviews": delivery.reviews}
+
+        def write(part: str) -> tuple:
+            written = Observation()
+            overwrite(parts[part].observe(written, *_checksum()), storage.join(folder, part))
+            return tuple(written.get.values())
+
+        checksums = map_concurrently(self.spark, write, parts)
+        return hashlib.sha256(repr(checksums).encode()).hexdigest()[:32]
+
+    def _path(self, *names: str) -> str:
+        return storage.join(self.folder, "rows", *names)
 
 
-def _checksum(rows: DataFrame) -> tuple:
+def _checksum() -> list[Column]:
     """The same for the same rows in any order. JSON tells which of a row's values are null."""
     row_hash = F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(28,0)")
-    return tuple(rows.agg(F.count("*"), F.sum(row_hash)).first())
+    return [F.count("*").alias("rows"), F.sum(row_hash).alias("hashes")]
