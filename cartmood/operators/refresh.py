@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import replace
+from functools import cache, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartmood.concurrency import map_concurrently
+from cartmood.concurrency import run_together
 from cartmood.operators.basetable import build_basetable
 from cartmood.operators.frames import stack
 from cartmood.operators.orders import customer_history, purchase_time
 from cartmood.operators.reviews import LABEL_COLUMNS
-from cartmood.operators.skew import balanced_join
+from cartmood.operators.sizes import is_small
+from cartmood.operators.skew import balanced_join, hot_keys, salted_join
 from cartmood.sources.deliveries import Delivery
 from cartmood.sources.tables import Shop
 from cartmood.sources.workspace import materialize
@@ -23,6 +26,8 @@ UNCHANGED = "unchanged"
 
 _HISTORY_COLUMNS = ("order_id", "customer_id", "order_purchase_timestamp")
 
+HotKeys = Callable[[str], dict[object, int]]
+
 
 def with_delivery(shop: Shop, delivery: Delivery) -> Shop:
     """The shop after a delivery."""
@@ -41,7 +46,15 @@ def split_at(shop: Shop, cutoff: str) -> tuple[Shop, Delivery]:
     return before, Delivery(shop.orders.where(~bought_before), shop.reviews.where(~answered_before))
 
 
-def rebuild_affected(before: Shop, delivery: Delivery) -> DataFrame:
+def hot_order_keys(before: Shop, delivery: Delivery) -> HotKeys:
+    """The hot keys in a column of all orders, sampled when first needed and then remembered.
+
+    They also serve for some of the orders and for the base table, where no key has more rows.
+    """
+    return cache(partial(hot_keys, with_delivery(before, delivery).orders))
+
+
+def rebuild_affected(before: Shop, delivery: Delivery, hot: HotKeys | None = None) -> DataFrame:
     """The base table rows, after the delivery, of just the orders that it can affect.
 
     ``before`` holds the inputs without the delivery. The rows are built from the inputs and not
@@ -49,32 +62,34 @@ def rebuild_affected(before: Shop, delivery: Delivery) -> DataFrame:
     """
     spark = before.orders.sparkSession
     # Each step is saved, so Spark knows its size and leaves the large tables unshuffled if it can.
-    affected = materialize(_affected_orders(before.orders, delivery))
+    affected = materialize(_affected_orders(before.orders, delivery, hot))
     after = with_delivery(before, delivery)
-    orders, items, payments, reviews = map_concurrently(
+    orders, items, payments, reviews = run_together(
         spark,
-        lambda rows: materialize(_matching(rows, affected)),
-        [after.orders, after.items, after.payments, after.reviews.select(*LABEL_COLUMNS)],
+        lambda: materialize(_matching(after.orders, affected, hot)),
+        lambda: materialize(_matching(after.items, affected)),
+        lambda: materialize(_matching(after.payments, affected)),
+        lambda: materialize(_matching(after.reviews.select(*LABEL_COLUMNS), affected)),
     )
     part = Shop(before.products, orders, items, payments, reviews)
-    return materialize(build_basetable(part, history=_history_of(orders, after.orders)))
+    return materialize(build_basetable(part, history=_history_of(orders, after.orders, hot)))
 
 
-def changed_rows(saved: DataFrame, rebuilt: DataFrame) -> DataFrame:
+def changed_rows(saved: DataFrame, rebuilt: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     """The rebuilt rows of every order that is not saved like that, with their ``change_kind``.
 
     A delivery only adds input rows, so no saved order can lose its place in the table.
     """
-    old = _matching(saved.select(rebuilt.columns), rebuilt.select("order_id").distinct())
+    old = _matching(saved.select(rebuilt.columns), rebuilt.select("order_id").distinct(), hot)
     return balanced_join(rebuilt, _changes(old, rebuilt), "order_id")
 
 
-def _affected_orders(earlier: DataFrame, delivery: Delivery) -> DataFrame:
+def _affected_orders(earlier: DataFrame, delivery: Delivery, hot: HotKeys | None) -> DataFrame:
     """The delivery's own orders, and the older orders of customers whose features it moves.
 
     The guest account is in every delivery but its features never move, so its orders stay out.
     """
-    returning = materialize(_history_of(delivery.orders, earlier))
+    returning = materialize(_history_of(delivery.orders, earlier, hot))
     together = returning.unionByName(delivery.orders.select(*_HISTORY_COLUMNS))
     features = ["customer_id", "is_repeat_customer", "first_order_date"]
     before, after = (customer_history(rows).select(features) for rows in (returning, together))
@@ -83,9 +98,10 @@ def _affected_orders(earlier: DataFrame, delivery: Delivery) -> DataFrame:
     return stack(rows.select("order_id") for rows in touched).distinct()
 
 
-def _history_of(orders: DataFrame, all_orders: DataFrame) -> DataFrame:
+def _history_of(orders: DataFrame, all_orders: DataFrame, hot: HotKeys | None) -> DataFrame:
     """All order rows of the customers behind some orders."""
-    return _matching(all_orders.select(*_HISTORY_COLUMNS), orders.select("customer_id").distinct())
+    customers = orders.select("customer_id").distinct()
+    return _matching(all_orders.select(*_HISTORY_COLUMNS), customers, hot)
 
 
 def _changes(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -106,6 +122,9 @@ def _changes(old: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
-def _matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
+def _matching(rows: DataFrame, keys: DataFrame, hot: HotKeys | None = None) -> DataFrame:
+    """The rows with one of the keys. With ``hot``, they need not be sampled for hot keys."""
     [key] = keys.columns
-    return balanced_join(rows, keys, key, "left_semi")
+    if hot is None or is_small(keys) or is_small(rows):
+        return balanced_join(rows, keys, key, "left_semi")
+    return salted_join(rows, keys, key, "left_semi", hot(key))

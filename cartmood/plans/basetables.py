@@ -15,6 +15,7 @@ from cartmood.operators.frames import small_frame
 from cartmood.operators.refresh import (
     UNCHANGED,
     changed_rows,
+    hot_order_keys,
     rebuild_affected,
     split_at,
     with_delivery,
@@ -120,8 +121,10 @@ def apply_delivery(table: KeyedTable, start: Shop, delivery: Delivery) -> int:
     if not pending:
         return 0
     before = with_delivery(start, deliveries.read(merged)) if merged else start
-    rebuilt = rebuild_affected(before, deliveries.read(pending))
-    changes = materialize(changed_rows(table.read(), rebuilt))
+    arrived = deliveries.read(pending)
+    hot = hot_order_keys(before, arrived)
+    rebuilt = rebuild_affected(before, arrived, hot)
+    changes = materialize(changed_rows(table.read(), rebuilt, hot))
     row_count = changes.count()
     if row_count:
         table.upsert(changes, table.next_version())

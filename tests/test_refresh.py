@@ -2,11 +2,28 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from datetime import datetime
 
+import pytest
+from pyspark.sql import functions as F
+
+from cartmood.operators import refresh, skew
+from cartmood.operators.basetable import build_basetable
+from cartmood.operators.skew import hot_keys
+from cartmood.plans.basetables import apply_delivery, open_refreshed_basetable
+from cartmood.plans.basetables_sql import BASETABLE_INCREMENTAL_REFRESH
 from cartmood.sources.deliveries import SAVED, Delivery, DeliveryLog
 from cartmood.sources.schemas import ORDERS, REVIEWS
-from tests.support import jobs_run_by, losing_each_task_once, rows_of, table
+from cartmood.sources.tables import read_training
+from tests.support import (
+    assert_same_rows,
+    jobs_run_by,
+    losing_each_task_once,
+    rows_of,
+    run_sql,
+    table,
+)
 
 ODD_ORDERS = [{"order_id": "a", "order_approved_at": datetime(2024, 3, 10, 2, 30)}] * 2 + [{}]
 
@@ -48,3 +65,39 @@ def test_rows_that_a_stop_left_without_a_receipt_are_written_again(spark, tmp_pa
     log.add(delivery)
 
     assert rows_of(log.read(log.names(SAVED)).orders) == rows_of(delivery.orders)
+
+
+@pytest.mark.parametrize(
+    "session, expected", [("large_scale", {"customer_id": 1, "order_id": 1}), ("spark", {})]
+)
+def test_a_merge_samples_the_orders_once_per_key_and_not_at_all_for_a_small_delivery(
+    request, crowded_shop, tmp_path, monkeypatch, session, expected
+):
+    session = request.getfixturevalue(session)
+    before, delivery = refresh.split_at(read_training(session, crowded_shop), "2024-06-01")
+    saved = open_refreshed_basetable(session, str(tmp_path))
+    saved.upsert(build_basetable(before).withColumn("change_kind", F.lit("unchanged")), 0)
+    whole_tables, sampled = {*before.orders.inputFiles(), *saved.read().inputFiles()}, []
+
+    def noting_samples(rows, key):
+        if whole_tables.intersection(rows.inputFiles()):
+            sampled.append(key)
+        return hot_keys(rows, key)
+
+    with monkeypatch.context() as patch:
+        for module in (skew, refresh):
+            patch.setattr(module, "hot_keys", noting_samples, raising=False)
+        apply_delivery(saved, before, delivery)
+
+    assert_same_rows(saved.read(), run_sql(crowded_shop, BASETABLE_INCREMENTAL_REFRESH))
+    assert Counter(sampled) == expected
+
+
+def test_the_hot_keys_of_the_orders_still_spread_the_saved_rows(large_scale, crowded_shop, capsys):
+    shop = read_training(large_scale, crowded_shop)
+    hot = refresh.hot_order_keys(*refresh.split_at(shop, "2024-06-01"))
+
+    refresh.changed_rows(shop.orders, table(large_scale, ORDERS, *ODD_ORDERS), hot).explain()
+
+    assert list(hot("order_id")) == ["to0"] and list(hot("customer_id")) == ["c0"]
+    assert "_salt" in capsys.readouterr().out
