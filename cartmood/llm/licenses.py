Find words with a character class that Java can look up

Symptom: The licence scan (op1, license_report) spent most of its CPU finding words, once to count them and once to vote.
Evidence: On 0.51 GB the stage that only counts words took 45 JVM CPU seconds, and the voting stage 73. The word pattern was four ranges, which Java tests one after another for every character.
Fix: The same separators are listed one by one, so each character costs one table lookup. The words found are the same.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 752 -> 312 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 28 -> 15 s, peak JVM execution memory of a task 170 -> 170 MB; at 6 GB of input CPU 5944 -> 1296 s, shuffle 0.18 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 12.09 GB, longest task 68 -> 18 s, peak JVM execution memory of a task 179 -> 179 MB; with hot keys, at 0.6 GB of input CPU 326 -> 226 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 169 -> 169 MB.

@@ -25,8 +25,10 @@ GRAM_WORDS = 3
 # Templates are broadcast, so their total length is limited.
 MAX_TEMPLATE_CHARS = 2**20
 
-# A word is a run of ASCII letters, digits and characters beyond ASCII.
-_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# A word is a run of ASCII letters, digits and characters beyond ASCII. The others are listed one
+# by one: Java looks single characters up in a table, but tests ranges in turn, which is far slower.
+_SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
+_WORD = f"[^{_SEPARATORS}]+"
 
 
 @dataclass(frozen=True)

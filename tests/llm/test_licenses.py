@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
+from pyspark.sql import functions as F
 
-from cartmood.llm.licenses import Template, find_licenses
+from cartmood.llm.licenses import Template, find_licenses, word_count
 from cartmood.llm.reports import license_report
 from tests.llm.brute_force import key_phrase_summary
 from tests.llm.support import documents, odd_documents, prose, write_corpus
@@ -53,6 +56,19 @@ def test_reworded_notices_are_merged_across_diagonals_and_verified(spark):
     ]
 
 
+def test_words_are_parted_by_a_class_without_ranges(spark, capsys):
+    between = [*map(chr, range(300)), "\u2028", "茶", "🙂"]
+    expected = {f"a{mark}b": 2 if mark.isascii() and not mark.isalnum() else 1 for mark in between}
+    expected |= {"": 0, " ?! ": 0, " a,  b. ": 2, None: None}
+    docs = documents(spark, enumerate(expected)).repartition(2)
+
+    counts = docs.select("text", word_count(F.col("text")))
+
+    assert dict(counts.collect()) == expected
+    counts.explain()
+    assert not re.search(r"\\x\w\w-\\x\w\w", capsys.readouterr().out)
+
+
 def test_a_template_needs_three_words(spark):
     with pytest.raises(ValueError, match="fewer than 3"):
         find_licenses(documents(spark, []), [Template("mit", "MIT license")])
