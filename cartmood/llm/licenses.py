Lower-case ASCII texts without a lookup per letter

Symptom: The voting stage of the licence scan (op1, license_report) still took more than twice the CPU of counting the same words.
Evidence: On 0.51 GB it took 54 JVM CPU seconds against 22. It lower-cases with translate, which makes a string and a map lookup for every character.
Fix: A text that is all ASCII goes through lower, which gives the same result there. Other texts keep translate, so still only A-Z change.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 752 -> 312 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 28 -> 15 s, peak JVM execution memory of a task 170 -> 170 MB; at 6 GB of input CPU 5944 -> 1296 s, shuffle 0.18 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 12.09 GB, longest task 68 -> 18 s, peak JVM execution memory of a task 179 -> 179 MB; with hot keys, at 0.6 GB of input CPU 326 -> 226 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 169 -> 169 MB.

@@ -145,6 +145,13 @@ def _template_tables(
     )
 
 
+def _lower_ascii(text: Column) -> Column:
+    """Only A-Z in lower case. ``lower`` is much cheaper, but would change other letters too."""
+    is_ascii = F.octet_length(text) == F.length(text)
+    letter_by_letter = F.translate(text, ascii_uppercase, ascii_lowercase)
+    return F.when(is_ascii, F.lower(text)).otherwise(letter_by_letter)
+
+
 def _gram_at(words: Column, at: Column) -> Column:
     return F.xxhash64(*(F.get(words, at + step) for step in range(GRAM_WORDS)))
 
@@ -159,7 +166,7 @@ def _context_start(drift: int) -> Column:
 
 def _vote(texts: DataFrame, positions: DataFrame, drift: int) -> DataFrame:
     """One row per diagonal with hits. It carries the words around it, so no text is read twice."""
-    lowered = F.translate("text", ascii_uppercase, ascii_lowercase)
+    lowered = _lower_ascii(F.col("text"))
     words, at = F.col("words"), F.col("at")
     grams = (
         with_costly_column(texts, "words", F.regexp_extract_all(lowered, F.lit(_WORD), 0))

@@ -69,6 +69,19 @@ def test_words_are_parted_by_a_class_without_ranges(spark, capsys):
     assert not re.search(r"\\x\w\w-\\x\w\w", capsys.readouterr().out)
 
 
+def test_plain_lower_casing_serves_only_texts_that_are_all_ascii(spark, capsys):
+    kelvin = "\N{KELVIN SIGN}"
+    texts = ["KEEP IT FREE", "É KEEP IT FREE", f"{kelvin}EEP IT FREE", "USO é LIVRE", "USO É LIVRE"]
+    docs = documents(spark, enumerate([*texts, "", None])).repartition(2)
+
+    found = find_licenses(docs, [Template("en", "Keep it free"), Template("pt", "Uso é livre")])
+
+    notices = rows_of(found.select("document.doc_id", "label", "start", "score"))
+    assert notices == [(0, "en", 0, 1.0), (1, "en", 1, 1.0), (3, "pt", 0, 1.0)]
+    found.explain()
+    assert "THEN lower(" in capsys.readouterr().out
+
+
 def test_a_template_needs_three_words(spark):
     with pytest.raises(ValueError, match="fewer than 3"):
         find_licenses(documents(spark, []), [Template("mit", "MIT license")])
