@@ -90,14 +90,29 @@ def _affected_orders(earlier: DataFrame, delivery: Delivery, hot: HotKeys | None
     The guest account is in every delivery but its features never move, so its orders stay out.
     """
     returning = materialize(_history_of(delivery.orders, earlier, hot))
-    together = returning.unionByName(delivery.orders.select(*_HISTORY_COLUMNS))
-    features = ["customer_id", "is_repeat_customer", "first_order_date"]
-    before, after = (customer_history(rows).select(features) for rows in (returning, together))
-    older = _matching(returning, before.subtract(after).select("customer_id"))
+    older = _matching(returning, _moved_customers(returning, delivery.orders))
     touched = (older, delivery.orders, delivery.reviews)
     return stack(rows.select("order_id") for rows in touched).distinct()
 
 
+def _moved_customers(earlier: DataFrame, new: DataFrame) -> DataFrame:
+    """The earlier customers whose repeat flag or first purchase the new orders change."""
+    is_earlier = F.col("is_earlier")
+    together = earlier.withColumn("is_earlier", F.lit(True)).unionByName(
+        new.select(*_HISTORY_COLUMNS).withColumn("is_earlier", F.lit(False))
+    )
+    history = customer_history(
+        together,
+        F.bool_or(is_earlier).alias("known_before"),
+        F.count(F.when(is_earlier, F.col("order_id"))).alias("count_before"),
+        F.min(F.when(is_earlier, purchase_time())).alias("first_before"),
+    )
+    starts_repeating = (F.col("is_repeat_customer") == 1) & (F.col("count_before") <= 1)
+    first_moves = ~F.col("first_order_date").eqNullSafe(F.col("first_before"))
+    moves = F.col("known_before") & (starts_repeating | first_moves)
+    return history.where(moves).select("customer_id")
+
+
 def _history_of(orders: DataFrame, all_orders: DataFrame, hot: HotKeys | None) -> DataFrame:
     """All order rows of the customers behind some orders."""
     customers = orders.select("customer_id").distinct()

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from cartmood.operators import refresh, skew
 from cartmood.operators.basetable import build_basetable
+from cartmood.operators.frames import small_frame
 from cartmood.operators.skew import hot_keys
 from cartmood.plans.basetables import apply_delivery, open_refreshed_basetable
 from cartmood.plans.basetables_sql import BASETABLE_INCREMENTAL_REFRESH
@@ -101,3 +102,28 @@ def test_the_hot_keys_of_the_orders_still_spread_the_saved_rows(large_scale, cro
 
     assert list(hot("order_id")) == ["to0"] and list(hot("customer_id")) == ["c0"]
     assert "_salt" in capsys.readouterr().out
+
+
+def test_one_aggregation_finds_the_customers_whose_older_orders_change(spark, capsys):
+    january, june = "2024-01-01 00:00:00", "2024-06-01 00:00:00"
+    # Each customer's earlier orders and delivered ones, as pairs of id and purchase time.
+    customers = {
+        "returns": ([("a", january)], [("new", june)]),
+        "is listed twice": ([("b", january)] * 2, [("new", june)]),
+        "is backdated": ([("c", june), ("d", june)], [("new", january)]),
+        "gets a date": ([("e", None)] * 2, [(None, june)]),
+        "gets no id": ([("f", january)], [(None, june)]),
+        "had no id": ([("g", january), (None, january)], [("new", None)]),
+        None: ([("h", june)], [("new", january)]),
+    }
+
+    def orders(part: int):
+        rows = [(i, name, at) for name, parts in customers.items() for i, at in parts[part]]
+        layout = "order_id string, customer_id string, order_purchase_timestamp string"
+        return small_frame(spark, rows, layout)
+
+    affected = refresh._affected_orders(orders(0), Delivery(orders(1), table(spark, REVIEWS)), None)
+
+    affected.explain()
+    assert rows_of(affected) == rows_of(zip([None, "new", *"acdeg"]))
+    assert capsys.readouterr().out.count("partial_count(order_id") == 1
